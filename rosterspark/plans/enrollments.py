@@ -28,9 +28,9 @@ def homeroom_teacher_claims(inputs: ClassInputs) -> DataFrame:
     return _claims(inputs, first.where("teacher_id IS NOT NULL"), TEACHER)
 
 
-def subject_student_claims(blends: Blends) -> DataFrame:
-    """Older students in their sections, or in the blend that replaces a section."""
-    return _claims(blends.inputs, blends.place(subject_rows(blends.inputs)), STUDENT)
+def subject_student_claims(blends: Blends, inputs: ClassInputs | None = None) -> DataFrame:
+    """Older students in their sections or blends; from other ``inputs`` than the blends' own, if given."""
+    return _claims(blends.inputs, blends.place(subject_rows(inputs or blends.inputs)), STUDENT)
 
 
 def blend_teacher_claims(blends: Blends) -> DataFrame:

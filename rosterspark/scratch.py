@@ -48,7 +48,7 @@ class Scratch:
         """Compute ``rows`` now, and return them as read from a Parquet table."""
         path = self.path(name)
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:

@@ -26,6 +26,7 @@ from rosterspark.scratch import Scratch
 from rosterspark.session import side_by_side
 from rosterspark.sources.csv_output import write_csv
 from rosterspark.sources.extracts import Extract, MixedExtract
+from rosterspark.sources.tables import write_table
 from rosterspark.uploads import admission, intake
 
 log = logging.getLogger(__name__)
@@ -148,11 +149,12 @@ def export_uploads(
         write_report(rosters.report(), f"{output}/report")
 
 
-def write_report(report: DataFrame, path: str) -> None:
-    """Store :meth:`UploadRosters.report` and warn about what was not exported."""
+def write_report(report: DataFrame, path: str) -> DataFrame:
+    """Store and return :meth:`UploadRosters.report`, and warn about what was not exported."""
     totals = Observation()
     counted = (F.count_if(F.col("status") == status).alias(status) for status in (REJECTED, SKIPPED))
-    report.observe(totals, *counted).write.parquet(path, mode="overwrite")
+    stored = write_table(report.observe(totals, *counted), path)
     rejected, skipped = totals.get[REJECTED] // len(ENTITIES), totals.get[SKIPPED]
     if rejected or skipped:
         log.warning("Rejected %d uploads and skipped %d outputs of others; see %s", rejected, skipped, path)
+    return stored
