@@ -38,10 +38,10 @@ def _segment_hashes(text: Column, edits: int) -> Column:
     """
     length, segments = F.length(text), edits + 1
     widths = F.sequence(F.floor((length - edits) / segments), F.floor(length / segments))
-    shifts = F.sequence(F.lit(-edits), F.lit(edits))
 
     def cuts(width: Column, segment: int) -> Column:
-        start = width * segment + 1
-        return F.transform(shifts, lambda shift: F.xxhash64(F.lit(segment), F.substr(text, start + shift, width)))
+        home = width * segment + 1
+        starts = F.sequence(F.greatest(home - edits, F.lit(1)), F.least(home + edits, length - width + 1))
+        return F.transform(starts, lambda start: F.xxhash64(F.lit(segment), F.substr(text, start, width)))
 
     return F.flatten(F.transform(widths, lambda width: F.concat(*(cuts(width, at) for at in range(segments)))))

@@ -84,7 +84,7 @@ def _transformed(delivery: Delivery, extract: Extract, name: str, rule: FieldRul
     transform = delivery.profile.transforms.get(rule.transform)
     if transform is None:
         return _left_empty(name, f"no transform is called {rule.transform!r}")
-    value = F.when(extract.has(rule.column), transform(extract.column(rule.column)).cast("string"))
+    value = transform(extract.column(rule.column)).cast("string")
     try:
         extract.rows.select(value)
     except AnalysisException as error:

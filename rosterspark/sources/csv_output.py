@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterspark.functions.delimited import split_records
-from rosterspark.functions.text import ColumnOrName
+from rosterspark.functions.text import ColumnOrName, as_column, enclose
 from rosterspark.sources import folders
 
 # Fields are written untrimmed, and quoted only if they hold a comma, a quote or a line break.
@@ -22,6 +22,7 @@ _AS_THEY_ARE: Mapping[str, str | bool] = {
 
 RECORDS_PER_FILE = 250_000
 NULL_FOLDER = "(none)"
+_PLAIN_ID = r"\A[A-Za-z0-9][A-Za-z0-9_-]{0,63}\z"
 
 
 def write_csv(rows: DataFrame, root: str, **subfolders: Column) -> int:
@@ -43,8 +44,9 @@ def write_csv(rows: DataFrame, root: str, **subfolders: Column) -> int:
 
 
 def folder_name(text: ColumnOrName) -> Column:
-    """A portable folder name that differs for different texts, such as ``007``, ``007 `` and null."""
-    return F.coalesce(F.url_encode(text), F.lit(NULL_FOLDER))
+    """A portable folder name that differs for different texts: a plain ID as it is, else a hash of the text."""
+    is_plain = F.rlike(text, F.lit(_PLAIN_ID))
+    return F.coalesce(F.when(is_plain, as_column(text)), enclose("(", F.sha2(text, 256), ")"), F.lit(NULL_FOLDER))
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -60,7 +62,10 @@ def read_record_texts(spark: SparkSession, root: str, subfolders: str) -> DataFr
     ``subfolders`` declares the latter, as in ``entity string``. A part file is read in one piece,
     which :data:`RECORDS_PER_FILE` keeps small.
     """
-    paths = [root] if folders.exists(spark, root) else []
-    files = spark.read.schema(f"value string, {subfolders}").text(paths, wholetext=True)
+    schema = f"value string, {subfolders}"
+    if folders.has_partitions(spark, root):
+        files = spark.read.schema(schema).text(root, wholetext=True)
+    else:
+        files = spark.createDataFrame([], schema).limit(0)
     records = files.select("*", F.posexplode(split_records("value")).alias("is_header", "record"))
     return records.drop("value").withColumn("is_header", F.col("is_header") == 0)

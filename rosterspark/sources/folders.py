@@ -22,6 +22,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
+def has_partitions(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has any subfolder of the form ``name=value``."""
+    file_system, pattern = locate(spark, f"{folder}/*=*")
+    return len(file_system.globStatus(pattern)) > 0
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in a folder; none if the folder is absent."""
     file_system, hadoop_path = locate(spark, folder)

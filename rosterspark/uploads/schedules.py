@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.functions.text import clean
 from rosterspark.operators.columns import Columns, project, switch
+from rosterspark.operators.joins import lookup
 from rosterspark.plans.inputs import CLASS_HEADERS, SECTION_HEADER
 from rosterspark.plans.school_year import YEAR_HEADER
 from rosterspark.profiles import Profile, built_in_profiles
+from rosterspark.sources import folders
 from rosterspark.sources.extracts import Extract
 from rosterspark.sources.tables import SCHEDULE
 from rosterspark.uploads import intake
@@ -24,24 +26,49 @@ _TEXT_COLUMNS = (
     "section_letter",
     "teacher_id",
 )
+_COLUMNS = ("upload_id", "record_no", *_TEXT_COLUMNS)
+
+# Uploads are small, so neighbouring IDs share a partition. New uploads then touch only the last few.
+UPLOADS_PER_PARTITION = 1024
 
 
 class ScheduleTable:
-    """Schedule records under standard column names, in a Parquet table partitioned by upload."""
+    """Schedule records under standard column names, in a Parquet table partitioned by range of upload."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
 
     def load(self, uploads: DataFrame, files: DataFrame, profiles: Sequence[Profile] | None = None) -> None:
-        """Load the schedule last sent with each upload, in place of the rows that the upload had."""
-        rows = conformed_schedules(uploads, files, profiles or built_in_profiles())
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "upload_id")
+        """Load the schedule last sent with each upload, in place of any rows that the upload had."""
+        partition = F.expr(f"upload_id div {UPLOADS_PER_PARTITION}")
+        rows = conformed_schedules(uploads, files, profiles or built_in_profiles()).withColumn("uploads", partition)
+        if folders.has_partitions(self.spark, self.path):
+            self._replace(uploads.select("upload_id").withColumn("uploads", partition), rows)
+        else:
+            self._write(rows)
 
     def read(self) -> DataFrame:
         """``upload_id, record_no`` and the standard columns."""
-        schema = ", ".join(["upload_id bigint", "record_no bigint", *(f"{name} string" for name in _TEXT_COLUMNS)])
-        return self.spark.read.schema(schema).parquet(self.path).select("upload_id", "record_no", *_TEXT_COLUMNS)
+        return self._stored().select(*_COLUMNS)
+
+    def _replace(self, loaded: DataFrame, rows: DataFrame) -> None:
+        """Rewrite the partitions of the ``loaded`` uploads, carrying over the rows of their other uploads."""
+        touched = {row.uploads for row in loaded.select("uploads").distinct().collect()}
+        neighbours = self._stored().where(F.col("uploads").isin(touched))
+        carried = lookup(neighbours, loaded.select("upload_id"), ["upload_id"], "anti")
+        filled = Observation()
+        self._write(rows.unionByName(carried).observe(filled, F.collect_set("uploads").alias("partitions")))
+        # Spark replaces only the partitions that it has rows for.
+        for emptied in touched.difference(filled.get["partitions"]):
+            rows.select(*_COLUMNS).limit(0).write.parquet(f"{self.path}/uploads={emptied}", "overwrite")
+
+    def _write(self, rows: DataFrame) -> None:
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "uploads")
+
+    def _stored(self) -> DataFrame:
+        texts = ", ".join(f"{name} string" for name in _TEXT_COLUMNS)
+        return self.spark.read.schema(f"upload_id bigint, record_no bigint, {texts}, uploads bigint").parquet(self.path)
 
 
 def conformed_schedules(uploads: DataFrame, files: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
