@@ -12,6 +12,7 @@ from rosterspark.operators.first_rows import PRIORITY_ORDER
 from rosterspark.plans.classes import CLASS_VALUES
 from rosterspark.plans.enrollments import ENROLLMENT_KEY
 from rosterspark.plans.roster import Roster
+from rosterspark.session import side_by_side
 from rosterspark.sources.tables import SCHEDULE
 
 ENROLLMENT_DELTA_HEADERS = ("Class ID", "User ID", "Role", "School ID", "Change")
@@ -26,11 +27,13 @@ def after_changes(roster: Roster, schedule: DataFrame, changes: DataFrame) -> Ro
 
 def enrollment_delta(before: Roster, after: Roster) -> DataFrame:
     """The enrollments to add, remove or move to another school, with their ``change_kind``."""
-    changed = differences(before.claims, after.claims, ENROLLMENT_KEY, ["school_id"], PRIORITY_ORDER)
+    versions = side_by_side(before.delivery.spark, lambda roster: roster.claims, (before, after))
+    changed = differences(*versions, ENROLLMENT_KEY, ["school_id"], PRIORITY_ORDER)
     return changed.selectExpr(*ENROLLMENT_KEY, "coalesce(after, before).school_id AS school_id", "change_kind")
 
 
 def class_delta(before: Roster, after: Roster) -> DataFrame:
     """The classes that appear, vanish or change, with their new values and their ``old_class_name``."""
-    changed = differences(before.classes, after.classes, ["class_id"], CLASS_VALUES)
+    versions = side_by_side(before.delivery.spark, lambda roster: roster.classes, (before, after))
+    changed = differences(*versions, ["class_id"], CLASS_VALUES)
     return changed.selectExpr("class_id", "change_kind", "after.*", "before.class_name AS old_class_name")

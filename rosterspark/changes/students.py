@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.functions.text import is_present
-from rosterspark.operators.first_rows import keep_first, keep_last
+from rosterspark.operators.first_rows import keep_first, keep_last, stack
 from rosterspark.operators.sequences import in_sequence
 from rosterspark.plans.delivery import Delivery
 from rosterspark.plans.mapping import map_entity
@@ -60,13 +60,13 @@ def placement_history(extract: DataFrame, edits: DataFrame, profile: Profile | N
     ``valid_from`` is null for the extract's period and ``valid_to`` for the current one.
     """
     profile = profile or load_profile("standard")
-    columns = ["user_id", "changed_at", *PLACEMENT]
-    moments = keep_last(edited_records(edits, profile), ["user_id", "changed_at"], PLACEMENT, ["update_id"])
-    opening = keep_first(_as_students(extract, profile, "row_no"), ["user_id"], PLACEMENT)
-    records = in_sequence(moments.unionByName(opening, allowMissingColumns=True), ["user_id"], ["changed_at"], PLACEMENT)
+    student, time = ["user_id"], ["changed_at"]
+    opening = keep_first(_as_students(extract, profile, "row_no"), student, PLACEMENT)
+    moments = keep_last(edited_records(edits, profile), student + time, PLACEMENT, ["update_id"])
+    records = in_sequence(stack([opening, moments]), student, time, PLACEMENT)
 
-    moves = records.where(~F.equal_null("previous", F.struct(*PLACEMENT))).select(columns)
-    periods = in_sequence(Scratch(extract.sparkSession).table("moves", moves), ["user_id"], ["changed_at"], ["changed_at"])
+    moves = records.where(~F.equal_null("previous", F.struct(*PLACEMENT))).select(*student, *time, *PLACEMENT)
+    periods = in_sequence(Scratch(extract.sparkSession).table("moves", moves), student, time, time)
     return periods.selectExpr(
         "user_id AS student_number",
         "CAST(position AS int) AS version_no",

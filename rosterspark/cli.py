@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.plans.delivery import SourceError
-from rosterspark.plans.export import run_export
+from rosterspark.plans.export import OutputTooLargeError, run_export, write_single_files
 from rosterspark.profiles import ProfileError, built_in_profiles, load_profile
 from rosterspark.session import build_session
 from rosterspark.sources.files import ENCODINGS, ReadOptions
@@ -24,13 +24,13 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the profile or the sources cannot be used."""
+    """Run one command. The exit status is 1 if it cannot be carried out as asked."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ProfileError, SourceError) as error:
+    except (ProfileError, SourceError, OutputTooLargeError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--profile", default="standard", help="a built-in name or a .yaml file")
     export.add_argument("--input", required=True, help="the folder with the extracts")
     export.add_argument("--output", required=True, help="the folder for the outputs")
+    export.add_argument("--single-files", metavar="FOLDER", help="also write <Entity>.csv files to this folder")
     export.add_argument("--as-of", type=datetime.date.fromisoformat, help="the date to use if no year is stated")
     export.add_argument("--strict", action="store_true", help="fail on a missing or unreadable source")
     export.add_argument("--encoding", choices=ENCODINGS, help="instead of detecting it for each file")
@@ -79,15 +80,18 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _export(options: argparse.Namespace) -> None:
+    profile, spark = load_profile(options.profile), build_session()
     report = run_export(
-        build_session(),
-        options.profile,
+        spark,
+        profile,
         options.input,
         options.output,
         as_of=options.as_of,
         strict=options.strict,
         options=ReadOptions(options.encoding, tuple(options.null_text)),
     )
+    if options.single_files:
+        write_single_files(spark, profile, options.output, report, options.single_files)
     for entity, count in report.row_counts.items():
         print(f"{entity}: {count or 'skipped'}")
 

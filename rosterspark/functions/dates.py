@@ -62,7 +62,7 @@ def birth_date(text: ColumnOrName) -> Column:
     month = F.find_in_set(F.substring(written, 4, 3), F.lit(_MONTHS))
     rearranged = F.concat_ws("-", F.substring(written, 8, 4), month, F.substring(written, 1, 2))
     return (
-        F.when(written.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), written)
-        .when(written.rlike(r"\A[0-9]{2}-[a-z]{3}-[0-9]{4}\z"), rearranged)
+        F.when(written.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), written)
+        .when(written.rlike(r"\A\d\d-[a-z]{3}-(?!0000)\d{4}\z"), rearranged)
         .try_cast("date")
     )

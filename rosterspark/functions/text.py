@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # The characters with Unicode's White_Space property.
-ASCII_WHITE_SPACE = "\t\n\v\f\r "
-WHITE_SPACE = ASCII_WHITE_SPACE + (
-    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
@@ -20,14 +19,14 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space at its ends; ``F.trim`` would leave tabs and no-break spaces."""
-    # Trimming costs time per character to look for, and ASCII text can hold only six of them.
-    is_ascii = F.equal_null(F.length(text), F.octet_length(text))
-    return F.btrim(text, F.when(is_ascii, ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+    text = as_column(text)
+    return F.when(_is_unpadded_ascii(text), text).otherwise(_trimmed(text))
 
 
 def clean(text: ColumnOrName) -> Column:
     """The trimmed text, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    text = as_column(text)
+    return F.when(_is_unpadded_ascii(text), text).otherwise(F.nullif(_trimmed(text), F.lit("")))
 
 
 def folded(text: ColumnOrName) -> Column:
@@ -37,7 +36,7 @@ def folded(text: ColumnOrName) -> Column:
 
 def is_present(text: ColumnOrName) -> Column:
     """Whether the text holds more than white space. Never null."""
-    return F.coalesce(strip(text) != "", F.lit(False))
+    return F.isnotnull(clean(text))
 
 
 def if_present(text: ColumnOrName) -> Column:
@@ -71,3 +70,16 @@ def to_number(text: ColumnOrName, default: float = 0.0) -> Column:
 def as_column(column: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def _is_unpadded_ascii(text: Column) -> Column:
+    """A quick test that spares nearly all IDs the search for 25 characters, which takes ten times as long.
+
+    Only in ASCII text is there a character at the position of the last byte, and all of ASCII's white space
+    sorts before '!'.
+    """
+    return F.least(text, F.substr(text, F.octet_length(text))) >= "!"

@@ -8,6 +8,7 @@ from rosterspark.functions.spelling import edit_signatures
 from rosterspark.functions.text import folded, is_present
 from rosterspark.operators.first_rows import keep_first
 from rosterspark.operators.joins import lookup
+from rosterspark.operators.overlaps import member_pairs
 from rosterspark.plans.roster import Roster
 
 MAX_EDITS = 2
@@ -49,21 +50,12 @@ def duplicate_candidates(roster: Roster, few_spellings: int = FEW_SPELLINGS) ->
     Distinct spellings are matched first, and only the matches are then expanded to student numbers.
     """
     students = roster.scratch.table("registrations", registrations(roster).dropna())
-    spellings = students.groupBy(*SPELLING).count()
-    repeated = spellings.where("count > 1").selectExpr(
-        *SPELLING, "first_name AS other_first", "last_name AS other_last", "0 AS name_distance"
-    )
-    matches = _near_spellings(spellings.drop("count"), few_spellings).unionByName(repeated)
-
-    others = students.toDF("other_number", "birth_date", "other_first", "other_last")
-    pairs = lookup(students, matches, SPELLING, "inner")
-    pairs = lookup(pairs, others, ["birth_date", "other_first", "other_last"], "inner")
-    return pairs.where("name_distance > 0 OR student_number < other_number").selectExpr(
-        "least(student_number, other_number) AS student_number_a",
-        "greatest(student_number, other_number) AS student_number_b",
-        "birth_date",
-        "name_distance",
-    )
+    spellings = students.groupBy(*SPELLING).count().withColumn("group", F.struct(*SPELLING))
+    repeated = spellings.where("count > 1")
+    equal = repeated.selectExpr("group", "group AS other_group", "birth_date", "0 AS name_distance")
+    matches = roster.scratch.table("matches", _near_spellings(spellings, few_spellings).unionByName(equal))
+    members = students.select(F.struct(*SPELLING).alias("group"), F.col("student_number").alias("member"))
+    return member_pairs(matches, members).toDF("student_number_a", "student_number_b", "birth_date", "name_distance")
 
 
 def _near_spellings(spellings: DataFrame, few_spellings: int) -> DataFrame:
@@ -71,13 +63,11 @@ def _near_spellings(spellings: DataFrame, few_spellings: int) -> DataFrame:
     is_crowded = F.col("block_size") > few_spellings
     signatures = F.when(is_crowded, edit_signatures(F.col("varying"), MAX_EDITS)).otherwise(F.array(F.lit(0)))
     signed = name_blocks(spellings).withColumn("signature", F.explode(signatures))
-    others = signed.selectExpr(
-        *BLOCK, "signature", "varying AS other", "first_name AS other_first", "last_name AS other_last"
-    )
+    others = signed.selectExpr(*BLOCK, "signature", "varying AS other", "group AS other_group")
     return (
         lookup(signed, others, [*BLOCK, "signature"], "inner")
         .withColumn("name_distance", F.levenshtein("varying", "other", MAX_EDITS))
         .where("varying < other AND name_distance > 0")
-        .select(*SPELLING, "other_first", "other_last", "name_distance")
+        .select("group", "other_group", "birth_date", "name_distance")
         .distinct()
     )

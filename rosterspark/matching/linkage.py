@@ -43,7 +43,8 @@ def link_students(roster: Roster, min_probability: float = MIN_MATCH_PROBABILITY
     adults = listed_adults(roster).dropna().select("student_number", F.xxhash64(*ADULT).alias("adult")).distinct()
     adults = scratch.table("adults", adults)
     students = scratch.table("registrations", _described(roster, adults))
-    pairs = scratch.table("pairs", _compared(scratch.table("candidates", _candidates(students, adults)), students, adults))
+    candidates = scratch.table("candidates", _candidates(students, adults))
+    pairs = scratch.table("pairs", _compared(candidates, students, adults))
 
     scored = pairs.join(_learn(pairs), list(COMPARISONS))
     # Without both first names there is no telling a child from their twin.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.text import is_present
 from rosterspark.operators.joins import lookup
+from rosterspark.operators.overlaps import member_pairs
 from rosterspark.plans.roster import Roster
 
 MIN_SIMILARITY = 0.8
@@ -26,62 +27,54 @@ def similar_sections(roster: Roster) -> DataFrame:
     """``section_a, section_b, shared_students, similarity`` for pairs of :data:`MIN_SIMILARITY` or more."""
     seated = roster.inputs.schedule.where(F.isnotnull("section_id") & is_present("student_id"))
     seats = roster.scratch.table("seats", seated.select("section_id", "student_id").distinct())
-    sections = roster.scratch.table("section-signatures", _signatures(seats))
+    sections = roster.scratch.table("section-signatures", _fingerprints(seats).join(_bands(seated), "section_id"))
 
-    groups = sections.groupBy("fingerprint", "size", "bands").agg(F.min("section_id").alias("section_id"))
-    equal = sections.groupBy("fingerprint", "size").count().where("count > 1")
-    matches = _verified(_candidates(groups), seats).unionByName(
-        equal.selectExpr("fingerprint", "fingerprint AS other_fingerprint", "size AS shared_students", "1D AS similarity")
-    )
-    named = sections.select("fingerprint", "section_id")
-    pairs = lookup(named, matches, ["fingerprint"], "inner")
-    pairs = lookup(pairs, named.toDF("other_fingerprint", "other_section"), ["other_fingerprint"], "inner")
-    return pairs.where("fingerprint != other_fingerprint OR section_id < other_section").selectExpr(
-        "least(section_id, other_section) AS section_a",
-        "greatest(section_id, other_section) AS section_b",
-        "shared_students",
-        "similarity",
-    )
+    groups = sections.groupBy("group", "size", "bands").agg(F.min("section_id").alias("section_id"))
+    near = _verified(roster.scratch.table("candidates", _candidates(groups)), seats)
+    repeated = sections.groupBy("group", "size").count().where("count > 1")
+    equal = repeated.selectExpr("group", "group AS other_group", "size AS shared_students", "1D AS similarity")
+    matches = roster.scratch.table("matches", near.unionByName(equal))
+    pairs = member_pairs(matches, sections.selectExpr("group", "section_id AS member"))
+    return pairs.toDF("section_a", "section_b", "shared_students", "similarity")
+
+
+def _fingerprints(seats: DataFrame) -> DataFrame:
+    """``section_id, size`` and its ``group``: a 128-bit fingerprint of its set of students."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "student_id"))) for seed in range(2))
+    sets = seats.groupBy("section_id").agg(F.expr("count(*) AS size"), F.concat_ws("-", *halves).alias("group"))
+    return sets.where(F.col("size") >= MIN_STUDENTS)
 
 
-def _signatures(seats: DataFrame) -> DataFrame:
-    """``section_id, size``, a 128-bit ``fingerprint`` of the set, and a hash for each of its ``bands``.
+def _bands(rows: DataFrame) -> DataFrame:
+    """``section_id`` and a hash for each of its ``bands``.
 
-    A band whose minima are all one student's is left out. That costs next to no recall, and keeps a
-    placeholder student who sits in every section from making them all candidates.
+    Repeats do not change a minimum, so this reads the schedule as it lies, where a section's rows are close
+    together and shrink to one before the shuffle. A band whose minima are all one student's is left out. That
+    costs next to no recall, and keeps a placeholder student in every section from making them all candidates.
     """
     minima, bands = [], []
     for band in range(BANDS):
-        names = [f"least_{band}_{at}" for at in range(HASHES_PER_BAND)]
-        minima += [
-            f"min((xxhash64({band * HASHES_PER_BAND + at}, student) & ~{_OWNER_BITS}) | owner) AS {name}"
-            for at, name in enumerate(names)
-        ]
-        owners = ", ".join(f"{name} & {_OWNER_BITS}" for name in names)
-        bands.append(f"if(least({owners}) < greatest({owners}), xxhash64({', '.join(names)}), NULL)")
-
-    totals = ["count(*) AS size", "bit_xor(student) AS half", "bit_xor(xxhash64(-1, student_id)) AS other_half"]
+        seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
+        minima += [f"min((xxhash64({seed}, student) & ~{_OWNER_BITS}) | owner) AS least_{seed}" for seed in seeds]
+        least = ", ".join(f"least_{seed}" for seed in seeds)
+        owners = ", ".join(f"least_{seed} & {_OWNER_BITS}" for seed in seeds)
+        bands.append(f"if(least({owners}) < greatest({owners}), xxhash64({least}), NULL)")
     return (
-        seats.withColumn("student", F.xxhash64("student_id"))
+        rows.withColumn("student", F.xxhash64("student_id"))
         .withColumn("owner", F.col("student").bitwiseAND(_OWNER_BITS))
         .groupBy("section_id")
-        .agg(*map(F.expr, totals + minima))
-        .where(F.col("size") >= MIN_STUDENTS)
-        .selectExpr(
-            "section_id",
-            "size",
-            "concat_ws('-', hex(half), hex(other_half)) AS fingerprint",
-            f"array({', '.join(bands)}) AS bands",
-        )
+        .agg(*map(F.expr, minima))
+        .selectExpr("section_id", f"array({', '.join(bands)}) AS bands")
     )
 
 
 def _candidates(groups: DataFrame) -> DataFrame:
-    banded = groups.select(F.explode("bands").alias("band"), "fingerprint", "section_id", "size")
-    others = banded.toDF("band", "other_fingerprint", "other_section", "other_size")
+    banded = groups.select(F.explode("bands").alias("band"), "group", "section_id", "size")
+    others = banded.toDF("band", "other_group", "other_section", "other_size")
     return (
         lookup(banded, others, ["band"], "inner")
-        .where(f"section_id < other_section AND least(size, other_size) / greatest(size, other_size) >= {MIN_SIMILARITY}D")
+        .where("section_id < other_section")
+        .where(F.least("size", "other_size") / F.greatest("size", "other_size") >= MIN_SIMILARITY)
         .drop("band")
         .distinct()
     )
@@ -96,5 +89,5 @@ def _verified(candidates: DataFrame, seats: DataFrame) -> DataFrame:
         candidates.join(counts, ["section_id", "other_section"])
         .withColumn("similarity", F.expr("shared_students / (size + other_size - shared_students)"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
-        .select("fingerprint", "other_fingerprint", "shared_students", "similarity")
+        .select("group", "other_group", "shared_students", "similarity")
     )

@@ -15,7 +15,7 @@ from rosterspark.functions.dates import birth_date
 from rosterspark.functions.grades import UNGRADED
 from rosterspark.functions.text import clean, is_present
 from rosterspark.models.holdout import is_held_out
-from rosterspark.operators.first_rows import keep_first, stack
+from rosterspark.operators.first_rows import keep_first
 from rosterspark.operators.joins import lookup
 from rosterspark.plans.roster import Roster
 
@@ -33,19 +33,25 @@ def suggest_grades(roster: Roster) -> DataFrame:
     """
     students = roster.scratch.table("students", _students(roster))
     known = students.select("student_number", "known_grade", "held_out")
-    by_grade = students.where("label IS NOT NULL").groupBy("label").count().collect()
-    if not by_grade:
+    shares = _grade_shares(students)
+    if not shares:
         return known.selectExpr("*", "string(NULL) AS predicted_grade", "double(NULL) AS confidence")
-    total = sum(count for _, count in by_grade)
-    shares = {grade: count / total for grade, count in sorted(by_grade)}
 
     clues = roster.scratch.table("clues", _clues(students, roster.inputs.schedule))
     evidence = lookup(clues, _learn(clues, shares), ["kind", "clue"], "inner")
-    scores = F.array(*(F.expr(f"zeroifnull(sum(lift_{at})) + {math.log(share)}D") for at, share in enumerate(shares.values())))
-    scored = (
-        stack([evidence, known.select("student_number")]).groupBy("student_number").agg(scores.alias("scores"))
-    )
-    return known.join(scored, "student_number").select(*known.columns, *_verdict(list(shares)))
+    lifts = F.array(*(F.sum(f"lift_{at}") for at in range(len(shares))))
+    summed = evidence.groupBy("student_number").agg(lifts.alias("lifts"))
+
+    priors = F.lit([math.log(share) for share in shares.values()])
+    scores = F.coalesce(F.zip_with("lifts", priors, lambda lift, prior: lift + prior), priors)
+    scored = known.join(summed, "student_number", "left").withColumn("scores", scores)
+    return scored.select(*known.columns, *_verdict(list(shares)))
+
+
+def _grade_shares(students: DataFrame) -> dict[str, float]:
+    """Each grade's share of the students to learn from. There are some twenty grade codes at most."""
+    counts = dict(students.where("label IS NOT NULL").groupBy("label").count().collect())
+    return {grade: counts[grade] / sum(counts.values()) for grade in sorted(counts)}
 
 
 def _students(roster: Roster) -> DataFrame:
@@ -72,17 +78,20 @@ def _clues(students: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def _learn(clues: DataFrame, shares: Mapping[str, float]) -> DataFrame:
-    """For each clue and grade, the log of how much likelier the clue makes the grade."""
+    """``lift_<n>`` for each clue: the log of how much likelier the clue makes the n-th grade."""
+    place = F.array_position(F.lit(list(shares)), F.col("label")) - 1
+    labelled = clues.where("label IS NOT NULL").withColumn("place", place)
     weight = f"if(kind = 'course', {COURSE_WEIGHT}D, 1D)"
     lifts = (
         f"{weight} * ln((count_if(place = {at}) / {share}D + {SMOOTHING}D) / (count(*) + {SMOOTHING}D)) AS lift_{at}"
         for at, share in enumerate(shares.values())
     )
-    labelled = clues.where("label IS NOT NULL").withColumn("place", F.array_position(F.lit(list(shares)), F.col("label")) - 1)
     return labelled.groupBy("kind", "clue").agg(*map(F.expr, lifts))
 
 
 def _verdict(grades: list[str]) -> list[Column]:
+    """The grade with the best of the log ``scores``, and its probability."""
     best = F.array_max("scores")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
-    return [F.get(F.lit(grades), F.array_position("scores", best) - 1).alias("predicted_grade"), (1 / odds).alias("confidence")]
+    grade = F.get(F.lit(grades), F.array_position("scores", best) - 1)
+    total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - best))
+    return [grade.alias("predicted_grade"), (1 / total).alias("confidence")]

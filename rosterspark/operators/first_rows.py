@@ -18,12 +18,12 @@ def keep_first(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str] = FILE_ORDER
 ) -> DataFrame:
     """``keys`` and the ``values`` of each key's lowest row in ``order``, nulls included."""
-    return _keep(F.min_by, rows, keys, values, order)
+    return _keep(F.min, rows, keys, values, order)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``keys`` and the ``values`` of each key's highest row in ``order``, nulls included."""
-    return _keep(F.max_by, rows, keys, values, order)
+    return _keep(F.max, rows, keys, values, order)
 
 
 def first_appearances(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -45,14 +45,12 @@ def stack_by_priority(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def _keep(
-    choose: Callable[..., Column],
+    choose: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
     order: Sequence[str],
 ) -> DataFrame:
-    position = F.struct(*order) if len(order) > 1 else order[0]
-    groups = rows.groupBy(*keys)
-    if len(values) == 1:
-        return groups.agg(choose(values[0], position).alias(values[0]))
-    return groups.agg(choose(F.struct(*values), position).alias("chosen")).select(*keys, "chosen.*")
+    ranked = F.struct(*dict.fromkeys([*order, *values]))
+    chosen = rows.groupBy(*keys).agg(choose(ranked).alias("chosen"))
+    return chosen.select(*keys, *(f"chosen.{name}" for name in values))

@@ -1,10 +1,12 @@
-"""The join to use wherever one key may hold a large share of the rows."""
+"""The joins to use wherever one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 128
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
@@ -24,3 +26,15 @@ def lookup(
     renamed = {key: f"_table_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join for results that can be far larger than their inputs, as both sides repeat a key.
+
+    Adaptive execution judges skew by the inputs, and would leave such a key to one task. Here ``rows`` are
+    salted by a hash of ``spread_by``, and ``others`` are repeated only for the salts that their key really
+    has: once or twice for an ordinary key, and :data:`SALTS` times for a hot one.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
+    repeated = lookup(others, salted.select(*keys, "_salt").distinct(), keys, "inner")
+    return lookup(repeated, salted, [*keys, "_salt"], "inner").drop("_salt")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterspark.operators.joins import lookup
+from rosterspark.operators.joins import lookup, salted_join
 from rosterspark.scratch import Scratch
 
 BLOCK_SIZE = 64
@@ -40,6 +40,22 @@ def count_together(
     )
 
 
+def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """``member_a, member_b`` and the matches' other columns, for all members of two matched groups.
+
+    ``matches`` names each pair of groups once, as ``group, other_group``; a group may match itself.
+    ``members`` has distinct ``group, member`` rows. ``member_a`` is the lower of the two.
+    """
+    own = lookup(members, matches, ["group"], "inner")
+    others = members.selectExpr("group AS other_group", "member AS other_member")
+    details = [name for name in matches.columns if name not in ("group", "other_group")]
+    return (
+        salted_join(own, others, ["other_group"], "member")
+        .where("group != other_group OR member < other_member")
+        .selectExpr("least(member, other_member) AS member_a", "greatest(member, other_member) AS member_b", *details)
+    )
+
+
 def count_reached(holdings: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
     """``holder, groups, places, reached``: a holder's groups, their summed sizes and their distinct members.
 

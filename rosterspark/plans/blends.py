@@ -20,7 +20,7 @@ from rosterspark.functions.classes import (
 )
 from rosterspark.functions.text import MAX_NAME_LENGTH, shorten
 from rosterspark.operators.first_rows import first_appearances, keep_first
-from rosterspark.operators.joins import lookup
+from rosterspark.operators.joins import lookup, salted_join
 from rosterspark.plans.inputs import SLOT_HEADERS, ClassInputs
 from rosterspark.scratch import Scratch
 
@@ -137,6 +137,16 @@ class Blends:
         }
         return lookup(rows, self.sections(), self._section).withColumns(placement).drop("session_key")
 
+    def memberships(self) -> DataFrame:
+        """``blend_id, section_id, class_id, is_kept``: where each section that a blend lists is exported.
+
+        A blend that keeps none of its sections is not a class, although its teachers are still enrolled.
+        """
+        listed = self.members.where("section_id IS NOT NULL")
+        listed = listed.select(*self._section, blend_id("session_key", self.inputs.year).alias("blend_id"))
+        described = self.inputs.per("blend_id", "section_id", "class_id", "class_id = blend_id AS is_kept")
+        return self.place(listed.distinct()).selectExpr(*described)
+
     def unblended(self, rows: DataFrame) -> DataFrame:
         """Those ``rows`` whose ``section_id`` is in no blend, with the section's own ``class_id``."""
         apart = lookup(rows, self.sections(), self._section, "anti")
@@ -149,7 +159,7 @@ class Blends:
         """
         taught = self.inputs.meetings.where("teacher_id IS NOT NULL").select(*self._section, "teacher_id")
         listed = self.members.select(*self._session, "section_id", "school_id")
-        return lookup(taught.distinct(), listed.distinct(), self._section, "inner").select(
+        return salted_join(listed.distinct(), taught.distinct(), self._section, "session_key").select(
             *self.inputs.keys, blend_id("session_key", self.inputs.year).alias("class_id"), "teacher_id", "school_id"
         )
 

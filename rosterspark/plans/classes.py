@@ -38,7 +38,8 @@ def homeroom_rows(inputs: ClassInputs) -> DataFrame:
 
     The ID follows from the row itself, so students need no join to find their homeroom.
     """
-    return inputs.students.where("by_homeroom").withColumn("class_id", homeroom_id("school_id", "homeroom", inputs.year))
+    class_id = homeroom_id("school_id", "homeroom", inputs.year)
+    return inputs.students.where("by_homeroom").withColumn("class_id", class_id)
 
 
 def subject_rows(inputs: ClassInputs) -> DataFrame:
@@ -48,9 +49,10 @@ def subject_rows(inputs: ClassInputs) -> DataFrame:
 
 def homeroom_classes(inputs: ClassInputs) -> DataFrame:
     """One class per school and homeroom, with the grade and teacher of its first student."""
-    first = keep_first(homeroom_rows(inputs), inputs.per("class_id"), ["homeroom", "teacher_name", "grade", "school_id"])
+    key = inputs.per("class_id")
+    first = keep_first(homeroom_rows(inputs), key, ["homeroom", "teacher_name", "grade", "school_id"])
     described = {"class_name": homeroom_name("homeroom", "teacher_name", inputs.year), "class_kind": F.lit(HOMEROOM)}
-    return first.withColumns(described).select(inputs.per("class_id", *CLASS_VALUES, "class_kind"))
+    return first.withColumns(described).select(*key, *CLASS_VALUES, "class_kind")
 
 
 def subject_classes(blends: Blends) -> DataFrame:

@@ -20,6 +20,9 @@ from rosterspark.sources.tables import empty_as_null, read_table
 
 log = logging.getLogger(__name__)
 
+# Jobs over stored tables take this for today, so that their results do not change with the calendar.
+TABLES_AS_OF = datetime.date(2027, 8, 1)
+
 
 class SourceError(RuntimeError):
     """The extracts cannot be exported as they are."""
@@ -63,8 +66,7 @@ class Delivery:
     ) -> "Delivery":
         """The delimited files that the profile names, loaded side by side into ``scratch``."""
         spark = scratch.spark
-        if not folders.is_folder(spark, folder):
-            raise SourceError(f"The input folder {folder} does not exist")
+        _require_folder(spark, folder)
 
         def load(file: str) -> Extract:
             loaded = load_file(f"{folder}/{file}", scratch, options)
@@ -100,10 +102,11 @@ class Delivery:
         folder: str,
         profile: Profile | None = None,
         *,
-        as_of: datetime.date | None = None,
+        as_of: datetime.date = TABLES_AS_OF,
         strict: bool = False,
     ) -> "Delivery":
         """The Parquet tables ``<folder>/<role>.parquet``."""
+        _require_folder(spark, folder)
 
         def find(role: str) -> DataFrame | None:
             return read_table(spark, folder, role) if folders.exists(spark, f"{folder}/{role}.parquet") else None
@@ -167,6 +170,11 @@ class Delivery:
             raise SourceError("; ".join(missing))
 
 
+def _require_folder(spark: SparkSession, folder: str) -> None:
+    if not folders.is_folder(spark, folder):
+        raise SourceError(f"The input folder {folder} does not exist")
+
+
 def _report_unusable(source: str, status: str, strict: bool) -> None:
     if strict:
         raise SourceError(f"The source {source} is {status}")

@@ -68,4 +68,5 @@ def settle(inputs: ClassInputs, claims: DataFrame) -> DataFrame:
 
 def _claims(inputs: ClassInputs, rows: DataFrame, role: str) -> DataFrame:
     user = {STUDENT: "student_id", TEACHER: "teacher_id"}[role]
-    return rows.selectExpr(*inputs.per("class_id", f"{user} AS user_id", f"'{role}' AS user_role", "school_id", "row_no"))
+    claim = ["class_id", f"{user} AS user_id", f"'{role}' AS user_role", "school_id", "row_no"]
+    return rows.selectExpr(*inputs.keys, *claim)

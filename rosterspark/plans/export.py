@@ -17,12 +17,19 @@ from rosterspark.plans.roster import Roster
 from rosterspark.profiles import CLASSES, ENROLLMENTS, ENTITIES, Profile, load_profile
 from rosterspark.scratch import Scratch
 from rosterspark.session import side_by_side
-from rosterspark.sources.csv_output import read_record_texts, write_csv
+from rosterspark.sources.csv_output import read_csv, read_record_texts, write_csv, write_csv_file
 from rosterspark.sources.files import ReadOptions
 from rosterspark.sources.tables import STAFF_INFO
 
 log = logging.getLogger(__name__)
 
+# One task writes a single file, so only outputs up to this size can be had that way.
+MAX_SINGLE_FILE_RECORDS = 5_000_000
+
+
+class OutputTooLargeError(RuntimeError):
+    """An output must be delivered as part files."""
+
 
 @dataclass(frozen=True)
 class ExportReport:
@@ -87,6 +94,18 @@ def write_roster(roster: Roster, output: str, entities: Sequence[str] = ENTITIES
     return report
 
 
+def write_single_files(spark: SparkSession, profile: Profile, output: str, report: ExportReport, target: str) -> None:
+    """Copy what a district-sized export has just written to the files ``<target>/<Entity>.csv``."""
+    if large := [entity for entity, count in report.row_counts.items() if count > MAX_SINGLE_FILE_RECORDS]:
+        raise OutputTooLargeError(f"Too many records for a single file: {', '.join(large)}. See the parts in {output}")
+
+    def write(entity: str) -> None:
+        rows = read_csv(spark, entity_folder(output, entity), list(profile.entity(entity).fields))
+        write_csv_file(rows, f"{target}/{entity}.csv")
+
+    side_by_side(spark, write, (entity for entity, count in report.row_counts.items() if count))
+
+
 def entity_folder(output: str, entity: str) -> str:
     """Where an entity's part files lie."""
     return f"{output}/entity={entity}"

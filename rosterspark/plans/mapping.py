@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,11 +83,12 @@ def _transformed(delivery: Delivery, extract: Extract, name: str, rule: FieldRul
     transform = delivery.profile.transforms.get(rule.transform)
     if transform is None:
         return _left_empty(name, f"no transform is called {rule.transform!r}")
-    value = transform(extract.column(rule.column)).cast("string")
     try:
+        value = transform(extract.column(rule.column)).cast("string")
         extract.rows.select(value)
-    except AnalysisException as error:
-        return _left_empty(name, f"the transform {rule.transform!r} does not fit ({error.getCondition()})")
+    except Exception as error:
+        # A user's transform may fail in any way, and one field must not stop the export.
+        return _left_empty(name, f"the transform {rule.transform!r} failed: {error}")
     return value
 
 

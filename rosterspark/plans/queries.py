@@ -7,12 +7,11 @@ and to a scratch folder otherwise.
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rosterspark.functions import people
 from rosterspark.functions.text import shorten, to_number
 from rosterspark.plans import blends, classes, enrollments, variants
-from rosterspark.plans.delivery import Delivery
+from rosterspark.plans.delivery import TABLES_AS_OF, Delivery
 from rosterspark.plans.export import entity_folder, run_export, write_roster, written_records
 from rosterspark.plans.mapping import student_status
 from rosterspark.plans.roster import Roster, column_name
@@ -22,14 +21,12 @@ from rosterspark.sources.csv_output import read_csv
 from rosterspark.sources.extracts import Extract
 from rosterspark.sources.tables import COURSES, DEMOGRAPHICS, SCHEDULE, read_table
 
-DEFAULT_AS_OF = datetime.date(2027, 8, 1)
-
 
 def roster_export_custom_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export everything under the custom profile, and return each written record's CSV text."""
     output = output_or_scratch(spark, output)
     tables = {role: read_table(spark, folder, role) for role in load_profile("custom").file_roles.values()}
-    run_export(spark, "custom", tables, output)
+    run_export(spark, "custom", tables, output, as_of=TABLES_AS_OF)
     return written_records(spark, output)
 
 
@@ -75,7 +72,7 @@ def active_enrollments(spark: SparkSession, folder: str) -> DataFrame:
     return variants.current_enrollments(Roster.from_tables(spark, folder))
 
 
-def school_year_dates(spark: SparkSession, folder: str, as_of: datetime.date = DEFAULT_AS_OF) -> DataFrame:
+def school_year_dates(spark: SparkSession, folder: str, as_of: datetime.date = TABLES_AS_OF) -> DataFrame:
     """The school year and its dates: from the schedule, else from ``as_of``."""
     return Delivery.from_tables(spark, folder, as_of=as_of).school_year()
 
@@ -109,6 +106,11 @@ def section_class_ids(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("section_id", "class_id", "blend_count")
 
 
+def blend_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """Each section of each blend, and whether the blend keeps it or loses it to another."""
+    return Roster.from_tables(spark, folder).blends.memberships()
+
+
 def homeroom_classes(spark: SparkSession, folder: str) -> DataFrame:
     """One class per school and homeroom."""
     return classes.homeroom_classes(Roster.from_tables(spark, folder).inputs).drop("class_kind")

@@ -36,4 +36,7 @@ def school_year_columns(stated: Column, today: Column) -> list[Column]:
 
 def _first_stated(source: Extract) -> DataFrame:
     filled = source.rows.select("row_no", source.column(YEAR_HEADER).alias("text")).where("text IS NOT NULL")
+    # Any filled row bounds the first one, which lets Parquet's statistics skip nearly all of a large table.
+    if some := filled.head():
+        filled = filled.where(F.col("row_no") <= some.row_no)
     return filled.orderBy("row_no").limit(1).select(stated_year("text").alias("stated"))

@@ -76,6 +76,8 @@ def parse_profile(name: str, document: Mapping[str, Any]) -> Profile:
         grade_codes={**GRADE_CODES, **own_codes},
     )
     _check_class_sources(profile)
+    if unknown := [grade for grade in profile.homeroom_grades if grade not in profile.grade_codes.values()]:
+        log.warning("Profile %r: no student can be in the homeroom grades %s, which are not codes", name, unknown)
     return profile
 
 

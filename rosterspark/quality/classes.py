@@ -69,7 +69,8 @@ def _shared_bookings(taken: DataFrame, slots: DataFrame, busy: DataFrame) -> Dat
     A clash takes two sections. Each student's busiest one therefore need not be listed slot by slot:
     it is enough to look it up in the slots that their other sections fill.
     """
-    busiest = keep_last(lookup(taken, busy, ["section_id"], "inner"), ["student_id"], ["section_id"], ["count", "section_id"])
+    in_busy = lookup(taken, busy, ["section_id"], "inner")
+    busiest = keep_last(in_busy, ["student_id"], ["section_id"], ["count", "section_id"])
     listed = lookup(lookup(taken, busiest, ["student_id", "section_id"], "anti"), slots, ["section_id"], "inner")
     sought = lookup(listed.select("student_id", *SLOT), busiest, ["student_id"], "inner")
     return listed.unionByName(lookup(sought, slots, ["section_id", *SLOT], "inner", nulls_match=True))

@@ -63,7 +63,8 @@ def course_pairs(roster: Roster) -> DataFrame:
     """The students shared by two courses of a school, and their ``overlap`` with the smaller course."""
     is_choice = ~F.col("by_homeroom") & is_present("school_id") & is_present("student_id") & is_present("course_code")
     together = count_together(roster.inputs.schedule.where(is_choice), ["school_id"], "student_id", "course_code")
-    together = roster.scratch.table("course-pairs", together.toDF("school_number", "course_a", "course_b", "student_count"))
+    together = together.toDF("school_number", "course_a", "course_b", "student_count")
+    together = roster.scratch.table("course-pairs", together)
 
     pairs, sizes = together.where("course_a != course_b"), together.where("course_a = course_b")
     for course in ("course_a", "course_b"):

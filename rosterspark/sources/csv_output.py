@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterspark.functions.delimited import split_records
 from rosterspark.functions.text import ColumnOrName, as_column, enclose
+from rosterspark.scratch import Scratch
 from rosterspark.sources import folders
 
 # Fields are written untrimmed, and quoted only if they hold a comma, a quote or a line break.
@@ -43,6 +44,16 @@ def write_csv(rows: DataFrame, root: str, **subfolders: Column) -> int:
     return written.get["rows"]
 
 
+def write_csv_file(rows: DataFrame, path: str) -> None:
+    """Write ``rows``, which the caller knows to be few, as the one file ``path``."""
+    spark = rows.sparkSession
+    with Scratch(spark) as scratch:
+        staged = scratch.path("single-file")
+        rows.coalesce(1).write.options(**_DIALECT, **_AS_THEY_ARE, maxRecordsPerFile=0).csv(staged)
+        (part,) = (name for name in folders.entry_names(spark, staged) if name.endswith(".csv"))
+        folders.copy_file(spark, f"{staged}/{part}", path)
+
+
 def folder_name(text: ColumnOrName) -> Column:
     """A portable folder name that differs for different texts: a plain ID as it is, else a hash of the text."""
     is_plain = F.rlike(text, F.lit(_PLAIN_ID))

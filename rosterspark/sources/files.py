@@ -86,7 +86,7 @@ def load_file(path: str, scratch: Scratch, options: ReadOptions | None = None) -
     header = facts.first_line.decode(encoding, errors="replace").removesuffix("\r")
     if header.count(delimited.QUOTE) % 2:
         header = records.orderBy("row_no").first().record
-    is_header = F.col("record") == header if facts.pieces > 1 else F.col("row_no") == facts.first_row_no
+    is_header = F.col("record") == header if facts.has_pieces else F.col("row_no") == facts.first_row_no
     records = records.where(~is_header)
 
     delimiter = _elect_delimiter(header, records)
@@ -126,21 +126,13 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _inspect(lines: DataFrame) -> Row:
     """One row of facts about the whole file."""
-    pieces = (
-        lines.where(~F.col("text").isin("", "\r"))
-        .groupBy("piece")
-        .agg(
-            F.bool_and(F.is_valid_utf8("text")).alias("is_utf8"),
-            F.count_if(delimited.leaves_quote_open("text")).alias("toggles"),
-            F.min("row_no").alias("row_no"),
-            F.min_by("text", "row_no").alias("text"),
-        )
-    )
-    return pieces.selectExpr(
-        "count(*) AS pieces",
-        "bool_and(is_utf8) AS is_utf8",
-        "bool_or(toggles > 0) AS has_quoted_breaks",
-        "bool_or(toggles % 2 = 1) AS ends_inside_quote",
+    filled = lines.where(~F.col("text").isin("", "\r")).withColumn("toggles", delimited.leaves_quote_open("text"))
+    return filled.selectExpr(
+        "min(piece) < max(piece) AS has_pieces",
+        "bool_and(is_valid_utf8(text)) AS is_utf8",
+        "bool_or(toggles) AS has_quoted_breaks",
+        # A piece's hash cancels out if all its quotes are closed.
+        "bit_xor(if(toggles, xxhash64(piece), 0)) != 0 AS ends_inside_quote",
         "min(row_no) AS first_row_no",
         "CAST(min_by(text, row_no) AS binary) AS first_line",
     ).first()

@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Files and folders on any file system that Spark can read."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,3 +34,9 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(hadoop_path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, in place of one that is already at ``target``."""
+    file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
+    file_util.copy(*locate(spark, source), *locate(spark, target), False, spark._jsc.hadoopConfiguration())

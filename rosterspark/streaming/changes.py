@@ -90,8 +90,8 @@ def section_switches(changes: DataFrame, within_seconds: int = SWITCH_WITHIN_SEC
 
     def of_type(change_type: str, change: str, section: str, time: str) -> DataFrame:
         chosen = seated(changes.where(F.col("change_type") == change_type))
-        renamed = chosen.select("change_id", "student_id", "section_id", "changed_at").toDF(change, "student_id", section, time)
-        return renamed.dropDuplicates([change]).withColumn("period", period_of(time, within_seconds))
+        once = chosen.select("change_id", "student_id", "section_id", "changed_at").dropDuplicates(["change_id"])
+        return once.toDF(change, "student_id", section, time).withColumn("period", period_of(time, within_seconds))
 
     drops = of_type(DROP, "drop_id", "from_section", "dropped_at")
     adds = of_type(ADD, "add_id", "to_section", "added_at")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -97,18 +97,15 @@ class UploadExportsJob(StreamingJob):
             rosters = UploadRosters(uploads, files, scratch, self._profiles)
             report = write_report(rosters.report(), f"{self.folder}/reports/batch={batch_id}")
             newest = scratch.table("newest", self._newer_than_held(report.where(F.col("status") == WRITTEN)))
-
-            def write(entity_rows: tuple[str, DataFrame]) -> int:
-                entity, rows = entity_rows
-                districts = newest.where(F.col("entity") == entity).select("upload_id", folder_name("district_code"))
-                rows = lookup(rows, districts.toDF("upload_id", "district"), ["upload_id"], "inner").drop("upload_id")
-                return write_csv(
-                    rows.hint("rebalance", "district"), f"{self.folder}/rosters", district=F.col("district"), entity=F.lit(entity)
-                )
-
-            side_by_side(self.spark, write, rosters.outputs)
+            side_by_side(self.spark, lambda output: self._publish(newest, *output), rosters.outputs)
             self._ledger.upsert(newest)
 
+    def _publish(self, newest: DataFrame, entity: str, rows: DataFrame) -> None:
+        chosen = newest.where(F.col("entity") == entity)
+        districts = chosen.select("upload_id", folder_name("district_code").alias("district"))
+        rows = lookup(rows, districts, ["upload_id"], "inner").drop("upload_id").hint("rebalance", "district")
+        write_csv(rows, f"{self.folder}/rosters", district=F.col("district"), entity=F.lit(entity))
+
     def _newer_than_held(self, offered: DataFrame) -> DataFrame:
         contenders = stack([offered.withColumn("is_offered", F.lit(True)), self._ledger.read()])
         newest = keep_last(contenders, _OUTPUT, [*_UPLOAD_ORDER, "row_count", "is_offered"], _UPLOAD_ORDER)

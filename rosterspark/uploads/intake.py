@@ -1,6 +1,7 @@
 """From uploaded bytes to records. Each file is handled where it lies, with no shuffle of its records."""
 
 import codecs
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -44,26 +45,27 @@ def parse_files(files: DataFrame, sought: Iterable[str] = ()) -> DataFrame:
     ``field_count``, the record's ``fields``, its file's ``column_names``, and the ``places`` in ``fields``
     of the ``sought`` headers: the first of equal headers, and -1 for an absent one.
     """
-    places = F.transform(F.lit(list(sought)).cast("array<string>"), lambda name: F.array_position("column_names", name) - 1)
-    opened = _opened(files).withColumn("places", places.cast("array<int>"))
-    # The outer explode also keeps Spark from splitting each file once more just to filter out empty ones.
-    records = opened.select("*", F.posexplode_outer("records").alias("position", "raw_record"))
+    headers = F.from_json(F.lit(json.dumps(list(sought))), "array<string>")
+    places = F.transform(headers, lambda header: F.array_position("column_names", header).cast("int") - 1)
+    fields = delimited.split_fields("raw_record", F.col("delimiter"))
     outcome = (
         F.when(F.isnull("position"), UNREADABLE)
         .when(F.col("position") == 0, HEADER)
-        .when(F.col("field_count") > F.size("column_names"), TOO_MANY_FIELDS)
+        .when(F.size("fields") > F.size("column_names"), TOO_MANY_FIELDS)
         .otherwise(KEPT)
     )
-    record, delimiter = F.col("raw_record"), F.col("delimiter")
+    described = {
+        "outcome": outcome,
+        "record_no": F.zeroifnull("position").cast("bigint"),
+        "field_count": F.array_size("fields"),
+    }
+    # Both splits happen in generators, so that Spark does not repeat them for filters on their results.
     return (
-        records.withColumn("field_count", delimited.field_count(record, delimiter))
-        .withColumns(
-            {
-                "outcome": outcome,
-                "record_no": F.zeroifnull("position").cast("bigint"),
-                "fields": delimited.split_fields(record, delimiter),
-            }
-        )
+        _opened(files)
+        .withColumn("places", places)
+        .select("*", F.posexplode_outer("records").alias("position", "raw_record"))
+        .withColumn("fields", F.explode(F.array(fields)))
+        .withColumns(described)
         .drop("position", "records", "header", "delimiter", "encoding")
     )
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.profiles import built_in_profiles
-from rosterspark.scratch import output_or_scratch
+from rosterspark.scratch import Scratch, output_or_scratch
 from rosterspark.sources.csv_output import read_record_texts
 from rosterspark.sources.tables import UPLOAD_FILES, UPLOADS, write_table
 from rosterspark.uploads import admission, intake, schedules
-from rosterspark.uploads.export import export_uploads
+from rosterspark.uploads.export import UploadRosters, export_uploads
 
 
 def upload_roster_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -18,6 +18,12 @@ def upload_roster_export(spark: SparkSession, folder: str, output: str | None =
     return records.where("NOT is_header").select("upload_id", "entity", "record")
 
 
+def upload_export_report(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the export: what each upload would write, skip or be rejected for."""
+    report = UploadRosters(_uploads(spark, folder), _files(spark, folder), Scratch(spark)).report()
+    return report.select("upload_id", "entity", "status", "row_count", "problems")
+
+
 def upload_file_dialects(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's encoding, delimiter and normalised header."""
     return intake.file_dialects(_files(spark, folder))

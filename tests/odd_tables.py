@@ -52,7 +52,8 @@ _STUDENT = {
     "withdraw_date": [None, None, "2099-01-01", "soon"],
 }
 EXTRACTS = {
-    "student_schedule": {"school_year": ["2026/2027", "2025-26"], **_SEAT, "primary_teacher": ["Y", "y", "Yes", "N"]},
+    # No year is usable, so every job has to fall back on the same date.
+    "student_schedule": {"school_year": ["26/27", "n/a"], **_SEAT, "primary_teacher": ["Y", "y", "Yes", "N"]},
     "student_demographic": _STUDENT,
     "staff_info": {
         "teacher_id": TEACHERS[:-1],
@@ -113,7 +114,7 @@ def _text(chance, choices):
     value = chance.choice(choices)
     if value is None or chance.random() < 0.85:
         return value
-    return chance.choice([None, None, "", " ", "\xa0", f" {value}", f"{value}\t", f"　{value}\xa0"])
+    return chance.choice([None, None, "", " ", "\xa0", f" {value}", f"{value}\t", f"\u3000{value}\xa0"])
 
 
 def _texts(chance, columns, count):
@@ -147,11 +148,12 @@ def _feed(chance, id_name, columns, count):
 def _uploads(chance, count):
     profiles = [chance.choice([*FILE_NAMES, *FILE_NAMES, "CUSTOM", " standard", None]) for _ in range(count)]
     new_year = datetime.datetime(2026, 8, 1, tzinfo=datetime.UTC)
+    arrivals = [new_year + datetime.timedelta(minutes=chance.choice([-1, 0, 5, 900])) for _ in profiles]
     uploads = {
         "upload_id": pa.array(range(count), pa.int64()),
         "district_code": pa.array([chance.choice(["D1", "d1", "D1 ", "D/é", "", "01"]) for _ in profiles], pa.string()),
         "profile_name": pa.array(profiles, pa.string()),
-        "received_at": _times([new_year + datetime.timedelta(minutes=chance.choice([-1, 0, 5, 900])) for _ in profiles]),
+        "received_at": _times(arrivals),
     }
     files = [
         (upload_id, name if chance.random() < 0.97 else name.upper(), _file(chance, role, profile))
@@ -160,7 +162,9 @@ def _uploads(chance, count):
         for _ in range(chance.choices([0, 1, 2], [1, 16, 3])[0])
     ]
     chance.shuffle(files)
-    schema = pa.schema({"file_id": pa.int64(), "upload_id": pa.int64(), "file_name": pa.string(), "file_bytes": pa.binary()})
+    schema = pa.schema(
+        {"file_id": pa.int64(), "upload_id": pa.int64(), "file_name": pa.string(), "file_bytes": pa.binary()}
+    )
     numbered = [dict(zip(schema.names, (file_id, *file), strict=True)) for file_id, file in enumerate(files)]
     return pa.table(uploads), pa.Table.from_pylist(numbered, schema)
 

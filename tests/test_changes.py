@@ -13,7 +13,8 @@ from tests import district
 from tests.odd_tables import START
 from tests.support import assert_same_rows, frame, rows
 
-CHANGES = "change_id bigint, changed_at timestamp, change_type string, " + " string, ".join(SCHEDULE_COLUMNS) + " string"
+TEXTS = ", ".join(f"{name} string" for name in ("change_type", *SCHEDULE_COLUMNS))
+CHANGES = f"change_id bigint, changed_at timestamp, {TEXTS}"
 
 
 def district_before_and_after(spark, changes):

@@ -3,8 +3,14 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from rosterspark import Delivery, Roster, SourceError, cli, run_export
-from rosterspark.plans.export import describe_outputs, written_records
+from rosterspark import Delivery, ExportReport, Roster, SourceError, cli, load_profile, run_export
+from rosterspark.plans.export import (
+    MAX_SINGLE_FILE_RECORDS,
+    OutputTooLargeError,
+    describe_outputs,
+    write_single_files,
+    written_records,
+)
 from rosterspark.plans.variants import school_manifest, write_by_school
 from rosterspark.profiles import parse_profile
 from tests import district
@@ -34,7 +40,7 @@ def command(spark, monkeypatch):
 def test_the_command_exports_the_district_from_its_files(spark, command, tmp_path, output, capsys, caplog):
     source = district.write_files(tmp_path / "input")
     assert command("export", "--profile", "STANDARD", "--input", source, "--output", output) == 0
-    assert capsys.readouterr().out.split("\n")[:5] == ["Students: 6", "Staff: 4", "Family: 3", "Classes: 5", "Enrollments: 13"]
+    assert capsys.readouterr().out == "Students: 6\nStaff: 4\nFamily: 3\nClasses: 5\nEnrollments: 13\n"
     assert "homerooms are filled by 'student number'" in caplog.text
     assert_same_rows(written_records(spark, output), district.records())
     described = {entity: facts for entity, *facts in rows(describe_outputs(spark, output))}
@@ -42,6 +48,18 @@ def test_the_command_exports_the_district_from_its_files(spark, command, tmp_pat
     assert described["Classes"] == ["Class ID,Name,Grade,School ID,Start Date,End Date", 5, 5]
 
 
+def test_small_outputs_are_delivered_as_single_files_on_request(spark, command, tmp_path, output):
+    source, target = district.write_files(tmp_path / "input"), tmp_path / "upload"
+    assert command("export", "--input", source, "--output", output, "--single-files", str(target)) == 0
+    files = {file.stem: file.read_text().splitlines() for file in target.glob("*.csv")}
+    assert files["Enrollments"][0] == "Class ID,User ID,Role,School ID"
+    assert_same_rows([(entity, line) for entity, lines in files.items() for line in lines[1:]], district.records())
+
+    too_large = ExportReport({"Staff": MAX_SINGLE_FILE_RECORDS + 1})
+    with pytest.raises(OutputTooLargeError, match="Staff"):
+        write_single_files(spark, load_profile("standard"), output, too_large, str(target))
+
+
 def test_the_command_fails_on_a_missing_folder_or_an_unknown_profile(command, tmp_path, output, capsys):
     assert command("export", "--input", str(tmp_path / "absent"), "--output", output) == 1
     assert command("export", "--profile", "legacy", "--input", str(tmp_path), "--output", output) == 1

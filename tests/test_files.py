@@ -80,8 +80,8 @@ def test_a_header_may_span_lines(load):
 def test_a_folder_of_pieces_is_read_in_name_order(scratch, tmp_path):
     folder = tmp_path / "Extract.txt"
     folder.mkdir()
-    pieces = {"part 0": b"", "part 1": b"id\n1\n", "part 2.gz": gzip.compress(b"2\n" * 500), "part 3": b"id\n3", "_SUCCESS": b"x"}
-    for name, content in pieces.items():
+    pieces = {"part 0": b"", "part 1": b"id\n1\n", "part 2.gz": gzip.compress(b"2\n" * 500), "part 3": b"id\n3"}
+    for name, content in (pieces | {"_SUCCESS": b"not a piece"}).items():
         (folder / name).write_bytes(content)
     assert records_of(load_file(str(folder), scratch)) == [("1",), *[("2",)] * 500, ("3",)]
 

@@ -29,8 +29,8 @@ def test_white_space_is_unicodes():
 
 def test_trimming_and_blanks(check):
     padded = f"{text.WHITE_SPACE}a \xa0b{text.WHITE_SPACE}"
-    check(text.strip, {padded: "a \xa0b", "\ta\r\n": "a", "​a\x1f": "​a\x1f", "é": "é", " ": "", None: None})
-    check(text.clean, {" a ": "a", "a\xa0": "a", "　": None, "": None, None: None})
+    check(text.strip, {padded: "a \xa0b", "\ta\r\n": "a", "\u200ba\x1f": "\u200ba\x1f", "é": "é", " ": "", None: None})
+    check(text.clean, {" a ": "a", "a\xa0": "a", "\u3000": None, "": None, None: None})
     check(text.if_present, {" a ": " a ", "\xa0": None, "": None, None: None})
     check(text.folded, {" İSMAIL ": "i̇smail", "\t": None})
 
@@ -109,8 +109,8 @@ def test_school_years(check):
 
 def test_birth_dates(check):
     valid = dict.fromkeys(["2012-03-14", " 14-Mar-2012\t", "14-MAR-2012"], datetime.date(2012, 3, 14))
-    invalid = ["2012-02-30", "30-Feb-2012", "2012-3-14", "2012-03-14 x", "14-Foo-2012", "14-March-2012", "2012", None]
-    check(dates.birth_date, valid | dict.fromkeys(invalid))
+    invalid = ["2012-02-30", "30-Feb-2012", "2012-3-14", "2012-03-14 x", "14-Foo-2012", "14-March-2012", "0000-01-01"]
+    check(dates.birth_date, valid | dict.fromkeys([*invalid, "2012", None]))
 
 
 @pytest.mark.parametrize("slot_format", ["", ".1", ".0", "0>10", "_<5", "*^6", "*^7.2", "5", ">4s"])

@@ -34,7 +34,8 @@ def test_neither_held_out_grades_nor_scheduled_grades_affect_a_suggestion(spark,
     students, schedule = (read_table(spark, odd_tables, name) for name in ("student_demographic", "student_schedule"))
     falsified = students.withColumn("grade", F.when(is_held_out("student_number"), "13").otherwise(F.col("grade")))
     honest = grades_from(spark, student_demographic=students, student_schedule=schedule)
-    misled = grades_from(spark, student_demographic=falsified, student_schedule=schedule.withColumn("grade", F.lit("1")))
+    regraded = schedule.withColumn("grade", F.lit("1"))
+    misled = grades_from(spark, student_demographic=falsified, student_schedule=regraded)
     assert_same_rows(misled.drop("known_grade"), honest.drop("known_grade").dropna())
 
 

@@ -62,7 +62,7 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
 def test_sequence_equals_one_window_over_the_key(spark):
     chance = random.Random(1)
     moments = [None, *(START + datetime.timedelta(minutes=20 * step) for step in range(-5, 20))]
-    records = [(chance.choice("ab"), chance.choice(moments), number, chance.choice([None, "x"])) for number in range(90)]
+    records = [(chance.choice("ab"), chance.choice(moments), at, chance.choice([None, "x"])) for at in range(90)]
     table = frame(spark, "key string, at timestamp, id int, value string", records)
     whole, values = Window.partitionBy("key").orderBy("at", "id"), F.struct("value")
     expected = table.select("*", F.row_number().over(whole), F.lag(values).over(whole), F.lead(values).over(whole))
@@ -84,7 +84,7 @@ def test_components_follow_long_chains_and_large_stars(spark, scratch, few_edges
     shuffled = [f"s{number:03}" for number in random.Random(1).sample(range(150), 150)]
     ordered = [f"o{number:03}" for number in range(150)]
     star, alone = [f"h{number:03}" for number in range(300)], ["alone"]
-    links = [(node, f"{chain[0]}{at + step}") for chain in (shuffled, ordered) for at, node in enumerate(chain) for step in (0, 1)]
+    links = [(node, pair[0]) for chain in (shuffled, ordered) for pair in itertools.pairwise(chain) for node in pair]
     links += [(node, "hub") for node in star * 2] + [(node, None) for node in (*alone, star[5])]
     members = frame(spark, "node string, link string", links)
 
@@ -105,7 +105,8 @@ def test_pair_counts_do_not_depend_on_the_block_size(spark, block_size):
         for (scope, _), items in baskets.items()
         for pair in itertools.combinations_with_replacement(sorted(items), 2)
     )
-    counted = count_together(frame(spark, "scope string, owner int, item int", records), ["scope"], "owner", "item", block_size)
+    table = frame(spark, "scope string, owner int, item int", records)
+    counted = count_together(table, ["scope"], "owner", "item", block_size)
     assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 

@@ -63,6 +63,17 @@ def test_a_leading_constant_fills_every_row_and_a_column_may_serve_twice(spark):
     assert rows(output) == [("1", "007", "007"), ("1", None, None)]
 
 
+def test_a_pandas_udf_serves_as_a_transform(spark):
+    backwards = F.pandas_udf(lambda names: names.str[::-1], "string")
+    output = staff_under(spark, {"Code": {"column": "last name", "transform": "backwards"}}, backwards=backwards)
+    assert rows(output) == [("eeL",), (None,)]
+
+
+def test_homeroom_grades_that_are_no_codes_are_pointed_out(caplog):
+    parse_profile("own", {"global_config": {"homeroom_grades": ["KG", 1, "02"]}})
+    assert "['1']" in caplog.text
+
+
 def test_rules_that_cannot_be_met_warn_and_stay_empty(spark, caplog):
     field_map = {
         "Absent": {"column": "nickname", "transform": "map_role"},

@@ -1,7 +1,6 @@
 """Each job gets its table shuffled and in batches, with a restart before each, and must match the batch result."""
 
 import random
-from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +15,7 @@ from rosterspark.streaming.changes import DailyChangesJob, SectionSwitchesJob, S
 from rosterspark.streaming.classes import BlendDetectionJob, SubjectEnrollmentsJob
 from rosterspark.streaming.uploads import FileIntakeJob, UploadExportsJob
 from tests.support import assert_same_rows, rows, run_sql
-from tests.upload_model import exported_records, files_in, uploads_in
+from tests.upload_model import exported_records, files_in, held_outputs, intake_counts, uploads_in
 
 BATCHES = 3
 
@@ -87,27 +86,18 @@ def test_section_switches(spark, odd_tables, folder, feed):
 
 def test_file_intake(spark, odd_tables, folder, feed):
     job, files = FileIntakeJob(spark, folder), files_in(odd_tables)
-    counts = defaultdict(list)
-    for file in files:
-        counts[file.upload_id].append((1, file.header is None, len(file.kept), len(file.over_long)))
-    expected = [(upload, *map(sum, zip(*per_file, strict=True))) for upload, per_file in counts.items()]
-    assert_same_rows(feed(job, "upload_files"), expected)
+    assert_same_rows(feed(job, "upload_files"), intake_counts(odd_tables))
 
     landed = job.records().where("area = 'landing'").select("file_id", "record_no", "fields")
     assert_same_rows(landed, [(file.file_id, *record) for file in files for record in file.kept.items()])
 
 
 def test_upload_exports(spark, odd_tables, folder, feed):
-    records = exported_records(odd_tables)
-    counts, held = Counter(record[:2] for record in records), {}
-    for upload in sorted(uploads_in(odd_tables), key=lambda upload: (upload.received_at, upload.upload_id)):
-        held |= {(upload.district_code, entity): number for number, entity in counts if number == upload.upload_id}
-
+    records, held = exported_records(odd_tables), held_outputs(odd_tables)
     job = UploadExportsJob(spark.read.parquet(f"{odd_tables}/upload_files.parquet"), folder)
-    found = feed(job, "uploads", crash_at_upsert=True)
-    assert_same_rows(found, [(*output, number, counts[number, output[1]]) for output, number in held.items()])
+    assert_same_rows(feed(job, "uploads", crash_at_upsert=True), held)
 
-    current = {(number, entity) for (_, entity), number in held.items()}
+    current = {(number, entity) for _, entity, number, _ in held}
     written = read_record_texts(spark, f"{folder}/rosters", "district string, entity string").where("NOT is_header")
     assert_same_rows(written.select("entity", "record"), [record[1:] for record in records if record[:2] in current])
     assert spark.read.parquet(f"{folder}/reports").count() == 5 * len(uploads_in(odd_tables))

@@ -75,6 +75,17 @@ def schedule_load(folder):
                 yield upload.upload_id, *record
 
 
+def export_report(folder):
+    counts = Counter(record[:2] for record in exported_records(folder))
+    for upload in uploads_in(folder):
+        lacks = sorted(f"{role} lacks {header}" for role, header in upload.missing_columns())
+        problems = tuple(lacks) if upload.profile else ("unknown_profile",)
+        for entity in ENTITIES:
+            count = counts[upload.upload_id, entity]
+            status = "rejected" if problems else "written" if count else "skipped"
+            yield upload.upload_id, entity, status, count, problems
+
+
 @pytest.mark.parametrize(
     ("job", "model"),
     [
@@ -87,6 +98,7 @@ def schedule_load(folder):
         (queries.upload_volume_drift, volume_drift),
         (queries.upload_schedule_load, schedule_load),
         (queries.upload_roster_export, exported_records),
+        (queries.upload_export_report, export_report),
     ],
 )
 def test_job_matches_the_file_by_file_model(spark, all_tables, job, model):
@@ -117,20 +129,12 @@ def test_a_field_of_any_length_and_a_lone_carriage_return_survive(spark):
     assert rows(intake.kept_records(parsed)) == [(1, 1, (long_text, "x\ry"))]
 
 
-def test_report_accounts_for_every_upload_and_entity(spark, odd_tables, tmp_path):
+def test_the_export_stores_its_report_and_warns(spark, odd_tables, tmp_path, caplog):
     queries.upload_roster_export(spark, odd_tables, str(tmp_path))
-    counts = Counter(record[:2] for record in exported_records(odd_tables))
-    expected = []
-    for upload in uploads_in(odd_tables):
-        problems = sorted(f"{role} lacks {header}" for role, header in upload.missing_columns())
-        problems = tuple(problems) if upload.profile else ("unknown_profile",)
-        for entity in ENTITIES:
-            count = counts[upload.upload_id, entity]
-            status = "rejected" if problems else "written" if count else "skipped"
-            expected.append((upload.upload_id, entity, status, count, problems))
-    assert {row[2] for row in expected} == {"rejected", "written", "skipped"}
-    report = spark.read.parquet(str(tmp_path / "report"))
-    assert_same_rows(report.select("upload_id", "entity", "status", "row_count", "problems"), expected)
+    report = spark.read.parquet(str(tmp_path / "report")).drop("district_code", "received_at")
+    assert_same_rows(report, list(export_report(odd_tables)))
+    assert_same_rows(report.select("status").distinct(), [("rejected",), ("written",), ("skipped",)])
+    assert "Rejected" in caplog.text
 
 
 def test_uploads_under_a_profile_with_other_fields_get_their_own_header(spark, tmp_path):

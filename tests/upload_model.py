@@ -3,6 +3,7 @@
 import csv
 import functools
 import re
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 import duckdb
@@ -166,6 +167,22 @@ def exported_records(folder):
     return [(upload.upload_id, *record) for upload in admitted for record in _export(upload, folder)]
 
 
+def intake_counts(folder):
+    """Per upload, its files, unreadable files, kept records and over-long records."""
+    counts = defaultdict(list)
+    for file in files_in(folder):
+        counts[file.upload_id].append((1, file.header is None, len(file.kept), len(file.over_long)))
+    return [(upload, *map(sum, zip(*per_file, strict=True))) for upload, per_file in counts.items()]
+
+
+def held_outputs(folder):
+    """``district_code, entity, upload_id, row_count`` after exporting the uploads in the order they arrived."""
+    counts, held = Counter(record[:2] for record in exported_records(folder)), {}
+    for upload in sorted(uploads_in(folder), key=lambda upload: (upload.received_at, upload.upload_id)):
+        held |= {(upload.district_code, entity): number for number, entity in counts if number == upload.upload_id}
+    return [(district, entity, number, counts[number, entity]) for (district, entity), number in held.items()]
+
+
 def _export(upload, folder):
     files = {role: upload.loaded.get(role, File(0, 0, "", "", header=())) for role in _STANDARD}
     parts = [f"coalesce({name}, '')" for header, name in _SESSION_PARTS.items() if header in files["class_info"].header]
