@@ -77,7 +77,9 @@ def daily_headcounts(extract: DataFrame, changes: DataFrame) -> DataFrame:
 
     Changes are first reduced to one per seat and day, so both windows hold at most a row per day.
     """
-    at_start = seated(extract).select(*SEAT).distinct().withColumn("held_at_start", F.lit(1))
+    # The join below implies this filter. Stated here, it applies to both uses, which then share one shuffle.
+    at_start = seated(extract).where("student_id IS NOT NULL").select(*SEAT).distinct()
+    at_start = at_start.withColumn("held_at_start", F.lit(1))
     dated = counting_changes(changes).withColumns(
         {"change_date": utc_date("changed_at"), "held": (F.col("change_type") == ADD).cast("int")}
     )

@@ -32,18 +32,6 @@ def registrations(roster: Roster, *details: str) -> DataFrame:
     )
 
 
-def name_blocks(rows: DataFrame) -> DataFrame:
-    """The rows that share their birth date and one name with another row, once for each such :data:`BLOCK`.
-
-    ``varying`` is the other name and ``block_size`` the number of rows in the block.
-    """
-    sides = rows.selectExpr(
-        "*", "stack(2, true, last_name, first_name, false, first_name, last_name) AS (first_varies, fixed, varying)"
-    )
-    shared = sides.groupBy(*BLOCK).agg(F.expr("count(*) AS block_size")).where("block_size > 1")
-    return lookup(sides, shared, BLOCK, "inner")
-
-
 def duplicate_candidates(roster: Roster, few_spellings: int = FEW_SPELLINGS) -> DataFrame:
     """All pairs born on one day with one name equal and the other at most :data:`MAX_EDITS` edits apart.
 
@@ -62,7 +50,7 @@ def _near_spellings(spellings: DataFrame, few_spellings: int) -> DataFrame:
     """Each two different spellings that match, once. In a crowded block they meet by signature only."""
     is_crowded = F.col("block_size") > few_spellings
     signatures = F.when(is_crowded, edit_signatures(F.col("varying"), MAX_EDITS)).otherwise(F.array(F.lit(0)))
-    signed = name_blocks(spellings).withColumn("signature", F.explode(signatures))
+    signed = _name_blocks(spellings).withColumn("signature", F.explode(signatures))
     others = signed.selectExpr(*BLOCK, "signature", "varying AS other", "group AS other_group")
     return (
         lookup(signed, others, [*BLOCK, "signature"], "inner")
@@ -71,3 +59,15 @@ def _near_spellings(spellings: DataFrame, few_spellings: int) -> DataFrame:
         .select("group", "other_group", "birth_date", "name_distance")
         .distinct()
     )
+
+
+def _name_blocks(rows: DataFrame) -> DataFrame:
+    """The rows that share their birth date and one name with another row, once for each such :data:`BLOCK`.
+
+    ``varying`` is the other name and ``block_size`` the number of rows in the block.
+    """
+    sides = rows.selectExpr(
+        "*", "stack(2, true, last_name, first_name, false, first_name, last_name) AS (first_varies, fixed, varying)"
+    )
+    shared = sides.groupBy(*BLOCK).agg(F.expr("count(*) AS block_size")).where("block_size > 1")
+    return lookup(sides, shared, BLOCK, "inner")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rosterspark.functions.grades import UNGRADED
 from rosterspark.functions.spelling import edit_signatures
 from rosterspark.functions.text import clean
-from rosterspark.matching.duplicates import BLOCK, name_blocks, registrations
+from rosterspark.matching.duplicates import registrations
 from rosterspark.matching.groups import ADULT, listed_adults
 from rosterspark.operators.components import connected_components, star_edges
 from rosterspark.operators.first_rows import stack
@@ -29,6 +29,15 @@ COMPARISONS = ("first_name", "last_name", "birth_date", "school", "grade", "cont
 OUTCOMES = UNKNOWN, SAME, NEAR, SIMILAR, DIFFERENT = range(5)
 KINDS = ONE_CHILD, SIBLINGS, STRANGERS = range(3)
 
+# Registrations are candidates if they agree on the first two of these, the better if the third is near as well.
+_BLOCKS = (
+    ("birth_date", "last_name", "first_name"),
+    ("birth_date", "first_name", "last_name"),
+    ("birth_date", "school_code", "last_name"),
+    ("birth_date", "prereg_school_code", "last_name"),
+    ("first_name", "last_name", "birth_date"),
+)
+
 _EM_STEPS = 50
 _SMOOTHING = 0.5
 
@@ -80,12 +89,13 @@ def _candidates(students: DataFrame, adults: DataFrame) -> DataFrame:
     it has members. There is a key for each kind of agreement, and two registrations that agree in that
     way both agree so with the lowest, through which they are linked.
     """
+    blocks = students.select("*", F.inline(F.array(*(_block(*kind) for kind in _BLOCKS)))).where("block IS NOT NULL")
     anything = F.array(F.lit(None))
-    near_names = (
-        name_blocks(students)
+    near = (
+        lookup(blocks, blocks.groupBy("block").count().where("count > 1"), ["block"], "semi")
         .withColumn("signature", F.explode(F.concat(anything, edit_signatures(F.col("varying"), 1))))
         .withColumn("school", F.explode(F.array_union(anything, F.array("school_code", "prereg_school_code"))))
-        .select("student_number", F.xxhash64(*BLOCK, "signature", "school").alias("key"))
+        .select("student_number", F.xxhash64("block", "signature", "school").alias("key"))
     )
     swapped_names = students.dropna(subset=["birth_date", "first_name", "last_name"]).select(
         "student_number", F.xxhash64("birth_date", F.sort_array(F.array("first_name", "last_name"))).alias("key")
@@ -93,7 +103,12 @@ def _candidates(students: DataFrame, adults: DataFrame) -> DataFrame:
     same_adult = lookup(adults, students.where("first_name IS NOT NULL"), ["student_number"], "inner").select(
         "student_number", F.xxhash64("adult", "first_name").alias("key")
     )
-    return star_edges(stack([near_names, swapped_names, same_adult]), "student_number", ["key"])
+    return star_edges(stack([near, swapped_names, same_adult]), "student_number", ["key"])
+
+
+def _block(fixed: str, also_fixed: str, varying: str) -> Column:
+    block = F.when(F.isnotnull(fixed) & F.isnotnull(also_fixed), F.xxhash64(F.lit(varying), fixed, also_fixed))
+    return F.struct(block.alias("block"), F.col(varying).cast("string").alias("varying"))
 
 
 def _compared(pairs: DataFrame, students: DataFrame, adults: DataFrame) -> DataFrame:
@@ -105,13 +120,14 @@ def _compared(pairs: DataFrame, students: DataFrame, adults: DataFrame) -> DataF
         pairs = lookup(pairs, students.select(F.col("student_number").alias(end), F.struct("*").alias(side)), [end])
 
     swapped = "a.first_name != b.first_name AND a.first_name = b.last_name AND a.last_name = b.first_name"
+    slipped = "abs(datediff(a.birth_date, b.birth_date)) = 1"
     moved = "a.school_code = b.prereg_school_code OR b.school_code = a.prereg_school_code"
     return pairs.selectExpr(
         "low",
         "high",
         f"if({swapped}, {NEAR}, {_by_edits('first_name')}) AS first_name",
         f"if({swapped}, {NEAR}, {_by_edits('last_name')}) AS last_name",
-        f"{_by_edits('birth_date')} AS birth_date",
+        f"if({slipped}, {NEAR}, {_by_edits('birth_date')}) AS birth_date",
         f"if(a.school_code != b.school_code AND ({moved}), {NEAR}, {_by_equality('school_code')}) AS school",
         f"{_by_equality('grade')} AS grade",
         f"if(shares_adult, {SAME}, if(a.has_contacts AND b.has_contacts, {DIFFERENT}, {UNKNOWN})) AS contacts",
@@ -130,13 +146,15 @@ def _by_equality(name: str) -> str:
 def _evident_kind() -> Column:
     """The kind of a pair whose comparisons leave no doubt, else null.
 
-    A family that has two first names at one school has two children, however alike the names are.
+    A family that has two first names at one school has two children, however alike the names are. Equal names and
+    birth dates settle nothing by themselves, since a large enough population has namesakes.
     """
     first, last, born, school, _, contacts = map(F.col, COMPARISONS)
     side_by_side = first.isin(NEAR, SIMILAR) & (last == SAME) & (school == SAME) & (contacts == SAME)
     are_two = side_by_side | (first == DIFFERENT) | born.isin(SIMILAR, DIFFERENT)
+    are_tied = (contacts == SAME) | (school.isin(SAME, NEAR) & (contacts == UNKNOWN))
     return (
-        F.when((first == SAME) & (last == SAME) & (born == SAME) & (contacts != DIFFERENT), ONE_CHILD)
+        F.when((first == SAME) & (last == SAME) & (born == SAME) & are_tied, ONE_CHILD)
         .when(are_two & (contacts == SAME), SIBLINGS)
         .when(are_two | ((last == DIFFERENT) & (contacts != SAME)), STRANGERS)
     )

@@ -9,6 +9,7 @@ from rosterspark.operators.joins import lookup, salted_join
 from rosterspark.scratch import Scratch
 
 BLOCK_SIZE = 64
+LARGE_GROUP = 100
 
 
 def count_together(
@@ -56,25 +57,36 @@ def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def count_reached(holdings: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
+def count_reached(
+    holdings: DataFrame, members: DataFrame, scratch: Scratch, large_group: int = LARGE_GROUP
+) -> DataFrame:
     """``holder, groups, places, reached``: a holder's groups, their summed sizes and their distinct members.
 
     ``holdings`` has distinct ``holder, group`` and ``members`` distinct ``group, member`` rows. A group
-    without any member row is left out, and a null member is nobody. Each holder's largest group counts
-    by its size alone, so a huge group with many holders is never multiplied out; members of the other
-    groups count unless the largest has them too.
+    without any member row is left out, and a null member is nobody. A holder's largest group, if it is large,
+    counts by its size alone, so a huge group with many holders is never multiplied out. The members of the
+    holder's other groups then count unless that one has them too.
     """
     sizes = members.groupBy("group").agg(F.count("member").alias("size"))
-    holders = lookup(holdings, sizes, ["group"], "inner").groupBy("holder").agg(
-        F.expr("count(*) AS groups"), F.expr("sum(size) AS places"), F.expr("max(struct(size, group)) AS largest")
+    holders = scratch.table(
+        "holders",
+        lookup(holdings, sizes, ["group"], "inner")
+        .groupBy("holder")
+        .agg(
+            F.expr("count(*) AS groups"),
+            F.expr("sum(size) AS places"),
+            F.expr(f"max(struct(size, group)) FILTER (WHERE size >= {large_group}) AS large"),
+        ),
     )
-    holders = scratch.table("holders", holders)
-
-    smaller = lookup(holdings, holders.selectExpr("holder", "largest.group AS largest"), ["holder"], "inner")
+    large = holders.selectExpr("holder", "large.group").where("group IS NOT NULL")
     people = members.where("member IS NOT NULL")
-    elsewhere = lookup(people, smaller.where("group != largest"), ["group"], "inner")
-    beyond = lookup(elsewhere.selectExpr("holder", "largest AS group", "member"), people, ["group", "member"], "anti")
-    extra = beyond.groupBy("holder").agg(F.count_distinct("member").alias("extra"))
-    return holders.join(extra, "holder", "left").selectExpr(
-        "holder", "groups", "places", "largest.size + zeroifnull(extra) AS reached"
+
+    others = lookup(holdings, large.toDF("holder", "large_group"), ["holder"]).where("NOT group <=> large_group")
+    met = lookup(people, others, ["group"], "inner").selectExpr("holder", "large_group AS group", "member")
+    in_large = lookup(people, large.select("group").distinct(), ["group"], "semi")
+    beyond_large = lookup(met.where("group IS NOT NULL"), in_large, ["group", "member"], "anti")
+    new = met.where("group IS NULL").unionByName(beyond_large)
+    counts = new.groupBy("holder").agg(F.count_distinct("member").alias("new"))
+    return holders.join(counts, "holder", "left").selectExpr(
+        "holder", "groups", "places", "zeroifnull(large.size) + zeroifnull(new) AS reached"
     )

@@ -74,9 +74,17 @@ class Population:
 
     def again(self, record):
         first, last, born, school, _, grade = record
-        spellings = [(first, last), (first[:-1], last), (first, last + "e"), (first.upper(), last), (last, first)]
-        names = self.chance.choices(spellings, [8, 4, 4, 2, 1])[0]
-        return [*names, born, f"{school}b", self.chance.choice([school, school, None]), grade]
+        next_day = str(datetime.date.fromisoformat(born) + datetime.timedelta(days=1))
+        entries = {
+            (first.upper(), last, born): 10,
+            (first[:-1], last, born): 4,
+            (first, last + "e", born): 4,
+            (first[1:], last[:-1], born): 1,
+            (first, last, next_day): 1,
+            (last, first, born): 1,
+        }
+        (entered,) = self.chance.choices(list(entries), list(entries.values()))
+        return [*entered, f"{school}b", self.chance.choice([school, school, None]), grade]
 
     def register(self, record, adult, child=None):
         number = f"{self.chance.randrange(10**9):09}"
