@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its outputs in one folder on shared storage.
@@ -17,10 +19,21 @@ class StreamingJob(ABC):
         self.folder = folder
         self.table_path = f"{folder}/table"
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start on a streaming DataFrame; ``trigger`` is, say, ``availableNow=True``."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start on a streaming DataFrame; ``trigger`` is, say, ``availableNow=True``.
+
+        Every batch commits every partition of the state, and their number is fixed by the first start. It
+        defaults to the session's shuffle partitions, which suit large batch jobs better than small batches.
+        """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        settings = stream.sparkSession.conf
+        usual = settings.get(_SHUFFLE_PARTITIONS)
+        # The query takes a copy of the settings as it starts.
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            settings.set(_SHUFFLE_PARTITIONS, usual)
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
