@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 128
+HOT_SHARE = 0.01
 
 
 def lookup(
@@ -38,3 +39,16 @@ def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
     repeated = lookup(others, salted.select(*keys, "_salt").distinct(), keys, "inner")
     return lookup(repeated, salted, [*keys, "_salt"], "inner").drop("_salt")
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, typical: DataFrame) -> DataFrame:
+    """A left :func:`lookup` that splits hot keys by itself, for stateful streams, where Spark does not.
+
+    The hot keys are null and those with a :data:`HOT_SHARE` of the ``typical`` rows, so they are few. Their
+    ``rows`` are salted by ``row_no``, and their entries in ``table`` are repeated for every salt.
+    """
+    frequent = typical.freqItems([key], HOT_SHARE).first()[0]
+    salts = F.when(F.isnull(key) | F.col(key).isin(frequent), SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash("row_no"), salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, repeated, [key, "_salt"]).drop("_salt")

@@ -57,7 +57,8 @@ def sessions(inputs: ClassInputs) -> DataFrame:
     ``spelling_count`` exceeds 1 where different parts spell the same key, as ``1_2, 3`` and ``1, 2_3`` do.
     """
     spelling = F.struct("school_id", "teacher_id", *SLOT_HEADERS)
-    summary = _graded_meetings(inputs).groupBy(inputs.per("session_key")).agg(
+    by_session = _graded_meetings(inputs).groupBy(inputs.per("session_key"))
+    summary = by_session.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_distinct(spelling).alias("spelling_count"),
         F.count_distinct("section_id").alias("section_count"),
@@ -75,12 +76,21 @@ def blend_columns(year: Column) -> dict[str, Column]:
     }
 
 
+def with_class_ids(rows: DataFrame, year: Column) -> DataFrame:
+    """Rows that were joined to :meth:`Blends.sections`, with the ``class_id`` of their blend or their section."""
+    placement = {
+        "class_id": F.coalesce(blend_id("session_key", year), with_year("section_id", year)),
+        "blend_count": F.zeroifnull("blend_count"),
+    }
+    return rows.withColumns(placement).drop("session_key")
+
+
 class Blends:
     """The blends in a set of inputs. They are detected once and stored in ``scratch`` for all uses."""
 
-    def __init__(self, inputs: ClassInputs, scratch: Scratch | None = None) -> None:
+    def __init__(self, inputs: ClassInputs, scratch: Scratch) -> None:
         self.inputs = inputs
-        self._scratch = scratch or Scratch(inputs.spark)
+        self._scratch = scratch
         self._session = inputs.per("session_key")
         self._section = inputs.per("section_id")
 
@@ -130,12 +140,7 @@ class Blends:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the ``class_id`` that their ``section_id`` is exported under, and its ``blend_count``."""
-        year = self.inputs.year
-        placement = {
-            "class_id": F.coalesce(blend_id("session_key", year), with_year("section_id", year)),
-            "blend_count": F.zeroifnull("blend_count"),
-        }
-        return lookup(rows, self.sections(), self._section).withColumns(placement).drop("session_key")
+        return with_class_ids(lookup(rows, self.sections(), self._section), self.inputs.year)
 
     def memberships(self) -> DataFrame:
         """``blend_id, section_id, class_id, is_kept``: where each section that a blend lists is exported.

@@ -81,5 +81,5 @@ def subject_classes(blends: Blends) -> DataFrame:
 def all_classes(blends: Blends) -> DataFrame:
     """Homerooms and subject classes, once per ID; a homeroom wins. Without a schedule there are none."""
     inputs = blends.inputs
-    both = stack_by_priority([inputs.where_any(homeroom_classes(inputs), inputs.schedule), subject_classes(blends)])
+    both = stack_by_priority([inputs.if_scheduled(homeroom_classes(inputs)), subject_classes(blends)])
     return keep_first(both, inputs.per("class_id"), [*CLASS_VALUES, "class_kind"], ["priority"])

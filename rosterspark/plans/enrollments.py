@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions.people import STUDENT, TEACHER
-from rosterspark.operators.first_rows import PRIORITY_ORDER, first_appearances, keep_first, stack_by_priority
+from rosterspark.operators.first_rows import PRIORITY_ORDER, first_appearances, keep_first, stack, stack_by_priority
 from rosterspark.plans.blends import Blends
 from rosterspark.plans.classes import homeroom_rows, subject_rows
 from rosterspark.plans.inputs import ClassInputs
@@ -28,9 +28,9 @@ def homeroom_teacher_claims(inputs: ClassInputs) -> DataFrame:
     return _claims(inputs, first.where("teacher_id IS NOT NULL"), TEACHER)
 
 
-def subject_student_claims(blends: Blends, inputs: ClassInputs | None = None) -> DataFrame:
-    """Older students in their sections or blends; from other ``inputs`` than the blends' own, if given."""
-    return _claims(blends.inputs, blends.place(subject_rows(inputs or blends.inputs)), STUDENT)
+def subject_student_claims(blends: Blends) -> DataFrame:
+    """Older students in their sections, or in the blend that replaces a section."""
+    return _claims(blends.inputs, blends.place(subject_rows(blends.inputs)), STUDENT)
 
 
 def blend_teacher_claims(blends: Blends) -> DataFrame:
@@ -48,16 +48,21 @@ def subject_teacher_claims(blends: Blends) -> DataFrame:
     return _claims(inputs, blends.unblended(posts), TEACHER)
 
 
-def all_claims(blends: Blends, *, teachers: bool = True) -> DataFrame:
-    """The claims of a whole export, with their ``priority``. Without a schedule there are none."""
+def student_claims(blends: Blends) -> DataFrame:
+    """The claims of all students, with their ``priority``. Without a schedule there are none."""
     inputs = blends.inputs
-    in_homerooms = homeroom_student_claims(inputs)
-    if teachers:
-        in_homerooms = in_homerooms.union(homeroom_teacher_claims(inputs))
-    claims = [inputs.where_any(in_homerooms, inputs.schedule), subject_student_claims(blends)]
-    if teachers:
-        claims += [blend_teacher_claims(blends), subject_teacher_claims(blends)]
-    return stack_by_priority(claims)
+    return stack_by_priority([inputs.if_scheduled(homeroom_student_claims(inputs)), subject_student_claims(blends)])
+
+
+def teacher_claims(blends: Blends) -> DataFrame:
+    """The claims of all teachers, with their ``priority``. Without a schedule there are none."""
+    in_homerooms = blends.inputs.if_scheduled(homeroom_teacher_claims(blends.inputs))
+    return stack_by_priority([in_homerooms, blend_teacher_claims(blends), subject_teacher_claims(blends)])
+
+
+def all_enrollments(blends: Blends) -> DataFrame:
+    """The enrollments of a whole export. The two roles never collide, so neither waits for the other."""
+    return stack(settle(blends.inputs, claims_of(blends)) for claims_of in (student_claims, teacher_claims))
 
 
 def settle(inputs: ClassInputs, claims: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ are the same for one district and for thousands of uploads at once.
 
 import logging
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +62,7 @@ class ClassInputs:
         self._deliveries = deliveries
         self.spark = deliveries.spark
         self.keys = deliveries.keys
+        self._is_empty = cache(lambda rows: rows.isEmpty())
 
     @property
     def year(self) -> Column:
@@ -76,7 +77,11 @@ class ClassInputs:
         """The ``rows`` of those deliveries that have at least one row in ``witnesses``."""
         if self.keys:
             return lookup(rows, witnesses.select(*self.keys).distinct(), self.keys, "semi")
-        return rows.limit(0) if witnesses.isEmpty() else rows
+        return rows.limit(0) if self._is_empty(witnesses) else rows
+
+    def if_scheduled(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of those deliveries that have a schedule; without one not even homerooms are exported."""
+        return self.where_any(rows, self.schedule)
 
     @cached_property
     def schedule(self) -> DataFrame:

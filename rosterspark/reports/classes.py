@@ -8,8 +8,9 @@ from rosterspark.functions.text import clean, is_present
 from rosterspark.operators.first_rows import keep_first
 from rosterspark.operators.joins import lookup
 from rosterspark.operators.overlaps import count_reached
-from rosterspark.plans.enrollments import ENROLLMENT_KEY
+from rosterspark.plans.enrollments import teacher_claims
 from rosterspark.plans.roster import Roster
+from rosterspark.session import side_by_side
 
 SIZE_QUANTILES = {"size_p50": 0.5, "size_p90": 0.9, "size_p99": 0.99}
 
@@ -56,13 +57,12 @@ def class_size_quantiles(roster: Roster) -> DataFrame:
 
 def teacher_loads(roster: Roster) -> DataFrame:
     """Each teacher's exported classes, the seats in them and the distinct students, with their staff role."""
-    enrollments = roster.scratch.table("enrollments", roster.enrollments.select(*ENROLLMENT_KEY))
-    teachers, students = (enrollments.where(F.col("user_role") == role) for role in (TEACHER, STUDENT))
-    loads = count_reached(
-        teachers.selectExpr("user_id AS holder", "class_id AS group"),
-        students.selectExpr("class_id AS group", "user_id AS member"),
-        roster.scratch,
-    ).toDF("teacher_id", "class_count", "seat_count", "student_count")
+    taught = teacher_claims(roster.blends).selectExpr("user_id AS holder", "class_id AS group")
+    seats = roster.seats.toDF("group", "member")
+    stored = side_by_side(
+        roster.delivery.spark, lambda rows: roster.scratch.table("enrolled", rows.distinct()), (taught, seats)
+    )
+    loads = count_reached(*stored, roster.scratch).toDF("teacher_id", "class_count", "seat_count", "student_count")
     roles = keep_first(roster.staff.withColumn("teacher_id", clean("user_id")), ["teacher_id"], ["user_role"])
     return loads.join(roles, "teacher_id", "left").selectExpr(
         "teacher_id", "user_role AS staff_role", "class_count", "seat_count", "student_count"

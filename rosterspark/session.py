@@ -37,8 +37,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``job(item)`` for every item, submitted together so that small Spark jobs share the cluster.
 
-    The jobs inherit the caller's job group and tags. If one fails, the others still run to their end
-    before the error is raised.
+    Each job starts as soon as ``items`` yields its item, and inherits the caller's job group and tags. If one
+    fails, the others still run to their end before the error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

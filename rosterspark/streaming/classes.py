@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rosterspark.functions.classes import UNKNOWN_COURSE, grade_range
-from rosterspark.operators.joins import lookup
-from rosterspark.plans.blends import MIN_BLEND_GRADES, blend_columns, course_titles, section_grades
+from rosterspark.functions.people import STUDENT
+from rosterspark.operators.joins import salted_lookup
+from rosterspark.plans.blends import MIN_BLEND_GRADES, blend_columns, course_titles, section_grades, with_class_ids
+from rosterspark.plans.classes import subject_rows
 from rosterspark.plans.delivery import Delivery
-from rosterspark.plans.enrollments import subject_student_claims
 from rosterspark.plans.inputs import ClassInputs
 from rosterspark.plans.roster import Roster
 from rosterspark.sources.tables import CLASS_INFO, SCHEDULE
@@ -27,8 +28,12 @@ class SubjectEnrollmentsJob(StreamingJob):
         self._known = known
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        claims = subject_student_claims(self._known.blends, _arriving(self._known, SCHEDULE, stream))
-        enrollments = claims.drop("row_no").dropDuplicates(["class_id", "user_id"])
+        known = self._known
+        sections = known.scratch.table("blend-sections", known.blends.sections())
+        rows = subject_rows(_arriving(known, SCHEDULE, stream))
+        placed = with_class_ids(salted_lookup(rows, sections, "section_id", known.inputs.schedule), known.inputs.year)
+        claims = placed.selectExpr("class_id", "student_id AS user_id", f"'{STUDENT}' AS user_role", "school_id")
+        enrollments = claims.dropDuplicates(["class_id", "user_id"])
         return enrollments.writeStream.format("parquet").option("path", self.table_path)
 
     def read(self) -> DataFrame:
@@ -57,8 +62,8 @@ class BlendDetectionJob(StreamingJob):
         inputs, scratch = self._known.inputs, self._known.scratch
         grades = inputs.where_any(section_grades(inputs).select("section_id", "grade"), inputs.courses)
         meetings = _arriving(self._known, CLASS_INFO, stream).meetings
-        meetings = lookup(meetings, scratch.table("section-grades", grades), ["section_id"])
-        meetings = lookup(meetings, scratch.table("course-titles", course_titles(inputs)), ["course_code"])
+        for key, table in {"section_id": grades, "course_code": course_titles(inputs)}.items():
+            meetings = salted_lookup(meetings, scratch.table("known", table), key, inputs.meetings)
         sessions = meetings.groupBy("session_key").agg(
             F.expr("count(*) AS meetings"),
             F.expr("collect_set(grade) AS codes"),

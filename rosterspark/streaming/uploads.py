@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -70,15 +70,17 @@ class FileIntakeJob(StreamingJob):
 class UploadExportsJob(StreamingJob):
     """Keeps ``<folder>/rosters/district=<code>/entity=<Entity>/`` at each district's newest good upload.
 
-    The stream has the uploads, and ``files`` all their files. A ledger says which upload each output holds,
-    so one that is rejected, has nothing for an entity or is older leaves the output alone. The ledger is
-    written last: a batch that fails midway is simply done again. ``<folder>/reports`` says what became of
-    every upload.
+    The stream has the uploads, whose files must by then be in the Parquet table at ``files_path``. A ledger
+    says which upload each output holds, so one that is rejected, has nothing for an entity or is older leaves
+    the output alone. The ledger is written last: a batch that fails midway is simply done again.
+    ``<folder>/reports`` says what became of every upload.
     """
 
-    def __init__(self, files: DataFrame, folder: str, profiles: Sequence[Profile] | None = None) -> None:
-        super().__init__(files.sparkSession, folder)
-        self._files = files
+    def __init__(
+        self, spark: SparkSession, folder: str, files_path: str, profiles: Sequence[Profile] | None = None
+    ) -> None:
+        super().__init__(spark, folder)
+        self._files_path = files_path
         self._profiles = profiles
         schema = "district_code string, entity string, upload_id bigint, row_count bigint, received_at timestamp"
         self._ledger = UpsertTable(self.spark, self.table_path, schema, _OUTPUT, _UPLOAD_ORDER)
@@ -93,13 +95,19 @@ class UploadExportsJob(StreamingJob):
     def _export(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark) as scratch:
             uploads = scratch.table("uploads", batch)
-            files = lookup(self._files, uploads.select("upload_id"), ["upload_id"], "semi")
+            files = scratch.table("files", self._files_of(uploads))
             rosters = UploadRosters(uploads, files, scratch, self._profiles)
             report = write_report(rosters.report(), f"{self.folder}/reports/batch={batch_id}")
             newest = scratch.table("newest", self._newer_than_held(report.where(F.col("status") == WRITTEN)))
             side_by_side(self.spark, lambda output: self._publish(newest, *output), rosters.outputs)
             self._ledger.upsert(newest)
 
+    def _files_of(self, uploads: DataFrame) -> DataFrame:
+        """The range of IDs lets Parquet's statistics skip the files of all the earlier uploads."""
+        lowest, highest = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
+        files = self.spark.read.parquet(self._files_path).where(F.col("upload_id").between(lowest, highest))
+        return lookup(intake.spread(files), uploads.select("upload_id"), ["upload_id"], "semi")
+
     def _publish(self, newest: DataFrame, entity: str, rows: DataFrame) -> None:
         chosen = newest.where(F.col("entity") == entity)
         districts = chosen.select("upload_id", folder_name("district_code").alias("district"))

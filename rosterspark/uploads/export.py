@@ -6,7 +6,7 @@ The work is thus shared out by section, class and user, and no task is tied to a
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
@@ -17,7 +17,7 @@ from rosterspark.operators.first_rows import stack
 from rosterspark.plans.blends import Blends
 from rosterspark.plans.classes import all_classes
 from rosterspark.plans.delivery import Delivery
-from rosterspark.plans.enrollments import all_claims, settle
+from rosterspark.plans.enrollments import all_enrollments
 from rosterspark.plans.inputs import CLASS_HEADERS, ClassInputs
 from rosterspark.plans.mapping import PEOPLE_HEADERS, map_entity
 from rosterspark.plans.roster import derived_fields
@@ -64,12 +64,8 @@ class UploadRosters:
     def outputs(self) -> list[tuple[str, DataFrame]]:
         """Each entity with its rows, as ``upload_id`` and the fields; once for every distinct header."""
         blends = Blends(ClassInputs(self), self._scratch)
-
-        def planned() -> Iterator[DataFrame]:
-            yield all_classes(blends)
-            yield settle(blends.inputs, all_claims(blends))
-
-        stored = side_by_side(self.spark, lambda rows: self._scratch.table("derived", rows), planned())
+        planned = (derive(blends) for derive in (all_classes, all_enrollments))
+        stored = side_by_side(self.spark, lambda rows: self._scratch.table("derived", rows), planned)
         derived = dict(zip((CLASSES, ENROLLMENTS), stored, strict=True))
         return [
             (entity, self._output(entity, deliveries, derived.get(entity)))

@@ -11,10 +11,12 @@ from tests.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as on a cluster.
+        "local[*,2]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result which depends on the session's time zone fails.

@@ -1,6 +1,7 @@
 import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rosterspark import Delivery, ExportReport, Roster, SourceError, cli, load_profile, run_export
@@ -112,6 +113,19 @@ def test_a_failed_write_leaves_nothing_half_done_and_a_rerun_completes(spark, tm
     assert_same_rows(written_records(spark, output), district.records())
 
 
+def test_tasks_that_die_midway_neither_lose_nor_double_records(spark, output):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    sources = district.tables(spark)
+    for role in ("student_demographic", "class_info"):
+        sources[role] = sources[role].coalesce(1).mapInArrow(dying_once, sources[role].schema)
+    assert list(run_export(spark, "standard", sources, output).row_counts.values()) == [6, 4, 3, 5, 13]
+    assert_same_rows(written_records(spark, output), district.records())
+
+
 @pytest.mark.parametrize(
     "replaced",
     [

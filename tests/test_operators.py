@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterspark.operators.components import connected_components, star_edges
 from rosterspark.operators.differences import differences
 from rosterspark.operators.first_rows import PRIORITY_ORDER, keep_first, keep_last, stack_by_priority
-from rosterspark.operators.joins import lookup
+from rosterspark.operators.joins import lookup, salted_join, salted_lookup
 from rosterspark.operators.overlaps import count_reached, count_together
 from rosterspark.operators.sequences import in_sequence
 from tests.odd_tables import START
@@ -59,6 +59,33 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
         assert not is_split(rows.join(sizes, "key", "left"))
 
 
+def largest_share_of_a_task(spark, result):
+    fixed_partitions = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with settings(spark, fixed_partitions):
+        sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_salted_lookup_spreads_hot_and_null_keys_without_adaptive_execution(spark):
+    rows = spark.range(9_000).selectExpr("decode(id % 3, 0, 0, 1, NULL, id) AS key", "id AS row_no")
+    table = spark.range(4_000).selectExpr("id AS key", "-id AS value")
+    joined = salted_lookup(rows, table, "key", typical=rows)
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+    assert largest_share_of_a_task(spark, joined) < 0.15
+
+
+def test_salted_join_spreads_a_key_that_both_sides_repeat(spark):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "id AS one")
+    others = rows.toDF("key", "other")
+    joined = salted_join(rows, others, ["key"], "one").select("key", "one", "other")
+    assert_same_rows(joined, rows.join(others, "key"))
+    assert largest_share_of_a_task(spark, joined) < 0.2
+
+
 def test_sequence_equals_one_window_over_the_key(spark):
     chance = random.Random(1)
     moments = [None, *(START + datetime.timedelta(minutes=20 * step) for step in range(-5, 20))]

@@ -94,7 +94,7 @@ def test_file_intake(spark, odd_tables, folder, feed):
 
 def test_upload_exports(spark, odd_tables, folder, feed):
     records, held = exported_records(odd_tables), held_outputs(odd_tables)
-    job = UploadExportsJob(spark.read.parquet(f"{odd_tables}/upload_files.parquet"), folder)
+    job = UploadExportsJob(spark, folder, f"{odd_tables}/upload_files.parquet")
     assert_same_rows(feed(job, "uploads", crash_at_upsert=True), held)
 
     current = {(number, entity) for _, entity, number, _ in held}
