@@ -1,22 +1,19 @@
-"""One identity per child, learned from the extracts without labelled pairs.
+"""One identity per child, across the student numbers they were registered under.
 
-Pairs of registrations are compared on names, birth date, school, grade and contacts. Each pair is one
-child, two siblings (twins included) or two strangers. As in Fellegi and Sunter, "A theory for record
-linkage" (1969), the model is how often each kind of pair shows each outcome of each comparison. Pairs
-that leave no doubt anchor the kinds, and expectation maximisation learns from all pairs what the others
-are. Spark forms, compares and counts the pairs; the fit sees only one count per combination of outcomes.
+Registrations that agree in some way become candidate pairs, a model learned from those pairs says which are
+one child, and the links are followed to their end.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions.grades import UNGRADED
 from rosterspark.functions.spelling import edit_signatures
 from rosterspark.functions.text import clean
-from rosterspark.matching.duplicates import registrations
+from rosterspark.matching import pair_model
+from rosterspark.matching.duplicates import SPELLING, registrations
 from rosterspark.matching.groups import ADULT, listed_adults
+from rosterspark.operators.columns import project
 from rosterspark.operators.components import connected_components, star_edges
 from rosterspark.operators.first_rows import stack
 from rosterspark.operators.joins import lookup
@@ -24,23 +21,15 @@ from rosterspark.plans.roster import Roster
 
 MIN_MATCH_PROBABILITY = 0.9
 
-COMPARISONS = ("first_name", "last_name", "birth_date", "school", "grade", "contacts")
-# The outcomes of a comparison. For schools, NEAR means that one was the other's previous school.
-OUTCOMES = UNKNOWN, SAME, NEAR, SIMILAR, DIFFERENT = range(5)
-KINDS = ONE_CHILD, SIBLINGS, STRANGERS = range(3)
-
-# Registrations are candidates if they agree on the first two of these, the better if the third is near as well.
+# A block holds the registrations that agree on the first two of these columns; the third may have a slip.
 _BLOCKS = (
     ("birth_date", "last_name", "first_name"),
     ("birth_date", "first_name", "last_name"),
-    ("birth_date", "school_code", "last_name"),
-    ("birth_date", "prereg_school_code", "last_name"),
+    ("birth_date", "school", "last_name"),
+    ("birth_date", "old_school", "last_name"),
     ("first_name", "last_name", "birth_date"),
 )
 
-_EM_STEPS = 50
-_SMOOTHING = 0.5
-
 
 def link_students(roster: Roster, min_probability: float = MIN_MATCH_PROBABILITY) -> DataFrame:
     """``student_number, child_id, number_count, match_probability`` for every non-blank student number.
@@ -49,37 +38,28 @@ def link_students(roster: Roster, min_probability: float = MIN_MATCH_PROBABILITY
     number's best link, and null for a child with one number.
     """
     scratch = roster.scratch
-    adults = listed_adults(roster).dropna().select("student_number", F.xxhash64(*ADULT).alias("adult")).distinct()
-    adults = scratch.table("adults", adults)
+    adults = listed_adults(roster).dropna().select("student_number", F.xxhash64(*ADULT).alias("adult"))
+    adults = scratch.table("adults", adults.distinct())
     students = scratch.table("registrations", _described(roster, adults))
     candidates = scratch.table("candidates", _candidates(students, adults))
-    pairs = scratch.table("pairs", _compared(candidates, students, adults))
+    pairs = pair_model.with_match_probability(scratch.table("pairs", _compared(candidates, students, adults)))
 
-    scored = pairs.join(_learn(pairs), list(COMPARISONS))
     # Without both first names there is no telling a child from their twin.
-    links = scored.where((F.col("match_probability") >= min_probability) & (F.col("first_name") != UNKNOWN))
+    links = pairs.where((F.col("match_probability") >= min_probability) & (F.col("first_name") != pair_model.UNKNOWN))
     grouped = connected_components(students.select("student_number"), links.select("low", "high"), scratch)
-    children = _part_siblings(grouped, pairs.where(_evident_kind() == SIBLINGS), students)
-
-    ends = links.select(F.explode(F.array("low", "high")).alias("student_number"), "match_probability")
-    best = ends.groupBy("student_number").agg(F.max("match_probability").alias("best"))
-    children = scratch.table("children", children.join(best, "student_number", "left"))
-    identities = children.groupBy("child").agg(
-        F.expr("min(student_number) AS child_id"), F.expr("count(*) AS number_count")
-    )
-    return lookup(children, identities, ["child"]).selectExpr(
-        "student_number", "child_id", "number_count", "if(number_count > 1, best, NULL) AS match_probability"
-    )
+    siblings = pairs.where(pair_model.evident_kind() == pair_model.SIBLINGS)
+    return _identities(scratch.table("children", _part_siblings(grouped, siblings, students)), links)
 
 
 def _described(roster: Roster, adults: DataFrame) -> DataFrame:
-    tidied = {
-        "school_code": clean("school_code"),
-        "prereg_school_code": clean("prereg_school_code"),
+    details = {
+        "school": clean("school_code"),
+        "old_school": clean("prereg_school_code"),
         "grade": F.nullif("grade", F.lit(UNGRADED)),
     }
-    with_contacts = adults.select("student_number").distinct().withColumn("has_contacts", F.lit(True))
-    return registrations(roster, *tidied).withColumns(tidied).join(with_contacts, "student_number", "left")
+    students = registrations(roster, "school_code", "prereg_school_code", "grade")
+    with_adults = adults.select("student_number").distinct().withColumn("has_adults", F.lit(True))
+    return project(students, ["student_number", *SPELLING], details).join(with_adults, "student_number", "left")
 
 
 def _candidates(students: DataFrame, adults: DataFrame) -> DataFrame:
@@ -89,79 +69,47 @@ def _candidates(students: DataFrame, adults: DataFrame) -> DataFrame:
     it has members. There is a key for each kind of agreement, and two registrations that agree in that
     way both agree so with the lowest, through which they are linked.
     """
-    blocks = students.select("*", F.inline(F.array(*(_block(*kind) for kind in _BLOCKS)))).where("block IS NOT NULL")
-    anything = F.array(F.lit(None))
-    near = (
-        lookup(blocks, blocks.groupBy("block").count().where("count > 1"), ["block"], "semi")
-        .withColumn("signature", F.explode(F.concat(anything, edit_signatures(F.col("varying"), 1))))
-        .withColumn("school", F.explode(F.array_union(anything, F.array("school_code", "prereg_school_code"))))
-        .select("student_number", F.xxhash64("block", "signature", "school").alias("key"))
-    )
-    swapped_names = students.dropna(subset=["birth_date", "first_name", "last_name"]).select(
+    names_in_any_order = students.dropna(subset=SPELLING).select(
         "student_number", F.xxhash64("birth_date", F.sort_array(F.array("first_name", "last_name"))).alias("key")
     )
     same_adult = lookup(adults, students.where("first_name IS NOT NULL"), ["student_number"], "inner").select(
         "student_number", F.xxhash64("adult", "first_name").alias("key")
     )
-    return star_edges(stack([near, swapped_names, same_adult]), "student_number", ["key"])
+    return star_edges(stack([_block_keys(students), names_in_any_order, same_adult]), "student_number", ["key"])
 
 
-def _block(fixed: str, also_fixed: str, varying: str) -> Column:
-    block = F.when(F.isnotnull(fixed) & F.isnotnull(also_fixed), F.xxhash64(F.lit(varying), fixed, also_fixed))
-    return F.struct(block.alias("block"), F.col(varying).cast("string").alias("varying"))
+def _block_keys(students: DataFrame) -> DataFrame:
+    """A key for each shared block. One of more than two also gets finer keys, by near spelling and by school."""
 
+    def block(fixed: str, also_fixed: str, varying: str) -> Column:
+        key = F.when(F.isnotnull(fixed) & F.isnotnull(also_fixed), F.xxhash64(F.lit(varying), fixed, also_fixed))
+        return F.struct(key.alias("block"), F.col(varying).cast("string").alias("varying"))
 
-def _compared(pairs: DataFrame, students: DataFrame, adults: DataFrame) -> DataFrame:
-    """``low, high`` and the outcome of each of the :data:`COMPARISONS`."""
-    listed = lookup(adults.toDF("high", "adult"), pairs, ["high"], "inner")
-    sharing = lookup(listed, adults.toDF("low", "adult"), ["low", "adult"], "semi").select("low", "high").distinct()
-    pairs = pairs.join(sharing.withColumn("shares_adult", F.lit(True)), ["low", "high"], "left")
-    for end, side in (("low", "a"), ("high", "b")):
-        pairs = lookup(pairs, students.select(F.col("student_number").alias(end), F.struct("*").alias(side)), [end])
+    def refined_by(values: Column) -> Column:
+        unrefined = F.array(F.lit(None))
+        return F.explode(F.when(F.col("count") > 2, F.array_union(unrefined, values)).otherwise(unrefined))
 
-    swapped = "a.first_name != b.first_name AND a.first_name = b.last_name AND a.last_name = b.first_name"
-    slipped = "abs(datediff(a.birth_date, b.birth_date)) = 1"
-    moved = "a.school_code = b.prereg_school_code OR b.school_code = a.prereg_school_code"
-    return pairs.selectExpr(
-        "low",
-        "high",
-        f"if({swapped}, {NEAR}, {_by_edits('first_name')}) AS first_name",
-        f"if({swapped}, {NEAR}, {_by_edits('last_name')}) AS last_name",
-        f"if({slipped}, {NEAR}, {_by_edits('birth_date')}) AS birth_date",
-        f"if(a.school_code != b.school_code AND ({moved}), {NEAR}, {_by_equality('school_code')}) AS school",
-        f"{_by_equality('grade')} AS grade",
-        f"if(shares_adult, {SAME}, if(a.has_contacts AND b.has_contacts, {DIFFERENT}, {UNKNOWN})) AS contacts",
+    members = students.select("*", F.inline(F.array(*(block(*columns) for columns in _BLOCKS))))
+    members = members.where("block IS NOT NULL")
+    return (
+        lookup(members, members.groupBy("block").count().where("count > 1"), ["block"], "inner")
+        .withColumn("signature", refined_by(edit_signatures(F.col("varying"), 1)))
+        .withColumn("attended", refined_by(F.array("school", "old_school")))
+        .select("student_number", F.xxhash64("block", "signature", "attended").alias("key"))
     )
 
 
-def _by_edits(name: str) -> str:
-    edits = f"levenshtein(string(a.{name}), string(b.{name}), 2)"
-    return f"decode({edits}, 0, {SAME}, 1, {NEAR}, 2, {SIMILAR}, -1, {DIFFERENT}, {UNKNOWN})"
-
-
-def _by_equality(name: str) -> str:
-    return f"decode(a.{name} = b.{name}, true, {SAME}, false, {DIFFERENT}, {UNKNOWN})"
-
-
-def _evident_kind() -> Column:
-    """The kind of a pair whose comparisons leave no doubt, else null.
-
-    A family that has two first names at one school has two children, however alike the names are. Equal names and
-    birth dates settle nothing by themselves, since a large enough population has namesakes.
-    """
-    first, last, born, school, _, contacts = map(F.col, COMPARISONS)
-    side_by_side = first.isin(NEAR, SIMILAR) & (last == SAME) & (school == SAME) & (contacts == SAME)
-    are_two = side_by_side | (first == DIFFERENT) | born.isin(SIMILAR, DIFFERENT)
-    are_tied = (contacts == SAME) | (school.isin(SAME, NEAR) & (contacts == UNKNOWN))
-    return (
-        F.when((first == SAME) & (last == SAME) & (born == SAME) & are_tied, ONE_CHILD)
-        .when(are_two & (contacts == SAME), SIBLINGS)
-        .when(are_two | ((last == DIFFERENT) & (contacts != SAME)), STRANGERS)
-    )
+def _compared(pairs: DataFrame, students: DataFrame, adults: DataFrame) -> DataFrame:
+    listed = lookup(adults.toDF("high", "adult"), pairs, ["high"], "inner")
+    sharing = lookup(listed, adults.toDF("low", "adult"), ["low", "adult"], "semi").select("low", "high").distinct()
+    pairs = pairs.join(sharing.withColumn("share_adult", F.lit(True)), ["low", "high"], "left")
+    for end, side in (("low", "one"), ("high", "other")):
+        pairs = lookup(pairs, students.select(F.col("student_number").alias(end), F.struct("*").alias(side)), [end])
+    return project(pairs, ["low", "high"], pair_model.compare(F.col("one"), F.col("other"), F.col("share_adult")))
 
 
 def _part_siblings(grouped: DataFrame, siblings: DataFrame, students: DataFrame) -> DataFrame:
-    """``student_number, child``. Where a chain of links joins two siblings, their group is split again.
+    """``student_number, child``. A group in which a chain of links joins two siblings is split again.
 
     Its parts then have one first name and birth date each.
     """
@@ -174,24 +122,10 @@ def _part_siblings(grouped: DataFrame, siblings: DataFrame, students: DataFrame)
     )
 
 
-def _learn(pairs: DataFrame) -> DataFrame:
-    """The ``match_probability`` of each combination of outcomes that occurs; there are at most 5^6."""
-    patterns = pairs.groupBy(*COMPARISONS).count().withColumn("kind", F.coalesce(_evident_kind(), F.lit(-1))).toArrow()
-    outcomes = np.column_stack([patterns[name].to_numpy() for name in COMPARISONS])
-    beliefs = fit_kinds(outcomes, patterns["count"].to_numpy(), patterns["kind"].to_numpy())
-    learned = patterns.select(list(COMPARISONS)).append_column("match_probability", pa.array(beliefs[:, ONE_CHILD]))
-    return pairs.sparkSession.createDataFrame(learned)
-
-
-def fit_kinds(outcomes: np.ndarray, counts: np.ndarray, evident: np.ndarray) -> np.ndarray:
-    """Each pattern's probability of being of each kind. ``evident`` is its fixed kind, or -1."""
-    shows = np.eye(len(OUTCOMES))[outcomes]
-    is_open = evident < 0
-    beliefs = np.where(is_open[:, None], 1 / len(KINDS), np.eye(len(KINDS))[evident])
-    for _ in range(_EM_STEPS):
-        weights = beliefs * counts[:, None]
-        seen = np.einsum("pk,pco->kco", weights, shows) + _SMOOTHING
-        log_rates = np.log(seen / seen.sum(axis=2, keepdims=True))
-        odds = (weights.sum(axis=0) + _SMOOTHING) * np.exp(np.einsum("pco,kco->pk", shows, log_rates))
-        beliefs[is_open] = (odds / odds.sum(axis=1, keepdims=True))[is_open]
-    return beliefs
+def _identities(children: DataFrame, links: DataFrame) -> DataFrame:
+    named = children.groupBy("child").agg(F.expr("min(student_number) AS child_id"), F.expr("count(*) AS number_count"))
+    ends = links.select(F.explode(F.array("low", "high")).alias("student_number"), "match_probability")
+    best = ends.groupBy("student_number").agg(F.max("match_probability").alias("best"))
+    return lookup(children.join(best, "student_number", "left"), named, ["child"]).selectExpr(
+        "student_number", "child_id", "number_count", "if(number_count > 1, best, NULL) AS match_probability"
+    )

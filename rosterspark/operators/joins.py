@@ -38,7 +38,8 @@ def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
     repeated = lookup(others, salted.select(*keys, "_salt").distinct(), keys, "inner")
-    return lookup(repeated, salted, [*keys, "_salt"], "inner").drop("_salt")
+    # A broadcast would undo the spreading whenever the inputs are small.
+    return lookup(repeated, salted.hint("merge"), [*keys, "_salt"], "inner").drop("_salt")
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, typical: DataFrame) -> DataFrame:

@@ -57,9 +57,7 @@ def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def count_reached(
-    holdings: DataFrame, members: DataFrame, scratch: Scratch, large_group: int = LARGE_GROUP
-) -> DataFrame:
+def count_reached(holdings: DataFrame, members: DataFrame, scratch: Scratch) -> DataFrame:
     """``holder, groups, places, reached``: a holder's groups, their summed sizes and their distinct members.
 
     ``holdings`` has distinct ``holder, group`` and ``members`` distinct ``group, member`` rows. A group
@@ -75,7 +73,7 @@ def count_reached(
         .agg(
             F.expr("count(*) AS groups"),
             F.expr("sum(size) AS places"),
-            F.expr(f"max(struct(size, group)) FILTER (WHERE size >= {large_group}) AS large"),
+            F.expr(f"max(struct(size, group)) FILTER (WHERE size >= {LARGE_GROUP}) AS large"),
         ),
     )
     large = holders.selectExpr("holder", "large.group").where("group IS NOT NULL")
