@@ -1,4 +1,7 @@
-"""The change jobs, run over a folder with the extracts and the two change feeds."""
+"""The change jobs, run over a folder with the extracts and the two change feeds.
+
+Those that write do so to a subfolder of ``output`` if it is given, and to a scratch folder otherwise.
+"""
 
 from collections.abc import Sequence
 
@@ -21,7 +24,8 @@ from rosterspark.sources.tables import (
 def schedule_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write and return the schedule with all adds and drops merged in."""
     extract, changes = _schedule_and_changes(spark, folder)
-    return write_table(schedule.merge_changes(schedule.as_stored(extract), changes), output_or_scratch(spark, output))
+    merged = schedule.merge_changes(schedule.as_stored(extract), changes)
+    return write_table(merged, f"{output_or_scratch(spark, output)}/schedule")
 
 
 def section_daily_headcounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,18 +36,18 @@ def section_daily_headcounts(spark: SparkSession, folder: str) -> DataFrame:
 def enrollments_delta(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write as CSV and return the enrollments that the schedule changes add, remove or correct."""
     delta = deltas.enrollment_delta(*_before_and_after(spark, folder))
-    return _published(delta, deltas.ENROLLMENT_DELTA_HEADERS, output_or_scratch(spark, output))
+    return _published(delta, deltas.ENROLLMENT_DELTA_HEADERS, f"{output_or_scratch(spark, output)}/enrollments_delta")
 
 
 def classes_delta(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write as CSV and return the classes that the schedule changes add, remove or alter."""
     delta = deltas.class_delta(*_before_and_after(spark, folder))
-    return _published(delta, deltas.CLASS_DELTA_HEADERS, output_or_scratch(spark, output))
+    return _published(delta, deltas.CLASS_DELTA_HEADERS, f"{output_or_scratch(spark, output)}/classes_delta")
 
 
 def students_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load a Students table from the extract, upsert the demographic edits, and return it."""
-    table = students.StudentsTable(spark, output_or_scratch(spark, output))
+    table = students.StudentsTable(spark, f"{output_or_scratch(spark, output)}/students")
     table.load(read_table(spark, folder, DEMOGRAPHICS))
     table.apply(read_table(spark, folder, DEMOGRAPHIC_UPDATES))
     return table.read()
@@ -52,7 +56,7 @@ def students_upsert(spark: SparkSession, folder: str, output: str | None = None)
 def student_placement_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write and return each student's school, grade, homeroom and status as validity periods."""
     extract, edits = (read_table(spark, folder, name) for name in (DEMOGRAPHICS, DEMOGRAPHIC_UPDATES))
-    return write_table(students.placement_history(extract, edits), output_or_scratch(spark, output))
+    return write_table(students.placement_history(extract, edits), f"{output_or_scratch(spark, output)}/placements")
 
 
 def _schedule_and_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Columns = Mapping[str, Column]
+Columns = dict[str, Column]
 
 
 def project(rows: DataFrame, kept: Sequence[str], columns: Columns) -> DataFrame:

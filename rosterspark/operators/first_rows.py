@@ -4,10 +4,10 @@ These are aggregations rather than windows or ``dropDuplicates``: every task red
 before the shuffle, so a hot key costs one row per task, and the choice never depends on partitioning.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILE_ORDER = ("row_no",)
@@ -18,12 +18,12 @@ def keep_first(
     rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str] = FILE_ORDER
 ) -> DataFrame:
     """``keys`` and the ``values`` of each key's lowest row in ``order``, nulls included."""
-    return _keep(F.min, rows, keys, values, order)
+    return _keep("min", rows, keys, values, order)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
     """``keys`` and the ``values`` of each key's highest row in ``order``, nulls included."""
-    return _keep(F.max, rows, keys, values, order)
+    return _keep("max", rows, keys, values, order)
 
 
 def first_appearances(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,13 +44,7 @@ def stack_by_priority(parts: Iterable[DataFrame]) -> DataFrame:
     return stack(part.withColumn("priority", F.lit(rank)) for rank, part in enumerate(parts))
 
 
-def _keep(
-    choose: Callable[[Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    ranked = F.struct(*dict.fromkeys([*order, *values]))
-    chosen = rows.groupBy(*keys).agg(choose(ranked).alias("chosen"))
-    return chosen.select(*keys, *(f"chosen.{name}" for name in values))
+def _keep(extreme: str, rows: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
+    ranked = ", ".join(f"`{name}`" for name in dict.fromkeys([*order, *values]))
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({ranked})) AS chosen"))
+    return chosen.selectExpr(*(f"`{key}`" for key in keys), *(f"chosen.`{name}`" for name in values))

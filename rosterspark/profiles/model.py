@@ -97,6 +97,16 @@ class Profile:
         listings = [self.year_sources, *(mapping.sources for mapping in self.entities.values())]
         return {file: role for listing in listings for role, file in listing.items()}
 
+    def has_rules_of(self, other: "Profile") -> bool:
+        """Whether the two make the same outputs of the same records, and so differ in file names at most."""
+
+        def rules(profile: Profile) -> tuple:
+            fields = {name: list(entity.fields.items()) for name, entity in profile.entities.items() if entity.sources}
+            roles = [list(profile.entity(name).sources) for name in PEOPLE_ROLES], set(profile.class_sources)
+            return fields, roles, profile.homeroom_grades, profile.grade_codes, profile.user_transforms
+
+        return rules(self) == rules(other)
+
     @property
     def named_headers(self) -> set[str]:
         """Every source header that a field rule names."""

@@ -16,6 +16,7 @@ from rosterspark.sources.upsert_table import UpsertTable
 from rosterspark.streaming.job import StreamingJob
 from rosterspark.uploads import intake
 from rosterspark.uploads.export import WRITTEN, UploadRosters, write_report
+from rosterspark.uploads.rules import UploadRules
 
 LANDING = "landing"
 QUARANTINE = "quarantine"
@@ -81,7 +82,7 @@ class UploadExportsJob(StreamingJob):
     ) -> None:
         super().__init__(spark, folder)
         self._files_path = files_path
-        self._profiles = profiles
+        self._rules = UploadRules(profiles)
         schema = "district_code string, entity string, upload_id bigint, row_count bigint, received_at timestamp"
         self._ledger = UpsertTable(self.spark, self.table_path, schema, _OUTPUT, _UPLOAD_ORDER)
 
@@ -96,7 +97,7 @@ class UploadExportsJob(StreamingJob):
         with Scratch(self.spark) as scratch:
             uploads = scratch.table("uploads", batch)
             files = scratch.table("files", self._files_of(uploads))
-            rosters = UploadRosters(uploads, files, scratch, self._profiles)
+            rosters = UploadRosters(uploads, files, self._rules, scratch)
             report = write_report(rosters.report(), f"{self.folder}/reports/batch={batch_id}")
             newest = scratch.table("newest", self._newer_than_held(report.where(F.col("status") == WRITTEN)))
             side_by_side(self.spark, lambda output: self._publish(newest, *output), rosters.outputs)

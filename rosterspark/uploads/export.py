@@ -5,7 +5,6 @@ The work is thus shared out by section, class and user, and no task is tied to a
 """
 
 import logging
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -18,16 +17,17 @@ from rosterspark.plans.blends import Blends
 from rosterspark.plans.classes import all_classes
 from rosterspark.plans.delivery import Delivery
 from rosterspark.plans.enrollments import all_enrollments
-from rosterspark.plans.inputs import CLASS_HEADERS, ClassInputs
-from rosterspark.plans.mapping import PEOPLE_HEADERS, map_entity
+from rosterspark.plans.inputs import ClassInputs
+from rosterspark.plans.mapping import map_entity
 from rosterspark.plans.roster import derived_fields
-from rosterspark.profiles import CLASSES, ENROLLMENTS, ENTITIES, Profile, built_in_profiles
+from rosterspark.profiles import CLASSES, ENROLLMENTS, ENTITIES, Profile
 from rosterspark.scratch import Scratch
 from rosterspark.session import side_by_side
 from rosterspark.sources.csv_output import write_csv
 from rosterspark.sources.extracts import Extract, MixedExtract
 from rosterspark.sources.tables import write_table
 from rosterspark.uploads import admission, intake
+from rosterspark.uploads.rules import UploadRules
 
 log = logging.getLogger(__name__)
 
@@ -44,20 +44,18 @@ class UploadRosters:
 
     keys = UPLOAD_KEYS
 
-    def __init__(
-        self, uploads: DataFrame, files: DataFrame, scratch: Scratch, profiles: Sequence[Profile] | None = None
-    ) -> None:
+    def __init__(self, uploads: DataFrame, files: DataFrame, rules: UploadRules, scratch: Scratch) -> None:
         self.spark = scratch.spark
         self.year = F.col("school_year")
         self._uploads = uploads
         self._files = files
+        self._rules = rules
         self._scratch = scratch
-        self._profiles = profiles or built_in_profiles()
 
     @cached_property
     def admissions(self) -> DataFrame:
         """One row per upload, as :func:`admission.admit` gives it."""
-        sources = admission.resolve_sources(self._uploads, self._files, self._profiles)
+        sources = admission.resolve_sources(self._uploads, self._files, self._rules.profiles)
         return self._scratch.table("admissions", admission.admit(sources))
 
     @cached_property
@@ -68,9 +66,9 @@ class UploadRosters:
         stored = side_by_side(self.spark, lambda rows: self._scratch.table("derived", rows), planned)
         derived = dict(zip((CLASSES, ENROLLMENTS), stored, strict=True))
         return [
-            (entity, self._output(entity, deliveries, derived.get(entity)))
+            (entity, self._output(entity, profiles, derived.get(entity)))
             for entity in ENTITIES
-            for deliveries in self._by_header(entity)
+            for profiles in self._rules.by_header(entity)
         ]
 
     def report(self) -> DataFrame:
@@ -86,38 +84,30 @@ class UploadRosters:
 
     def conform(self, role: str, columns_of: Callable[[Extract, Profile], Columns]) -> DataFrame:
         """The records of a role from all uploads, each with the columns made for its profile."""
-        extract = self._extract(role, [profile for profile in self._profiles if role in profile.class_sources])
-        columns = switch("profile", {profile.name: columns_of(extract, profile) for profile in self._profiles})
-        return project(extract.rows, [*self.keys, "row_no"], columns)
+        extract = self._extract(role, [profile for profile in self._rules.distinct if role in profile.class_sources])
+        return project(extract.rows, [*self.keys, "row_no"], self._rules.columns(extract, columns_of))
 
     @cached_property
     def _records(self) -> Extract:
         """The records of all admitted sources, parsed once into a column for every header in use."""
         admitted = self.admissions.where("size(problems) = 0").select(*self.keys, F.inline("loaded"))
+        admitted = admitted.replace(self._rules.stand_ins, subset=["profile"])
         files = self._files.select("file_id", "file_bytes").join(admitted, "file_id")
-        headers = {*CLASS_HEADERS, *PEOPLE_HEADERS}.union(*(profile.named_headers for profile in self._profiles))
-        parsed = intake.extract_files(files, [*self.keys, "source_role"], headers)
+        parsed = intake.extract_files(files, [*self.keys, "source_role"], self._rules.headers)
         return MixedExtract(self._scratch.table("records", parsed.rows, "source_role"), parsed.names)
 
     def _extract(self, role: str, profiles: Sequence[Profile]) -> Extract:
         wanted = (F.col("source_role") == role) & F.col("profile").isin([profile.name for profile in profiles])
         return MixedExtract(self._records.rows.where(wanted), self._records.names)
 
-    def _by_header(self, entity: str) -> list[list[Delivery]]:
-        """The uploads of each profile as a delivery, grouped by the header that they write for an entity."""
-        groups = defaultdict(list)
-        for profile in self._profiles:
-            if profile.entity(entity).sources:
-                groups[tuple(profile.entity(entity).fields)].append(self._delivery(profile))
-        return list(groups.values())
-
     def _delivery(self, profile: Profile) -> Delivery:
         def open_file(file: str) -> Extract:
             return self._extract(profile.file_roles[file], [profile])
 
         return Delivery(self.spark, profile, open_file, keys=self.keys, year=self.year)
 
-    def _output(self, entity: str, deliveries: Sequence[Delivery], derived: DataFrame | None) -> DataFrame:
+    def _output(self, entity: str, profiles: Sequence[Profile], derived: DataFrame | None) -> DataFrame:
+        deliveries = [self._delivery(profile) for profile in profiles]
         if derived is None:
             return stack(map_entity(delivery, entity) for delivery in deliveries).drop("profile", "school_year")
         fields = {delivery.profile.name: derived_fields(delivery, entity, derived) for delivery in deliveries}
@@ -134,7 +124,7 @@ def export_uploads(
     """
     spark = uploads.sparkSession
     with Scratch(spark) as scratch:
-        rosters = UploadRosters(uploads, files, scratch, profiles)
+        rosters = UploadRosters(uploads, files, UploadRules(profiles), scratch)
 
         def write(entity_rows: tuple[str, DataFrame]) -> int:
             entity, rows = entity_rows

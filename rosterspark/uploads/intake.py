@@ -3,11 +3,13 @@
 import codecs
 import json
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions import delimited
+from rosterspark.operators.columns import Columns
 from rosterspark.sources.extracts import MixedExtract
 
 # What a row of :func:`parse_files` stands for.
@@ -47,25 +49,13 @@ def parse_files(files: DataFrame, sought: Iterable[str] = ()) -> DataFrame:
     """
     headers = F.from_json(F.lit(json.dumps(list(sought))), "array<string>")
     places = F.transform(headers, lambda header: F.array_position("column_names", header).cast("int") - 1)
-    fields = delimited.split_fields("raw_record", F.col("delimiter"))
-    outcome = (
-        F.when(F.isnull("position"), UNREADABLE)
-        .when(F.col("position") == 0, HEADER)
-        .when(F.size("fields") > F.size("column_names"), TOO_MANY_FIELDS)
-        .otherwise(KEPT)
-    )
-    described = {
-        "outcome": outcome,
-        "record_no": F.zeroifnull("position").cast("bigint"),
-        "field_count": F.array_size("fields"),
-    }
     # Both splits happen in generators, so that Spark does not repeat them for filters on their results.
     return (
         _opened(files)
         .withColumn("places", places)
         .select("*", F.posexplode_outer("records").alias("position", "raw_record"))
-        .withColumn("fields", F.explode(F.array(fields)))
-        .withColumns(described)
+        .withColumn("fields", F.explode(F.array(_fields())))
+        .withColumns(_record_facts())
         .drop("position", "records", "header", "delimiter", "encoding")
     )
 
@@ -99,11 +89,36 @@ def bad_records(parsed: DataFrame) -> DataFrame:
 
 def _opened(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by ``encoding, records, header, delimiter, column_names``."""
+    for name, column in _opening_steps().items():
+        files = files.withColumn(name, column)
+    return files.drop("file_bytes", "text", "candidates")
+
+
+# The expressions below are large and the same for every table and batch, so they are built only once.
+@cache
+def _fields() -> Column:
+    return delimited.split_fields("raw_record", F.col("delimiter"))
+
+
+@cache
+def _record_facts() -> Columns:
+    outcome = (
+        F.when(F.isnull("position"), UNREADABLE)
+        .when(F.col("position") == 0, HEADER)
+        .when(F.size("fields") > F.size("column_names"), TOO_MANY_FIELDS)
+        .otherwise(KEPT)
+    )
+    record_no = F.zeroifnull("position").cast("bigint")
+    return {"outcome": outcome, "record_no": record_no, "field_count": F.array_size("fields")}
+
+
+@cache
+def _opening_steps() -> Columns:
     raw, header = F.col("file_bytes"), F.col("header")
     has_mark = F.startswith(raw, F.lit(codecs.BOM_UTF8))
     body = F.when(has_mark, F.substr(raw, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(raw)
     is_utf8 = F.col("encoding") == delimited.UTF_8
-    steps = {
+    return {
         "encoding": F.when(F.is_valid_utf8(raw.cast("string")), delimited.UTF_8).otherwise(delimited.LATIN_1),
         "text": F.when(is_utf8, body.cast("string")).otherwise(F.decode(body, delimited.LATIN_1)),
         "records": F.when(~delimited.leaves_quote_open("text"), delimited.split_records("text")),
@@ -112,9 +127,6 @@ def _opened(files: DataFrame) -> DataFrame:
         "delimiter": F.when(F.isnotnull(header), _elected_delimiter(header)),
         "column_names": delimited.header_names(header, F.col("delimiter")),
     }
-    for name, column in steps.items():
-        files = files.withColumn(name, column)
-    return files.drop("file_bytes", "text", "candidates")
 
 
 def _elected_delimiter(header: Column) -> Column:

@@ -1,4 +1,7 @@
-"""The upload export and each of its steps, run over a folder with the ``uploads`` and ``upload_files`` tables."""
+"""The upload export and each of its steps, run over a folder with the ``uploads`` and ``upload_files`` tables.
+
+Those that write do so to a subfolder of ``output`` if it is given, and to a scratch folder otherwise.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,7 @@ from rosterspark.sources.csv_output import read_record_texts
 from rosterspark.sources.tables import UPLOAD_FILES, UPLOADS, write_table
 from rosterspark.uploads import admission, intake, schedules
 from rosterspark.uploads.export import UploadRosters, export_uploads
+from rosterspark.uploads.rules import UploadRules
 
 
 def upload_roster_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -20,7 +24,7 @@ def upload_roster_export(spark: SparkSession, folder: str, output: str | None =
 
 def upload_export_report(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the export: what each upload would write, skip or be rejected for."""
-    report = UploadRosters(_uploads(spark, folder), _files(spark, folder), Scratch(spark)).report()
+    report = UploadRosters(_uploads(spark, folder), _files(spark, folder), UploadRules(), Scratch(spark)).report()
     return report.select("upload_id", "entity", "status", "row_count", "problems")
 
 
@@ -37,7 +41,7 @@ def upload_file_records(spark: SparkSession, folder: str) -> DataFrame:
 def upload_bad_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write and return the quarantine: over-long records and unreadable files, for districts to repair."""
     bad = intake.bad_records(intake.parse_files(_files(spark, folder)))
-    return write_table(bad, output_or_scratch(spark, output))
+    return write_table(bad, f"{output_or_scratch(spark, output)}/quarantine")
 
 
 def upload_source_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +67,7 @@ def upload_volume_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_schedule_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load all uploads' schedules into one table with standard columns, and return it."""
-    table = schedules.ScheduleTable(spark, output_or_scratch(spark, output))
+    table = schedules.ScheduleTable(spark, f"{output_or_scratch(spark, output)}/schedules")
     table.load(_uploads(spark, folder), _files(spark, folder))
     return table.read()
 

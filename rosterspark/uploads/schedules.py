@@ -75,7 +75,7 @@ def conformed_schedules(uploads: DataFrame, files: DataFrame, profiles: Sequence
     """The records of each upload's schedule. Files are chosen by name first, so no others are parsed."""
     file_names = {profile.name: {"file_name": F.lit(profile.class_sources.get(SCHEDULE))} for profile in profiles}
     expected = uploads.select("upload_id", F.lower("profile_name").alias("profile"))
-    expected = expected.where(F.col("profile").isin(*file_names)).withColumns(dict(switch("profile", file_names)))
+    expected = expected.where(F.col("profile").isin(*file_names)).withColumns(switch("profile", file_names))
     last_sent = files.groupBy("upload_id", "file_name").agg(F.max("file_id").alias("file_id"))
     chosen = files.select("file_id", "file_bytes").join(last_sent.join(expected, ["upload_id", "file_name"]), "file_id")
 

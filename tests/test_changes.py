@@ -79,4 +79,5 @@ def test_a_delta_is_written_with_a_header_and_replaces_the_one_before(spark, odd
     assert_same_rows(read_csv(spark, str(tmp_path), delta.columns), delta)
 
     queries.enrollments_delta(spark, empty_tables, str(tmp_path))
-    assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["Class ID,User ID,Role,School ID,Change\n"]
+    files = tmp_path.glob("enrollments_delta/*.csv")
+    assert [file.read_text() for file in files] == ["Class ID,User ID,Role,School ID,Change\n"]

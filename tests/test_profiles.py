@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterspark import Delivery, ProfileError, Roster, load_profile
-from rosterspark.profiles import parse_profile
+from rosterspark.profiles import load_example, parse_profile
 from tests.support import extract, rows
 
 
@@ -34,6 +34,12 @@ def test_a_profile_file_overrides_only_what_it_states(tmp_path):
     assert list(profile.entity("Students").fields) == list(load_profile("standard").entity("Students").fields)
 
 
+def test_profiles_that_differ_in_file_names_only_have_the_same_rules():
+    assert load_profile("alternate").has_rules_of(load_profile("standard"))
+    for other in (load_profile("custom"), load_example("early_homerooms"), load_example("personnel_ids")):
+        assert not other.has_rules_of(load_profile("standard"))
+
+
 def test_the_three_forms_of_source_list_mean_the_same():
     files = {"student_schedule": "a", "course_info": "b", "staff_info": "c", "student_demographic": "d"}
     for listing in (files, [{"role": role, "file": file} for role, file in files.items()], list(files.values())):
