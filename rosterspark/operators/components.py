@@ -1,23 +1,19 @@
 """Connected components by repeated contraction.
 
 This follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node takes the name of the lowest-ranking node among itself and its neighbours, and nodes of
-one name merge. Under random ranks a constant share of the nodes goes each time, so even a long chain
-needs only logarithmically many passes, each smaller than the last.
+pass every node takes the name of a low-ranking node close to it, and nodes of one name merge. Under random
+ranks a constant share of the nodes goes each time, so even a long chain needs only logarithmically many
+passes, each smaller than the last. The passes run until no edge is left, whatever the size of the graph.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.operators.joins import lookup
 from rosterspark.scratch import Scratch
 
-# Once contraction has left no more edges than this, one task finishes sooner than further passes would.
-FEW_EDGES = 100_000
-
 
 def star_edges(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
     """Edges ``low, high`` from each group's lowest node to its others: as connected as all pairs would be."""
@@ -26,64 +22,45 @@ def star_edges(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame
     return spokes.where("low != high").select("low", "high").distinct()
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, scratch: Scratch, few_edges: int = FEW_EDGES
-) -> DataFrame:
-    """``node, component, size`` for the distinct text ``nodes``; a component is named by its lowest node.
+def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node, component, size`` for the distinct ``nodes``; a component is named by its lowest node.
 
     ``edges`` has the columns ``low`` and ``high``.
     """
-    edges = scratch.table("edges", edges)
-    renamings: list[DataFrame] = []
-    while True:
-        renamings.append(scratch.table("renaming", _renaming(edges, len(renamings))))
-        left = Observation()
-        edges = scratch.table("edges", _contracted(edges, renamings[-1]).observe(left, F.expr("count(*) AS edges")))
-        if left.get["edges"] <= few_edges:
-            break
-
-    names = _finished(edges) if left.get["edges"] else None
-    for renaming in reversed(renamings):
-        names = renaming if names is None else _renamed(renaming, "name", names)
-
-    named = scratch.table("named", _renamed(nodes.toDF("node").withColumn("name", F.col("node")), "name", names))
+    alone = nodes.toDF("node").withColumn("name", F.col("node"))
+    named = scratch.table("named", renamed(alone, "name", component_names(edges, scratch)))
     components = named.groupBy("name").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
     return lookup(named, components, ["name"]).drop("name")
 
 
-def _renaming(edges: DataFrame, passes_done: int) -> DataFrame:
-    """The first pass ranks nodes by their own text, which folds every star into its hub at once."""
-    around = edges.selectExpr("stack(4, low, low, low, high, high, low, high, high) AS (node, near)")
-    rank = F.struct(F.xxhash64(F.lit(passes_done), "near"), "near") if passes_done else "near"
-    return around.groupBy("node").agg(F.min_by("near", rank).alias("name"))
-
+def component_names(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """``node, name`` for the nodes that have edges. Connected nodes share a name, which is any one of them."""
+    edges, left = scratch.counted_table("edges", edges.select("low", "high"))
+    renamings: list[DataFrame] = []
+    while left:
+        renamings.append(scratch.table("renaming", _renaming(edges, len(renamings))))
+        edges, left = scratch.counted_table("edges", _contracted(edges, renamings[-1]))
 
-def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    merged = _renamed(_renamed(edges, "low", renaming), "high", renaming).where("low != high")
-    return merged.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()
+    names = renamings.pop() if renamings else edges.toDF("node", "name")
+    for renaming in reversed(renamings):
+        names = renamed(renaming, "name", names)
+    return names
 
 
-def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """``rows`` with each node in ``column`` replaced by its name, if ``names`` has one."""
     found = lookup(rows, names.toDF(column, "new_name"), [column])
     return found.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
-def _finished(edges: DataFrame) -> DataFrame:
-    """``node, name`` for a graph of few edges. The function is local so that Spark ships it by value."""
-
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = parents[parent]
-                node = parent
-            return node
+def _renaming(edges: DataFrame, passes_done: int) -> DataFrame:
+    """Step twice to the lowest-ranking neighbour, and take the lower of the two. A star folds up in one pass."""
+    around = edges.selectExpr("stack(2, low, high, high, low) AS (node, near)")
+    steps = around.groupBy("node").agg(F.min(F.struct(F.xxhash64(F.lit(passes_done), "near"), "near")).alias("step"))
+    walks = lookup(steps.withColumn("via", F.col("step.near")), steps.toDF("via", "next_step"), ["via"])
+    return walks.selectExpr("node", "least(step, next_step).near AS name")
 
-        for batch in batches:
-            for low, high in zip(batch["low"].to_pylist(), batch["high"].to_pylist(), strict=True):
-                parents[root(high)] = root(low)
-        nodes = list(parents)
-        yield pa.record_batch({"node": nodes, "name": [root(node) for node in nodes]})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node string, name string")
+def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
+    merged = renamed(renamed(edges, "low", renaming), "high", renaming).where("low != high")
+    return merged.selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()

@@ -7,7 +7,8 @@ outlives any executor, cuts the lineage, and gives Spark its true size to choose
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from rosterspark.sources.folders import locate
 
@@ -50,6 +51,12 @@ class Scratch:
         rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def counted_table(self, name: str, rows: DataFrame, counted: str = "true") -> tuple[DataFrame, int]:
+        """A :meth:`table`, and how many of its rows meet the condition ``counted``, which takes no further job."""
+        seen = Observation()
+        table = self.table(name, rows.observe(seen, F.expr(f"count_if({counted}) AS found")))
+        return table, seen.get["found"]
+
 
 def output_or_scratch(spark: SparkSession, output: str | None) -> str:
     """The folder that the caller named, else a new one that lasts as long as the application."""

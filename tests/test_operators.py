@@ -106,8 +106,7 @@ def test_differences_tell_null_from_absent(spark):
     )
 
 
-@pytest.mark.parametrize("few_edges", [0, 20, 10_000])
-def test_components_follow_long_chains_and_large_stars(spark, scratch, few_edges):
+def test_components_follow_long_chains_and_large_stars(spark, scratch):
     shuffled = [f"s{number:03}" for number in random.Random(1).sample(range(150), 150)]
     ordered = [f"o{number:03}" for number in range(150)]
     star, alone = [f"h{number:03}" for number in range(300)], ["alone"]
@@ -117,7 +116,7 @@ def test_components_follow_long_chains_and_large_stars(spark, scratch, few_edges
 
     nodes, edges = members.select("node").distinct(), star_edges(members, "node", ["link"])
     expected = [(node, min(group), len(group)) for group in (shuffled, ordered, star, alone) for node in group]
-    assert_same_rows(connected_components(nodes, edges, scratch, few_edges), expected)
+    assert_same_rows(connected_components(nodes, edges, scratch), expected)
 
 
 @pytest.mark.parametrize("block_size", [1, 3, 64])
