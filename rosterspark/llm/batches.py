@@ -22,6 +22,19 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of exactly ``rows``, but for the last. No batch is empty."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= rows:
+            joined = pa.concat_batches(held)
+            yield joined[:rows]
+            held = [joined[rows:]]
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds at most ``max_bytes``, or a single longer value."""
     for batch in batches:

@@ -1,26 +1,38 @@
 """Positions in a global order, and lookups in small sorted tables, without a step that sees all rows."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterspark.scratch import Scratch
+
+_IDS_PER_PARTITION = 1 << 33
+
 
 def numbers(values: Sequence[int]) -> Column:
     """A constant array of longs. Spark folds it into one literal, where ``lit`` would make one for each element."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
 
 
+def for_part(part: str, values: Mapping[int, int]) -> Column:
+    """The one of ``values`` that belongs to a row's ``part``, the number of the task that made the row."""
+    return F.get(numbers([values.get(at, 0) for at in range(max(values, default=0) + 1)]), F.col(part).cast("int"))
+
+
 def totals_before(rows: DataFrame, part: str, amount: str | Column) -> Column:
-    """For each row, the sum of ``amount`` over all lower ``part`` numbers.
+    """For each row, the sum of ``amount`` over all lower ``part`` numbers. One sum for each part is collected."""
+    totals = dict(sorted(rows.groupBy(part).agg(F.sum(amount)).collect()))
+    return for_part(part, dict(zip(totals, accumulate(totals.values(), initial=0), strict=False)))
+
 
-    ``part`` is the number of the task that made a row, so one sum per task is collected.
-    """
-    totals = dict(rows.groupBy(part).agg(F.sum(amount)).collect())
-    before = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
-    return F.get(numbers(list(before)), F.col(part).cast("int"))
+def numbered(rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
+    """The rows, stored and then numbered from 0 in the order of their partitions and within each."""
+    in_part = F.monotonically_increasing_id().bitwiseAND(_IDS_PER_PARTITION - 1)
+    stored = scratch.table(name, rows.withColumns({"_part": F.spark_partition_id(), name: in_part}))
+    return stored.withColumn(name, totals_before(stored, "_part", F.lit(1)) + F.col(name)).drop("_part")
 
 
 def with_interval(rows: DataFrame, name: str, value: str, starts: Sequence[int]) -> DataFrame:

@@ -1,17 +1,29 @@
 """Each operator applied to its whole table in a folder of Parquet tables, with digests in place of bulky outputs."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.llm.bpe import decode_documents, encode_documents
+from rosterspark.llm.capture_index import index_archives
+from rosterspark.llm.labels import held_out
+from rosterspark.llm.near_duplicates import near_duplicate_classes
 from rosterspark.llm.packing import pack_documents
+from rosterspark.llm.pseudonyms import pseudonym_report, session_key
+from rosterspark.llm.quality import judge_quality, learn_quality_rules
 from rosterspark.llm.sharding import Ring, assign_shards
 from rosterspark.llm.token_shards import write_token_shards
 from rosterspark.llm.tokenizing import tokenizer_file
+from rosterspark.llm.toxicity import score_toxicity, train_toxicity_model
+from rosterspark.llm.vector_search import build_index, quantize, search
+from rosterspark.llm.warc import write_archives
 from rosterspark.scratch import Scratch, output_or_scratch
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+# The table of pages does not say when they were fetched.
+UNKNOWN_CAPTURE_TIME = datetime.datetime.fromtimestamp(0, datetime.UTC)
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +63,42 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.selectExpr(
         "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies, by five-word k-mers and a similarity of at least 0.8."""
+    return near_duplicate_classes(read_corpus_table(spark, folder, "documents"), Scratch(spark))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether it was held out from training."""
+    documents, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    scores = score_toxicity(documents, train_toxicity_model(documents, labels))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed and the learned quality rules keep it."""
+    documents, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    return judge_quality(documents, learn_quality_rules(documents, labels))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with pseudonyms for its personal data, under the session's key."""
+    return pseudonym_report(read_corpus_table(spark, folder, "documents"), session_key(spark))
+
+
+def capture_histories(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, and index what is read back from them by URL and time."""
+    output = output_or_scratch(spark, output)
+    write_archives(read_corpus_table(spark, folder, "pages"), output, UNKNOWN_CAPTURE_TIME)
+    return index_archives(spark, output).select(
+        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
+        *("url_key", "capture_number", "position"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all the others."""
+    vectors, scratch = quantize(read_corpus_table(spark, folder, "embeddings")), Scratch(spark)
+    return search(build_index(vectors, scratch), vectors.where(F.col("vec_id") % 100 == 0), 10, scratch)

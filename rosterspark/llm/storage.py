@@ -48,7 +48,7 @@ def publishing(path: str) -> Iterator[pa.NativeFile]:
     parent, _, name = target.rpartition("/")
     draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
     file_system.create_dir(parent)
-    with file_system.open_output_stream(draft, compression=None) as stream:
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     file_system.move(draft, target)
 
