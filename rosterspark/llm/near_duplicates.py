@@ -131,7 +131,7 @@ def _settle(entries: DataFrame, kmers: DataFrame, method: OrderMinHash, scratch:
         entries, outsiders = scratch.counted_table("entries", _with_roles(entries, pivots), "outsider")
         if not outsiders:
             return renamings
-        links = _aligned(_pivot_pairs(entries, method), kmers, method)
+        links = _aligned(_pivot_pairs(entries, method), kmers, method).select("names.*")
         renamings.append(scratch.table("names", component_names(links, scratch)))
         if entries.where("outsider AND NOT pivot").isEmpty():
             return renamings
@@ -158,7 +158,11 @@ def _pivot_pairs(entries: DataFrame, method: OrderMinHash) -> DataFrame:
     )
     met = entries.withColumn("salt", F.expr("pmod(xxhash64(node, kmer), salts)")).join(pivots, ["kmer", "salt"])
     possible = met.where(F.expr("name != other_name") & _may_match("least(rest, other_rest)", method))
-    return possible.selectExpr("least(node, other_node) AS low", "greatest(node, other_node) AS high").distinct()
+    return possible.selectExpr(
+        "least(node, other_node) AS low",
+        "greatest(node, other_node) AS high",
+        "struct(least(name, other_name) AS low, greatest(name, other_name) AS high) AS names",
+    ).distinct()
 
 
 def _may_match(most_matches: str, method: OrderMinHash) -> Column:
@@ -190,11 +194,10 @@ def _aligned(pairs: DataFrame, kmers: DataFrame, method: OrderMinHash) -> DataFr
         for batch in slices(batches, "low_kmers"):
             sides = (_unpacked(batch[side]) for side in ("low_kmers", "high_kmers"))
             verdicts = map(method.similar, *(np.split(values, offsets[1:-1]) for values, offsets in sides))
-            yield batch.select(["low", "high"]).filter(pa.array(verdicts, pa.bool_()))
+            yield batch.drop_columns(["low_kmers", "high_kmers"]).filter(pa.array(verdicts, pa.bool_()))
 
-    for side in ("low", "high"):
-        pairs = lookup(pairs, kmers.toDF(side, f"{side}_kmers"), [side], "inner")
-    return pairs.mapInArrow(align, "low long, high long")
+    with_low = lookup(pairs, kmers.toDF("low", "low_kmers"), ["low"], "inner")
+    return lookup(with_low, kmers.toDF("high", "high_kmers"), ["high"], "inner").mapInArrow(align, pairs.schema)
 
 
 def _unpacked(kmers: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,10 @@
 """Binary files that tasks write to shared storage and read back, for formats that Spark has no writer for."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,7 +46,7 @@ def over_tasks(files: DataFrame) -> DataFrame:
 @contextmanager
 def publishing(path: str) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear at ``path`` only once complete, so that any attempt of a task may finish last."""
-    file_system, target = fs.FileSystem.from_uri(path)
+    file_system, target = _resolved(path)
     parent, _, name = target.rpartition("/")
     draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
     file_system.create_dir(parent)
@@ -55,5 +57,10 @@ def publishing(path: str) -> Iterator[pa.NativeFile]:
 
 def opened(path: str) -> pa.NativeFile:
     """A file for reading at any offset."""
-    file_system, source = fs.FileSystem.from_uri(path)
+    file_system, source = _resolved(path)
     return file_system.open_input_file(source)
+
+
+def _resolved(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow wants an address percent-encoded, and knows Hadoop's ``s3a`` as ``s3``."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, "/:@")))
