@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.changes import deltas, schedule, students
-from rosterspark.plans.roster import Roster
+from rosterspark.plans.table_folder import Folder, profile_of, roster_of
+from rosterspark.profiles import STUDENTS
 from rosterspark.scratch import Scratch, output_or_scratch
 from rosterspark.sources.csv_output import write_csv
 from rosterspark.sources.tables import (
@@ -21,54 +22,65 @@ from rosterspark.sources.tables import (
 )
 
 
-def schedule_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def schedule_merge(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write and return the schedule with all adds and drops merged in."""
     extract, changes = _schedule_and_changes(spark, folder)
     merged = schedule.merge_changes(schedule.as_stored(extract), changes)
-    return write_table(merged, f"{output_or_scratch(spark, output)}/schedule")
+    return schedule.held_seats(write_table(merged, f"{output_or_scratch(spark, output)}/schedule"))
 
 
-def section_daily_headcounts(spark: SparkSession, folder: str) -> DataFrame:
+def section_daily_headcounts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each section's headcount at the end of every day on which students added or dropped it."""
     return schedule.daily_headcounts(*_schedule_and_changes(spark, folder))
 
 
-def enrollments_delta(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def enrollments_delta(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write as CSV and return the enrollments that the schedule changes add, remove or correct."""
-    delta = deltas.enrollment_delta(*_before_and_after(spark, folder))
-    return _published(delta, deltas.ENROLLMENT_DELTA_HEADERS, f"{output_or_scratch(spark, output)}/enrollments_delta")
+    with roster_of(spark, folder) as before:
+        delta = deltas.enrollment_delta(before, deltas.after_changes(before, *_schedule_and_changes(spark, folder)))
+        return _published(delta, deltas.ENROLLMENT_DELTA_HEADERS, output, "enrollments_delta")
 
 
-def classes_delta(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def classes_delta(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write as CSV and return the classes that the schedule changes add, remove or alter."""
-    delta = deltas.class_delta(*_before_and_after(spark, folder))
-    return _published(delta, deltas.CLASS_DELTA_HEADERS, f"{output_or_scratch(spark, output)}/classes_delta")
+    with roster_of(spark, folder) as before:
+        delta = deltas.class_delta(before, deltas.after_changes(before, *_schedule_and_changes(spark, folder)))
+        return _published(delta, deltas.CLASS_DELTA_HEADERS, output, "classes_delta")
 
 
-def students_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def students_delta(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
+    """Write as CSV and return the Students rows that the demographic edits add or correct."""
+    profile = profile_of(folder)
+    delta = students.student_delta(*_demographics_and_edits(spark, folder), profile)
+    return _published(delta, [*profile.entity(STUDENTS).fields, "Change"], output, "students_delta")
+
+
+def students_upsert(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Load a Students table from the extract, upsert the demographic edits, and return it."""
-    table = students.StudentsTable(spark, f"{output_or_scratch(spark, output)}/students")
+    table = students.StudentsTable(spark, f"{output_or_scratch(spark, output)}/students", profile_of(folder))
     table.load(read_table(spark, folder, DEMOGRAPHICS))
     table.apply(read_table(spark, folder, DEMOGRAPHIC_UPDATES))
     return table.read()
 
 
-def student_placement_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def student_placement_history(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write and return each student's school, grade, homeroom and status as validity periods."""
-    extract, edits = (read_table(spark, folder, name) for name in (DEMOGRAPHICS, DEMOGRAPHIC_UPDATES))
-    return write_table(students.placement_history(extract, edits), f"{output_or_scratch(spark, output)}/placements")
+    with Scratch(spark) as scratch:
+        history = students.placement_history(*_demographics_and_edits(spark, folder), profile_of(folder), scratch)
+        return write_table(history, f"{output_or_scratch(spark, output)}/placements")
 
 
-def _schedule_and_changes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _schedule_and_changes(spark: SparkSession, folder: Folder) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, SCHEDULE), read_table(spark, folder, SCHEDULE_CHANGES)
 
 
-def _before_and_after(spark: SparkSession, folder: str) -> tuple[Roster, Roster]:
-    before = Roster.from_tables(spark, folder)
-    return before, deltas.after_changes(before, *_schedule_and_changes(spark, folder))
+def _demographics_and_edits(spark: SparkSession, folder: Folder) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, DEMOGRAPHICS), read_table(spark, folder, DEMOGRAPHIC_UPDATES)
 
 
-def _published(delta: DataFrame, headers: Sequence[str], output: str) -> DataFrame:
-    stored = Scratch(delta.sparkSession).table("delta", delta)
-    write_csv(stored.toDF(*headers), output)
+def _published(delta: DataFrame, headers: Sequence[str], output: str | None, name: str) -> DataFrame:
+    """The CSV output ``name`` has a Parquet table beside it, which can tell empty text from null."""
+    output = output_or_scratch(delta.sparkSession, output)
+    stored = write_table(delta, f"{output}/{name}.parquet")
+    write_csv(stored.toDF(*headers), f"{output}/{name}")
     return stored

@@ -43,23 +43,33 @@ def counting_changes(changes: DataFrame) -> DataFrame:
 
 
 def as_stored(extract: DataFrame) -> DataFrame:
-    """A schedule extract in the form that is merged into: ``origin, origin_id`` and the schedule columns."""
-    return extract.selectExpr(f"'{FROM_EXTRACT}' AS origin", "row_no AS origin_id", *SCHEDULE_COLUMNS)
+    """A schedule extract in the form that is merged into.
+
+    It has ``origin, origin_id``, the schedule columns, and for a changed seat its ``change_type`` and ``changed_at``.
+    """
+    unchanged = ("string(NULL) AS change_type", "timestamp(NULL) AS changed_at")
+    return extract.selectExpr(f"'{FROM_EXTRACT}' AS origin", "row_no AS origin_id", *SCHEDULE_COLUMNS, *unchanged)
 
 
 def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored schedule after the changes: a changed seat has one row if last added, and none if dropped.
+    """The stored schedule after the changes: a changed seat has one row, that of its latest change.
 
-    The result can be merged into again; the same changes then leave it as it is.
+    That row stays even for a drop, so that an older add which arrives later cannot bring the seat back. A feed may
+    thus be merged in any pieces, in any order and more than once. :func:`held_seats` gives the schedule itself.
     """
     counting = counting_changes(changes)
-    untouched = lookup(
-        stored.withColumn("section_id", clean("master_timetable_id")), counting.select(*SEAT).distinct(), SEAT, "anti"
-    )
-    values = ["change_type", "change_id", *(name for name in SCHEDULE_COLUMNS if name not in SEAT)]
-    added = keep_last(counting, SEAT, values, CHANGE_ORDER).where(F.col("change_type") == ADD)
-    added = added.selectExpr(f"'{FROM_CHANGE}' AS origin", "change_id AS origin_id", *SCHEDULE_COLUMNS)
-    return untouched.drop("section_id").unionByName(added)
+    rows = stored.withColumn("section_id", clean("master_timetable_id"))
+    untouched = lookup(rows.where(F.col("origin") == FROM_EXTRACT), counting.select(*SEAT).distinct(), SEAT, "anti")
+    earlier = rows.where(F.col("origin") == FROM_CHANGE).withColumnRenamed("origin_id", "change_id")
+    values = ["change_type", *CHANGE_ORDER, *(name for name in SCHEDULE_COLUMNS if name not in SEAT)]
+    latest = keep_last(stack([earlier, counting]), SEAT, values, CHANGE_ORDER)
+    changed = latest.withColumns({"origin": F.lit(FROM_CHANGE), "origin_id": F.col("change_id")})
+    return untouched.select(stored.columns).union(changed.select(stored.columns))
+
+
+def held_seats(stored: DataFrame) -> DataFrame:
+    """``origin, origin_id`` and the schedule columns of a stored schedule, without its dropped seats."""
+    return stored.where(~F.col("change_type").eqNullSafe(DROP)).drop("change_type", "changed_at")
 
 
 def as_extract(stored: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def as_extract(stored: DataFrame) -> DataFrame:
         f" - min(origin_id) FILTER (WHERE origin = '{FROM_CHANGE}') + 1"
     ).first()[0]
     row_no = F.col("origin_id") + F.when(F.col("origin") == FROM_CHANGE, shift or 0).otherwise(0)
-    return stored.select(row_no.alias("row_no"), *SCHEDULE_COLUMNS)
+    return held_seats(stored).select(row_no.alias("row_no"), *SCHEDULE_COLUMNS)
 
 
 def daily_headcounts(extract: DataFrame, changes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.functions.text import is_present
+from rosterspark.operators.differences import ADDED, UPDATED
 from rosterspark.operators.first_rows import keep_first, keep_last, stack
 from rosterspark.operators.sequences import in_sequence
 from rosterspark.plans.delivery import Delivery
@@ -54,19 +55,28 @@ def edited_records(edits: DataFrame, profile: Profile) -> DataFrame:
     return _as_students(edits.withColumn("row_no", F.col("update_id")), profile, *EDIT_ORDER)
 
 
-def placement_history(extract: DataFrame, edits: DataFrame, profile: Profile | None = None) -> DataFrame:
+def student_delta(extract: DataFrame, edits: DataFrame, profile: Profile) -> DataFrame:
+    """The Students rows that the edits add or alter, with their ``change_kind``. An edit that was undone gives none."""
+    fields = [column_name(header) for header in profile.entity(STUDENTS).fields]
+    values = [name for name in fields if name != "user_id"]
+    before = first_records(extract, profile).select("user_id", F.struct(*values).alias("before"))
+    after = keep_last(edited_records(edits, profile), ["user_id"], values, EDIT_ORDER)
+    differing = after.join(before, "user_id", "left").where(~F.equal_null("before", F.struct(*values)))
+    return differing.select(*fields, F.nvl2("before", F.lit(UPDATED), F.lit(ADDED)).alias("change_kind"))
+
+
+def placement_history(extract: DataFrame, edits: DataFrame, profile: Profile, scratch: Scratch) -> DataFrame:
     """One row per period in which a student's school, grade, homeroom and status stayed the same.
 
     ``valid_from`` is null for the extract's period and ``valid_to`` for the current one.
     """
-    profile = profile or load_profile("standard")
     student, time = ["user_id"], ["changed_at"]
     opening = keep_first(_as_students(extract, profile, "row_no"), student, PLACEMENT)
     moments = keep_last(edited_records(edits, profile), student + time, PLACEMENT, ["update_id"])
     records = in_sequence(stack([opening, moments]), student, time, PLACEMENT)
 
     moves = records.where(~F.equal_null("previous", F.struct(*PLACEMENT))).select(*student, *time, *PLACEMENT)
-    periods = in_sequence(Scratch(extract.sparkSession).table("moves", moves), student, time, time)
+    periods = in_sequence(scratch.table("moves", moves), student, time, time)
     return periods.selectExpr(
         "user_id AS student_number",
         "CAST(position AS int) AS version_no",

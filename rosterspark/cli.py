@@ -11,16 +11,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.plans.delivery import SourceError
-from rosterspark.plans.export import OutputTooLargeError, run_export, write_single_files
+from rosterspark.plans.export import run_export
+from rosterspark.plans.table_folder import TableFolder
 from rosterspark.profiles import ProfileError, built_in_profiles, load_profile
 from rosterspark.session import build_session
 from rosterspark.sources.files import ENCODINGS, ReadOptions
 from rosterspark.uploads.export import export_uploads
-from rosterspark.uploads.intake import spread
 
 _QUERY_PACKAGES = ("plans", "uploads", "changes", "quality", "reports", "matching", "models")
 
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[..., DataFrame]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.command(options)
-    except (ProfileError, SourceError, OutputTooLargeError) as error:
+    except (ProfileError, SourceError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -72,7 +72,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job over a folder of Parquet tables")
     run.add_argument("job", choices=table_queries(), metavar="JOB", help="see the command 'jobs'")
     run.add_argument("--tables", required=True, help="the folder with the tables")
-    run.add_argument("--output", help="a new Parquet table for the result; without it, the first rows are shown")
+    run.add_argument("--output", help="a folder for the result and the job's files; else the first rows are shown")
+    run.add_argument("--profile", help="a built-in name or a .yaml file, in place of the job's usual profile")
+    run.add_argument("--as-of", type=datetime.date.fromisoformat, help="the date to use if no year is stated")
     run.set_defaults(command=_run)
 
     commands.add_parser("jobs", help="list the jobs that 'run' accepts").set_defaults(command=_list_jobs)
@@ -89,24 +91,26 @@ def _export(options: argparse.Namespace) -> None:
         as_of=options.as_of,
         strict=options.strict,
         options=ReadOptions(options.encoding, tuple(options.null_text)),
+        single_files=options.single_files,
     )
-    if options.single_files:
-        write_single_files(spark, profile, options.output, report, options.single_files)
     for entity, count in report.row_counts.items():
         print(f"{entity}: {count or 'skipped'}")
 
 
 def _export_uploads(options: argparse.Namespace) -> None:
     profiles = {profile.name: profile for profile in [*built_in_profiles(), *map(load_profile, options.profile)]}
-    reader = build_session().read
-    files = spread(reader.parquet(options.files))
-    export_uploads(reader.parquet(options.uploads), files, options.output, list(profiles.values()))
+    uploads, files = map(build_session().read.parquet, (options.uploads, options.files))
+    export_uploads(uploads, files, options.output, list(profiles.values()))
 
 
 def _run(options: argparse.Namespace) -> None:
-    result = table_queries()[options.job](build_session(), options.tables)
+    """The result becomes the Parquet table ``<output>/result``, and what the job writes goes to ``<output>/files``."""
+    job, profile = table_queries()[options.job], options.profile and load_profile(options.profile)
+    writes = options.output and "output" in inspect.signature(job).parameters
+    arguments = {"output": f"{options.output}/files"} if writes else {}
+    result = job(build_session(), TableFolder(options.tables, profile, options.as_of), **arguments)
     if options.output:
-        result.write.parquet(options.output)
+        result.write.parquet(f"{options.output}/result", mode="overwrite")
     else:
         result.show(truncate=False)
 

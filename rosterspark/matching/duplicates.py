@@ -7,7 +7,7 @@ from rosterspark.functions.dates import birth_date
 from rosterspark.functions.spelling import edit_signatures
 from rosterspark.functions.text import folded, is_present
 from rosterspark.operators.first_rows import keep_first
-from rosterspark.operators.joins import lookup
+from rosterspark.operators.joins import lookup, salted_join
 from rosterspark.operators.overlaps import member_pairs
 from rosterspark.plans.roster import Roster
 
@@ -53,7 +53,7 @@ def _near_spellings(spellings: DataFrame, few_spellings: int) -> DataFrame:
     signed = _name_blocks(spellings).withColumn("signature", F.explode(signatures))
     others = signed.selectExpr(*BLOCK, "signature", "varying AS other", "group AS other_group")
     return (
-        lookup(signed, others, [*BLOCK, "signature"], "inner")
+        salted_join(signed, others, [*BLOCK, "signature"], "varying")
         .withColumn("name_distance", F.levenshtein("varying", "other", MAX_EDITS))
         .where("varying < other AND name_distance > 0")
         .select("group", "other_group", "birth_date", "name_distance")

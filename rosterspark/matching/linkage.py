@@ -16,18 +16,27 @@ from rosterspark.matching.groups import ADULT, listed_adults
 from rosterspark.operators.columns import project
 from rosterspark.operators.components import connected_components, star_edges
 from rosterspark.operators.first_rows import stack
-from rosterspark.operators.joins import lookup
+from rosterspark.operators.joins import lookup, salted_join
 from rosterspark.plans.roster import Roster
+from rosterspark.scratch import Scratch
 
 MIN_MATCH_PROBABILITY = 0.9
 
-# A block holds the registrations that agree on the first two of these columns; the third may have a slip.
-_BLOCKS = (
-    ("birth_date", "last_name", "first_name"),
-    ("birth_date", "first_name", "last_name"),
-    ("birth_date", "school", "last_name"),
-    ("birth_date", "old_school", "last_name"),
-    ("first_name", "last_name", "birth_date"),
+_DESCRIPTION = (*SPELLING, "school", "old_school", "grade", "adults")
+
+# The ways in which two registrations can agree: what may have slips, and what is equal and so forms a block.
+_OWN_AGREEMENTS = (
+    ("first name", ("birth_date", "last_name")),
+    ("last name", ("birth_date", "first_name")),
+    ("both names", ("birth_date", "school")),
+    ("both names", ("birth_date", "old_school")),
+    ("birth date", ("first_name", "last_name")),
+    ("nothing", ("birth_date", "least(first_name || ' ' || last_name, last_name || ' ' || first_name)")),
+)
+_FAMILY_AGREEMENTS = (
+    ("nothing", ("adult", "first_name", "birth_date")),
+    ("nothing", ("adult", "last_name", "birth_date")),
+    ("last name", ("adult", "first_name")),
 )
 
 
@@ -41,66 +50,82 @@ def link_students(roster: Roster, min_probability: float = MIN_MATCH_PROBABILITY
     adults = listed_adults(roster).dropna().select("student_number", F.xxhash64(*ADULT).alias("adult"))
     adults = scratch.table("adults", adults.distinct())
     students = scratch.table("registrations", _described(roster, adults))
-    candidates = scratch.table("candidates", _candidates(students, adults))
+    repeats = scratch.table("repeats", star_edges(students, "student_number", ["description"]))
+    distinct = students.join(repeats.selectExpr("high AS student_number"), "student_number", "anti")
+    candidates = scratch.table("candidates", _candidates(distinct, adults, scratch).union(repeats))
     pairs = pair_model.with_match_probability(scratch.table("pairs", _compared(candidates, students, adults)))
 
     # Without both first names there is no telling a child from their twin.
     links = pairs.where((F.col("match_probability") >= min_probability) & (F.col("first_name") != pair_model.UNKNOWN))
-    grouped = connected_components(students.select("student_number"), links.select("low", "high"), scratch)
+    ends = links.select(F.explode(F.array("low", "high")).alias("low"), "match_probability")
+    # Registrations with one description were compared through the lowest number, and share its best link.
+    best = ends.groupBy("low").agg(F.max("match_probability").alias("match_probability"))
+    shared = lookup(repeats, best, ["low"], "inner")
+    links = scratch.table("links", links.select(shared.columns).union(shared))
+    grouped = connected_components(students.select("student_number"), links, scratch)
     siblings = pairs.where(pair_model.evident_kind() == pair_model.SIBLINGS)
     return _identities(scratch.table("children", _part_siblings(grouped, siblings, students)), links)
 
 
 def _described(roster: Roster, adults: DataFrame) -> DataFrame:
+    """``name_uses`` counts the birth dates that a first name occurs with; a slip hardly occurs with a second."""
     details = {
         "school": clean("school_code"),
         "old_school": clean("prereg_school_code"),
         "grade": F.nullif("grade", F.lit(UNGRADED)),
     }
     students = registrations(roster, "school_code", "prereg_school_code", "grade")
-    with_adults = adults.select("student_number").distinct().withColumn("has_adults", F.lit(True))
-    return project(students, ["student_number", *SPELLING], details).join(with_adults, "student_number", "left")
+    listed = adults.groupBy("student_number").agg(F.bit_xor("adult").alias("adults"))
+    uses = students.groupBy("first_name").agg(F.count_distinct("birth_date").alias("name_uses"))
+    described = project(students, ["student_number", *SPELLING], details).join(listed, "student_number", "left")
+    return lookup(described, uses, ["first_name"]).withColumn("description", F.struct(*_DESCRIPTION))
 
 
-def _candidates(students: DataFrame, adults: DataFrame) -> DataFrame:
-    """Pairs ``low, high`` of registrations that share a key.
+def _candidates(students: DataFrame, adults: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every pair ``low, high`` of registrations that agree in one of the listed ways.
 
-    A registration is compared with its key's lowest number only, so a crowded key costs no more pairs than
-    it has members. There is a key for each kind of agreement, and two registrations that agree in that
-    way both agree so with the lowest, through which they are linked.
+    Most blocks have one member and need no signatures. The others are cut by signature into keys that take nearly
+    equal names or a shared adult, and all members of such a key are compared with one another.
     """
-    names_in_any_order = students.dropna(subset=SPELLING).select(
-        "student_number", F.xxhash64("birth_date", F.sort_array(F.array("first_name", "last_name"))).alias("key")
-    )
-    same_adult = lookup(adults, students.where("first_name IS NOT NULL"), ["student_number"], "inner").select(
-        "student_number", F.xxhash64("adult", "first_name").alias("key")
+    with_adults = lookup(adults, students, ["student_number"], "inner")
+    members = stack(
+        rows.select("student_number", *SPELLING, F.inline(F.array(*map(_block, agreements))))
+        for rows, agreements in ((students, _OWN_AGREEMENTS), (with_adults, _FAMILY_AGREEMENTS))
     )
-    return star_edges(stack([_block_keys(students), names_in_any_order, same_adult]), "student_number", ["key"])
-
-
-def _block_keys(students: DataFrame) -> DataFrame:
-    """A key for each shared block. One of more than two also gets finer keys, by near spelling and by school."""
-
-    def block(fixed: str, also_fixed: str, varying: str) -> Column:
-        key = F.when(F.isnotnull(fixed) & F.isnotnull(also_fixed), F.xxhash64(F.lit(varying), fixed, also_fixed))
-        return F.struct(key.alias("block"), F.col(varying).cast("string").alias("varying"))
-
-    def refined_by(values: Column) -> Column:
-        unrefined = F.array(F.lit(None))
-        return F.explode(F.when(F.col("count") > 2, F.array_union(unrefined, values)).otherwise(unrefined))
-
-    members = students.select("*", F.inline(F.array(*(block(*columns) for columns in _BLOCKS))))
     members = members.where("block IS NOT NULL")
-    return (
-        lookup(members, members.groupBy("block").count().where("count > 1"), ["block"], "inner")
-        .withColumn("signature", refined_by(edit_signatures(F.col("varying"), 1)))
-        .withColumn("attended", refined_by(F.array("school", "old_school")))
-        .select("student_number", F.xxhash64("block", "signature", "attended").alias("key"))
-    )
+    shared = lookup(members, members.groupBy("block").count().where("count > 1"), ["block"], "semi")
+    signed = shared.withColumn("signature", F.explode(_signatures()))
+    keys = scratch.table("keys", signed.select("student_number", F.xxhash64("block", "signature").alias("key")))
+    met = salted_join(keys.toDF("low", "key"), keys.toDF("high", "key"), ["key"], "low")
+    return met.where("low < high").select("low", "high").distinct()
+
+
+def _block(agreement: tuple[str, tuple[str, ...]]) -> Column:
+    slipping, equal = agreement
+    is_known = F.expr(" AND ".join(f"{value} IS NOT NULL" for value in equal))
+    block = F.when(is_known, F.xxhash64(F.lit(slipping), *map(F.expr, equal)))
+    return F.struct(block.alias("block"), F.lit(slipping).alias("slipping"))
+
+
+def _signatures() -> Column:
+    """Hashes of which two registrations share one if what is ``slipping`` is close enough."""
+    first, last, born = map(F.col, ("first_name", "last_name", "birth_date"))
+    day_and_month = F.xxhash64(F.year(born), F.sort_array(F.array(F.month(born), F.day(born))))
+    adjacent_days = (F.xxhash64(F.unix_date(born) + step) for step in (0, 1))
+    of_first, of_last = edit_signatures(first, 1), edit_signatures(last, 1)
+    one_slip_each = F.transform(of_first, lambda one: F.transform(of_last, lambda other: F.xxhash64(one, other)))
+    by_slip = {
+        "first name": edit_signatures(first, 2),
+        "last name": edit_signatures(last, 2),
+        "both names": F.flatten(one_slip_each),
+        "birth date": F.concat(edit_signatures(born.cast("string"), 1), F.array(day_and_month, *adjacent_days)),
+        "nothing": F.array(F.lit(0).cast("bigint")),
+    }
+    return F.coalesce(*(F.when(F.col("slipping") == slipping, hashes) for slipping, hashes in by_slip.items()))
 
 
 def _compared(pairs: DataFrame, students: DataFrame, adults: DataFrame) -> DataFrame:
-    listed = lookup(adults.toDF("high", "adult"), pairs, ["high"], "inner")
+    listed = salted_join(adults.toDF("high", "adult"), pairs, ["high"], "adult")
     sharing = lookup(listed, adults.toDF("low", "adult"), ["low", "adult"], "semi").select("low", "high").distinct()
     pairs = pairs.join(sharing.withColumn("share_adult", F.lit(True)), ["low", "high"], "left")
     for end, side in (("low", "one"), ("high", "other")):

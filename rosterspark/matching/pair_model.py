@@ -3,7 +3,7 @@
 As in Fellegi and Sunter, "A theory for record linkage" (1969), the model is how often each kind of pair shows
 each outcome of each comparison. It needs no labelled pairs. Those that leave no doubt anchor the kinds, and
 expectation maximisation learns from all pairs what the others are. Spark compares and counts the pairs; the
-fit sees only one count per combination of outcomes, of which there are at most 5^6.
+fit sees only one count per combination of outcomes, of which there are at most 6^6.
 """
 
 import numpy as np
@@ -16,10 +16,15 @@ from rosterspark.operators.columns import Columns
 COMPARISONS = ("first_name", "last_name", "birth_date", "school", "grade", "contacts")
 
 # The outcomes of a comparison. NEAR is one slip apart, or a move from one school to the other; SIMILAR is two slips.
-OUTCOMES = UNKNOWN, SAME, NEAR, SIMILAR, DIFFERENT = range(5)
+# ALIKE first names are just as close but are two names, as twins often have: Daniel and Daniela, Jayden and Kayden.
+OUTCOMES = UNKNOWN, SAME, NEAR, SIMILAR, ALIKE, DIFFERENT = range(6)
 KINDS = ONE_CHILD, SIBLINGS, STRANGERS = range(3)
 IN_DOUBT = -1
 
+# A spelling is a name in its own right if it has so many uses, and this share of those of the commoner spelling.
+MIN_NAME_USES = 3
+MIN_NAME_SHARE = 0.1
+
 _STEPS = 50
 _SMOOTHING = 0.5
 
@@ -30,32 +35,35 @@ def compare(one: Column, other: Column, share_adult: Column) -> Columns:
         (one.first_name != other.first_name) & (one.first_name == other.last_name) & (one.last_name == other.first_name)
     )
     a_day_apart = F.abs(F.datediff(one.birth_date, other.birth_date)) == 1
+    day_and_month_swapped = other.birth_date.cast("string") == F.regexp_replace(one.birth_date, "-(..)-(..)", "-$2-$1")
+    is_near = a_day_apart | day_and_month_swapped
     birth_dates = _by_edits(one.birth_date.cast("string"), other.birth_date.cast("string"))
     moved = (one.school != other.school) & ((one.school == other.old_school) | (other.school == one.old_school))
+    both_have_adults = one.adults.isNotNull() & other.adults.isNotNull()
     return {
-        "first_name": F.when(names_swapped, NEAR).otherwise(_by_edits(one.first_name, other.first_name)),
+        "first_name": F.when(names_swapped, NEAR).otherwise(_by_first_names(one, other)),
         "last_name": F.when(names_swapped, NEAR).otherwise(_by_edits(one.last_name, other.last_name)),
-        "birth_date": F.when(a_day_apart, NEAR).otherwise(birth_dates),
+        "birth_date": F.when(birth_dates == SAME, SAME).when(is_near, NEAR).otherwise(birth_dates),
         "school": F.when(moved, NEAR).otherwise(_by_equality(one.school, other.school)),
         "grade": _by_equality(one.grade, other.grade),
-        "contacts": F.when(share_adult, SAME).when(one.has_adults & other.has_adults, DIFFERENT).otherwise(UNKNOWN),
+        "contacts": F.when(share_adult, SAME).when(both_have_adults, DIFFERENT).otherwise(UNKNOWN),
     }
 
 
 def evident_kind() -> Column:
     """The kind of a compared pair if its outcomes leave no doubt, else :data:`IN_DOUBT`.
 
-    A family that has two first names at one school has two children, however alike the names are. Equal names and
-    birth dates settle nothing by themselves, since a large enough population has namesakes.
+    Equal names and birth dates settle nothing by themselves, since a large enough population has namesakes: a
+    shared adult or school must tie the two. What other slips mean is left to the fit.
     """
     first, last, born, school, _, contacts = map(F.col, COMPARISONS)
     are_tied = (contacts == SAME) | (school.isin(SAME, NEAR) & (contacts == UNKNOWN))
-    alike_twins = first.isin(NEAR, SIMILAR) & (last == SAME) & (school == SAME) & (contacts == SAME)
-    are_two = alike_twins | (first == DIFFERENT) | born.isin(SIMILAR, DIFFERENT)
+    are_two = (first == DIFFERENT) | (born == DIFFERENT) | ((first == ALIKE) & (school == SAME))
+    are_unrelated = (contacts == DIFFERENT) & ((school == DIFFERENT) | (last == DIFFERENT))
     return (
-        F.when((first == SAME) & (last == SAME) & (born == SAME) & are_tied, ONE_CHILD)
+        F.when(first.isin(SAME, NEAR) & (last == SAME) & (born == SAME) & are_tied, ONE_CHILD)
         .when(are_two & (contacts == SAME), SIBLINGS)
-        .when(are_two | ((last == DIFFERENT) & (contacts != SAME)), STRANGERS)
+        .when(are_two | are_unrelated, STRANGERS)
         .otherwise(IN_DOUBT)
     )
 
@@ -69,6 +77,20 @@ def with_match_probability(pairs: DataFrame) -> DataFrame:
     return pairs.join(pairs.sparkSession.createDataFrame(learned), list(COMPARISONS))
 
 
+def _by_first_names(one: Column, other: Column) -> Column:
+    """Close spellings are two names if both are in common use, or if only their initials differ.
+
+    Many names differ only in their ending, so another last letter weighs as much as two slips.
+    """
+    by_edits = _by_edits(one.first_name, other.first_name)
+    rarer, commoner = F.least(one.name_uses, other.name_uses), F.greatest(one.name_uses, other.name_uses)
+    both_in_use = (rarer >= MIN_NAME_USES) & (rarer >= MIN_NAME_SHARE * commoner)
+    rhyming = F.substr(one.first_name, F.lit(2)) == F.substr(other.first_name, F.lit(2))
+    other_ending = F.right(one.first_name, F.lit(1)) != F.right(other.first_name, F.lit(1))
+    if_close = F.when(both_in_use | rhyming, ALIKE).when(other_ending, SIMILAR)
+    return F.coalesce(F.when(by_edits.isin(NEAR, SIMILAR), if_close), by_edits)
+
+
 def _by_edits(one: Column, other: Column) -> Column:
     edits = F.levenshtein(one, other, threshold=2)
     outcome = F.when(edits.isNull(), UNKNOWN).when(edits == 0, SAME).when(edits == 1, NEAR).when(edits == 2, SIMILAR)
@@ -89,6 +111,8 @@ def _fit(outcomes: np.ndarray, counts: np.ndarray, evident: np.ndarray) -> np.nd
     beliefs = np.where(in_doubt[:, None], 1 / len(KINDS), np.eye(len(KINDS))[evident])
     for _ in range(_STEPS):
         weights = beliefs * counts[:, None]
+        # Nearly all siblings are evident, so doubtful pairs must not teach the model that siblings look like slips.
+        weights[in_doubt, SIBLINGS] = 0
         seen = np.einsum("pk,pco->kco", weights, shows) + _SMOOTHING
         log_rates = np.log(seen / seen.sum(axis=2, keepdims=True))
         odds = (weights.sum(axis=0) + _SMOOTHING) * np.exp(np.einsum("pco,kco->pk", shows, log_rates))

@@ -1,31 +1,31 @@
-"""The matching jobs, run over a folder of Parquet extracts under the standard profile."""
+"""The matching jobs, run over a folder of Parquet extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.matching import duplicates, groups, linkage, sections
-from rosterspark.plans.roster import Roster
+from rosterspark.plans.table_folder import Folder, roster_of
 
 
-def duplicate_student_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_student_candidates(spark: SparkSession, folder: Folder) -> DataFrame:
     """Pairs of student numbers that probably belong to one child who was registered twice."""
-    return duplicates.duplicate_candidates(Roster.from_tables(spark, folder))
+    return duplicates.duplicate_candidates(roster_of(spark, folder))
 
 
-def student_record_linkage(spark: SparkSession, folder: str) -> DataFrame:
+def student_record_linkage(spark: SparkSession, folder: Folder) -> DataFrame:
     """One identity for each child across their student numbers, with twins kept apart."""
-    return linkage.link_students(Roster.from_tables(spark, folder))
+    return linkage.link_students(roster_of(spark, folder))
 
 
-def student_households(spark: SparkSession, folder: str) -> DataFrame:
+def student_households(spark: SparkSession, folder: Folder) -> DataFrame:
     """Students grouped into families through the adults they share."""
-    return groups.households(Roster.from_tables(spark, folder))
+    return groups.households(roster_of(spark, folder))
 
 
-def blend_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def blend_clusters(spark: SparkSession, folder: Folder) -> DataFrame:
     """Blends chained together by shared sections: one teaching group that the export splits."""
-    return groups.blend_clusters(Roster.from_tables(spark, folder))
+    return groups.blend_clusters(roster_of(spark, folder))
 
 
-def similar_sections(spark: SparkSession, folder: str) -> DataFrame:
+def similar_sections(spark: SparkSession, folder: Folder) -> DataFrame:
     """Sections with nearly the same students, which could be one combined class."""
-    return sections.similar_sections(Roster.from_tables(spark, folder))
+    return sections.similar_sections(roster_of(spark, folder))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions.text import is_present
-from rosterspark.operators.joins import lookup
+from rosterspark.operators.joins import lookup, salted_join
 from rosterspark.operators.overlaps import member_pairs
 from rosterspark.plans.roster import Roster
 
@@ -72,7 +72,7 @@ def _candidates(groups: DataFrame) -> DataFrame:
     banded = groups.select(F.explode("bands").alias("band"), "group", "section_id", "size")
     others = banded.toDF("band", "other_group", "other_section", "other_size")
     return (
-        lookup(banded, others, ["band"], "inner")
+        salted_join(banded, others, ["band"], "section_id")
         .where("section_id < other_section")
         .where(F.least("size", "other_size") / F.greatest("size", "other_size") >= MIN_SIMILARITY)
         .drop("band")
@@ -82,7 +82,7 @@ def _candidates(groups: DataFrame) -> DataFrame:
 
 def _verified(candidates: DataFrame, seats: DataFrame) -> DataFrame:
     """The shared students are counted row by row, so no section's students need to fit in one task."""
-    own = lookup(seats, candidates.select("section_id", "other_section"), ["section_id"], "inner")
+    own = salted_join(seats, candidates.select("section_id", "other_section"), ["section_id"], "student_id")
     shared = lookup(own, seats.toDF("other_section", "student_id"), ["other_section", "student_id"], "inner")
     counts = shared.groupBy("section_id", "other_section").agg(F.expr("count(*) AS shared_students"))
     return (

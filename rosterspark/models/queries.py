@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.models.drop_risk import drop_risks
 from rosterspark.models.grades import suggest_grades
-from rosterspark.plans.roster import Roster
+from rosterspark.plans.table_folder import Folder, roster_of
 from rosterspark.scratch import Scratch
 from rosterspark.sources.tables import DEMOGRAPHICS, SCHEDULE, SCHEDULE_CHANGES, read_table
 
 
-def grade_imputation(spark: SparkSession, folder: str) -> DataFrame:
+def grade_imputation(spark: SparkSession, folder: Folder) -> DataFrame:
     """A suggested grade for every student, for use where the grade text is missing or unknown."""
-    return suggest_grades(Roster.from_tables(spark, folder))
+    return suggest_grades(roster_of(spark, folder))
 
 
-def section_drop_risk(spark: SparkSession, folder: str) -> DataFrame:
+def section_drop_risk(spark: SparkSession, folder: Folder) -> DataFrame:
     """The chance that each scheduled seat is dropped, to foresee roster churn."""
     tables = (read_table(spark, folder, name) for name in (SCHEDULE, DEMOGRAPHICS, SCHEDULE_CHANGES))
     return drop_risks(*tables, Scratch(spark))

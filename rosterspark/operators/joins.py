@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 128
+ROWS_PER_SALT = 8
 HOT_SHARE = 0.01
 
 
@@ -33,13 +34,15 @@ def salted_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], spread_
     """An inner join for results that can be far larger than their inputs, as both sides repeat a key.
 
     Adaptive execution judges skew by the inputs, and would leave such a key to one task. Here ``rows`` are
-    salted by a hash of ``spread_by``, and ``others`` are repeated only for the salts that their key really
-    has: once or twice for an ordinary key, and :data:`SALTS` times for a hot one.
+    salted by a hash of ``spread_by``, and ``others`` are repeated for each salt. A key gets a salt for every
+    :data:`ROWS_PER_SALT` of its ``rows``, so an ordinary one is not repeated at all, up to :data:`SALTS`.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), SALTS))
-    repeated = lookup(others, salted.select(*keys, "_salt").distinct(), keys, "inner")
+    counts = rows.groupBy(*keys).agg(F.expr(f"least(ceil(count(*) / {ROWS_PER_SALT}), {SALTS}) AS _salts"))
+    crowded, salts = counts.where("_salts > 1"), F.coalesce("_salts", F.lit(1))
+    salted = lookup(rows, crowded, keys).withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    repeated = lookup(others, crowded, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     # A broadcast would undo the spreading whenever the inputs are small.
-    return lookup(repeated, salted.hint("merge"), [*keys, "_salt"], "inner").drop("_salt")
+    return lookup(repeated.drop("_salts"), salted.drop("_salts").hint("merge"), [*keys, "_salt"], "inner").drop("_salt")
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, typical: DataFrame) -> DataFrame:

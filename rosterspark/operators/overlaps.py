@@ -47,7 +47,7 @@ def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     ``matches`` names each pair of groups once, as ``group, other_group``; a group may match itself.
     ``members`` has distinct ``group, member`` rows. ``member_a`` is the lower of the two.
     """
-    own = lookup(members, matches, ["group"], "inner")
+    own = salted_join(members, matches, ["group"], "member")
     others = members.selectExpr("group AS other_group", "member AS other_member")
     details = [name for name in matches.columns if name not in ("group", "other_group")]
     return (
@@ -80,7 +80,7 @@ def count_reached(holdings: DataFrame, members: DataFrame, scratch: Scratch) ->
     people = members.where("member IS NOT NULL")
 
     others = lookup(holdings, large.toDF("holder", "large_group"), ["holder"]).where("NOT group <=> large_group")
-    met = lookup(people, others, ["group"], "inner").selectExpr("holder", "large_group AS group", "member")
+    met = salted_join(people, others, ["group"], "member").selectExpr("holder", "large_group AS group", "member")
     in_large = lookup(people, large.select("group").distinct(), ["group"], "semi")
     beyond_large = lookup(met.where("group IS NOT NULL"), in_large, ["group", "member"], "anti")
     new = met.where("group IS NULL").unionByName(beyond_large)

@@ -158,15 +158,15 @@ class Blends:
         return apart.withColumn("class_id", with_year("section_id", self.inputs.year))
 
     def teachers(self) -> DataFrame:
-        """``class_id, teacher_id, school_id``: whoever meets one of a blend's sections, in any session.
+        """``class_id, session_key, teacher_id, school_id``: whoever meets one of a blend's sections, in any session.
 
-        A teacher of several of its sections comes once for each.
+        A teacher of several of its sections comes once for each, with the ``row_no`` of their first meeting.
         """
-        taught = self.inputs.meetings.where("teacher_id IS NOT NULL").select(*self._section, "teacher_id")
+        meetings = self.inputs.meetings.where("teacher_id IS NOT NULL")
+        taught = first_appearances(meetings, [*self._section, "teacher_id"])
         listed = self.members.select(*self._session, "section_id", "school_id")
-        return salted_join(listed.distinct(), taught.distinct(), self._section, "session_key").select(
-            *self.inputs.keys, blend_id("session_key", self.inputs.year).alias("class_id"), "teacher_id", "school_id"
-        )
+        teachers = salted_join(listed.distinct(), taught, self._section, "session_key")
+        return teachers.withColumn("class_id", blend_id("session_key", self.inputs.year)).drop("section_id")
 
 
 def _graded_meetings(inputs: ClassInputs) -> DataFrame:

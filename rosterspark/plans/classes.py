@@ -1,7 +1,7 @@
 """Classes: homerooms for the younger grades, timetable sections and blends for the rest.
 
-Each function returns ``class_id, class_name, grade, school_id, class_kind`` after the delivery's keys.
-Rows are reduced to one per class before anything is looked up or named.
+Each function returns ``class_id, class_name, grade, school_id, class_kind`` after the delivery's keys, and the
+``row_no`` of the class's first row. Rows are reduced to one per class before anything is looked up or named.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ SECTION = "section"
 BLEND = "blend"
 
 CLASS_VALUES = ("class_name", "grade", "school_id")
+_DESCRIPTION = (*CLASS_VALUES, "class_kind", "row_no")
 
 # What a subject class takes from its first schedule row.
 _OFFERING = (
@@ -50,9 +51,9 @@ def subject_rows(inputs: ClassInputs) -> DataFrame:
 def homeroom_classes(inputs: ClassInputs) -> DataFrame:
     """One class per school and homeroom, with the grade and teacher of its first student."""
     key = inputs.per("class_id")
-    first = keep_first(homeroom_rows(inputs), key, ["homeroom", "teacher_name", "grade", "school_id"])
+    first = keep_first(homeroom_rows(inputs), key, ["homeroom", "teacher_name", "grade", "school_id", "row_no"])
     described = {"class_name": homeroom_name("homeroom", "teacher_name", inputs.year), "class_kind": F.lit(HOMEROOM)}
-    return first.withColumns(described).select(*key, *CLASS_VALUES, "class_kind")
+    return first.withColumns(described).select(*key, *_DESCRIPTION)
 
 
 def subject_classes(blends: Blends) -> DataFrame:
@@ -61,7 +62,7 @@ def subject_classes(blends: Blends) -> DataFrame:
     course, teacher, key = inputs.per("school_id", "course_code"), inputs.per("teacher_id"), inputs.per("class_id")
 
     offerings = first_appearances(subject_rows(inputs), inputs.per("section_id", *_OFFERING))
-    classes = keep_first(blends.place(offerings), key, _OFFERING)
+    classes = keep_first(blends.place(offerings), key, [*_OFFERING, "row_no"])
     classes = lookup(classes, keep_first(inputs.courses, course, ["title"]), course)
     classes = lookup(classes, keep_first(inputs.staff, teacher, ["last_name"]), teacher)
     classes = classes.join(blends.classes().selectExpr(*key, "class_name AS blend_name"), key, "left")
@@ -75,11 +76,11 @@ def subject_classes(blends: Blends) -> DataFrame:
         "school_id": F.col("class_school_id"),
         "class_kind": F.nvl2("blend_name", F.lit(BLEND), F.lit(SECTION)),
     }
-    return classes.withColumn("own_name", own_name).withColumns(described).select(*key, *CLASS_VALUES, "class_kind")
+    return classes.withColumn("own_name", own_name).withColumns(described).select(*key, *_DESCRIPTION)
 
 
 def all_classes(blends: Blends) -> DataFrame:
     """Homerooms and subject classes, once per ID; a homeroom wins. Without a schedule there are none."""
     inputs = blends.inputs
     both = stack_by_priority([inputs.if_scheduled(homeroom_classes(inputs)), subject_classes(blends)])
-    return keep_first(both, inputs.per("class_id"), [*CLASS_VALUES, "class_kind"], ["priority"])
+    return keep_first(both, inputs.per("class_id"), _DESCRIPTION, ["priority"])

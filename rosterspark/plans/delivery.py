@@ -2,27 +2,25 @@
 
 import datetime
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rosterspark.functions.dates import FIRST_MONTH
 from rosterspark.operators.columns import Columns, project
-from rosterspark.plans.school_year import find_school_year
-from rosterspark.profiles import Profile, load_profile
+from rosterspark.plans.school_year import find_school_year, source_facts
+from rosterspark.profiles import CLASSES, ENROLLMENTS, ENTITIES, Profile, load_profile
 from rosterspark.scratch import Scratch
-from rosterspark.session import side_by_side
 from rosterspark.sources import folders
 from rosterspark.sources.extracts import Extract
-from rosterspark.sources.files import MISSING, UNREADABLE, ReadOptions, load_file
-from rosterspark.sources.tables import empty_as_null, read_table
+from rosterspark.sources.files import MISSING, UNREADABLE, LoadedFile, ReadOptions
+from rosterspark.sources.input_folder import load_folder
+from rosterspark.sources.tables import SCHEDULE, STAFF_INFO, empty_as_null, read_table
 
 log = logging.getLogger(__name__)
 
-# Jobs over stored tables take this for today, so that their results do not change with the calendar.
-TABLES_AS_OF = datetime.date(2027, 8, 1)
-
 
 class SourceError(RuntimeError):
     """The extracts cannot be exported as they are."""
@@ -34,6 +32,9 @@ class Delivery:
     A source that is missing or unreadable counts as empty, unless it was opened with ``strict``.
     ``as_of`` stands in for today when no source states the school year, and ``year`` fixes the year.
     Where the extracts hold the records of many deliveries, ``keys`` are the columns that tell them apart.
+
+    ``files`` says how each delimited file was loaded. ``transform_errors`` has an entry for each entity and field
+    whose transform has been tried: its error, or None.
     """
 
     def __init__(
@@ -50,6 +51,9 @@ class Delivery:
         self.profile = profile
         self.extract = cache(open_file)
         self.keys = keys
+        self.files: Mapping[str, LoadedFile] = {}
+        self.transform_errors: dict[tuple[str, str], str | None] = {}
+        self._facts = cache(lambda file: source_facts(self._source(file), profile).first())
         self._as_of = as_of or datetime.date.today()
         self._year = year
 
@@ -65,18 +69,14 @@ class Delivery:
         options: ReadOptions | None = None,
     ) -> "Delivery":
         """The delimited files that the profile names, loaded side by side into ``scratch``."""
-        spark = scratch.spark
-        _require_folder(spark, folder)
-
-        def load(file: str) -> Extract:
-            loaded = load_file(f"{folder}/{file}", scratch, options)
-            if loaded.status in (MISSING, UNREADABLE):
-                _report_unusable(file, loaded.status, strict)
-            return loaded.extract
-
-        files = list(profile.file_roles)
-        extracts = dict(zip(files, side_by_side(spark, load, files), strict=True))
-        return cls(spark, profile, extracts.__getitem__, as_of=as_of)
+        _require_folder(scratch.spark, folder)
+        files = load_folder(scratch, folder, profile.file_roles, options)
+        for name, file in files.items():
+            if file.status in (MISSING, UNREADABLE):
+                _report_unusable(name, file.status, strict)
+        delivery = cls(scratch.spark, profile, lambda name: files[name].extract, as_of=as_of)
+        delivery.files = files
+        return delivery
 
     @classmethod
     def from_frames(
@@ -102,7 +102,7 @@ class Delivery:
         folder: str,
         profile: Profile | None = None,
         *,
-        as_of: datetime.date = TABLES_AS_OF,
+        as_of: datetime.date | None = None,
         strict: bool = False,
     ) -> "Delivery":
         """The Parquet tables ``<folder>/<role>.parquet``."""
@@ -136,8 +136,7 @@ class Delivery:
 
     def conform(self, role: str, columns_of: Callable[[Extract, Profile], Columns]) -> DataFrame:
         """The records that play a role for Classes and Enrollments, as ``row_no`` and the given columns."""
-        file = self.profile.class_sources.get(role)
-        extract = self.extract(file) if file else Extract.absent(self.spark)
+        extract = self._source(self.profile.class_sources.get(role))
         return project(extract.rows, ["row_no"], columns_of(extract, self.profile))
 
     def with_class_source(self, role: str, table: DataFrame) -> "Delivery":
@@ -147,17 +146,41 @@ class Delivery:
 
     def school_year(self) -> DataFrame:
         """One row with the school year, where it came from and its dates."""
-        sources = [self.extract(file) for file in self.profile.year_sources.values()]
-        return find_school_year(sources or [Extract.absent(self.spark)], self._as_of)
+        files = self.profile.year_sources.values() or [None]
+        return find_school_year((source_facts(self._source(file), self.profile) for file in files), self._as_of)
 
     @property
     def year(self) -> Column:
         """The school year, for use in IDs, names and dates."""
         if self._year is None:
-            self._year = F.lit(self.school_year().first().school_year)
+            stated = (self._facts(file).stated for file in self.profile.year_sources.values())
+            by_date = self._as_of.year - (self._as_of.month < FIRST_MONTH)
+            self._year = F.lit(next((year for year in stated if year is not None), by_date))
         return self._year
 
-    def check_headers(self, files: Iterable[str]) -> None:
+    @property
+    def schedule_facts(self) -> Row:
+        """Whether the schedule ``has_rows`` and ``has_subject_rows``. The scan that finds the year finds these too."""
+        return self._facts(self.profile.class_sources.get(SCHEDULE))
+
+    def exportable(self, entities: Sequence[str] = ENTITIES) -> Iterator[str]:
+        """Check the sources of all ``entities``, then yield those whose first source has records."""
+        self._check_headers(dict.fromkeys(file for entity in entities for file in self._files_behind(entity)))
+        schedule = self.profile.class_sources.get(SCHEDULE)
+        for entity in entities:
+            for first in self.profile.entity(entity).files[:1]:
+                if self.schedule_facts.has_rows if first == schedule else not self.extract(first).is_empty:
+                    yield entity
+
+    def _source(self, file: str | None) -> Extract:
+        return self.extract(file) if file else Extract.absent(self.spark)
+
+    def _files_behind(self, entity: str) -> list[str]:
+        if entity not in (CLASSES, ENROLLMENTS):
+            return self.profile.entity(entity).files
+        return [file for role, file in self.profile.class_sources.items() if entity == CLASSES or role != STAFF_INFO]
+
+    def _check_headers(self, files: Iterable[str]) -> None:
         """Open the files, and raise if one that has records lacks a header the export cannot do without."""
         extracts = {file: self.extract(file) for file in files}
         missing = [

@@ -33,11 +33,9 @@ def subject_student_claims(blends: Blends) -> DataFrame:
     return _claims(blends.inputs, blends.place(subject_rows(blends.inputs)), STUDENT)
 
 
-def blend_teacher_claims(blends: Blends) -> DataFrame:
+def blend_teacher_claims(blends: Blends, *carried: str) -> DataFrame:
     """The teachers of every blend, provided that anyone at all is scheduled outside the homeroom grades."""
-    inputs = blends.inputs
-    teachers = inputs.where_any(blends.teachers(), inputs.schedule.where("NOT by_homeroom"))
-    return _claims(inputs, teachers.withColumn("row_no", F.lit(0)), TEACHER)
+    return _claims(blends.inputs, blends.inputs.if_subjects_scheduled(blends.teachers()), TEACHER, *carried)
 
 
 def subject_teacher_claims(blends: Blends) -> DataFrame:
@@ -71,7 +69,7 @@ def settle(inputs: ClassInputs, claims: DataFrame) -> DataFrame:
     return keep_first(claims, inputs.per(*ENROLLMENT_KEY), ["school_id"], order)
 
 
-def _claims(inputs: ClassInputs, rows: DataFrame, role: str) -> DataFrame:
+def _claims(inputs: ClassInputs, rows: DataFrame, role: str, *carried: str) -> DataFrame:
     user = {STUDENT: "student_id", TEACHER: "teacher_id"}[role]
     claim = ["class_id", f"{user} AS user_id", f"'{role}' AS user_role", "school_id", "row_no"]
-    return rows.selectExpr(*inputs.keys, *claim)
+    return rows.selectExpr(*inputs.keys, *claim, *carried)

@@ -6,36 +6,39 @@ The job keeps no state between runs, so after a failure it is simply started aga
 
 import datetime
 import logging
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterspark.operators.first_rows import stack
 from rosterspark.plans.delivery import Delivery
 from rosterspark.plans.roster import Roster
-from rosterspark.profiles import CLASSES, ENROLLMENTS, ENTITIES, Profile, load_profile
+from rosterspark.plans.single_files import write_single_files
+from rosterspark.profiles import ENTITIES, Profile, load_profile
 from rosterspark.scratch import Scratch
 from rosterspark.session import side_by_side
-from rosterspark.sources.csv_output import read_csv, read_record_texts, write_csv, write_csv_file
+from rosterspark.sources import folders
+from rosterspark.sources.csv_output import read_csv, read_record_texts, write_csv
 from rosterspark.sources.files import ReadOptions
-from rosterspark.sources.tables import STAFF_INFO
+from rosterspark.sources.input_folder import dropped_records
 
 log = logging.getLogger(__name__)
 
-# One task writes a single file, so only outputs up to this size can be had that way.
-MAX_SINGLE_FILE_RECORDS = 5_000_000
-
-
-class OutputTooLargeError(RuntimeError):
-    """An output must be delivered as part files."""
+# The underscore keeps this folder out of sight of whatever reads the entities beside it.
+DROPPED_FOLDER = "_dropped_records"
 
 
 @dataclass(frozen=True)
 class ExportReport:
-    """The number of records written for each entity. With none, its older output was left in place."""
+    """The number of records written for each entity. With none, its older output was left in place.
+
+    ``failed_fields`` has the error of each entity and field that was left empty because its transform failed.
+    """
 
     row_counts: Mapping[str, int]
+    failed_fields: Mapping[tuple[str, str], str] = field(default_factory=dict)
 
     @property
     def skipped(self) -> list[str]:
@@ -52,12 +55,14 @@ def run_export(
     as_of: datetime.date | None = None,
     strict: bool = False,
     options: ReadOptions | None = None,
+    single_files: str | None = None,
 ) -> ExportReport:
     """Export all five entities.
 
     ``profile`` is a built-in name, a YAML file or a :class:`Profile`. ``sources`` is a folder of
     delimited files or DataFrames by role. With ``strict``, a missing or unreadable source is an error
-    instead of counting as empty.
+    instead of counting as empty. Records that were dropped from the files are listed in :data:`DROPPED_FOLDER`.
+    ``single_files`` is a folder that gets each entity as one file as well.
     """
     profile = load_profile(profile) if isinstance(profile, str) else profile
     with Scratch(spark) as scratch:
@@ -65,27 +70,26 @@ def run_export(
             delivery = Delivery.from_files(scratch, sources, profile, as_of=as_of, strict=strict, options=options)
         else:
             delivery = Delivery.from_frames(spark, sources, profile, as_of=as_of, strict=strict)
-        return write_roster(Roster(delivery, scratch), output)
+        roster = Roster(delivery, scratch)
+        report = write_roster(roster, output)
+        _list_dropped(delivery, f"{output}/{DROPPED_FOLDER}")
+        if single_files:
+            write_single_files(roster, single_files)
+        return report
 
 
 def write_roster(roster: Roster, output: str, entities: Sequence[str] = ENTITIES) -> ExportReport:
     """Check the sources of ``entities``, then write them side by side."""
     delivery = roster.delivery
-    files = dict.fromkeys(file for entity in entities for file in _files_behind(delivery.profile, entity))
-    delivery.check_headers(files)
-
-    def planned() -> Iterator[tuple[str, DataFrame]]:
-        for entity in entities:
-            sources = delivery.profile.entity(entity).files
-            if sources and not delivery.extract(sources[0]).is_empty:
-                yield entity, roster.output(entity)
 
     def write(plan: tuple[str, DataFrame]) -> tuple[str, int]:
         entity, rows = plan
         return entity, write_csv(rows, output, entity=F.lit(entity))
 
-    written = dict(side_by_side(delivery.spark, write, planned()))
-    report = ExportReport({entity: written.get(entity, 0) for entity in entities})
+    planned = ((entity, roster.output(entity)) for entity in delivery.exportable(entities))
+    written = dict(side_by_side(delivery.spark, write, planned))
+    failed = {name: error for name, error in delivery.transform_errors.items() if error is not None}
+    report = ExportReport({entity: written.get(entity, 0) for entity in entities}, failed)
     for entity, count in report.row_counts.items():
         if count:
             log.info("Wrote %d records to %s", count, entity_folder(output, entity))
@@ -94,18 +98,6 @@ def write_roster(roster: Roster, output: str, entities: Sequence[str] = ENTITIES
     return report
 
 
-def write_single_files(spark: SparkSession, profile: Profile, output: str, report: ExportReport, target: str) -> None:
-    """Copy what a district-sized export has just written to the files ``<target>/<Entity>.csv``."""
-    if large := [entity for entity, count in report.row_counts.items() if count > MAX_SINGLE_FILE_RECORDS]:
-        raise OutputTooLargeError(f"Too many records for a single file: {', '.join(large)}. See the parts in {output}")
-
-    def write(entity: str) -> None:
-        rows = read_csv(spark, entity_folder(output, entity), list(profile.entity(entity).fields))
-        write_csv_file(rows, f"{target}/{entity}.csv")
-
-    side_by_side(spark, write, (entity for entity, count in report.row_counts.items() if count))
-
-
 def entity_folder(output: str, entity: str) -> str:
     """Where an entity's part files lie."""
     return f"{output}/entity={entity}"
@@ -137,9 +129,30 @@ def describe_outputs(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _files_behind(profile: Profile, entity: str) -> list[str]:
-    if entity == CLASSES:
-        return list(profile.class_sources.values())
-    if entity == ENROLLMENTS:
-        return [file for role, file in profile.class_sources.items() if role != STAFF_INFO]
-    return profile.entity(entity).files
+def describe_fields(spark: SparkSession, output: str, profile: Profile, report: ExportReport) -> DataFrame:
+    """``entity, field_name, failed, filled_rows, max_length`` for each field that an export has just written."""
+
+    def describe(entity: str) -> DataFrame:
+        columns = {f"field_{at}": name for at, name in enumerate(profile.entity(entity).fields)}
+        summaries = (
+            F.struct(
+                F.lit(entity).alias("entity"),
+                F.lit(name).alias("field_name"),
+                F.lit((entity, name) in report.failed_fields).alias("failed"),
+                F.count(column).alias("filled_rows"),
+                F.zeroifnull(F.max(F.length(column))).alias("max_length"),
+            )
+            for column, name in columns.items()
+        )
+        written = read_csv(spark, entity_folder(output, entity), list(columns))
+        described = written.agg(F.array(*summaries).alias("fields")).select(F.inline("fields"))
+        return described if report.row_counts[entity] else described.limit(0)
+
+    return stack(describe(entity) for entity in report.row_counts if profile.entity(entity).fields)
+
+
+def _list_dropped(delivery: Delivery, folder: str) -> None:
+    """A list from an earlier run is replaced even if nothing is dropped now, so that it never misleads."""
+    has_dropped = any(file.dropped_count for file in delivery.files.values())
+    if has_dropped or (delivery.files and folders.exists(delivery.spark, folder)):
+        write_csv(dropped_records(delivery.files).orderBy("file_name", "line_no"), folder)

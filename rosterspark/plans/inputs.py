@@ -45,7 +45,7 @@ CLASS_HEADERS = (
 
 
 class Deliveries(Protocol):
-    """One delivery, or many that ``keys`` tell apart."""
+    """Many deliveries that ``keys`` tell apart, or a single one, which also knows its ``schedule_facts``."""
 
     spark: SparkSession
     keys: tuple[str, ...]
@@ -81,7 +81,15 @@ class ClassInputs:
 
     def if_scheduled(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` of those deliveries that have a schedule; without one not even homerooms are exported."""
-        return self.where_any(rows, self.schedule)
+        if self.keys:
+            return self.where_any(rows, self.schedule)
+        return rows if self._deliveries.schedule_facts.has_rows else rows.limit(0)
+
+    def if_subjects_scheduled(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` of those deliveries in which anyone at all is scheduled outside the homeroom grades."""
+        if self.keys:
+            return self.where_any(rows, self.schedule.where("NOT by_homeroom"))
+        return rows if self._deliveries.schedule_facts.has_subject_rows else rows.limit(0)
 
     @cached_property
     def schedule(self) -> DataFrame:

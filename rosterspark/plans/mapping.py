@@ -2,6 +2,7 @@
 
 import logging
 
+from pyspark.errors import PySparkException, UnknownException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from rosterspark.operators.columns import Columns, project
 from rosterspark.operators.first_rows import keep_first
 from rosterspark.operators.joins import lookup
 from rosterspark.plans.delivery import Delivery
-from rosterspark.profiles import STAFF, STUDENTS, FieldRule
+from rosterspark.profiles import STAFF, STUDENTS
 from rosterspark.sources.extracts import Extract
 
 log = logging.getLogger(__name__)
@@ -39,10 +40,7 @@ def map_entity(delivery: Delivery, entity: str, *carried: str) -> DataFrame:
 
 def mapped_fields(delivery: Delivery, entity: str, extract: Extract) -> Columns:
     """One text column per declared field. A rule that cannot be met gives nulls and a warning."""
-    return {
-        name: student_status(extract) if (entity, name) == _STATUS_FIELD else _field(delivery, extract, name, rule)
-        for name, rule in delivery.profile.entity(entity).fields.items()
-    }
+    return {name: _field(delivery, extract, entity, name) for name in delivery.profile.entity(entity).fields}
 
 
 def student_status(extract: Extract) -> Column:
@@ -53,7 +51,10 @@ def student_status(extract: Extract) -> Column:
     return F.when(extract.has(STATUS_HEADER), enroll_status(extract.column(STATUS_HEADER))).otherwise(by_withdrawal)
 
 
-def _field(delivery: Delivery, extract: Extract, name: str, rule: FieldRule) -> Column:
+def _field(delivery: Delivery, extract: Extract, entity: str, name: str) -> Column:
+    rule = delivery.profile.rule(entity, name)
+    if (entity, name) == _STATUS_FIELD:
+        return student_status(extract)
     if rule.template:
         return _templated(extract, name, rule.template)
     if rule.constant is not None:
@@ -61,11 +62,11 @@ def _field(delivery: Delivery, extract: Extract, name: str, rule: FieldRule) ->
     if rule.academic_year:
         return year_start(delivery.year) if name == "Start Date" else year_end(delivery.year)
     if rule.column is None or extract.lacks(rule.column):
-        return _left_empty(name, f"the source has no column {rule.column!r}")
+        return _left_empty(entity, name, f"the source has no column {rule.column!r}")
     if rule.append_year:
         return with_year(extract.column(rule.column), delivery.year)
     if rule.transform:
-        return _transformed(delivery, extract, name, rule)
+        return _transformed(delivery, extract, entity, name)
     return extract.column(rule.column)
 
 
@@ -79,21 +80,40 @@ def _templated(extract: Extract, name: str, template: str) -> Column:
     return filled
 
 
-def _transformed(delivery: Delivery, extract: Extract, name: str, rule: FieldRule) -> Column:
+def _transformed(delivery: Delivery, extract: Extract, entity: str, name: str) -> Column:
+    rule, errors = delivery.profile.rule(entity, name), delivery.transform_errors
     transform = delivery.profile.transforms.get(rule.transform)
     if transform is None:
-        return _left_empty(name, f"no transform is called {rule.transform!r}")
+        return _left_empty(entity, name, f"no transform is called {rule.transform!r}")
     try:
-        value = transform(extract.column(rule.column)).cast("string")
-        extract.rows.select(value)
+        value = F.when(extract.has(rule.column), transform(extract.column(rule.column)).cast("string"))
+        trial = extract.rows.select(value)
     except Exception as error:
         # A user's transform may fail in any way, and one field must not stop the export.
-        return _left_empty(name, f"the transform {rule.transform!r} failed: {error}")
-    return value
+        errors[entity, name] = str(error)
+    else:
+        if (entity, name) not in errors and rule.transform in delivery.profile.user_transforms:
+            errors[entity, name] = _error_in(trial)
+    if errors.get((entity, name)) is None:
+        return value
+    return _left_empty(entity, name, f"the transform {rule.transform!r} failed: {errors[entity, name]}")
+
+
+def _error_in(column: DataFrame) -> str | None:
+    """What the column's expression raises on any row. Other failures, such as a lost file, are passed on."""
+    if column.isStreaming:
+        return None
+    try:
+        column.write.format("noop").mode("overwrite").save()
+    except UnknownException:
+        raise
+    except PySparkException as error:
+        return str(error)
+    return None
 
 
-def _left_empty(name: str, reason: str) -> Column:
-    log.warning("%s is left empty: %s", name, reason)
+def _left_empty(entity: str, name: str, reason: str) -> Column:
+    log.warning("%s is left empty in %s: %s", name, entity, reason)
     return F.lit(None).cast("string")
 
 

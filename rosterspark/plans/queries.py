@@ -4,17 +4,16 @@ Every function takes the session and the folder. Those that write do so to ``out
 and to a scratch folder otherwise.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterspark.functions import people
+from rosterspark.functions import checked, people
 from rosterspark.functions.text import shorten, to_number
 from rosterspark.plans import blends, classes, enrollments, variants
-from rosterspark.plans.delivery import TABLES_AS_OF, Delivery
-from rosterspark.plans.export import entity_folder, run_export, write_roster, written_records
+from rosterspark.plans.export import describe_fields, entity_folder, write_roster, written_records
 from rosterspark.plans.mapping import student_status
 from rosterspark.plans.roster import Roster, column_name
+from rosterspark.plans.single_files import write_single_files
+from rosterspark.plans.table_folder import Folder, roster_of
 from rosterspark.profiles import CLASSES, ENROLLMENTS, FAMILY, STAFF, STUDENTS, load_example, load_profile
 from rosterspark.scratch import output_or_scratch
 from rosterspark.sources.csv_output import read_csv
@@ -22,153 +21,169 @@ from rosterspark.sources.extracts import Extract
 from rosterspark.sources.tables import COURSES, DEMOGRAPHICS, SCHEDULE, read_table
 
 
-def roster_export_custom_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def roster_export_custom_profile(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Export everything under the custom profile, and return each written record's CSV text."""
     output = output_or_scratch(spark, output)
-    tables = {role: read_table(spark, folder, role) for role in load_profile("custom").file_roles.values()}
-    run_export(spark, "custom", tables, output, as_of=TABLES_AS_OF)
+    with roster_of(spark, folder, load_profile("custom")) as roster:
+        write_roster(roster, output)
     return written_records(spark, output)
 
 
-def students_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def roster_file_delivery(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
+    """Write each entity as one reproducible CSV file, and return a manifest with sizes and checksums."""
+    with roster_of(spark, folder) as roster:
+        return write_single_files(roster, output_or_scratch(spark, output))
+
+
+def profile_field_report(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
+    """Export with transforms that refuse bad values, and say which fields failed and how well each is filled."""
+    output, profile = output_or_scratch(spark, output), load_example("checked_fields")
+    for transform in (checked.school_number, checked.email_address):
+        profile = profile.with_transform(transform.__name__, transform)
+    with roster_of(spark, folder, profile) as roster:
+        return describe_fields(spark, output, roster.delivery.profile, write_roster(roster, output))
+
+
+def students_export(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write and return Students: every demographic record, with its grade code and status."""
     return _exported(spark, folder, STUDENTS, output_or_scratch(spark, output)).students.drop("row_no")
 
 
-def staff_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def staff_export(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write and return Staff: every staff record, as a teacher or an administrator."""
     return _exported(spark, folder, STAFF, output_or_scratch(spark, output)).staff.drop("row_no")
 
 
-def family_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def family_export(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write and return Family: every contact, linked to a student number."""
     return _exported(spark, folder, FAMILY, output_or_scratch(spark, output)).family.drop("row_no")
 
 
-def classes_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def classes_export(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write and return Classes. A blend's grade is the empty string."""
     return _exported_and_read(spark, folder, CLASSES, output_or_scratch(spark, output)).fillna({"grade": ""})
 
 
-def enrollments_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def enrollments_export(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write and return Enrollments."""
     return _exported_and_read(spark, folder, ENROLLMENTS, output_or_scratch(spark, output))
 
 
-def enrollments_by_school(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def enrollments_by_school(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write Enrollments to one folder per school, and return a manifest of the folders."""
-    roster, output = Roster.from_tables(spark, folder), output_or_scratch(spark, output)
+    roster, output = roster_of(spark, folder), output_or_scratch(spark, output)
     variants.write_by_school(roster, output)
     return variants.school_manifest(spark, output, roster.delivery.profile)
 
 
-def enrollments_custom_homeroom_grades(spark: SparkSession, folder: str) -> DataFrame:
+def enrollments_custom_homeroom_grades(spark: SparkSession, folder: Folder) -> DataFrame:
     """Enrollments for a district whose homerooms end with grade 3."""
-    return Roster.from_tables(spark, folder, load_example("early_homerooms")).enrollments
+    return roster_of(spark, folder, load_example("early_homerooms")).enrollments
 
 
-def active_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+def active_enrollments(spark: SparkSession, folder: Folder) -> DataFrame:
     """Enrollments cut down to current students, known staff and classes that still have students."""
-    return variants.current_enrollments(Roster.from_tables(spark, folder))
+    return variants.current_enrollments(roster_of(spark, folder))
 
 
-def school_year_dates(spark: SparkSession, folder: str, as_of: datetime.date = TABLES_AS_OF) -> DataFrame:
-    """The school year and its dates: from the schedule, else from ``as_of``."""
-    return Delivery.from_tables(spark, folder, as_of=as_of).school_year()
+def school_year_dates(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The school year and its dates: from the schedule, else from the date."""
+    return roster_of(spark, folder).delivery.school_year()
 
 
-def section_grades(spark: SparkSession, folder: str) -> DataFrame:
+def section_grades(spark: SparkSession, folder: Folder) -> DataFrame:
     """The one grade by which each section counts in blend detection, and how many it really has."""
-    return blends.section_grades(Roster.from_tables(spark, folder).inputs)
+    return blends.section_grades(roster_of(spark, folder).inputs)
 
 
-def course_titles(spark: SparkSession, folder: str) -> DataFrame:
+def course_titles(spark: SparkSession, folder: Folder) -> DataFrame:
     """One title per course code, in full and shortened as class names are."""
-    return blends.course_titles(Roster.from_tables(spark, folder).inputs).withColumn("short_title", shorten("title"))
+    return blends.course_titles(roster_of(spark, folder).inputs).withColumn("short_title", shorten("title"))
 
 
-def timetable_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def timetable_sessions(spark: SparkSession, folder: Folder) -> DataFrame:
     """Meetings grouped by school, teacher and time slot, with a flag on those that span grades."""
-    return blends.sessions(Roster.from_tables(spark, folder).inputs)
+    return blends.sessions(roster_of(spark, folder).inputs)
 
 
-def blended_classes(spark: SparkSession, folder: str) -> DataFrame:
+def blended_classes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every blend with its name, grades, school and sections."""
-    found = Roster.from_tables(spark, folder).blends.classes_with_sections()
+    found = roster_of(spark, folder).blends.classes_with_sections()
     return found.select("class_id", "class_name", "grades", "school_id", "section_ids")
 
 
-def section_class_ids(spark: SparkSession, folder: str) -> DataFrame:
+def section_class_ids(spark: SparkSession, folder: Folder) -> DataFrame:
     """The class that each section is exported under, and the number of blends that list it."""
-    roster = Roster.from_tables(spark, folder)
+    roster = roster_of(spark, folder)
     sections = roster.inputs.schedule.select("section_id").union(roster.inputs.meetings.select("section_id"))
-    placed = roster.blends.place(sections.where("section_id IS NOT NULL").distinct())
-    return placed.select("section_id", "class_id", "blend_count")
+    # Both sides have one row per section, so no key is hot, and a plain join reuses their partitioning.
+    joined = sections.where("section_id IS NOT NULL").distinct().join(roster.blends.sections(), "section_id", "left")
+    return blends.with_class_ids(joined, roster.inputs.year).select("section_id", "class_id", "blend_count")
 
 
-def blend_memberships(spark: SparkSession, folder: str) -> DataFrame:
+def blend_memberships(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each section of each blend, and whether the blend keeps it or loses it to another."""
-    return Roster.from_tables(spark, folder).blends.memberships()
+    return roster_of(spark, folder).blends.memberships()
 
 
-def homeroom_classes(spark: SparkSession, folder: str) -> DataFrame:
+def homeroom_classes(spark: SparkSession, folder: Folder) -> DataFrame:
     """One class per school and homeroom."""
-    return classes.homeroom_classes(Roster.from_tables(spark, folder).inputs).drop("class_kind")
+    return classes.homeroom_classes(roster_of(spark, folder).inputs).drop("class_kind")
 
 
-def subject_classes(spark: SparkSession, folder: str) -> DataFrame:
+def subject_classes(spark: SparkSession, folder: Folder) -> DataFrame:
     """One class per section or blend outside the homeroom grades."""
-    return classes.subject_classes(Roster.from_tables(spark, folder).blends).drop("class_kind")
+    return classes.subject_classes(roster_of(spark, folder).blends).drop("class_kind")
 
 
-def primary_teacher_class_names(spark: SparkSession, folder: str) -> DataFrame:
+def primary_teacher_class_names(spark: SparkSession, folder: Folder) -> DataFrame:
     """Subject class names that show the teacher only if flagged as the primary one."""
-    roster = Roster.from_tables(spark, folder, load_example("primary_teacher"))
+    roster = roster_of(spark, folder, load_example("primary_teacher"))
     return classes.subject_classes(roster.blends).select("class_id", "class_name")
 
 
-def homeroom_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+def homeroom_enrollments(spark: SparkSession, folder: Folder) -> DataFrame:
     """Younger students in their homerooms, with at most one teacher each."""
-    inputs = Roster.from_tables(spark, folder).inputs
+    inputs = roster_of(spark, folder).inputs
     claims = enrollments.homeroom_student_claims(inputs).union(enrollments.homeroom_teacher_claims(inputs))
     return enrollments.settle(inputs, claims)
 
 
-def subject_student_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+def subject_student_enrollments(spark: SparkSession, folder: Folder) -> DataFrame:
     """Older students in their sections and blends."""
-    roster = Roster.from_tables(spark, folder)
+    roster = roster_of(spark, folder)
     return enrollments.settle(roster.inputs, enrollments.subject_student_claims(roster.blends))
 
 
-def subject_teacher_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+def subject_teacher_enrollments(spark: SparkSession, folder: Folder) -> DataFrame:
     """The scheduled teachers of the sections that are not blended."""
-    roster = Roster.from_tables(spark, folder)
+    roster = roster_of(spark, folder)
     return enrollments.settle(roster.inputs, enrollments.subject_teacher_claims(roster.blends))
 
 
-def blend_teacher_enrollments(spark: SparkSession, folder: str) -> DataFrame:
+def blend_teacher_enrollments(spark: SparkSession, folder: Folder) -> DataFrame:
     """The teachers of each blend, co-teachers from other time slots included."""
-    roster = Roster.from_tables(spark, folder)
+    roster = roster_of(spark, folder)
     return enrollments.settle(roster.inputs, enrollments.blend_teacher_claims(roster.blends))
 
 
-def staff_source_ids(spark: SparkSession, folder: str) -> DataFrame:
+def staff_source_ids(spark: SparkSession, folder: Folder) -> DataFrame:
     """Staff with the personnel-system ID from a second staff source."""
-    return Roster.from_tables(spark, folder, load_example("personnel_ids")).staff
+    return roster_of(spark, folder, load_example("personnel_ids")).staff
 
 
-def student_email_templates(spark: SparkSession, folder: str) -> DataFrame:
+def student_email_templates(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each student's address under four templates."""
-    return Roster.from_tables(spark, folder, load_example("email_templates")).students
+    return roster_of(spark, folder, load_example("email_templates")).students
 
 
-def profile_field_mapping(spark: SparkSession, folder: str) -> DataFrame:
+def profile_field_mapping(spark: SparkSession, folder: Folder) -> DataFrame:
     """Staff under a profile with every kind of field rule and a transform of the caller's own."""
     profile = load_example("staff_accounts").with_transform("email_domain", people.email_domain)
-    return Roster.from_tables(spark, folder, profile).staff.drop("row_no")
+    return roster_of(spark, folder, profile).staff.drop("row_no")
 
 
-def student_status_fallback(spark: SparkSession, folder: str) -> DataFrame:
+def student_status_fallback(spark: SparkSession, folder: Folder) -> DataFrame:
     """The status each student would get if the extract had both, one or neither of the status columns."""
     table = read_table(spark, folder, DEMOGRAPHICS)
     layouts = {
@@ -180,7 +195,7 @@ def student_status_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return table.select("row_no", *statuses)
 
 
-def schedule_user_roles(spark: SparkSession, folder: str) -> DataFrame:
+def schedule_user_roles(spark: SparkSession, folder: Folder) -> DataFrame:
     """The one user and role that each schedule row stands for."""
     return read_table(spark, folder, SCHEDULE).select(
         "row_no",
@@ -189,18 +204,19 @@ def schedule_user_roles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def course_credit_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def course_credit_numbers(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each course's hand-typed credit as a number, or 0 where it is none."""
     return read_table(spark, folder, COURSES).select("row_no", to_number("credit_value").alias("credit"))
 
 
-def _exported(spark: SparkSession, folder: str, entity: str, output: str) -> Roster:
-    roster = Roster.from_tables(spark, folder)
+def _exported(spark: SparkSession, folder: Folder, entity: str, output: str) -> Roster:
+    roster = roster_of(spark, folder)
     write_roster(roster, output, [entity])
     return roster
 
 
-def _exported_and_read(spark: SparkSession, folder: str, entity: str, output: str) -> DataFrame:
+def _exported_and_read(spark: SparkSession, folder: Folder, entity: str, output: str) -> DataFrame:
     """Reading an entity back is cheaper than deriving it a second time."""
-    fields = _exported(spark, folder, entity, output).delivery.profile.entity(entity).fields
+    with _exported(spark, folder, entity, output) as roster:
+        fields = roster.delivery.profile.entity(entity).fields
     return read_csv(spark, entity_folder(output, entity), [column_name(header) for header in fields])

@@ -1,5 +1,6 @@
 """The five outputs of a delivery as lazy DataFrames."""
 
+import datetime
 import re
 from functools import cached_property
 
@@ -24,19 +25,34 @@ _COLUMN_NAMES = {"Name": "class_name", "Role": "user_role", "PreRegSchoolCode":
 class Roster:
     """What a delivery exports. The properties have snake-case columns; :meth:`output` has the headers.
 
-    Any part can be used without the others, and reads only the sources that it needs.
+    Any part can be used without the others, and reads only the sources that it needs. Intermediate tables go
+    to ``scratch``. Without one the roster makes its own, which lasts until it is closed, as by a ``with`` block.
     """
 
     def __init__(self, delivery: Delivery, scratch: Scratch | None = None) -> None:
         self.delivery = delivery
         self.scratch = scratch or Scratch(delivery.spark)
+        self._owns_scratch = scratch is None
         self.inputs = ClassInputs(delivery)
         self.blends = Blends(self.inputs, self.scratch)
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, folder: str, profile: Profile | None = None) -> "Roster":
-        """The roster of a folder of Parquet extracts, under the standard profile unless one is given."""
-        return cls(Delivery.from_tables(spark, folder, profile))
+    def from_tables(
+        cls, spark: SparkSession, folder: str, profile: Profile | None = None, as_of: datetime.date | None = None
+    ) -> "Roster":
+        """The roster of a folder of Parquet extracts, by default under the standard profile and as of today."""
+        return cls(Delivery.from_tables(spark, folder, profile, as_of=as_of))
+
+    def __enter__(self) -> "Roster":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Remove the intermediate tables, unless the scratch folder is the caller's. Its DataFrames end with them."""
+        if self._owns_scratch:
+            self.scratch.close()
 
     @cached_property
     def students(self) -> DataFrame:
@@ -56,7 +72,7 @@ class Roster:
     @cached_property
     def classes(self) -> DataFrame:
         """``class_id, class_name, grade, school_id, class_kind``, once per class."""
-        return all_classes(self.blends)
+        return all_classes(self.blends).drop("row_no")
 
     @cached_property
     def enrollments(self) -> DataFrame:

@@ -1,24 +1,24 @@
-"""Fixing the school year of an export."""
+"""Fixing the school year of an export, and the other facts about a schedule that shape its plans."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions.dates import school_year_on, stated_year, year_end, year_start
-from rosterspark.operators.first_rows import stack_by_priority
+from rosterspark.functions.grades import grade_code
+from rosterspark.operators.columns import project
+from rosterspark.operators.first_rows import first_appearances, stack_by_priority
+from rosterspark.profiles import Profile
 from rosterspark.sources.extracts import Extract
 
 YEAR_HEADER = "school year"
 
 
-def find_school_year(sources: Sequence[Extract], as_of: datetime.date) -> DataFrame:
-    """One row of :func:`school_year_columns`.
-
-    Each source offers only its first filled value. The earliest source whose value is a year wins.
-    """
-    offers = stack_by_priority(_first_stated(source) for source in sources)
+def find_school_year(facts: Iterable[DataFrame], as_of: datetime.date) -> DataFrame:
+    """One row of :func:`school_year_columns`, from the earliest of the :func:`source_facts` that states a year."""
+    offers = stack_by_priority(facts)
     winner = offers.selectExpr("min_by(stated, priority) FILTER (WHERE stated IS NOT NULL) AS stated")
     return winner.select(*school_year_columns(F.col("stated"), F.lit(as_of)))
 
@@ -34,9 +34,12 @@ def school_year_columns(stated: Column, today: Column) -> list[Column]:
     ]
 
 
-def _first_stated(source: Extract) -> DataFrame:
-    filled = source.rows.select("row_no", source.column(YEAR_HEADER).alias("text")).where("text IS NOT NULL")
-    # Any filled row bounds the first one, which lets Parquet's statistics skip nearly all of a large table.
-    if some := filled.head():
-        filled = filled.where(F.col("row_no") <= some.row_no)
-    return filled.orderBy("row_no").limit(1).select(stated_year("text").alias("stated"))
+def source_facts(source: Extract, profile: Profile) -> DataFrame:
+    """One row from one scan: ``has_rows``, ``has_subject_rows``, and the year ``stated`` by the first filled value."""
+    spelled = project(source.rows, ["row_no"], {"year": source.column(YEAR_HEADER), "grade": source.column("grade")})
+    by_homeroom = grade_code(F.col("grade"), profile.grade_codes).isin(*profile.homeroom_grades)
+    return first_appearances(spelled, ["year", "grade"]).agg(
+        F.expr("count(*) > 0 AS has_rows"),
+        (F.count_if(~by_homeroom) > 0).alias("has_subject_rows"),
+        stated_year(F.expr("min_by(year, row_no) FILTER (WHERE year IS NOT NULL)")).alias("stated"),
+    )

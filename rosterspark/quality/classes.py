@@ -12,9 +12,6 @@ from rosterspark.plans.roster import Roster
 
 SLOT = ("school_id", *SLOT_HEADERS)
 
-# Up to this many slots per section, listing all of them for each student is the cheapest way to find clashes.
-FEW_SLOTS = 32
-
 
 def homeroom_conflicts(roster: Roster) -> DataFrame:
     """The homerooms with more teachers or grades than the one of each that the export keeps."""
@@ -46,31 +43,29 @@ def same_named_classes(roster: Roster) -> DataFrame:
     )
 
 
-def timetable_clashes(roster: Roster, few_slots: int = FEW_SLOTS) -> DataFrame:
+def timetable_clashes(roster: Roster) -> DataFrame:
     """Each student and slot with two or more ``class_ids``. Two sections of one blend are one class."""
     timed = roster.inputs.meetings.where(F.isnotnull("section_id") & is_present("day_code") & is_present("period_code"))
     slots = roster.blends.place(timed.select("section_id", *SLOT).distinct()).drop("blend_count")
     slots = roster.scratch.table("section-slots", slots)
     taken = roster.inputs.schedule.where(is_present("student_id")).select("student_id", "section_id")
-
-    busy = slots.groupBy("section_id").count().where(F.col("count") > few_slots)
-    bookings = lookup(taken, slots, ["section_id"], "inner") if busy.isEmpty() else _shared_bookings(taken, slots, busy)
     return (
-        bookings.groupBy("student_id", *SLOT)
+        _shared_bookings(taken, slots)
+        .groupBy("student_id", *SLOT)
         .agg(F.expr("sort_array(collect_set(class_id)) AS class_ids"))
         .where("size(class_ids) >= 2")
         .withColumnRenamed("school_id", "school_number")
     )
 
 
-def _shared_bookings(taken: DataFrame, slots: DataFrame, busy: DataFrame) -> DataFrame:
+def _shared_bookings(taken: DataFrame, slots: DataFrame) -> DataFrame:
     """All bookings that can be part of a clash, without multiplying a busy section by its students.
 
     A clash takes two sections. Each student's busiest one therefore need not be listed slot by slot:
     it is enough to look it up in the slots that their other sections fill.
     """
-    in_busy = lookup(taken, busy, ["section_id"], "inner")
-    busiest = keep_last(in_busy, ["student_id"], ["section_id"], ["count", "section_id"])
+    timed = lookup(taken, slots.groupBy("section_id").count(), ["section_id"], "inner")
+    busiest = keep_last(timed, ["student_id"], ["section_id"], ["count", "section_id"])
     listed = lookup(lookup(taken, busiest, ["student_id", "section_id"], "anti"), slots, ["section_id"], "inner")
     sought = lookup(listed.select("student_id", *SLOT), busiest, ["student_id"], "inner")
     return listed.unionByName(lookup(sought, slots, ["section_id", *SLOT], "inner", nulls_match=True))

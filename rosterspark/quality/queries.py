@@ -1,64 +1,63 @@
-"""The checks, run over a folder of Parquet extracts under the standard profile."""
+"""The checks, run over a folder of Parquet extracts."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterspark.plans.roster import Roster
-from rosterspark.profiles import load_profile
+from rosterspark.plans.table_folder import Folder, profile_of, roster_of
 from rosterspark.quality import classes, coverage, extracts
 from rosterspark.sources.tables import DEMOGRAPHICS, EXTRACT_TABLES, SCHEDULE, STAFF_INFO, read_table
 
 
-def grade_codes(spark: SparkSession, folder: str) -> DataFrame:
+def grade_codes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every grade spelling with its standard code and the number of rows that use it."""
-    return extracts.grade_spellings(_tables(spark, folder, (DEMOGRAPHICS, SCHEDULE)), load_profile("standard"))
+    return extracts.grade_spellings(_tables(spark, folder, (DEMOGRAPHICS, SCHEDULE)), profile_of(folder))
 
 
-def source_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def source_key_conflicts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Students, staff and courses that are listed more than once, and in how many versions."""
     return extracts.key_conflicts(_tables(spark, folder, extracts.KEYED_TABLES))
 
 
-def extract_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+def extract_column_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """Missing, blank, padded and over-long values in every column of the extracts."""
     return extracts.column_profile(_tables(spark, folder, EXTRACT_TABLES))
 
 
-def login_email_collisions(spark: SparkSession, folder: str) -> DataFrame:
+def login_email_collisions(spark: SparkSession, folder: Folder) -> DataFrame:
     """Addresses that more than one student or staff account would sign in with."""
     return extracts.shared_logins(read_table(spark, folder, DEMOGRAPHICS), read_table(spark, folder, STAFF_INFO))
 
 
-def roster_reference_check(spark: SparkSession, folder: str) -> DataFrame:
+def roster_reference_check(spark: SparkSession, folder: Folder) -> DataFrame:
     """Classes, students and teachers that the outputs mention but do not contain."""
-    return coverage.dangling_ids(Roster.from_tables(spark, folder))
+    return coverage.dangling_ids(roster_of(spark, folder))
 
 
-def schedule_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def schedule_row_reconciliation(spark: SparkSession, folder: Folder) -> DataFrame:
     """An account of every schedule row by school: enrolled, repeated, without a section or in a homeroom."""
-    return coverage.reconcile_schedule(Roster.from_tables(spark, folder))
+    return coverage.reconcile_schedule(roster_of(spark, folder))
 
 
-def unrostered_students(spark: SparkSession, folder: str) -> DataFrame:
+def unrostered_students(spark: SparkSession, folder: Folder) -> DataFrame:
     """Current students who end up in no class, and why."""
-    return coverage.unrostered_students(Roster.from_tables(spark, folder))
+    return coverage.unrostered_students(roster_of(spark, folder))
 
 
-def homeroom_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def homeroom_conflicts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Homerooms where keeping the first student's teacher and grade loses others."""
-    return classes.homeroom_conflicts(Roster.from_tables(spark, folder))
+    return classes.homeroom_conflicts(roster_of(spark, folder))
 
 
-def duplicate_class_names(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_class_names(spark: SparkSession, folder: Folder) -> DataFrame:
     """Classes of one school that cannot be told apart by their exported names."""
-    return classes.same_named_classes(Roster.from_tables(spark, folder))
+    return classes.same_named_classes(roster_of(spark, folder))
 
 
-def student_timetable_clashes(spark: SparkSession, folder: str) -> DataFrame:
+def student_timetable_clashes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Students who are booked into two classes in one time slot."""
-    return classes.timetable_clashes(Roster.from_tables(spark, folder))
+    return classes.timetable_clashes(roster_of(spark, folder))
 
 
-def _tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
+def _tables(spark: SparkSession, folder: Folder, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in names}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterspark.functions.people import CURRENT_STATUSES, mailbox
 from rosterspark.functions.text import clean, if_present
 from rosterspark.operators.first_rows import keep_first
-from rosterspark.operators.joins import lookup
+from rosterspark.operators.joins import lookup, salted_join
 from rosterspark.plans.roster import Roster
 
 
@@ -30,7 +30,7 @@ def accounts(roster: Roster) -> DataFrame:
 def class_mailing_lists(roster: Roster) -> DataFrame:
     """``class_id, email, student_count``: each address once per class, with the students who list it."""
     links = _contacts(roster).select("user_id", "email").distinct()
-    listed = lookup(roster.seats.distinct(), links, ["user_id"], "inner")
+    listed = salted_join(roster.seats.distinct(), links, ["user_id"], "class_id")
     return listed.groupBy("class_id", "email").agg(F.expr("count(*) AS student_count"))
 
 

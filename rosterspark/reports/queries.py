@@ -1,56 +1,56 @@
-"""The reports, run over a folder of Parquet extracts under the standard profile."""
+"""The reports, run over a folder of Parquet extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterspark.plans.roster import Roster
+from rosterspark.plans.table_folder import Folder, roster_of
 from rosterspark.reports import classes, families, schools
 
 
-def class_sizes(spark: SparkSession, folder: str) -> DataFrame:
+def class_sizes(spark: SparkSession, folder: Folder) -> DataFrame:
     """Students and teachers per class, to spot crowded and unstaffed ones."""
-    return classes.class_sizes(Roster.from_tables(spark, folder))
+    return classes.class_sizes(roster_of(spark, folder))
 
 
-def approx_class_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_class_size_quantiles(spark: SparkSession, folder: Folder) -> DataFrame:
     """The median and upper class sizes of each grade, estimated across all schools."""
-    return classes.class_size_quantiles(Roster.from_tables(spark, folder))
+    return classes.class_size_quantiles(roster_of(spark, folder))
 
 
-def teacher_loads(spark: SparkSession, folder: str) -> DataFrame:
+def teacher_loads(spark: SparkSession, folder: Folder) -> DataFrame:
     """How many classes, seats and distinct students each teacher gets."""
-    return classes.teacher_loads(Roster.from_tables(spark, folder))
+    return classes.teacher_loads(roster_of(spark, folder))
 
 
-def approx_classmate_counts(spark: SparkSession, folder: str) -> DataFrame:
+def approx_classmate_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """An estimate of how many other students each student shares a class with."""
-    return classes.classmate_counts(Roster.from_tables(spark, folder))
+    return classes.classmate_counts(roster_of(spark, folder))
 
 
-def school_grade_headcounts(spark: SparkSession, folder: str) -> DataFrame:
+def school_grade_headcounts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Students by school, grade and status, with totals."""
-    return schools.headcounts(Roster.from_tables(spark, folder))
+    return schools.headcounts(roster_of(spark, folder))
 
 
-def school_transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
+def school_transfer_flows(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each school's three main feeder schools."""
-    return schools.main_feeders(Roster.from_tables(spark, folder))
+    return schools.main_feeders(roster_of(spark, folder))
 
 
-def course_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
+def course_pair_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """The students that each two courses of a school share, for planning a timetable without clashes."""
-    return schools.course_pairs(Roster.from_tables(spark, folder))
+    return schools.course_pairs(roster_of(spark, folder))
 
 
-def approx_scheduled_users(spark: SparkSession, folder: str) -> DataFrame:
+def approx_scheduled_users(spark: SparkSession, folder: Folder) -> DataFrame:
     """Estimated students, teachers and sections per school, as a quick check of a new schedule."""
-    return schools.scheduled_users(Roster.from_tables(spark, folder))
+    return schools.scheduled_users(roster_of(spark, folder))
 
 
-def family_accounts(spark: SparkSession, folder: str) -> DataFrame:
+def family_accounts(spark: SparkSession, folder: Folder) -> DataFrame:
     """One family account per email address."""
-    return families.accounts(Roster.from_tables(spark, folder))
+    return families.accounts(roster_of(spark, folder))
 
 
-def class_family_contacts(spark: SparkSession, folder: str) -> DataFrame:
+def class_family_contacts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each class's family mailing list."""
-    return families.class_mailing_lists(Roster.from_tables(spark, folder))
+    return families.class_mailing_lists(roster_of(spark, folder))

@@ -18,7 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 class Scratch:
     """A new folder for one job's intermediate data, made on first use.
 
-    It is removed when the application ends, or earlier if it is used as a context manager.
+    It is removed when the application ends, or earlier if it is closed, as by a ``with`` block.
     """
 
     def __init__(self, spark: SparkSession) -> None:
@@ -30,6 +30,10 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Remove the folder, if it was made."""
         if self._root:
             file_system, root = locate(self.spark, self._root)
             file_system.cancelDeleteOnExit(root)

@@ -44,14 +44,35 @@ def write_csv(rows: DataFrame, root: str, **subfolders: Column) -> int:
     return written.get["rows"]
 
 
-def write_csv_file(rows: DataFrame, path: str) -> None:
-    """Write ``rows``, which the caller knows to be few, as the one file ``path``."""
-    spark = rows.sparkSession
+def write_csv_file(rows: DataFrame, order: Sequence[str], path: str) -> tuple[int, int, int] | None:
+    """Write the other columns of ``rows``, sorted by ``order``, as one file; returns its records, bytes and CRC-32.
+
+    Sorting and formatting are shared among all tasks, and only their finished bytes are strung together. Without
+    rows, nothing is written.
+    """
+    spark, headers = rows.sparkSession, [name for name in rows.columns if name not in order]
+    lines = rows.select(*order, record_text(F.array(*(rows[f"`{name}`"] for name in headers))).alias("line"))
     with Scratch(spark) as scratch:
-        staged = scratch.path("single-file")
-        rows.coalesce(1).write.options(**_DIALECT, **_AS_THEY_ARE, maxRecordsPerFile=0).csv(staged)
-        (part,) = (name for name in folders.entry_names(spark, staged) if name.endswith(".csv"))
-        folders.copy_file(spark, f"{staged}/{part}", path)
+        # Stored first, as choosing the ranges to sort would otherwise derive the rows a second time.
+        lines, count = scratch.counted_table("lines", lines)
+        if not count:
+            return None
+        staged = scratch.path("sorted")
+        lines.orderBy(*order).select("line").write.option("maxRecordsPerFile", 0).text(staged, "none", "\n")
+        names = [name for name in folders.entry_names(spark, staged) if name.startswith("part-")]
+        parts = (f"{staged}/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1])))
+        header = spark.range(1).select(record_text(F.lit(headers))).first()[0]
+        return count, *folders.concatenate(spark, f"{header}\n".encode(), parts, path)
+
+
+def record_text(fields: Column) -> Column:
+    """An array of fields as :func:`write_csv` writes them, without the line ending."""
+
+    def written(field: Column) -> Column:
+        quoted = enclose('"', F.replace(field, F.lit('"'), F.lit('""')), '"')
+        return F.when(field.rlike('[,"\r\n]'), quoted).otherwise(field)
+
+    return F.array_join(F.transform(fields, written), ",", "")
 
 
 def folder_name(text: ColumnOrName) -> Column:

@@ -1,20 +1,13 @@
-"""Loading a delimited extract of any size whose encoding and delimiter are not known beforehand.
+"""Loading a delimited extract of any size whose encoding, delimiter and line ending are not known beforehand.
 
-Spark's CSV reader must give a whole file to one task if quoted fields may hold line breaks. Here the
-file is read as lines, which Spark splits freely, and only the lines of such records are put together
-again. One pass inspects the file and a second parses it into a Parquet table for all later steps.
-
-A file may also be a folder of pieces, which are read in name order. Each piece holds whole records,
-and may repeat the header.
+One pass inspects the file and a second parses it into a Parquet table for all later steps. A file may also be a
+folder of pieces, which are read in name order. Each piece holds whole records, and may repeat the header.
 """
 
-import csv
 import logging
-import re
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rosterspark.functions import delimited
@@ -23,10 +16,22 @@ from rosterspark.operators.joins import lookup
 from rosterspark.scratch import Scratch
 from rosterspark.sources import folders
 from rosterspark.sources.extracts import Extract
+from rosterspark.sources.lines import (
+    PLACE,
+    PLACE_BITS,
+    SLOT,
+    UnreadableError,
+    inspect_lines,
+    join_fragments,
+    join_lines,
+    read_lines,
+)
+from rosterspark.sources.quoting import Quoting
 
 log = logging.getLogger(__name__)
 
 LOADED = "loaded"
+DROPPED = "dropped"
 EMPTY = "empty"
 MISSING = "missing"
 UNREADABLE = "unreadable"
@@ -34,9 +39,10 @@ UNREADABLE = "unreadable"
 WINDOWS_1252 = "windows-1252"
 ENCODINGS = (delimited.UTF_8, delimited.LATIN_1, WINDOWS_1252)
 
-# A line's row_no holds the slot of its split in the high bits and its place in the task in the low ones.
-_LINE_BITS = 33
-_SLOTS = 1 << (63 - _LINE_BITS)
+# A longer record can only come from a quote that was left open, which has swallowed the records after it.
+MAX_RECORD_BYTES = 16 << 20
+LINES_IN_A_WARNING = 20
+_WITHOUT_ENDING = r"string(substr(binary(text), 1, octet_length(text) - if(endswith(text, '\r\n'), 2, 1)))"
 
 
 @dataclass(frozen=True)
@@ -53,94 +59,98 @@ class ReadOptions:
 
 @dataclass(frozen=True)
 class LoadedFile:
-    """A file's records and what was found out while loading it."""
+    """A file's good records as an ``extract``, and what was found out while loading it."""
 
     extract: Extract
     status: str
     encoding: str | None = None
-    delimiter: str | None = None
+    delimiter: str = delimited.DEFAULT_DELIMITER
+    width: int = 0
     row_count: int = 0
     dropped_count: int = 0
+    parsed: DataFrame | None = None
+
+    def records(self) -> DataFrame:
+        """``line_no, outcome, fields`` of every data record, loaded or dropped.
+
+        The header is line 1. Empty lines, repeated headers and quoted line breaks are not counted.
+        """
+        if self.parsed is None:
+            return self.extract.rows.selectExpr("row_no AS line_no", "'' AS outcome", "array(string(NULL)) AS fields")
+        rows = self.parsed.withColumn("slot", F.expr(SLOT))
+        # This window sees one row for each split of the file.
+        before = F.sum("records").over(Window.partitionBy(F.isnull("slot")).orderBy("slot")) - F.col("records")
+        splits = rows.groupBy("slot").agg(F.expr("count(*) AS records"), F.expr("min(row_no) AS first"))
+        shifts = splits.select("slot", (before + 2 - F.col("first")).alias("shift"))
+        loaded = F.slice(F.array(*(f"field_{at}" for at in range(self.width))), 1, F.col("field_count"))
+        dropped = F.transform(Quoting(self.delimiter).fields(F.col("text")), lambda field: F.nullif(field, F.lit("")))
+        return lookup(rows, shifts, ["slot"]).select(
+            F.expr("row_no + shift AS line_no"),
+            F.nvl2("text", F.lit(DROPPED), F.lit(LOADED)).alias("outcome"),
+            F.nvl2("text", dropped, loaded).alias("fields"),
+        )
 
 
 def load_file(path: str, scratch: Scratch, options: ReadOptions | None = None) -> LoadedFile:
     """Load every field as text. Empty lines are skipped, short records padded and over-long ones dropped.
 
-    A file that is missing, has no header or ends inside a quote gives an extract without records.
+    A file that is missing, has no header or leaves a quoted field open gives an extract without records.
     """
-    spark, options = scratch.spark, options or ReadOptions()
-    if not folders.exists(spark, path):
-        return LoadedFile(Extract.absent(spark), MISSING)
-
-    lines = _numbered_lines(spark, path)
-    facts = _inspect(lines)
-    if facts.first_line is None or facts.ends_inside_quote:
-        return LoadedFile(Extract.absent(spark), UNREADABLE)
+    if not folders.exists(scratch.spark, path):
+        return LoadedFile(Extract.absent(scratch.spark), MISSING)
+    try:
+        loaded = _load(path, scratch, options or ReadOptions())
+    except UnreadableError as reason:
+        log.warning("%s cannot be read: %s", path, reason)
+        return LoadedFile(Extract.absent(scratch.spark), UNREADABLE)
+
+    log.info("%s: %d records, %s, delimited by %r", path, loaded.row_count, loaded.encoding, loaded.delimiter)
+    if loaded.dropped_count:
+        dropped = loaded.records().where(F.col("outcome") == DROPPED).select("line_no", F.size("fields"))
+        first = ", ".join(f"line {at} has {found}" for at, found in dropped.orderBy("line_no").head(LINES_IN_A_WARNING))
+        log.warning("%s: dropped %d records of over %d fields: %s", path, loaded.dropped_count, loaded.width, first)
+    return loaded
+
+
+def _load(path: str, scratch: Scratch, options: ReadOptions) -> LoadedFile:
+    head, lines = read_lines(scratch.spark, path)
+    quoting = _elect_delimiter(head, lines)
+    found = inspect_lines(lines, quoting)
+    encoding = options.encoding or (delimited.UTF_8 if found.is_utf8 else delimited.LATIN_1)
+    header = quoting.first_record(head).encode(delimited.LATIN_1).decode(encoding, errors="replace")
+    headers = [name.strip(WHITE_SPACE).lower() for name in quoting.values(header)]
+    is_header = (F.col("record") == header) & ((F.col("row_no") <= found.first_row_no) | found.has_pieces)
+
+    def data_records(texts: DataFrame) -> DataFrame:
+        records = texts.withColumn("record", F.expr(_WITHOUT_ENDING))
+        return records.where(F.col("is_cut") | ((F.col("record") != "") & ~is_header))
 
-    encoding = options.encoding or (delimited.UTF_8 if facts.is_utf8 else delimited.LATIN_1)
     lines = lines.withColumn("text", _decoded("text", encoding))
-    if facts.has_quoted_breaks:
-        lines = _rejoin_quoted_breaks(scratch.table("lines", lines))
-    records = lines.select("row_no", _without_line_ending("text").alias("record")).where("record != ''")
-
-    header = facts.first_line.decode(encoding, errors="replace").removesuffix("\r")
-    if header.count(delimited.QUOTE) % 2:
-        header = records.orderBy("row_no").first().record
-    is_header = F.col("record") == header if facts.has_pieces else F.col("row_no") == facts.first_row_no
-    records = records.where(~is_header)
-
-    delimiter = _elect_delimiter(header, records)
-    headers = [name.strip(WHITE_SPACE).lower() for name in next(csv.reader([header], delimiter=delimiter))]
-    extract, kept, dropped = _parse(records, delimiter, headers, options, scratch)
-    if dropped:
-        log.warning("%s: dropped %d records that have more fields than the header", path, dropped)
-    log.info("%s: %d records, %s, delimited by %r", path, kept, encoding, delimiter)
-    return LoadedFile(extract, LOADED if kept else EMPTY, encoding, delimiter, kept, dropped)
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Undecoded lines as ``piece, row_no, text``, numbered in file order without a shuffle.
-
-    The slots are shared out among the pieces and, within a piece, by byte offset, so every split gets
-    a slot of its own however Spark cuts and packs the file.
-    """
-    scan = spark.read.text(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path), lineSep="\n")
-    names = sorted(file.rpartition("/")[2] for file in scan.inputFiles())
-    if len(set(names)) < len(names):
-        raise ValueError(f"The pieces of {path} must lie directly in that folder")
-
-    slots = _SLOTS // max(len(names), 1)
-    lines = scan.selectExpr(
-        "value AS text",
-        "_metadata.file_name",
-        f"_metadata.file_block_start div (_metadata.file_size div {slots} + 1) AS slot",
-        f"monotonically_increasing_id() & {(1 << _LINE_BITS) - 1} AS place",
-    )
-    if len(names) > 1:
-        pieces = spark.createDataFrame(pa.table({"file_name": names, "piece": range(len(names))}))
-        lines = lookup(lines, pieces, ["file_name"])
+    if found.has_quoted_breaks:
+        texts = join_lines(lines, quoting, found.begun_inside)
     else:
-        lines = lines.withColumn("piece", F.expr("0L"))
-    return lines.selectExpr("piece", f"shiftleft(piece * {slots} + slot, {_LINE_BITS}) + place AS row_no", "text")
-
+        texts = lines.withColumns({"is_cut": F.lit(False), "continues": F.lit(False)})
+    records = data_records(texts).withColumn("row_no", F.expr(f"shiftleft({SLOT}, {PLACE_BITS}) + {PLACE}"))
+    table, counts = _parse(records, quoting, len(headers), scratch)
+    parsed = table.where("NOT is_cut") if counts["cut"] else table
+    if counts["cut"]:
+        whole = data_records(join_fragments(table.where("is_cut"), MAX_RECORD_BYTES))
+        rejoined, further = _parse(whole, quoting, len(headers), scratch)
+        parsed, counts = parsed.union(rejoined), {name: counts[name] + further[name] for name in counts}
 
-def _inspect(lines: DataFrame) -> Row:
-    """One row of facts about the whole file."""
-    filled = lines.where(~F.col("text").isin("", "\r")).withColumn("toggles", delimited.leaves_quote_open("text"))
-    return filled.selectExpr(
-        "min(piece) < max(piece) AS has_pieces",
-        "bool_and(is_valid_utf8(text)) AS is_utf8",
-        "bool_or(toggles) AS has_quoted_breaks",
-        # A piece's hash cancels out if all its quotes are closed.
-        "bit_xor(if(toggles, xxhash64(piece), 0)) != 0 AS ends_inside_quote",
-        "min(row_no) AS first_row_no",
-        "CAST(min_by(text, row_no) AS binary) AS first_line",
-    ).first()
+    names = {header: f"field_{headers.index(header)}" for header in headers}
+    rows = (parsed.where("text IS NULL") if counts["dropped"] else parsed).select("row_no", *names.values())
+    if options.null_texts:
+        rows = rows.replace(list(options.null_texts), None)
+    extract, kept, dropped = Extract(rows, names), counts["kept"], counts["dropped"]
+    extract.is_empty = not kept
+    status = LOADED if kept else EMPTY
+    return LoadedFile(extract, status, encoding, quoting.delimiter, len(headers), kept, dropped, parsed)
 
 
 def _decoded(text: str, encoding: str) -> Column:
     if encoding == delimited.UTF_8:
-        return F.col(text)
+        return F.make_valid_utf8(text)
     latin = F.decode(F.col(text).cast("binary"), delimited.LATIN_1)
     if encoding == delimited.LATIN_1:
         return latin
@@ -148,67 +158,39 @@ def _decoded(text: str, encoding: str) -> Column:
     return F.translate(latin, differing.decode(delimited.LATIN_1), differing.decode(encoding, errors="replace"))
 
 
-def _without_line_ending(text: str) -> Column:
-    return F.expr(rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})")
-
-
-def _rejoin_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Turn lines into records, as ``row_no, text``.
-
-    A line with an odd number of quotes toggles between outside and inside a quoted span, so toggles
-    2n and 2n + 1 of a piece are the first and last line of one record. The toggles before a line are
-    counted within its split and, from one total per split, across the earlier splits.
-    """
-    lines = lines.withColumns(
-        {"slot": F.shiftright("row_no", _LINE_BITS), "toggle": delimited.leaves_quote_open("text").cast("int")}
-    )
-    splits = lines.groupBy("piece", "slot").agg(F.sum("toggle").alias("toggle"))
-    splits = splits.select("slot", _toggles_before("piece", "slot").alias("earlier"))
-    counted = lines.join(splits, "slot").withColumn("earlier", F.col("earlier") + _toggles_before("slot", "row_no"))
-
-    is_whole = F.expr("toggle = 0 AND earlier % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("row_no", "text")))
-    rejoined = (
-        counted.where(~is_whole)
-        .groupBy("piece", F.shiftright("earlier", 1))
-        .agg(F.min("row_no").alias("row_no"), F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    return counted.where(is_whole).select("row_no", "text").union(rejoined.select("row_no", "text"))
-
-
-def _toggles_before(group: str, order: str) -> Column:
-    so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("toggle").over(so_far) - F.col("toggle")
-
-
-def _elect_delimiter(header: str, records: DataFrame) -> str:
-    """The header's delimiter; of several, the one by which most records have as many fields as the header."""
-    outside_spans = re.sub(delimited.QUOTED_SPAN, "", header)
-    candidates = [delimiter for delimiter in delimited.DELIMITERS.values() if delimiter in outside_spans]
+def _elect_delimiter(head: str, lines: DataFrame) -> Quoting:
+    """The header's delimiter; of several, the one by which most lines have as many fields as the header."""
+    headers = {quoting: quoting.first_record(head) for quoting in map(Quoting, delimited.DELIMITERS.values())}
+    widths = {quoting: len(quoting.values(header)) for quoting, header in headers.items() if header}
+    if not widths:
+        raise UnreadableError("it has no header")
+    candidates = [quoting for quoting, width in widths.items() if width > 1]
     if len(candidates) < 2:
-        return candidates[0] if candidates else delimited.DEFAULT_DELIMITER
-    agreeing = [
-        F.count_if(delimited.field_count(F.col("record"), F.lit(delimiter)) == outside_spans.count(delimiter) + 1)
-        for delimiter in candidates
-    ]
-    votes = list(records.agg(*agreeing).first())
+        return next(iter(candidates or widths))
+    line = F.expr(_WITHOUT_ENDING)
+    votes = list(lines.agg(*(F.count_if(F.size(each.fields(line)) == widths[each]) for each in candidates)).first())
     return candidates[votes.index(max(votes))]
 
 
-def _parse(
-    records: DataFrame, delimiter: str, headers: list[str], options: ReadOptions, scratch: Scratch
-) -> tuple[Extract, int, int]:
-    """The stored extract, and how many records were kept and dropped. Of equal headers the first counts."""
-    fits = F.size("fields") <= len(headers)
+def _parse(records: DataFrame, quoting: Quoting, width: int, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
+    """Store a column for each field, and the ``text`` of dropped records and of fragments. Count each kind."""
+    conditions = {
+        "kept": f"array_size(fields) <= {width}",
+        "dropped": f"array_size(fields) > {width}",
+        "cut": "is_cut",
+        "endless": f"octet_length(text) > {MAX_RECORD_BYTES}",
+    }
     counts = Observation()
     rows = (
-        records.select("row_no", delimited.split_fields("record", F.lit(delimiter)).alias("fields"))
-        .observe(counts, F.count_if(fits).alias("kept"), F.count_if(~fits).alias("dropped"))
-        .where(fits)
-        .selectExpr("row_no", *(f"nullif(get(fields, {at}), '') AS field_{at}" for at in range(len(headers))))
+        records.withColumn("fields", F.when(~F.col("is_cut"), quoting.fields(F.col("record"))))
+        .observe(counts, *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()))
+        .selectExpr(
+            *("piece", "row_no", "is_cut", "continues", "array_size(fields) AS field_count"),
+            f"CASE WHEN is_cut THEN text WHEN {conditions['dropped']} THEN record END AS text",
+            *(f"nullif(get(fields, {at}), '') AS field_{at}" for at in range(width)),
+        )
     )
-    if options.null_texts:
-        rows = rows.replace(list(options.null_texts), None)
-    names = {header: f"field_{headers.index(header)}" for header in headers}
-    extract = Extract(scratch.table("extract", rows), names)
-    return extract, counts.get["kept"], counts.get["dropped"]
+    table = scratch.table("extract", rows)
+    if counts.get["endless"]:
+        raise UnreadableError(f"a record runs on for more than {MAX_RECORD_BYTES} bytes")
+    return table, counts.get

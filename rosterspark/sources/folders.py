@@ -1,5 +1,9 @@
 """Files and folders on any file system that Spark can read."""
 
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -36,7 +40,36 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file, in place of one that is already at ``target``."""
-    file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
-    file_util.copy(*locate(spark, source), *locate(spark, target), False, spark._jsc.hadoopConfiguration())
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """Up to ``count`` bytes from the start of a file, unpacked if its name says that it is compressed."""
+    file_system, hadoop_path = locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    codec, stream = codecs.getCodec(hadoop_path), file_system.open(hadoop_path)
+    with closing(codec.createInputStream(stream) if codec else stream) as content:
+        return bytes(content.readNBytes(count))
+
+
+def concatenate(spark: SparkSession, head: bytes, parts: Iterable[str], target: str) -> tuple[int, int]:
+    """Write ``head`` and the bytes of ``parts`` as one file, and return its size and CRC-32.
+
+    The bytes pass through one small buffer. The file takes the place of an older one only once it is complete.
+    """
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    hadoop, (folder, _, name) = jvm.org.apache.hadoop, target.rpartition("/")
+    file_system, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    # The local file system would leave a checksum file beside the target.
+    plain_system = file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system
+    checksum = jvm.java.util.zip.CRC32()
+    with closing(jvm.java.util.zip.CheckedOutputStream(plain_system.create(draft), checksum)) as stream:
+        stream.write(head)
+        for part in parts:
+            part_system, part_path = locate(spark, part)
+            with closing(part_system.open(part_path)) as content:
+                content.transferTo(stream)
+
+    replacing = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    replacing[0] = hadoop.fs.Options.Rename.OVERWRITE
+    size = plain_system.getFileStatus(draft).getLen()
+    context = hadoop.fs.FileContext.getFileContext(file_system.getUri(), settings)
+    context.rename(draft, locate(spark, target)[1], replacing)
+    return size, checksum.getValue()

@@ -15,7 +15,7 @@ from rosterspark.sources.csv_output import folder_name, write_csv
 from rosterspark.sources.upsert_table import UpsertTable
 from rosterspark.streaming.job import StreamingJob
 from rosterspark.uploads import intake
-from rosterspark.uploads.export import WRITTEN, UploadRosters, write_report
+from rosterspark.uploads.export import WRITTEN, UploadRosters, export_in_ranges
 from rosterspark.uploads.rules import UploadRules
 
 LANDING = "landing"
@@ -94,22 +94,16 @@ class UploadExportsJob(StreamingJob):
         return self._ledger.read().drop("received_at")
 
     def _export(self, batch: DataFrame, batch_id: int) -> None:
+        files = self.spark.read.parquet(self._files_path)
+        export_in_ranges(batch, files, self._rules, self._publish, f"{self.folder}/reports/batch={batch_id}")
+
+    def _publish(self, rosters: UploadRosters, report: DataFrame) -> None:
         with Scratch(self.spark) as scratch:
-            uploads = scratch.table("uploads", batch)
-            files = scratch.table("files", self._files_of(uploads))
-            rosters = UploadRosters(uploads, files, self._rules, scratch)
-            report = write_report(rosters.report(), f"{self.folder}/reports/batch={batch_id}")
             newest = scratch.table("newest", self._newer_than_held(report.where(F.col("status") == WRITTEN)))
-            side_by_side(self.spark, lambda output: self._publish(newest, *output), rosters.outputs)
+            side_by_side(self.spark, lambda output: self._write(newest, *output), rosters.outputs)
             self._ledger.upsert(newest)
 
-    def _files_of(self, uploads: DataFrame) -> DataFrame:
-        """The range of IDs lets Parquet's statistics skip the files of all the earlier uploads."""
-        lowest, highest = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
-        files = self.spark.read.parquet(self._files_path).where(F.col("upload_id").between(lowest, highest))
-        return lookup(intake.spread(files), uploads.select("upload_id"), ["upload_id"], "semi")
-
-    def _publish(self, newest: DataFrame, entity: str, rows: DataFrame) -> None:
+    def _write(self, newest: DataFrame, entity: str, rows: DataFrame) -> None:
         chosen = newest.where(F.col("entity") == entity)
         districts = chosen.select("upload_id", folder_name("district_code").alias("district"))
         rows = lookup(rows, districts, ["upload_id"], "inner").drop("upload_id").hint("rebalance", "district")

@@ -1,7 +1,7 @@
 """Matching each upload's files to its profile, and deciding whether it can be exported."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from rosterspark.operators.first_rows import keep_last
 from rosterspark.operators.sequences import in_sequence
 from rosterspark.plans.school_year import YEAR_HEADER, school_year_columns
 from rosterspark.profiles import Profile
+from rosterspark.sources.extracts import Extract
 from rosterspark.sources.files import EMPTY, LOADED, MISSING, UNREADABLE
 from rosterspark.uploads import intake
 
@@ -25,8 +26,14 @@ _EXPECTED_SOURCES = (
 )
 
 
-def resolve_sources(uploads: DataFrame, files: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """One row per upload and source role, from which the other functions here derive.
+def parse_expected(files: DataFrame, profiles: Sequence[Profile], headers: Iterable[str] = ()) -> Extract:
+    """The files whose name some profile expects, parsed into the school year and the given ``headers``."""
+    file_names = {file for profile in profiles for file in profile.file_roles}
+    return intake.extract_files(files, sorted(file_names), {YEAR_HEADER, *headers})
+
+
+def resolve_sources(uploads: DataFrame, parsed: Extract, profiles: Sequence[Profile]) -> DataFrame:
+    """One row per upload and source role, from :func:`parse_expected`. The other functions here derive from it.
 
     It has the upload's columns, its ``profile`` (null if unknown), the ``file_id`` of the last file sent
     under the expected name, and that file's ``status`` and ``row_count``.
@@ -41,7 +48,7 @@ def resolve_sources(uploads: DataFrame, files: DataFrame, profiles: Sequence[Pro
         .when(F.col("row_count") == 0, EMPTY)
         .otherwise(LOADED)
     )
-    matched = expected.join(_last_sent(files), ["upload_id", "file_name"], "left")
+    matched = expected.join(_last_sent(parsed), ["upload_id", "file_name"], "left")
     return matched.withColumns({"status": status, "row_count": F.zeroifnull("row_count")})
 
 
@@ -109,19 +116,16 @@ def _expected_sources(profiles: Sequence[Profile]) -> Column:
     )
 
 
-def _last_sent(files: DataFrame) -> DataFrame:
-    """A summary of the last file of each name in each upload. Only summaries are shuffled, never bytes."""
-    is_kept, is_header = (F.col("outcome") == outcome for outcome in (intake.KEPT, intake.HEADER))
-    year = F.when(is_kept, F.expr("if(places[0] < 0, NULL, get(fields, places[0]))"))
+def _last_sent(parsed: Extract) -> DataFrame:
+    """A summary of the last file of each name in each upload. Only summaries are shuffled."""
     summaries = (
-        intake.parse_files(files, [YEAR_HEADER])
-        .withColumns({"is_kept": is_kept, "year": year, "column_names": F.when(is_header, F.col("column_names"))})
+        parsed.rows.withColumns({"is_kept": F.col("outcome") == intake.KEPT, "year": parsed.column(YEAR_HEADER)})
         .groupBy("file_id", "upload_id", "file_name")
         .agg(
             F.expr("count_if(is_kept) AS row_count"),
             F.expr("count(column_names) > 0 AS readable"),
             F.expr("any_value(column_names, true) AS column_names"),
-            F.expr("min_by(year, record_no) FILTER (WHERE year != '') AS first_year"),
+            F.expr("min_by(year, row_no) FILTER (WHERE is_kept AND year IS NOT NULL) AS first_year"),
         )
     )
     described = ["file_id", "row_count", "readable", "column_names", "first_year"]

@@ -1,11 +1,11 @@
-"""The export for any number of uploads in one set of Spark jobs.
+"""The export for any number of uploads, a large range of them at a time.
 
 The uploads go through the same steps as a single district, with the upload as part of every key.
 The work is thus shared out by section, class and user, and no task is tied to a whole upload.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.operators.columns import Columns, project, switch
 from rosterspark.operators.first_rows import stack
+from rosterspark.operators.joins import lookup
 from rosterspark.plans.blends import Blends
 from rosterspark.plans.classes import all_classes
 from rosterspark.plans.delivery import Delivery
@@ -38,6 +39,9 @@ REJECTED = "rejected"
 # The profile and the year follow from the upload; as keys they reach every row without a join.
 UPLOAD_KEYS = ("upload_id", "profile", "school_year")
 
+# A range's scratch tables exist together, and Spark keeps a list of all its output folders until they are committed.
+UPLOADS_PER_RANGE = 100_000
+
 
 class UploadRosters:
     """The rosters of those ``uploads`` that are admitted, each from its own files under its own profile."""
@@ -55,7 +59,7 @@ class UploadRosters:
     @cached_property
     def admissions(self) -> DataFrame:
         """One row per upload, as :func:`admission.admit` gives it."""
-        sources = admission.resolve_sources(self._uploads, self._files, self._rules.profiles)
+        sources = admission.resolve_sources(self._uploads, self._parsed, self._rules.profiles)
         return self._scratch.table("admissions", admission.admit(sources))
 
     @cached_property
@@ -87,14 +91,20 @@ class UploadRosters:
         extract = self._extract(role, [profile for profile in self._rules.distinct if role in profile.class_sources])
         return project(extract.rows, [*self.keys, "row_no"], self._rules.columns(extract, columns_of))
 
+    @cached_property
+    def _parsed(self) -> Extract:
+        """The files, parsed where they lie into a column for every header in use. Their bytes are not read again."""
+        parsed = admission.parse_expected(self._files, self._rules.profiles, self._rules.headers)
+        return MixedExtract(self._scratch.table("parsed", parsed.rows), parsed.names)
+
     @cached_property
     def _records(self) -> Extract:
-        """The records of all admitted sources, parsed once into a column for every header in use."""
+        """The records of all admitted sources, with their keys and stored by role."""
         admitted = self.admissions.where("size(problems) = 0").select(*self.keys, F.inline("loaded"))
         admitted = admitted.replace(self._rules.stand_ins, subset=["profile"])
-        files = self._files.select("file_id", "file_bytes").join(admitted, "file_id")
-        parsed = intake.extract_files(files, [*self.keys, "source_role"], self._rules.headers)
-        return MixedExtract(self._scratch.table("records", parsed.rows, "source_role"), parsed.names)
+        kept, names = self._parsed.rows.where(F.col("outcome") == intake.KEPT), self._parsed.names
+        records = lookup(kept.select("file_id", "row_no", *names.values()), admitted, ["file_id"], "inner")
+        return MixedExtract(self._scratch.table("records", records.drop("file_id"), "source_role"), names)
 
     def _extract(self, role: str, profiles: Sequence[Profile]) -> Extract:
         wanted = (F.col("source_role") == role) & F.col("profile").isin([profile.name for profile in profiles])
@@ -122,25 +132,58 @@ def export_uploads(
 
     An upload with an unknown profile or without a required column is rejected, and the others go on.
     """
-    spark = uploads.sparkSession
-    with Scratch(spark) as scratch:
-        rosters = UploadRosters(uploads, files, UploadRules(profiles), scratch)
 
-        def write(entity_rows: tuple[str, DataFrame]) -> int:
-            entity, rows = entity_rows
-            rows = rows.hint("rebalance", "upload_id")
-            return write_csv(rows, f"{output}/rosters", upload_id=F.col("upload_id"), entity=F.lit(entity))
+    def write(entity_rows: tuple[str, DataFrame]) -> int:
+        entity, rows = entity_rows
+        rows = rows.hint("rebalance", "upload_id")
+        return write_csv(rows, f"{output}/rosters", upload_id=F.col("upload_id"), entity=F.lit(entity))
+
+    def publish(rosters: UploadRosters, _: DataFrame) -> None:
+        side_by_side(rosters.spark, write, rosters.outputs)
 
-        side_by_side(spark, write, rosters.outputs)
-        write_report(rosters.report(), f"{output}/report")
+    export_in_ranges(uploads, files, UploadRules(profiles), publish, f"{output}/report")
 
 
-def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Store and return :meth:`UploadRosters.report`, and warn about what was not exported."""
+def export_in_ranges(
+    uploads: DataFrame,
+    files: DataFrame,
+    rules: UploadRules,
+    publish: Callable[[UploadRosters, DataFrame], None],
+    report_path: str,
+) -> None:
+    """Hand the rosters and the report of each range of uploads to ``publish``, then store the whole report.
+
+    A range's IDs are a filter on the scan of ``files``, so Parquet's statistics skip the files of other uploads.
+    """
+    spark = files.sparkSession
+    with Scratch(spark) as outer:
+        uploads, reports = outer.table("uploads", uploads), outer.path("reports")
+        for ids in _ranges(uploads):
+            in_range = f"upload_id IN ({', '.join(map(str, ids)) or 'NULL'})"
+            with Scratch(spark) as scratch:
+                rosters = UploadRosters(uploads.where(in_range), intake.spread(files.where(in_range)), rules, scratch)
+                report = scratch.table("report", rosters.report())
+                publish(rosters, report)
+                report.write.parquet(reports, mode="append")
+        _write_report(spark.read.parquet(reports), report_path)
+
+
+def _ranges(uploads: DataFrame) -> Iterator[list[int]]:
+    """The IDs in ascending ranges. Without uploads there is one empty range, which yields an empty report."""
+    rest = ids = uploads.select("upload_id")
+    while True:
+        lowest = [row.upload_id for row in rest.orderBy("upload_id").head(UPLOADS_PER_RANGE + 1)]
+        yield lowest[:UPLOADS_PER_RANGE]
+        if len(lowest) <= UPLOADS_PER_RANGE:
+            return
+        rest = ids.where(F.col("upload_id") > lowest[-2])
+
+
+def _write_report(report: DataFrame, path: str) -> None:
+    """Store :meth:`UploadRosters.report`, and warn about what was not exported."""
     totals = Observation()
     counted = (F.count_if(F.col("status") == status).alias(status) for status in (REJECTED, SKIPPED))
-    stored = write_table(report.observe(totals, *counted), path)
+    write_table(report.observe(totals, *counted), path)
     rejected, skipped = totals.get[REJECTED] // len(ENTITIES), totals.get[SKIPPED]
     if rejected or skipped:
         log.warning("Rejected %d uploads and skipped %d outputs of others; see %s", rejected, skipped, path)
-    return stored

@@ -2,7 +2,7 @@
 
 import codecs
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -60,15 +60,20 @@ def parse_files(files: DataFrame, sought: Iterable[str] = ()) -> DataFrame:
     )
 
 
-def extract_files(files: DataFrame, kept: Sequence[str], headers: Iterable[str]) -> MixedExtract:
-    """The records that fit their header, as the ``kept`` columns, ``row_no`` and a column for each header."""
+def extract_files(files: DataFrame, file_names: Iterable[str], headers: Iterable[str]) -> MixedExtract:
+    """The rows of :func:`parse_files` for the files of these names; the scan leaves out all others.
+
+    They have ``file_id, upload_id, file_name, outcome, row_no``, a column for each of the ``headers``, and in a
+    header's row its ``column_names``. Whatever is joined to them later thus never moves the files' bytes.
+    """
     names = {header: f"field_{at}" for at, header in enumerate(sorted(headers))}
     fields = (
         f"if(places[{at}] < 0, NULL, coalesce(get(fields, places[{at}]), '')) AS {name}"
         for at, name in enumerate(names.values())
     )
-    records = parse_files(files, names).where(F.col("outcome") == KEPT)
-    return MixedExtract(records.selectExpr(*kept, "record_no AS row_no", *fields), names)
+    records = parse_files(files.where(F.col("file_name").isin(*file_names)), names)
+    described = ("outcome", "record_no AS row_no", f"if(outcome = '{HEADER}', column_names, NULL) AS column_names")
+    return MixedExtract(records.selectExpr("file_id", "upload_id", "file_name", *described, *fields), names)
 
 
 def padded_fields() -> Column:

@@ -5,80 +5,94 @@ Those that write do so to a subfolder of ``output`` if it is given, and to a scr
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterspark.plans.table_folder import Folder
 from rosterspark.profiles import built_in_profiles
 from rosterspark.scratch import Scratch, output_or_scratch
 from rosterspark.sources.csv_output import read_record_texts
 from rosterspark.sources.tables import UPLOAD_FILES, UPLOADS, write_table
-from rosterspark.uploads import admission, intake, schedules
+from rosterspark.uploads import admission, changes, intake, schedules
 from rosterspark.uploads.export import UploadRosters, export_uploads
 from rosterspark.uploads.rules import UploadRules
 
 
-def upload_roster_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def upload_roster_export(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Export every upload to a folder of its own, and return each written record's CSV text."""
     output = output_or_scratch(spark, output)
-    export_uploads(_uploads(spark, folder), _files(spark, folder), output)
+    export_uploads(_uploads(spark, folder), _stored_files(spark, folder), output)
     records = read_record_texts(spark, f"{output}/rosters", "upload_id bigint, entity string")
     return records.where("NOT is_header").select("upload_id", "entity", "record")
 
 
-def upload_export_report(spark: SparkSession, folder: str) -> DataFrame:
+def upload_export_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """A dry run of the export: what each upload would write, skip or be rejected for."""
     report = UploadRosters(_uploads(spark, folder), _files(spark, folder), UploadRules(), Scratch(spark)).report()
     return report.select("upload_id", "entity", "status", "row_count", "problems")
 
 
-def upload_file_dialects(spark: SparkSession, folder: str) -> DataFrame:
+def upload_roster_changes(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The records that each upload adds to and removes from its district's previous outputs."""
+    scratch = Scratch(spark)
+    rosters = UploadRosters(_uploads(spark, folder), _files(spark, folder), UploadRules(), scratch)
+    return changes.roster_changes(rosters, scratch)
+
+
+def upload_file_dialects(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each file's encoding, delimiter and normalised header."""
     return intake.file_dialects(_files(spark, folder))
 
 
-def upload_file_records(spark: SparkSession, folder: str) -> DataFrame:
+def upload_file_records(spark: SparkSession, folder: Folder) -> DataFrame:
     """Every record that fits its file's header, as text fields."""
     return intake.kept_records(intake.parse_files(_files(spark, folder)))
 
 
-def upload_bad_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def upload_bad_records(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write and return the quarantine: over-long records and unreadable files, for districts to repair."""
     bad = intake.bad_records(intake.parse_files(_files(spark, folder)))
     return write_table(bad, f"{output_or_scratch(spark, output)}/quarantine")
 
 
-def upload_source_status(spark: SparkSession, folder: str) -> DataFrame:
+def upload_source_status(spark: SparkSession, folder: Folder) -> DataFrame:
     """Which file plays each source role in each upload, and whether it loaded."""
     return _sources(spark, folder).select("upload_id", "source_role", "file_id", "status", "row_count")
 
 
-def upload_missing_columns(spark: SparkSession, folder: str) -> DataFrame:
+def upload_missing_columns(spark: SparkSession, folder: Folder) -> DataFrame:
     """The required headers that loaded sources lack."""
     return admission.missing_columns(_sources(spark, folder))
 
 
-def upload_school_years(spark: SparkSession, folder: str) -> DataFrame:
+def upload_school_years(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each upload's school year: from its schedule, else from the day it arrived."""
     admitted = admission.admit(_sources(spark, folder))
     return admitted.select("upload_id", "school_year", "year_source", "start_date", "end_date")
 
 
-def upload_volume_drift(spark: SparkSession, folder: str) -> DataFrame:
+def upload_volume_drift(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each source's size against the district's previous upload, to catch truncated extracts."""
     return admission.volume_drift(_sources(spark, folder))
 
 
-def upload_schedule_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def upload_schedule_load(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Load all uploads' schedules into one table with standard columns, and return it."""
     table = schedules.ScheduleTable(spark, f"{output_or_scratch(spark, output)}/schedules")
     table.load(_uploads(spark, folder), _files(spark, folder))
     return table.read()
 
 
-def _uploads(spark: SparkSession, folder: str) -> DataFrame:
+def _uploads(spark: SparkSession, folder: Folder) -> DataFrame:
     return spark.read.parquet(f"{folder}/{UPLOADS}.parquet")
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return intake.spread(spark.read.parquet(f"{folder}/{UPLOAD_FILES}.parquet"))
+def _stored_files(spark: SparkSession, folder: Folder) -> DataFrame:
+    return spark.read.parquet(f"{folder}/{UPLOAD_FILES}.parquet")
+
+
+def _files(spark: SparkSession, folder: Folder) -> DataFrame:
+    return intake.spread(_stored_files(spark, folder))
 
 
-def _sources(spark: SparkSession, folder: str) -> DataFrame:
-    return admission.resolve_sources(_uploads(spark, folder), _files(spark, folder), built_in_profiles())
+def _sources(spark: SparkSession, folder: Folder) -> DataFrame:
+    profiles = built_in_profiles()
+    parsed = admission.parse_expected(_files(spark, folder), profiles)
+    return admission.resolve_sources(_uploads(spark, folder), parsed, profiles)

@@ -72,17 +72,18 @@ class ScheduleTable:
 
 
 def conformed_schedules(uploads: DataFrame, files: DataFrame, profiles: Sequence[Profile]) -> DataFrame:
-    """The records of each upload's schedule. Files are chosen by name first, so no others are parsed."""
+    """The records of each upload's schedule. Only files with a schedule's name are parsed."""
     file_names = {profile.name: {"file_name": F.lit(profile.class_sources.get(SCHEDULE))} for profile in profiles}
     expected = uploads.select("upload_id", F.lower("profile_name").alias("profile"))
     expected = expected.where(F.col("profile").isin(*file_names)).withColumns(switch("profile", file_names))
     last_sent = files.groupBy("upload_id", "file_name").agg(F.max("file_id").alias("file_id"))
-    chosen = files.select("file_id", "file_bytes").join(last_sent.join(expected, ["upload_id", "file_name"]), "file_id")
+    chosen = last_sent.join(expected, ["upload_id", "file_name"]).select("file_id", "profile")
 
     headers = {*CLASS_HEADERS, YEAR_HEADER}.union(*(profile.named_headers for profile in profiles))
-    schedule = intake.extract_files(chosen, ["upload_id", "profile"], headers)
+    schedule = intake.extract_files(files, [profile.class_sources.get(SCHEDULE) for profile in profiles], headers)
     columns = switch("profile", {profile.name: _standard_columns(schedule, profile) for profile in profiles})
-    return project(schedule.rows, ["upload_id", "row_no"], columns).withColumnRenamed("row_no", "record_no")
+    records = lookup(schedule.rows.where(F.col("outcome") == intake.KEPT), chosen, ["file_id"], "inner")
+    return project(records, ["upload_id", "row_no"], columns).withColumnRenamed("row_no", "record_no")
 
 
 def _standard_columns(schedule: Extract, profile: Profile) -> Columns:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from rosterspark import Delivery, Roster
 from rosterspark.changes import deltas, queries
-from rosterspark.changes.schedule import SCHEDULE_COLUMNS, merge_changes
+from rosterspark.changes.schedule import SCHEDULE_COLUMNS, as_stored, held_seats, merge_changes
 from rosterspark.changes.students import StudentsTable
 from rosterspark.sources.csv_output import read_csv
 from rosterspark.sources.tables import read_table
@@ -25,9 +25,14 @@ def district_before_and_after(spark, changes):
     return before, deltas.after_changes(before, schedule, frame(spark, CHANGES, changes))
 
 
-def test_merging_the_same_changes_again_changes_nothing(spark, odd_tables):
-    merged = queries.schedule_merge(spark, odd_tables)
-    assert_same_rows(merge_changes(merged, read_table(spark, odd_tables, "schedule_changes")), merged)
+def test_merging_a_feed_in_pieces_in_any_order_and_again_equals_merging_it_whole(spark, scratch, odd_tables):
+    changes, whole = read_table(spark, odd_tables, "schedule_changes"), queries.schedule_merge(spark, odd_tables)
+    drops_first = [F.col("change_type") == "DROP", F.col("change_type") == "ADD", F.lit(True)]
+    for pieces in (drops_first, [F.pmod(F.hash("change_id"), 3) == piece for piece in (2, 0, 1)]):
+        stored = as_stored(read_table(spark, odd_tables, "student_schedule"))
+        for piece in pieces:
+            stored = scratch.table("merged", merge_changes(stored, changes.where(piece)))
+        assert_same_rows(held_seats(stored), whole)
 
 
 def test_students_do_not_depend_on_the_order_or_repetition_of_upserts(spark, odd_tables, tmp_path):
@@ -76,7 +81,7 @@ def test_no_changes_give_no_delta(spark):
 
 def test_a_delta_is_written_with_a_header_and_replaces_the_one_before(spark, odd_tables, empty_tables, tmp_path):
     delta = queries.enrollments_delta(spark, odd_tables, str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path), delta.columns), delta)
+    assert_same_rows(read_csv(spark, str(tmp_path / "enrollments_delta"), delta.columns), delta)
 
     queries.enrollments_delta(spark, empty_tables, str(tmp_path))
     files = tmp_path.glob("enrollments_delta/*.csv")

@@ -1,21 +1,21 @@
+import csv
 import datetime
+import io
+import zlib
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rosterspark import Delivery, ExportReport, Roster, SourceError, cli, load_profile, run_export
-from rosterspark.plans.export import (
-    MAX_SINGLE_FILE_RECORDS,
-    OutputTooLargeError,
-    describe_outputs,
-    write_single_files,
-    written_records,
-)
+from rosterspark import Delivery, Roster, SourceError, cli, load_profile, run_export
+from rosterspark.definitions import definition
+from rosterspark.plans.export import describe_outputs, written_records
+from rosterspark.plans.queries import roster_file_delivery
 from rosterspark.plans.variants import school_manifest, write_by_school
 from rosterspark.profiles import parse_profile
+from rosterspark.sources.folders import exists
 from tests import district
-from tests.support import assert_same_rows, extract, rows
+from tests.support import assert_same_rows, extract, rows, run_sql, settings
 
 
 def roster_of(spark, overrides=None, **replaced):
@@ -49,16 +49,75 @@ def test_the_command_exports_the_district_from_its_files(spark, command, tmp_pat
     assert described["Classes"] == ["Class ID,Name,Grade,School ID,Start Date,End Date", 5, 5]
 
 
-def test_small_outputs_are_delivered_as_single_files_on_request(spark, command, tmp_path, output):
+def test_outputs_are_delivered_as_single_files_on_request(spark, command, tmp_path, output):
     source, target = district.write_files(tmp_path / "input"), tmp_path / "upload"
     assert command("export", "--input", source, "--output", output, "--single-files", str(target)) == 0
     files = {file.stem: file.read_text().splitlines() for file in target.glob("*.csv")}
     assert files["Enrollments"][0] == "Class ID,User ID,Role,School ID"
     assert_same_rows([(entity, line) for entity, lines in files.items() for line in lines[1:]], district.records())
 
-    too_large = ExportReport({"Staff": MAX_SINGLE_FILE_RECORDS + 1})
-    with pytest.raises(OutputTooLargeError, match="Staff"):
-        write_single_files(spark, load_profile("standard"), output, too_large, str(target))
+
+def test_single_files_hold_the_same_bytes_however_many_tasks_make_them(spark, all_tables, tmp_path):
+    def line(fields):
+        quoted = ('"' + field.replace('"', '""') + '"' if set(field) & set(',"\r\n') else field for field in fields)
+        return ",".join(quoted) + "\n"
+
+    for folder in all_tables:
+        expected = {}
+        for entity, fields in rows(run_sql(folder, definition("ordered_records"))):
+            header = [] if entity in expected else [line(load_profile("standard").entity(entity).fields)]
+            expected.setdefault(entity, header).append(line(field or "" for field in fields))
+        expected = {f"{entity}.csv": "".join(lines).encode() for entity, lines in expected.items()}
+        with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            manifest = roster_file_delivery(spark, folder, str(tmp_path))
+        assert all((tmp_path / name).read_bytes() == content for name, content in expected.items())
+        described = [(name, len(content), zlib.crc32(content)) for name, content in expected.items()]
+        assert_same_rows(manifest.drop("row_count"), described)
+        assert len(list(tmp_path.iterdir())) == 5
+
+
+def test_the_alternate_profile_reads_mixed_dialects_and_lists_dropped_records(spark, tmp_path, output):
+    dialects = [("\t", "\n", "utf-8"), (";", "\r\n", "utf-8-sig"), ("|", "\r", "latin-1")] * 2
+
+    def export(further_records):
+        for (file, role), (delimiter, ending, encoding) in zip(profile.file_roles.items(), dialects, strict=True):
+            header, *records = (line.strip().split(",") for line in district.SOURCES[role].strip().splitlines())
+            text = io.StringIO()
+            lines = [[f" {name.upper()} " for name in header], *further_records.get(role, []), *records]
+            csv.writer(text, delimiter=delimiter, lineterminator=ending).writerows(lines)
+            (tmp_path / file).write_bytes(text.getvalue().encode(encoding))
+        run_export(spark, profile, str(tmp_path), output)
+        assert_same_rows(written_records(spark, output), district.records())
+        return "".join(file.read_text() for file in tmp_path.glob("output/_dropped_records/*.csv")).splitlines()
+
+    profile, header = load_profile("alternate"), "file_name,line_no,expected_fields,found_fields,record"
+    assert export({"course_info": [[], list("abcé")]}) == [header, 'CourseInformation.txt,2,3,4,"a,b,c,é"']
+    assert export({}) == [header]
+
+
+def test_transforms_that_fail_on_a_value_empty_their_field_and_the_export_goes_on(spark, output, caplog):
+    def refusing(names):
+        if (names == "Wong").any():
+            raise ValueError("no such name")
+        return names
+
+    fields = {"User ID": {"column": "teacher id", "transform": "number"}}
+    fields |= {"School ID": {"column": "school number", "transform": "number"}}
+    fields |= {"Last Name": {"column": "last name", "transform": "known"}}
+    profile = parse_profile("own", {"extends": "standard", "mappings": {"Staff": {"field_map": fields}}})
+    profile = profile.with_transform("number", lambda text: text.cast("int"))
+    profile = profile.with_transform("known", F.pandas_udf(refusing, "string"))
+
+    report = run_export(spark, profile, district.tables(spark), output)
+    assert (report.skipped, list(report.failed_fields)) == ([], [("Staff", "User ID"), ("Staff", "Last Name")])
+    assert all(text in caplog.text for text in ("User ID is left empty in Staff", "CAST_INVALID_INPUT", "no such name"))
+    assert ("Staff", ",Kim,,t1@example.org,teacher,10") in rows(written_records(spark, output))
+
+
+def test_closing_a_roster_removes_its_own_scratch_tables_only(spark, scratch):
+    with roster_of(spark) as roster, Roster(roster.delivery, scratch) as sharing:
+        files = [each.blends.members.inputFiles()[0] for each in (roster, sharing)]
+    assert [exists(spark, file) for file in files] == [False, True]
 
 
 def test_the_command_fails_on_a_missing_folder_or_an_unknown_profile(command, tmp_path, output, capsys):
@@ -73,7 +132,25 @@ def test_the_command_lists_and_runs_other_jobs(spark, command, small_tables, out
     assert command("jobs") == 0
     assert "teacher_loads" in capsys.readouterr().out
     assert command("run", "school_year_dates", "--tables", small_tables, "--output", output) == 0
-    assert spark.read.parquet(output).count() == 1
+    assert spark.read.parquet(f"{output}/result").count() == 1
+
+
+def test_the_command_keeps_the_files_that_a_job_writes(command, small_tables, tmp_path, output):
+    for job, files in {"enrollments_by_school": "school=*/*.csv", "classes_delta": "classes_delta/*.csv"}.items():
+        assert command("run", job, "--tables", small_tables, "--output", f"{output}/{job}") == 0
+        assert list(tmp_path.glob(f"output/{job}/files/{files}"))
+
+
+def test_the_command_runs_a_job_as_of_today_or_of_a_date_and_under_a_profile(command, all_tables, capsys):
+    today, (_, odd, empty) = datetime.date.today(), all_tables
+    expected = {
+        ("school_year_dates", "--tables", empty): f"{today.year - (today.month < 8)}-08-25",
+        ("school_year_dates", "--tables", empty, "--as-of", "2011-07-31"): "2010-08-25",
+        ("classes_export", "--tables", odd, "--profile", "custom"): "2025-08-25",
+    }
+    for arguments, start_date in expected.items():
+        assert command("run", *arguments) == 0
+        assert start_date in capsys.readouterr().out
 
 
 def test_missing_and_empty_sources_skip_entities_and_keep_older_outputs(spark, output, caplog):

@@ -3,19 +3,24 @@
 import csv
 import gzip
 import io
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterspark.session import side_by_side
+from rosterspark.sources import files
 from rosterspark.sources.csv_output import folder_name, read_csv, read_record_texts, write_csv
 from rosterspark.sources.files import ReadOptions, load_file
-from tests.support import assert_same_rows, frame, rows, settings
+from rosterspark.sources.lines import HEAD_BYTES, join_lines, read_lines
+from rosterspark.sources.quoting import Quoting
+from tests.support import assert_same_rows, frame, plan_of, rows, settings
 
 HEADER = [" Student NUMBER\xa0", "Name", "Notes, office; other"]
 RECORDS = [("007", "Renée", 'say "hi"'), (None, "NA", "a,b;c|d\te"), (" 8 ", "two\r\n\nlines", None), ("9", "\\", '"')]
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"}
+FEW_TASKS = {"spark.sql.files.maxPartitionNum": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
 
 
 def text_of(records, **dialect):
@@ -60,10 +65,50 @@ def test_short_records_are_padded_and_long_ones_dropped_with_a_warning(load, cap
     loaded = load(b"\n\r\na,b,A\n1\n\n2,3,4,\na,b,A\n5,6,7")
     assert records_of(loaded) == [("1", None), ("a", "b"), ("5", "6")]
     assert (loaded.status, loaded.row_count, loaded.dropped_count) == ("loaded", 3, 1)
-    assert "dropped 1 records" in caplog.text
+    assert "dropped 1 records of over 3 fields: line 3 has 4" in caplog.text
+    first, second = rows(loaded.records().orderBy("line_no"))[:2]
+    assert (first, second) == ((2, "loaded", ("1",)), (3, "dropped", ("2", "3", "4", None)))
+
+
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS])
+def test_stray_quotes_and_any_line_ending_lose_no_record(spark, load, splits):
+    def check(case):
+        endings, strays = case
+        names = {at: f"Name{at}" for at in range(60)} | strays
+        lines = ["id,name", *(f"{at},{name}{',x' * (at % 20 == 7)}" for at, name in names.items())]
+        content = "".join(line + ending for line, ending in zip(lines, itertools.cycle(endings)))
+        loaded = load(content.encode("latin-1"), name=f"{cases.index(case)}.txt")
+        parsed = list(csv.reader(io.StringIO(content, newline="")))[1:]
+        assert len(parsed) == 60 and records_of(loaded) == [tuple(fields) for fields in parsed if len(fields) == 2]
+        outcomes = [(at, "loaded" if len(row) == 2 else "dropped", tuple(row)) for at, row in enumerate(parsed, 2)]
+        assert_same_rows(loaded.records(), outcomes)
+
+    cases = [
+        (["\n"], {3: 'O"Neil'}),
+        (["\r\n"], {3: 'O"Neil', 55: 'D"Arcy', 56: '"Bud" Lee', 57: ' "x'}),
+        (["\r"], {3: 'O"Neil', 9: '"a\rb\nc\r\n""d"""', 27: '"' + "é\r" * 300 + '"'}),
+        (["\n", "\r", "\r\n"], {4: 'Renée"', 5: '"a\r"b"'}),
+    ]
+    with settings(spark, splits):
+        side_by_side(spark, check, cases)
+
+
+@pytest.mark.parametrize("splits", [{}, TINY_SPLITS])
+def test_a_quote_that_swallows_very_many_lines_makes_the_file_unreadable(spark, load, monkeypatch, caplog, splits):
+    monkeypatch.setattr(files, "MAX_RECORD_BYTES", 500)
+    with settings(spark, splits):
+        assert load(b'a,b\n1,"open\n' + b"2,plain\n" * 100 + b'3,"closed\n').status == "unreadable"
+    assert "runs on for more than 500 bytes" in caplog.text
+
 
+def test_records_are_joined_where_their_lines_lie(spark, tmp_path):
+    (tmp_path / "file").write_bytes(b'a\n"1\n2"\n')
+    joined = join_lines(read_lines(spark, str(tmp_path / "file"))[1], Quoting(","), frozenset())
+    assert rows(joined.select("text")) == [("a\n",), ('"1\n2"\n',)]
+    assert "Exchange" not in plan_of(joined)
 
-@pytest.mark.parametrize("packing", [{}, {"spark.sql.files.maxPartitionNum": "3"}])
+
+@pytest.mark.parametrize("packing", [{}, FEW_TASKS])
 def test_order_and_quoted_line_breaks_survive_any_splits(spark, load, packing):
     chance = random.Random(4)
     pieces = ["x", "é", '"', ",", "\n", "\r\n", "\n\n", "y" * 40]
@@ -107,6 +152,10 @@ def test_files_without_records(load, content, status):
     assert loaded.extract.is_empty
 
 
+def test_a_file_without_any_line_ending_is_not_fetched_whole(load):
+    assert load(b"x" * (HEAD_BYTES + 1)).status == "unreadable"
+
+
 def test_a_missing_file(scratch, tmp_path):
     assert load_file(str(tmp_path / "absent.txt"), scratch).status == "missing"
 

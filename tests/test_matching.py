@@ -50,41 +50,65 @@ def test_sections_right_at_the_threshold_are_found_and_those_below_are_not(spark
 
 
 class Population:
-    """Families with siblings and twins, in which some children are registered twice with slips."""
+    """Families with siblings, twins and namesakes, in which some children are registered twice with slips.
+
+    ``same`` and ``apart`` list pairs of numbers by case.
+    """
 
     def __init__(self, keeps_contacts):
         self.chance = random.Random(7)
-        self.students, self.contacts, self.child_of, self.twins = [], [], {}, []
-        for family in range(1500):
+        self.students, self.contacts, self.child_of = [], [], {}
+        self.same, self.apart = defaultdict(list), defaultdict(list)
+        for family in range(2000):
             surname, school = self.name(3), str(self.chance.randrange(30))
             adult = (self.name(2), surname, f"family{family}@example.org")
             for _ in range(self.chance.choice([1, 1, 2])):
-                born = datetime.date(2010, 1, 1) + datetime.timedelta(days=self.chance.randrange(1500))
+                month, day = self.chance.sample(range(1, 13), 2)
+                born = datetime.date(self.chance.randrange(2008, 2020), month, day)
                 record = [self.name(2), surname, str(born), school, None, str(2021 - born.year)]
+                if self.chance.random() < 0.08:
+                    self.register_two_children(record, adult)
+                    continue
                 number = self.register(record, adult)
-                if self.chance.random() < 0.06:
-                    alike = "x" + record[0][1:] if self.chance.random() < 0.2 else "x" + self.name(2)
-                    self.twins.append((number, self.register([alike, *record[1:]], adult)))
-                elif self.chance.random() < 0.1:
-                    self.register(self.again(record), adult if self.chance.random() < keeps_contacts else None, number)
+                if self.chance.random() < 0.12:
+                    case, again = self.again(record)
+                    listed = adult if self.chance.random() < keeps_contacts else None
+                    self.same[case].append((number, self.register(again, listed, number)))
 
     def name(self, syllables):
         sounds = ("bcdfghklmnprstvz", "aeiou", "lmnrs")
         return "".join(self.chance.choice(letters) for _ in range(syllables) for letters in sounds)
 
+    def register_two_children(self, record, adult):
+        first, last, born, school, _, grade = record
+        stranger = (self.name(2), last, f"{self.name(3)}@example.org")
+        cases = {
+            "twins": (first, "x" + self.name(2), school, adult),
+            "twins with rhyming names": (first, "x" + first[1:], school, adult),
+            "twins with two common names": ("daniel", "daniela", school, adult),
+            "namesakes": (first, first, f"{school}b", stranger),
+        }
+        case = self.chance.choice(list(cases))
+        one, other, other_school, other_adult = cases[case]
+        number = self.register([one, *record[1:]], adult)
+        self.apart[case].append((number, self.register([other, last, born, other_school, None, grade], other_adult)))
+
     def again(self, record):
         first, last, born, school, _, grade = record
         next_day = str(datetime.date.fromisoformat(born) + datetime.timedelta(days=1))
-        entries = {
-            (first.upper(), last, born): 10,
-            (first[:-1], last, born): 4,
-            (first, last + "e", born): 4,
-            (first[1:], last[:-1], born): 1,
-            (first, last, next_day): 1,
-            (last, first, born): 1,
+        moved = (f"{school}b", self.chance.choice([school, school, None]))
+        cases = {
+            "no slip": (first.upper(), last, born, *moved),
+            "first name": (first[:-1], last, born, *moved),
+            "first name, same school": (first[:3] + first[4:], last, born, school, None),
+            "last name": (first, last + "e", born, *moved),
+            "both names": (first[1:], last[:-1], born, f"{school}b", school),
+            "names swapped": (last, first, born, *moved),
+            "a day later": (first, last, next_day, *moved),
+            "day and month swapped": (first, last, f"{born[:4]}-{born[8:]}-{born[5:7]}", *moved),
         }
-        (entered,) = self.chance.choices(list(entries), list(entries.values()))
-        return [*entered, f"{school}b", self.chance.choice([school, school, None]), grade]
+        (case,) = self.chance.choices(list(cases), [6, 3, 2, 3, 1, 1, 1, 1])
+        return case, [*cases[case], grade]
 
     def register(self, record, adult, child=None):
         number = f"{self.chance.randrange(10**9):09}"
@@ -93,12 +117,17 @@ class Population:
         self.child_of[number] = child or number
         return number
 
-    def link(self, spark):
+    def link(self, spark, renumbered=str):
+        """Each number's child, found after all numbers have gone through ``renumbered``, which is its own inverse."""
         tables = {
-            "student_demographic": table(spark, STUDENT_COLUMNS, self.students),
-            "emergency_contacts": table(spark, CONTACT_COLUMNS, self.contacts),
+            role: table(spark, columns, [(renumbered(number), *rest) for number, *rest in records])
+            for role, columns, records in (
+                ("student_demographic", STUDENT_COLUMNS, self.students),
+                ("emergency_contacts", CONTACT_COLUMNS, self.contacts),
+            )
         }
-        return {number: child for number, child, *_ in rows(link_students(Roster(Delivery.from_frames(spark, tables))))}
+        linked = rows(link_students(Roster(Delivery.from_frames(spark, tables))))
+        return {renumbered(number): child for number, child, *_ in linked}
 
 
 def pairs_within(child_of):
@@ -113,14 +142,34 @@ def test_linkage_finds_second_registrations_and_keeps_twins_apart(spark, keeps_c
     people = Population(keeps_contacts)
     # A second registration that is one edit from each of two twins must not join them.
     adult, rest = ("Jo", "Abel", "jo@example.org"), ["Abel", "2012-03-14", "1", None, "9"]
-    people.twins.append((people.register(["Jayden", *rest], adult), people.register(["Kayden", *rest], adult)))
+    people.apart["twins"].append((people.register(["Jayden", *rest], adult), people.register(["Kayden", *rest], adult)))
     people.register(["Ayden", "Abel", "2012-03-14", "2", "1", "9"], None)
 
     child_of = people.link(spark)
     found, true = pairs_within(child_of), pairs_within(people.child_of)
-    assert len(found & true) >= 0.95 * len(true)
-    assert len(found & true) >= 0.98 * len(found)
-    assert all(child_of[one] != child_of[other] for one, other in people.twins)
+    assert len(found & true) >= 0.99 * len(found)
+    linked = {
+        case: sum(child_of[one] == child_of[other] for one, other in pairs) / len(pairs)
+        for case, pairs in (people.same | people.apart).items()
+    }
+    assert {case: linked[case] for case in people.same if linked[case] < 0.95} == {}
+    assert {case: linked[case] for case in people.apart if linked[case] > 0} == {}
+
+
+def test_renumbering_the_students_leaves_the_children_as_they_are(spark):
+    people, adult = Population(0.8), ("Jo", "Zedrick", "jo@example.org")
+    for day in range(1, 10):
+        rest = [f"2012-03-2{day}", "1", None, "9"]
+        twin = people.register(["Emma", "Zedrick", *rest], adult)
+        first, repeat = (people.register(["Olivia", "Zedrick", *rest], adult) for _ in range(2))
+        again = people.register(["Olivi", "Zedric", rest[0], "2", "1", "9"], adult)
+        people.same["a twin"] += [(first, repeat), (first, again)]
+        people.apart["a twin"].append((twin, again))
+
+    child_of = people.link(spark)
+    assert all(child_of[one] == child_of[other] for one, other in people.same["a twin"])
+    assert all(child_of[one] != child_of[other] for one, other in people.apart["a twin"])
+    assert pairs_within(people.link(spark, lambda number: f"{10**9 - 1 - int(number):09}")) == pairs_within(child_of)
 
 
 def test_every_student_number_gets_one_identity(spark, all_tables):

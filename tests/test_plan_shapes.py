@@ -2,9 +2,12 @@
 
 import json
 
+import pytest
+
 from rosterspark.cli import table_queries
 from rosterspark.plans import queries
 from rosterspark.session import side_by_side
+from rosterspark.uploads import queries as uploads
 from tests.support import plan_of, settings
 
 # With automatic broadcasts switched off, a broadcast can only come from a hint that ignores the size.
@@ -34,6 +37,35 @@ def test_no_cross_joins_forced_broadcasts_udfs_or_global_windows(spark, small_ta
         side_by_side(spark, lambda query: checked_writer(query(spark, small_tables)), table_queries().values())
 
 
+@pytest.fixture
+def run_plans(spark, monkeypatch):
+    """The plan of everything that is written or fetched, made as for large tables."""
+    frame_class, plans = type(spark.range(1)), []
+
+    def recording(action):
+        return lambda result, *arguments: (plans.append(result._jdf.queryExecution()), action(result, *arguments))[1]
+
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    for name in ("collect", "isEmpty"):
+        monkeypatch.setattr(frame_class, name, recording(getattr(frame_class, name)))
+    monkeypatch.setattr(uploads.intake, "spread", lambda files: files)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
+@pytest.mark.parametrize("job", [uploads.upload_roster_export, uploads.upload_schedule_load])
+def test_uploaded_bytes_are_scanned_once_and_never_shuffled(spark, small_tables, run_plans, job):
+    job(spark, small_tables)
+    explained = (spark._jvm.PythonSQLUtils.explainString(plan, "formatted") for plan in run_plans)
+    with_bytes = [node.split()[1] for text in explained for node in text.split("\n\n") if "file_bytes" in node]
+    assert with_bytes.count("Scan") == 1 and "Exchange" not in with_bytes
+
+
+def test_enrollments_take_four_scans_of_the_schedule(spark, small_tables, run_plans):
+    queries.enrollments_export(spark, small_tables)
+    assert sum(plan.sparkPlan().toString().count("student_schedule.parquet") for plan in run_plans) == 4
+
+
 def test_a_job_reads_only_the_columns_it_needs(spark, small_tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(queries.section_grades(spark, small_tables))

@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterspark.profiles import ENTITIES, built_in_profiles, parse_profile
 from rosterspark.session import side_by_side
 from rosterspark.sources.csv_output import read_record_texts
-from rosterspark.uploads import intake, queries
+from rosterspark.uploads import export, intake, queries
 from rosterspark.uploads.export import export_uploads
 from rosterspark.uploads.schedules import ScheduleTable
 from tests.odd_tables import START
@@ -86,6 +86,19 @@ def export_report(folder):
             yield upload.upload_id, entity, status, count, problems
 
 
+def roster_changes(folder):
+    outputs, latest = defaultdict(set), {}
+    for upload_id, entity, record in exported_records(folder):
+        outputs[upload_id, entity].add(record)
+    for upload in sorted(uploads_in(folder), key=lambda upload: (upload.received_at, upload.upload_id)):
+        for entity in (entity for entity in ENTITIES if outputs[upload.upload_id, entity]):
+            previous = latest.get((upload.district_code, entity))
+            latest[upload.district_code, entity], now = upload.upload_id, outputs[upload.upload_id, entity]
+            for record in now ^ outputs[previous, entity]:
+                kind = "added" if record in now else "removed"
+                yield upload.district_code, upload.upload_id, previous, entity, record, kind
+
+
 @pytest.mark.parametrize(
     ("job", "model"),
     [
@@ -99,6 +112,7 @@ def export_report(folder):
         (queries.upload_schedule_load, schedule_load),
         (queries.upload_roster_export, exported_records),
         (queries.upload_export_report, export_report),
+        (queries.upload_roster_changes, roster_changes),
     ],
 )
 def test_job_matches_the_file_by_file_model(spark, all_tables, job, model):
@@ -129,8 +143,9 @@ def test_a_field_of_any_length_and_a_lone_carriage_return_survive(spark):
     assert rows(intake.kept_records(parsed)) == [(1, 1, (long_text, "x\ry"))]
 
 
-def test_the_export_stores_its_report_and_warns(spark, odd_tables, tmp_path, caplog):
-    queries.upload_roster_export(spark, odd_tables, str(tmp_path))
+def test_an_export_in_ranges_is_whole_stores_its_report_and_warns(spark, odd_tables, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(export, "UPLOADS_PER_RANGE", len(uploads_in(odd_tables)) // 2 + 1)
+    assert_same_rows(queries.upload_roster_export(spark, odd_tables, str(tmp_path)), exported_records(odd_tables))
     report = spark.read.parquet(str(tmp_path / "report")).drop("district_code", "received_at")
     assert_same_rows(report, list(export_report(odd_tables)))
     assert_same_rows(report.select("status").distinct(), [("rejected",), ("written",), ("skipped",)])
@@ -149,9 +164,9 @@ def test_uploads_under_a_profile_with_other_fields_get_their_own_header(spark, t
     assert_same_rows(
         written.select("upload_id", "record"),
         [
-            *[(1, header), (1, "T1,,Lee,,administrator,")],
-            *[(2, f"{header},Badge"), (2, "T1,,Lee,,administrator,,4-T1")],
-            *[(3, f"{header},Badge"), (3, "T1,,Lee,,administrator,,")],
+            *[(1, header), (1, "T1,,Lee,,,")],
+            *[(2, f"{header},Badge"), (2, "T1,,Lee,,,,4-T1")],
+            *[(3, f"{header},Badge"), (3, "T1,,Lee,,,,")],
         ],
     )
 

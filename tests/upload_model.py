@@ -193,6 +193,8 @@ def _export(upload, folder):
             SELECT * REPLACE (concat_ws('_', {", ".join(["NULL", *parts])}) AS session_key)
             FROM ({definition("meeting_rows")}) WHERE {"teacher id" in files["class_info"].header}""",
     }
+    if "teaching staff" not in files["staff_info"].header:
+        swapped["staff_records"] = f"SELECT * REPLACE (NULL::TEXT AS user_role) FROM ({definition('staff_records')})"
     if upload.profile == "custom":
         swapped = {"output_fields": definition("custom_output_fields", **swapped)}
     with duckdb.connect() as connection:
