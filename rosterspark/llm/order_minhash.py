@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from rosterspark.llm.batches import offsets_of
+from rosterspark.llm.batches import offsets_of, ranges
 from rosterspark.llm.words import scrambled, words_of
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -54,9 +54,8 @@ class OrderMinHash:
             combined *= _ODD
             combined += padded[step : step + len(combined)]
         counts = np.maximum(np.diff(words.offsets) - self.k + 1, 1)
-        offsets = offsets_of(counts)
         starts = words.offsets[:-1] + (self.k - 1) * np.arange(len(texts))
-        return combined[np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])], offsets
+        return combined[ranges(starts, counts)], offsets_of(counts)
 
     def sketch(self, kmers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A row of sketch hashes for each text."""

@@ -1,11 +1,12 @@
 """A text classifier over bags of subwords (Joulin et al., 2017; Bojanowski et al., 2017).
 
-Every word is written as ``<word>`` and cut into character n-grams. A text's vector is the mean of all its n-grams'
-embeddings, and a linear softmax turns that into two class probabilities. A misspelt or inflected word shares most
-n-grams with the word that training saw, and so lands close to it.
+Every word is written as ``<word>`` and cut into character n-grams. A passage's vector is the mean of all its
+n-grams' embeddings, and a linear softmax turns that into two class probabilities. A misspelt or inflected word
+shares most n-grams with the word that training saw, and so lands close to it.
 
-A few telling words among hundreds are a faint signal in a mean, and with an embedding for every n-gram a model would
-rather memorise its examples. So only n-grams that are clearly commoner in one class get one; the others count as zero.
+A few telling words among thousands would vanish in a mean. So a long text is covered by overlapping passages, and
+is judged, in training too, by the one that is likeliest to be of class 1. And since a model with an embedding for
+every n-gram would rather memorise its examples, only n-grams that are clearly commoner in one class get one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,11 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from rosterspark.llm.batches import offsets_of
+from rosterspark.llm.batches import offsets_of, ranges
 from rosterspark.llm.words import Words, words_of
 
 NGRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
+PASSAGE_WORDS = 192
 # Means are per hundred n-grams, which brings useful embeddings within a few steps of their starting values.
 _GAIN = 100
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -40,9 +42,9 @@ class Training:
 
 
 class _Bags(NamedTuple):
-    """A sparse matrix: the ``share`` of a ``text``'s n-grams that use an ``embedding``."""
+    """A sparse matrix: the ``share`` of a ``passage``'s n-grams that use an ``embedding``."""
 
-    text: np.ndarray
+    passage: np.ndarray
     embedding: np.ndarray
     share: np.ndarray
 
@@ -56,15 +58,12 @@ class SubwordModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def text_vectors(self, texts: pa.Array) -> np.ndarray:
-        """The mean embedding of each text's n-grams."""
-        bags = _bags(words_of(texts), self.buckets)
-        sums = [np.bincount(bags.text, bags.share * column[bags.embedding], len(texts)) for column in self.embeddings.T]
-        return np.stack(sums, axis=1)
-
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each text."""
-        return _softmax(self.text_vectors(texts) @ self.weights + self.bias)[:, 1]
+        passages, counts = _passages(words_of(texts))
+        passage, embedding, share = _bags(passages, self.buckets)
+        means = np.stack([np.bincount(passage, share * axis[embedding], counts.sum()) for axis in self.embeddings.T], 1)
+        return np.maximum.reduceat(_softmax(means @ self.weights + self.bias)[:, 1], offsets_of(counts)[:-1])
 
 
 def fit_subword_model(examples: Sequence[pa.RecordBatch], training: Training = Training()) -> SubwordModel:
@@ -81,16 +80,22 @@ def fit_subword_model(examples: Sequence[pa.RecordBatch], training: Training = T
     if not len(buckets):
         return SubwordModel(buckets, embeddings, weights, np.array([0.0, -np.inf]))
 
-    starts = offsets_of([len(part) for part in labels])
-    parts = [_bags(part, buckets) for part in words]
-    shifted = [part._replace(text=part.text + start) for part, start in zip(parts, starts, strict=False)]
+    parts, offsets = [], np.zeros(1, np.int64)
+    for passages, counts in map(_passages, words):
+        bags = _bags(passages, buckets)
+        parts.append(bags._replace(passage=bags.passage + offsets[-1]))
+        offsets = np.append(offsets, offsets[-1] + counts.cumsum())
     model = SubwordModel(buckets, embeddings, weights, np.zeros(2))
-    _descend(model, _Bags(*map(np.concatenate, zip(*shifted, strict=True))), np.concatenate(labels), training)
+    _descend(model, _Bags(*map(np.concatenate, zip(*parts, strict=True))), offsets, np.concatenate(labels), training)
     return model
 
 
-def _descend(model: SubwordModel, bags: _Bags, labels: np.ndarray, training: Training) -> None:
-    """Averaging and the softmax's matrix are both linear, so the matrix is applied first, to the fewer rows."""
+def _descend(model: SubwordModel, bags: _Bags, offsets: np.ndarray, labels: np.ndarray, training: Training) -> None:
+    """``offsets`` delimit each text's passages.
+
+    Averaging and the softmax's matrix are both linear, so the matrix is applied first, to the fewer rows.
+    """
+    text_of = np.repeat(np.arange(len(labels)), np.diff(offsets))
     targets = np.eye(2)[labels]
     importance = (0.5 / np.bincount(labels))[labels, None]
     parameters = (model.embeddings, model.weights, model.bias)
@@ -100,9 +105,11 @@ def _descend(model: SubwordModel, bags: _Bags, labels: np.ndarray, training: Tra
         return np.stack([np.bincount(target, bags.share * column[source], size) for column in values.T], axis=1)
 
     for step in range(1, training.steps + 1):
-        logits = through_bags(model.embeddings @ model.weights, bags.embedding, bags.text, len(labels)) + model.bias
-        errors = (_softmax(logits) - targets) * importance
-        blame = through_bags(errors, bags.text, bags.embedding, len(model.buckets))
+        logits = through_bags(model.embeddings @ model.weights, bags.embedding, bags.passage, len(text_of)) + model.bias
+        deciding = np.lexsort((logits[:, 0] - logits[:, 1], text_of))[offsets[:-1]]
+        errors = np.zeros_like(logits)
+        errors[deciding] = (_softmax(logits[deciding]) - targets) * importance
+        blame = through_bags(errors, bags.passage, bags.embedding, len(model.buckets))
         gradients = (
             blame @ model.weights.T + training.weight_decay * model.embeddings,
             model.embeddings.T @ blame + training.weight_decay * model.weights,
@@ -132,14 +139,24 @@ def _telling_buckets(words: Sequence[Words], labels: Sequence[np.ndarray], train
     for inside, outside in (counts, counts[::-1]):
         odds = training.min_ratio * inside.sum() / outside.sum()
         expected = (inside + outside) * odds / (1 + odds)
-        surprise = sum(
-            found * np.log(np.maximum(found, 1) / due) for found, due in ((inside, expected), (outside, expected / odds))
-        )
+        sides = ((inside, expected), (outside, expected / odds))
+        surprise = sum(found * np.log(np.maximum(found, 1) / due) for found, due in sides)
         evidence += np.where(inside > expected, surprise, 0)
     best = np.argsort(-evidence, kind="stable")[: training.max_ngrams]
     return np.sort(seen[best[evidence[best] >= training.min_evidence]])
 
 
+def _passages(words: Words) -> tuple[Words, np.ndarray]:
+    """Passages that overlap by at least half and cover each text from its first word to its last; and their counts."""
+    lengths = np.diff(words.offsets)
+    slack = np.maximum(lengths - PASSAGE_WORDS, 0)
+    counts = 1 + np.ceil(2 * slack / PASSAGE_WORDS).astype(np.int64)
+    text = np.repeat(np.arange(len(counts)), counts)
+    starts = words.offsets[text] + ranges(0, counts) * slack[text] // np.maximum(counts[text] - 1, 1)
+    sizes = (lengths - slack)[text]
+    return Words(words.distinct, words.places[ranges(starts, sizes)], offsets_of(sizes)), counts
+
+
 def _bags(words: Words, buckets: np.ndarray) -> _Bags:
     embedded = np.zeros(1 << BUCKET_BITS, bool)
     embedded[buckets] = True
@@ -155,7 +172,7 @@ def _bags(words: Words, buckets: np.ndarray) -> _Bags:
     text, word, uses = _word_counts(words, hit_counts > 0)
     bag_sizes = np.add.reduceat(ngram_counts[words.places], words.offsets[:-1])
     repeats = hit_counts[word]
-    hit = np.repeat(offsets_of(hit_counts)[word] - offsets_of(repeats)[:-1], repeats) + np.arange(repeats.sum())
+    hit = ranges(offsets_of(hit_counts)[word], repeats)
     return _Bags(np.repeat(text, repeats), embedding[hit], np.repeat(_GAIN * uses / bag_sizes[text], repeats))
 
 

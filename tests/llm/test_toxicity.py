@@ -44,10 +44,11 @@ def test_held_out_documents_and_unseen_misspellings_are_recognised(spark, labell
     assert model.probabilities(pa.array(misspelt)).min() > 0.5
 
 
-def test_the_end_of_a_very_long_text_counts_like_its_start(model):
-    clean, rant = prose(random.Random(3), 400_000), "snorflax " * 20_000
-    alone, at_end, at_start = model.probabilities(pa.array([clean, f"{clean} {rant}", rant + clean]))
-    assert alone < 0.5 < at_end == pytest.approx(at_start)
+def test_a_short_rant_is_found_anywhere_in_a_very_long_text(model):
+    clean, rant = prose(random.Random(3), 100_000), "snorflax " * 6
+    texts = [clean, f"{clean} {rant}", rant + clean, f"{clean} {rant}{clean}"]
+    alone, *with_rant = model.probabilities(pa.array(texts))
+    assert alone < 0.5 < min(with_rant)
 
 
 def test_held_out_labels_doubtful_labels_and_partitioning_leave_the_model_as_it_is(spark, labelled, model):
