@@ -81,7 +81,8 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], inverse: bool
 
     def result(found: Column) -> Column:
         new_text = F.when(F.size(found) > 0, interleaved(F.split(text, pattern), found["value"])).otherwise(text)
-        return F.struct(new_text.alias("text"), F.filter(found, lambda one: one["kind"].isNotNull()).alias("pseudonyms"))
+        pseudonyms = F.filter(found, lambda one: one["kind"].isNotNull())
+        return F.struct(new_text.alias("text"), pseudonyms.alias("pseudonyms"))
 
     searched = F.when(text.rlike(_ANY_VALUE_HAS), text).otherwise("")
     return let(F.transform(F.regexp_extract_all(searched, F.lit(pattern), 0), replacement), result)

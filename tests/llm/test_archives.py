@@ -24,7 +24,8 @@ START = datetime.datetime(2024, 1, 1, tzinfo=datetime.UTC)
 def pages():
     chance = random.Random(1)
     bodies = [None, "", "x" * 99, "é" * 50, "WARC/1.1\r\n\r\n" * 20, *(f"<p>{at}</p>" * 30 for at in range(80))]
-    urls = [None, "", "http://a.example/\r\nPage-ID: 1", "https://www.b.example/é", *(f"c{at}.example" for at in range(60))]
+    urls = [None, "", "http://a.example/\r\nPage-ID: 1", "https://www.b.example/é"]
+    urls += [f"c{at}.example" for at in range(60)]
     records = [
         (at, chance.choice(urls) if at % 3 else "http://hot.example", chance.choice(bodies)) for at in range(-5, 400)
     ]
@@ -61,7 +62,8 @@ def test_the_loser_tree_merges_stably_with_one_comparison_per_level():
 def test_spellings_of_one_address_share_a_key():
     spellings = ["https://WWW.Example.org:443/A/?b=2&a=1#top", "http://jo@example.org/a?a=1&b=2"]
     assert set(map(url_key, spellings)) == {"org,example)/a?a=1&b=2"}
-    assert list(map(url_key, ["http://m.example.org:8080", "", "http://[::1"])) == ["org,example,m:8080)/", ")/", "[::1)/"]
+    odd = {"http://m.example.org:8080": "org,example,m:8080)/", "": ")/", "http://[::1": "[::1)/"}
+    assert {url: url_key(url) for url in odd} == odd
 
 
 def test_equal_payloads_are_stored_once_under_the_smallest_id(index):
