@@ -1,16 +1,16 @@
 """What to send downstream after schedule changes, instead of the whole roster.
 
-Both rosters are derived in full, because one change can give a section another grade, make or break a
-blend, and so move every student of the class.
+Blends are detected anew, because one change can give a section another grade, make or break a blend, and so
+move every student of the class.
 """
 
 from pyspark.sql import DataFrame
 
-from rosterspark.changes.schedule import as_extract, as_stored, merge_changes
+from rosterspark.changes.schedule import as_extract, as_stored, counting_changes, merge_changes
 from rosterspark.operators.differences import differences
-from rosterspark.operators.first_rows import PRIORITY_ORDER
-from rosterspark.plans.classes import CLASS_VALUES
-from rosterspark.plans.enrollments import ENROLLMENT_KEY
+from rosterspark.operators.first_rows import PRIORITY_ORDER, stack
+from rosterspark.plans.classes import CLASS_VALUES, homeroom_rows
+from rosterspark.plans.enrollments import ENROLLMENT_KEY, student_claims_in, teacher_claims
 from rosterspark.plans.roster import Roster
 from rosterspark.session import side_by_side
 from rosterspark.sources.tables import SCHEDULE
@@ -25,9 +25,13 @@ def after_changes(roster: Roster, schedule: DataFrame, changes: DataFrame) -> Ro
     return Roster(roster.delivery.with_class_source(SCHEDULE, as_extract(merged)), roster.scratch)
 
 
-def enrollment_delta(before: Roster, after: Roster) -> DataFrame:
-    """The enrollments to add, remove or move to another school, with their ``change_kind``."""
-    versions = side_by_side(before.delivery.spark, lambda roster: roster.claims, (before, after))
+def enrollment_delta(before: Roster, after: Roster, changes: DataFrame) -> DataFrame:
+    """The enrollments to add, remove or move to another school, with their ``change_kind``.
+
+    Students are compared only in the classes that the ``changes`` between the two rosters can have touched.
+    """
+    classes = before.scratch.table("touched-classes", _touched_classes(before, after, changes))
+    versions = (student_claims_in(each.blends, classes).union(teacher_claims(each.blends)) for each in (before, after))
     changed = differences(*versions, ENROLLMENT_KEY, ["school_id"], PRIORITY_ORDER)
     return changed.selectExpr(*ENROLLMENT_KEY, "coalesce(after, before).school_id AS school_id", "change_kind")
 
@@ -37,3 +41,14 @@ def class_delta(before: Roster, after: Roster) -> DataFrame:
     versions = side_by_side(before.delivery.spark, lambda roster: roster.classes, (before, after))
     changed = differences(*versions, ["class_id"], CLASS_VALUES)
     return changed.selectExpr("class_id", "change_kind", "after.*", "before.class_name AS old_class_name")
+
+
+def _touched_classes(before: Roster, after: Roster, changes: DataFrame) -> DataFrame:
+    """The old and new classes of sections with a changed seat or blend; homerooms only come and go with a schedule."""
+    blended = side_by_side(before.delivery.spark, lambda roster: roster.blends.sections(), (before, after))
+    reblended = differences(*blended, ["section_id"], ["session_key"])
+    sections = counting_changes(changes).select("section_id").union(reblended.select("section_id")).distinct()
+    touched = [roster.blends.place(sections) for roster in (before, after)]
+    if before.delivery.schedule_facts.has_rows != after.delivery.schedule_facts.has_rows:
+        touched.append(homeroom_rows(before.inputs))
+    return stack(rows.select("class_id") for rows in touched).distinct()

@@ -36,8 +36,9 @@ def section_daily_headcounts(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def enrollments_delta(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write as CSV and return the enrollments that the schedule changes add, remove or correct."""
+    extract, changes = _schedule_and_changes(spark, folder)
     with roster_of(spark, folder) as before:
-        delta = deltas.enrollment_delta(before, deltas.after_changes(before, *_schedule_and_changes(spark, folder)))
+        delta = deltas.enrollment_delta(before, deltas.after_changes(before, extract, changes), changes)
         return _published(delta, deltas.ENROLLMENT_DELTA_HEADERS, output, "enrollments_delta")
 
 

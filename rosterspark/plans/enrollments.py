@@ -6,10 +6,10 @@ includes the user, so a very large class is spread over all tasks.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterspark.functions.people import STUDENT, TEACHER
 from rosterspark.operators.first_rows import PRIORITY_ORDER, first_appearances, keep_first, stack, stack_by_priority
+from rosterspark.operators.joins import lookup
 from rosterspark.plans.blends import Blends
 from rosterspark.plans.classes import homeroom_rows, subject_rows
 from rosterspark.plans.inputs import ClassInputs
@@ -52,6 +52,16 @@ def student_claims(blends: Blends) -> DataFrame:
     return stack_by_priority([inputs.if_scheduled(homeroom_student_claims(inputs)), subject_student_claims(blends)])
 
 
+def student_claims_in(blends: Blends, classes: DataFrame) -> DataFrame:
+    """The :func:`student_claims` to some distinct ``class_id``s. The join that places a section drops all others."""
+    inputs = blends.inputs
+    named_after = classes.selectExpr("regexp_replace(class_id, '_[^_]*$', '') AS section_id")
+    placed = blends.place(named_after.union(blends.sections().select("section_id")).distinct())
+    in_subjects = lookup(subject_rows(inputs), lookup(placed, classes, ["class_id"], "semi"), ["section_id"], "inner")
+    in_homerooms = lookup(inputs.if_scheduled(homeroom_rows(inputs)), classes, ["class_id"], "semi")
+    return stack_by_priority(_claims(inputs, rows, STUDENT) for rows in (in_homerooms, in_subjects))
+
+
 def teacher_claims(blends: Blends) -> DataFrame:
     """The claims of all teachers, with their ``priority``. Without a schedule there are none."""
     in_homerooms = blends.inputs.if_scheduled(homeroom_teacher_claims(blends.inputs))

@@ -12,7 +12,7 @@ from rosterspark.operators.columns import Columns, project
 from rosterspark.plans.blends import Blends
 from rosterspark.plans.classes import all_classes
 from rosterspark.plans.delivery import Delivery
-from rosterspark.plans.enrollments import all_enrollments, student_claims, teacher_claims
+from rosterspark.plans.enrollments import all_enrollments, student_claims
 from rosterspark.plans.inputs import ClassInputs
 from rosterspark.plans.mapping import map_entity
 from rosterspark.profiles import CLASSES, ENROLLMENTS, FAMILY, STAFF, STUDENTS, FieldRule, Profile
@@ -79,11 +79,6 @@ class Roster:
         """``class_id, user_id, user_role, school_id``, once per class, user and role."""
         return all_enrollments(self.blends)
 
-    @cached_property
-    def claims(self) -> DataFrame:
-        """The enrollments before repeats are settled, for steps that group them anyway."""
-        return student_claims(self.blends).union(teacher_claims(self.blends))
-
     @cached_property
     def seats(self) -> DataFrame:
         """``class_id, user_id`` of the student enrollments, with repeats."""

@@ -73,13 +73,17 @@ def classmate_counts(roster: Roster) -> DataFrame:
     """``user_id, class_count, classmate_estimate``: how many others each student shares a class with.
 
     Pairs of classmates grow with the square of the class size. Each class is instead reduced to a
-    HyperLogLog sketch of bounded size, and a student's sketches are merged.
+    HyperLogLog sketch of bounded size. Students who take the same classes have the same count, so sketches are
+    merged for only one student of each such timetable, which is known by a 128-bit fingerprint.
     """
-    seats = roster.seats.where(is_present("user_id")).distinct()
+    seats = roster.scratch.table("seats", roster.seats.where(is_present("user_id")).distinct())
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "class_id")) for seed in range(2))
+    students = seats.groupBy("user_id").agg(F.expr("count(*) AS class_count"), F.struct(*halves).alias("timetable"))
+    students = roster.scratch.table("timetables", students)
+    examples = students.groupBy("timetable").agg(F.min("user_id").alias("user_id"))
+
     sketches = seats.groupBy("class_id").agg(F.hll_sketch_agg("user_id", CLASSMATE_SKETCH_BITS).alias("sketch"))
+    taken = lookup(lookup(seats, examples, ["user_id"], "inner"), sketches, ["class_id"])
     with_self = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return (
-        lookup(seats, sketches, ["class_id"])
-        .groupBy("user_id")
-        .agg(F.expr("count(*) AS class_count"), (with_self - 1).alias("classmate_estimate"))
-    )
+    estimates = taken.groupBy("timetable").agg((with_self - 1).alias("classmate_estimate"))
+    return lookup(students, estimates, ["timetable"]).drop("timetable")

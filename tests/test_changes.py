@@ -21,8 +21,8 @@ def district_before_and_after(spark, changes):
     tables = district.tables(spark)
     schedule = tables["student_schedule"]
     schedule = schedule.toDF(*(name.lower().replace(" ", "_") for name in schedule.columns)).replace("", None)
-    before = Roster(Delivery.from_frames(spark, tables))
-    return before, deltas.after_changes(before, schedule, frame(spark, CHANGES, changes))
+    before, changes = Roster(Delivery.from_frames(spark, tables)), frame(spark, CHANGES, changes)
+    return before, deltas.after_changes(before, schedule, changes), changes
 
 
 def test_merging_a_feed_in_pieces_in_any_order_and_again_equals_merging_it_whole(spark, scratch, odd_tables):
@@ -57,7 +57,8 @@ def test_compaction_keeps_the_rows_and_frees_the_older_folders(spark, tmp_path):
 
 
 def test_one_drop_can_break_a_blend_and_move_everyone_in_it(spark):
-    before, after = district_before_and_after(spark, [(1, START, "DROP", "20", "1005", "10", " M2", None, None, None)])
+    drop = (1, START, "DROP", "20", "1005", "10", " M2", None, None, None)
+    before, after, changes = district_before_and_after(spark, [drop])
     blend = "BLENDED_20_T3_1_1_A_2_2025"
     assert_same_rows(
         deltas.class_delta(before, after),
@@ -67,7 +68,7 @@ def test_one_drop_can_break_a_blend_and_move_everyone_in_it(spark):
         ],
     )
     assert_same_rows(
-        deltas.enrollment_delta(before, after).select("class_id", "user_id", "change_kind"),
+        deltas.enrollment_delta(before, after, changes).select("class_id", "user_id", "change_kind"),
         [
             *((blend, user, "removed") for user in ("1004", "1005", "T3", "T4")),
             *(("M1_2025", user, "added") for user in ("1004", "T3")),
@@ -75,6 +76,13 @@ def test_one_drop_can_break_a_blend_and_move_everyone_in_it(spark):
     )
 
 
+def test_dropping_every_seat_removes_even_the_homerooms(spark):
+    seats = [("1001", "M0"), ("1004", "M1"), ("1005", "M2"), ("1004", "M3"), ("1005", "M3"), ("1006", "M4")]
+    drops = [(at, START, "DROP", None, seat[0], None, seat[1], None, None, None) for at, seat in enumerate(seats)]
+    delta = deltas.enrollment_delta(*district_before_and_after(spark, drops))
+    assert rows(delta.select("change_kind")) == [("removed",)] * len(district.records("Enrollments"))
+
+
 def test_no_changes_give_no_delta(spark):
     assert rows(deltas.enrollment_delta(*district_before_and_after(spark, []))) == []
 
