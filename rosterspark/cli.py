@@ -1,4 +1,4 @@
-"""The command line: export a district, export a table of uploads, or run any other job."""
+"""The command line: check or export a district's files, export a table of uploads, or run any other job."""
 
 import argparse
 import datetime
@@ -11,9 +11,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from rosterspark.plans.delivery import SourceError
-from rosterspark.plans.export import run_export
+from rosterspark.plans.export import check_folder, run_export
 from rosterspark.plans.table_folder import TableFolder
 from rosterspark.profiles import ProfileError, built_in_profiles, load_profile
+from rosterspark.scratch import Scratch
 from rosterspark.session import build_session
 from rosterspark.sources.files import ENCODINGS, ReadOptions
 from rosterspark.uploads.export import export_uploads
@@ -51,15 +52,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterspark", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    export = commands.add_parser("export", help="turn a folder of delimited extracts into the five outputs")
-    export.add_argument("--profile", default="standard", help="a built-in name or a .yaml file")
-    export.add_argument("--input", required=True, help="the folder with the extracts")
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--profile", default="standard", help="a built-in name or a .yaml file")
+    reading.add_argument("--input", required=True, help="the folder with the extracts")
+    reading.add_argument("--encoding", choices=ENCODINGS, help="instead of detecting it for each file")
+    reading.add_argument("--null-text", action="append", default=[], help="a text that means null, such as NA")
+
+    check = commands.add_parser("check", parents=[reading], help="list the records that an export would drop")
+    check.add_argument("--output", required=True, help="the folder for the list")
+    check.set_defaults(command=_check)
+
+    export = commands.add_parser("export", parents=[reading], help="turn delimited extracts into the five outputs")
     export.add_argument("--output", required=True, help="the folder for the outputs")
     export.add_argument("--single-files", metavar="FOLDER", help="also write <Entity>.csv files to this folder")
     export.add_argument("--as-of", type=datetime.date.fromisoformat, help="the date to use if no year is stated")
     export.add_argument("--strict", action="store_true", help="fail on a missing or unreadable source")
-    export.add_argument("--encoding", choices=ENCODINGS, help="instead of detecting it for each file")
-    export.add_argument("--null-text", action="append", default=[], help="a text that means null, such as NA")
     export.set_defaults(command=_export)
 
     uploads = commands.add_parser("export-uploads", help="export every upload in a table to a folder of its own")
@@ -81,6 +88,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _check(options: argparse.Namespace) -> None:
+    profile, reading = load_profile(options.profile), ReadOptions(options.encoding, tuple(options.null_text))
+    with Scratch(build_session()) as scratch:
+        records = check_folder(scratch, profile, options.input, options.output, reading)
+        for file, outcome, count in sorted(records.groupBy("file_name", "outcome").count().collect()):
+            print(f"{file}: {count} {outcome}")
+
+
 def _export(options: argparse.Namespace) -> None:
     profile, spark = load_profile(options.profile), build_session()
     report = run_export(

@@ -22,7 +22,7 @@ from rosterspark.session import side_by_side
 from rosterspark.sources import folders
 from rosterspark.sources.csv_output import read_csv, read_record_texts, write_csv
 from rosterspark.sources.files import ReadOptions
-from rosterspark.sources.input_folder import dropped_records
+from rosterspark.sources.input_folder import dropped_records, folder_records
 
 log = logging.getLogger(__name__)
 
@@ -72,12 +72,24 @@ def run_export(
             delivery = Delivery.from_frames(spark, sources, profile, as_of=as_of, strict=strict)
         roster = Roster(delivery, scratch)
         report = write_roster(roster, output)
-        _list_dropped(delivery, f"{output}/{DROPPED_FOLDER}")
+        _list_dropped(delivery, output)
         if single_files:
             write_single_files(roster, single_files)
         return report
 
 
+def check_folder(
+    scratch: Scratch, profile: Profile, folder: str, output: str, options: ReadOptions | None = None
+) -> DataFrame:
+    """Load a folder's extracts and list the dropped records under ``output`` as an export would, and stop there.
+
+    Returns ``file_name, line_no, outcome, fields`` for every data record.
+    """
+    delivery = Delivery.from_files(scratch, folder, profile, options=options)
+    _list_dropped(delivery, output)
+    return folder_records(delivery.files)
+
+
 def write_roster(roster: Roster, output: str, entities: Sequence[str] = ENTITIES) -> ExportReport:
     """Check the sources of ``entities``, then write them side by side."""
     delivery = roster.delivery
@@ -151,8 +163,8 @@ def describe_fields(spark: SparkSession, output: str, profile: Profile, report:
     return stack(describe(entity) for entity in report.row_counts if profile.entity(entity).fields)
 
 
-def _list_dropped(delivery: Delivery, folder: str) -> None:
+def _list_dropped(delivery: Delivery, output: str) -> None:
     """A list from an earlier run is replaced even if nothing is dropped now, so that it never misleads."""
-    has_dropped = any(file.dropped_count for file in delivery.files.values())
+    folder, has_dropped = f"{output}/{DROPPED_FOLDER}", any(file.dropped_count for file in delivery.files.values())
     if has_dropped or (delivery.files and folders.exists(delivery.spark, folder)):
         write_csv(dropped_records(delivery.files).orderBy("file_name", "line_no"), folder)

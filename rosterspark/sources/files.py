@@ -7,7 +7,8 @@ folder of pieces, which are read in name order. Each piece holds whole records,
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterspark.functions import delimited
@@ -78,10 +79,10 @@ class LoadedFile:
         if self.parsed is None:
             return self.extract.rows.selectExpr("row_no AS line_no", "'' AS outcome", "array(string(NULL)) AS fields")
         rows = self.parsed.withColumn("slot", F.expr(SLOT))
-        # This window sees one row for each split of the file.
-        before = F.sum("records").over(Window.partitionBy(F.isnull("slot")).orderBy("slot")) - F.col("records")
-        splits = rows.groupBy("slot").agg(F.expr("count(*) AS records"), F.expr("min(row_no) AS first"))
-        shifts = splits.select("slot", (before + 2 - F.col("first")).alias("shift"))
+        # Records are numbered consecutively within a split, so one row for each split gives all line numbers.
+        splits = rows.groupBy("slot").agg(F.count("*"), F.max("row_no")).toArrow().sort_by("slot")
+        slots, sizes, lasts = (column.to_numpy() for column in splits.columns)
+        shifts = rows.sparkSession.createDataFrame(pa.table({"slot": slots, "shift": 1 + sizes.cumsum() - lasts}))
         loaded = F.slice(F.array(*(f"field_{at}" for at in range(self.width))), 1, F.col("field_count"))
         dropped = F.transform(Quoting(self.delimiter).fields(F.col("text")), lambda field: F.nullif(field, F.lit("")))
         return lookup(rows, shifts, ["slot"]).select(

@@ -95,6 +95,13 @@ def test_the_alternate_profile_reads_mixed_dialects_and_lists_dropped_records(sp
     assert export({}) == [header]
 
 
+def test_the_command_checks_a_folder_without_exporting_it(command, tmp_path, output, capsys):
+    (tmp_path / "EmergencyContactInformation.txt").write_bytes(b'Last Name\rO"Neil\rLee,x\rD"Arcy\r')
+    assert command("check", "--input", str(tmp_path), "--output", output) == 0
+    assert [line.split(": ")[1] for line in capsys.readouterr().out.splitlines()] == ["1 dropped", "2 loaded"]
+    assert [path.name for path in (tmp_path / "output").iterdir()] == ["_dropped_records"]
+
+
 def test_transforms_that_fail_on_a_value_empty_their_field_and_the_export_goes_on(spark, output, caplog):
     def refusing(names):
         if (names == "Wong").any():

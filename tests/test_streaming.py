@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rosterspark import Roster
 from rosterspark.definitions import definition
+from rosterspark.plans.table_folder import roster_of
 from rosterspark.sources.csv_output import read_record_texts
 from rosterspark.sources.tables import read_table
 from rosterspark.sources.upsert_table import UpsertTable
@@ -55,7 +55,7 @@ def folder(tmp_path):
 
 
 def test_subject_enrollments(spark, odd_tables, folder, feed):
-    found = feed(SubjectEnrollmentsJob(Roster.from_tables(spark, odd_tables), folder), "student_schedule")
+    found = feed(SubjectEnrollmentsJob(roster_of(spark, odd_tables), folder), "student_schedule")
     expected = run_sql(odd_tables, definition("subject_student_enrollments"))
     assert_same_rows(found.drop("school_id"), expected.drop_columns("school_id"))
     claimed = run_sql(odd_tables, definition("subject_rows")).select(["class_id", "student_id", "school_number"])
@@ -63,7 +63,7 @@ def test_subject_enrollments(spark, odd_tables, folder, feed):
 
 
 def test_blend_detection(spark, odd_tables, folder, feed):
-    found = feed(BlendDetectionJob(Roster.from_tables(spark, odd_tables), folder), "class_info", crash_at_upsert=True)
+    found = feed(BlendDetectionJob(roster_of(spark, odd_tables), folder), "class_info", crash_at_upsert=True)
     assert_same_rows(found, run_sql(odd_tables, definition("blended_classes")))
 
 
