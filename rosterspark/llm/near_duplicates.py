@@ -35,66 +35,70 @@ def near_duplicate_classes(documents: DataFrame, scratch: Scratch, method: Order
     of under k words is similar only to its equals. Repeated rows each count and get the same answer; a null ID
     ranks last. Other columns are ignored, and no rows give no rows.
     """
-    rows, texts = _classified(documents, scratch, method)
-    classified = lookup(rows, lookup(texts.select("digest", "name"), _classes(texts), ["name"]), ["digest"])
-    return classified.selectExpr(
-        "doc_id", "class_id", "class_size", "doc_id <=> class_id AND digest = kept_digest AS kept"
-    )
+    rows = _named_rows(documents, scratch, method)
+    classified = lookup(rows, _classes(rows), ["name"])
+    return classified.selectExpr("doc_id", "class_id", "class_size", "doc_id <=> class_id AND node = kept_node AS kept")
 
 
 def keep_one_per_class(documents: DataFrame, scratch: Scratch, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Exactly one row of each class, with all its columns: the lowest ID, and of its repeats the lowest as JSON."""
-    _, texts = _classified(documents, scratch, method)
-    survivors = _classes(texts).select(F.struct("class_id", "kept_digest").alias("identity"))
-    identity = F.struct(F.col("doc_id").cast("long").alias("class_id"), _digest().alias("kept_digest"))
+    classes = _classes(_named_rows(documents, scratch, method))
+    survivors = classes.select(F.struct("class_id", "kept_node").alias("identity"))
+    identity = F.struct(F.col("doc_id").cast("long").alias("class_id"), _node().alias("kept_node"))
     rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
     once = rows.groupBy("identity").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
     return once.join(survivors, "identity").select("row.*")
 
 
-def _classified(documents: DataFrame, scratch: Scratch, method: OrderMinHash) -> tuple[DataFrame, DataFrame]:
-    """``doc_id, digest`` per row, and ``digest, doc_id, copies, name`` per distinct text; a class shares a name."""
-    identified = texts_of(documents).withColumn("digest", _digest())
-    rows = scratch.table("sketches", _sketches(identified, method))
-    summary = ("min(doc_id) AS doc_id", "count(*) AS copies", "any_value(sketches) AS sketches")
-    distinct = rows.groupBy("digest").agg(*map(F.expr, summary))
-    texts = scratch.table("texts", distinct.withColumn("node", F.monotonically_increasing_id()))
+def _named_rows(documents: DataFrame, scratch: Scratch, method: OrderMinHash) -> DataFrame:
+    """``doc_id, node, name`` for every row. The rows of a class share a name."""
+    texts = texts_of(documents).withColumn("node", _node())
+    rows = scratch.table("sketches", _sketches(texts, method))
+    members = _bucket_members(rows, scratch)
+    candidates = lookup(texts, members.select("node"), ["node"], "semi")
+    kmers = scratch.table("kmers", _kmers(candidates.select("node", "text").distinct(), method))
 
-    everyone = texts.select("node", F.explode("sketches").alias("bucket"))
-    shared = everyone.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
-    members = scratch.table("members", lookup(everyone, shared, ["bucket"], "inner"))
-    candidates = texts.join(members, "node", "left_semi").select("doc_id", "digest", "node")
-    candidate_texts = lookup(identified, candidates, ["doc_id", "digest"], "inner", nulls_match=True)
-    kmers = scratch.table("kmers", _kmers(candidate_texts.select("node", "text").distinct(), method))
-
-    names = scratch.table("names", component_names(_aligned(_hub_pairs(members), kmers, method), scratch))
-    named = renamed(members.withColumn("name", F.col("node")), "name", names)
-    mixed = named.groupBy("bucket").agg(F.expr("min(name) != max(name) AS mixed")).where("mixed")
-    unsettled = lookup(named, mixed, ["bucket"], "inner").select("node", "name").distinct()
+    with_hubs = members.where("node != hub").selectExpr("node AS low", "hub AS high").distinct()
+    names = component_names(_aligned(with_hubs, kmers, method), scratch)
+    unsettled = _unsettled(scratch.table("named", renamed(members.withColumn("name", F.col("node")), "name", names)))
     later_names = _settle(_rare_kmers(kmers.join(unsettled, "node"), method, scratch), kmers, method, scratch)
 
-    texts = texts.select("digest", "doc_id", "copies", F.col("node").alias("name"))
+    final_names = kmers.selectExpr("node", "node AS name")
     for renaming in [names, *later_names]:
-        texts = renamed(texts, "name", renaming)
-    return rows.drop("sketches"), scratch.table("classified", texts)
+        final_names = renamed(final_names, "name", renaming)
+    return scratch.table("classified", renamed(rows.selectExpr("doc_id", "node", "node AS name"), "name", final_names))
 
 
-def _classes(texts: DataFrame) -> DataFrame:
-    lowest = F.expr("min(struct(doc_id IS NULL, doc_id, digest)) AS lowest")
-    classes = texts.groupBy("name").agg(lowest, F.expr("sum(copies) AS class_size"))
-    return classes.selectExpr("name", "lowest.doc_id AS class_id", "lowest.digest AS kept_digest", "class_size")
+def _classes(rows: DataFrame) -> DataFrame:
+    lowest = F.expr("min(struct(doc_id IS NULL, doc_id, node)) AS lowest")
+    classes = rows.groupBy("name").agg(lowest, F.expr("count(*) AS class_size"))
+    return classes.selectExpr("name", "lowest.doc_id AS class_id", "lowest.node AS kept_node", "class_size")
 
 
-def _digest() -> Column:
+def _node() -> Column:
+    """A text is known by 128 bits of its SHA-256."""
     return F.expr("unhex(left(sha2(coalesce(text, ''), 256), 32))")
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """The node in the fullest buckets has the fewest edits of its own, and so is the likeliest to be similar."""
-    centrality = members.groupBy("node").agg(F.expr("sum(size) AS centrality"))
-    hubs = lookup(members, centrality, ["node"]).groupBy("bucket").agg(F.expr("max(struct(centrality, node)) AS hub"))
-    best = lookup(members, hubs, ["bucket"]).groupBy("node").agg(F.expr("max(hub).node AS high"))
-    return best.withColumnRenamed("node", "low").where("low != high")
+def _bucket_members(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """``bucket, size, node`` for the buckets of two or more, and the node's ``hub``: the most central that it meets.
+
+    The node in the fullest buckets has the fewest edits of its own, and so is the likeliest to be similar.
+    """
+    everyone = rows.select("node", "sketches").distinct().select("node", F.explode("sketches").alias("bucket"))
+    shared = everyone.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
+    standing = F.struct(F.sum("size").over(Window.partitionBy("node")), "node")
+    members = scratch.table("members", lookup(everyone, shared, ["bucket"], "inner").withColumn("standing", standing))
+    hubs = members.groupBy("bucket").agg(F.max("standing").alias("best"))
+    hub = F.max("best").over(Window.partitionBy("node"))["node"]
+    return scratch.table("hubs", lookup(members, hubs, ["bucket"]).select("bucket", "size", "node", hub.alias("hub")))
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """``node, name`` in the buckets that span several classes, but for those of two nodes that were just aligned."""
+    was_aligned = "max(size) = 2 AND (min_by(hub, node) = max(node) OR max_by(hub, node) = min(node))"
+    buckets = members.groupBy("bucket").agg(F.expr(f"min(name) != max(name) AND NOT ({was_aligned}) AS is_open"))
+    return lookup(members, buckets.where("is_open"), ["bucket"], "semi").select("node", "name").distinct()
 
 
 def _rare_kmers(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
@@ -109,13 +113,12 @@ def _rare_kmers(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> Dat
             lists = pa.ListArray.from_arrays(offsets, labelled(kmers, offsets).view(np.int64))
             yield batch.select(["node", "name"]).append_column("kmers", lists)
 
-    lists = scratch.table("labelled", nodes.mapInArrow(label, "node long, name long, kmers array<long>"))
-    uses = lists.selectExpr("node", "explode(kmers) AS kmer")
+    lists = scratch.table("labelled", nodes.mapInArrow(label, "node binary, name binary, kmers array<long>"))
+    uses = lists.selectExpr("node", "name", "size(kmers) AS size", "explode(kmers) AS kmer")
     common = uses.groupBy("kmer").agg(F.expr("count(*) AS frequency")).where("frequency > 1")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "kmer"))
-    ranked = lookup(uses, common, ["kmer"], "inner").select("node", "kmer", rest.alias("rest"))
-    sized = ranked.join(lists.selectExpr("node", "name", "size(kmers) AS size"), "node")
-    rare = scratch.table("rare", sized.where(F.col("rest") >= method.threshold * F.col("size") - ROUNDING))
+    ranked = lookup(uses, common, ["kmer"], "inner").withColumn("rest", rest).drop("frequency")
+    rare = scratch.table("rare", ranked.where(F.col("rest") >= method.threshold * F.col("size") - ROUNDING))
     shortest = rare.groupBy("kmer").agg(F.expr("min(size) AS other_size"))
     return lookup(rare, shortest, ["kmer"]).where(_may_match("rest", method)).drop("other_size")
 
@@ -174,9 +177,9 @@ def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         for batch in slices(batches, "text"):
             hashes = method.sketch(*method.kmers(batch["text"])).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * method.sketches, hashes.ravel())
-            yield batch.select(["doc_id", "digest"]).append_column("sketches", lists)
+            yield batch.select(["doc_id", "node"]).append_column("sketches", lists)
 
-    return texts.mapInArrow(sketch, "doc_id long, digest binary, sketches array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, node binary, sketches array<long>")
 
 
 def _kmers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -184,7 +187,7 @@ def _kmers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         for batch in slices(batches, "text"):
             yield pa.record_batch({"node": batch["node"], "kmers": binary_array(*method.kmers(batch["text"]))})
 
-    return texts.mapInArrow(cut, "node long, kmers binary")
+    return texts.mapInArrow(cut, "node binary, kmers binary")
 
 
 def _aligned(pairs: DataFrame, kmers: DataFrame, method: OrderMinHash) -> DataFrame:
