@@ -16,12 +16,13 @@ def held_out() -> Column:
 def training_sample(documents: DataFrame, labels: DataFrame, column: str, per_class: int) -> DataFrame:
     """``doc_id, text, label`` for at most ``per_class`` IDs labelled 0 and as many labelled 1, chosen by hash.
 
-    Held-out documents are left out, and so are those whose labels are null or contradict each other.
+    Held-out documents are left out, and so are labels that are null, contradict each other or have no document.
     """
     usable = labels.select(F.col("doc_id").cast("long"), F.col(column).cast("int").alias("label")).where(
         F.col("doc_id").isNotNull() & F.col("label").isin(0, 1) & ~held_out()
     )
     agreed = usable.groupBy("doc_id").agg(F.expr("if(min(label) = max(label), min(label), NULL) AS label"))
+    agreed = agreed.join(documents.select("doc_id").distinct(), "doc_id")
     negatives, positives = (
         agreed.where(F.col("label") == label).orderBy(draw(), "doc_id").limit(per_class) for label in (0, 1)
     )

@@ -48,11 +48,14 @@ def token_shard_documents(spark: SparkSession, folder: str, output: str | None =
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards whose row counts are at most one apart."""
-    summaries = read_corpus_table(spark, folder, "documents").selectExpr(
-        "doc_id", "bigint(coalesce(octet_length(text), 0)) + 1 AS size", "crc32(coalesce(text, '')) AS text_crc32"
-    )
-    return assign_shards(summaries, Ring(shards=8), Scratch(spark)).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    return assign_shards(read_corpus_table(spark, folder, "documents"), Ring(shards=8), Scratch(spark)).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) + 1 AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -93,8 +96,7 @@ def capture_histories(spark: SparkSession, folder: str, output: str | None = Non
     output = output_or_scratch(spark, output)
     write_archives(read_corpus_table(spark, folder, "pages"), output, UNKNOWN_CAPTURE_TIME)
     return index_archives(spark, output).select(
-        *("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"),
-        *("url_key", "capture_number", "position"),
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_number"
     )
 
 
