@@ -105,13 +105,14 @@ def _best_splits(name: str, values: np.ndarray, target: np.ndarray) -> list[tupl
 
 
 def _prune(rule: Rule, examples: Examples, target: np.ndarray) -> Rule:
-    """The shortest prefix with the best Laplace-corrected precision."""
+    """The shortest prefix with the best Laplace-corrected precision, less the thresholds that later ones tighten."""
 
     def worth(prefix: Rule) -> float:
         covered = target[_covers(prefix, examples)]
         return (covered.sum() + 1) / (len(covered) + 2)
 
-    return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
+    best = max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
+    return tuple({(condition.statistic, condition.above): condition for condition in best}.values())
 
 
 def _covers(rule: Rule, examples: Examples) -> np.ndarray:

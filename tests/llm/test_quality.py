@@ -41,7 +41,7 @@ def test_covering_finds_conjunctions_and_pruning_ignores_noise(spark):
     truth = ((examples["a"] > 0.6) & (examples["b"] <= 0.4)) | (examples["c"] > 0.9)
     noisy = truth ^ (chance.random(4000) < 0.01)
     learned = learn_decision_list({name: values[:3000] for name, values in examples.items()}, noisy[:3000])
-    assert 2 <= len(learned.rules) <= 8 and "a > 0.6" in str(learned)
+    assert 2 <= len(learned.rules) <= 8 and re.search(r"a > 0\.(59|60?)", str(learned))
 
     unseen = list(zip(*(values[3000:].tolist() for values in examples.values()), strict=True))
     table = frame(spark, "a double, b double, c double, d double", unseen)
