@@ -17,6 +17,7 @@ from rosterspark.llm.workers import PerWorker
 CACHED_WORDS = 680_000
 _LONGEST_CACHED = 32
 _WORDS_PER_CALL = 256
+_TEXT_BYTES_AT_ONCE = 6 << 20
 _PROBE = "It's 12 o'clock,  Zoë said.\n (New-line)!\n\nthe \t end\n "
 
 
@@ -114,7 +115,7 @@ def token_pools(
 ) -> Iterator[pa.RecordBatch]:
     """``doc_id`` and binary ``ids`` for the rows in order; a batch ends with the row that brings it to ``tokens``."""
     held, room = [], tokens
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
         ids, offsets = tokenizer.encode(batch["text"], end_id)
         rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": binary_array(ids, offsets)})
         while offsets[-1] - offsets[0] >= room:

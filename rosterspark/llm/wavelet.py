@@ -5,7 +5,8 @@ sequence is reordered stably, zeros before ones. Following a position down the p
 or counts a code's occurrences; following it up with ``select`` finds them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import product
 
 import numpy as np
 
@@ -13,6 +14,8 @@ from rosterspark.llm.batches import offsets_of
 
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# So many positions at a time stay in the processor's cache.
+_CHUNK = 1 << 16
 _WORD_STARTS = np.arange(0, _BLOCK_BITS, 64)
 _LOW_BITS = np.array([(1 << bits) - 1 for bits in range(65)], np.uint64)
 
@@ -28,9 +31,14 @@ class BitPlane:
         self._ones_before = offsets_of(np.bitwise_count(self._blocks).sum(axis=1))
         self.zeros = length - int(self._ones_before[-1])
 
-    def bits(self) -> np.ndarray:
-        """All bits, as booleans."""
-        return np.unpackbits(self._bytes, count=self.length, bitorder="little").view(bool)
+    def moves(self) -> Iterator[tuple[slice, np.ndarray, slice]]:
+        """The whole reordering: a chunk of this plane, its zeros' or ones' positions, and their place in the next."""
+        bits, filled = np.unpackbits(self._bytes, count=self.length, bitorder="little"), [0, self.zeros]
+        for start, bit in product(range(0, self.length, _CHUNK), (0, 1)):
+            chunk = slice(start, start + _CHUNK)
+            positions = np.flatnonzero(bits[chunk] == bit)
+            yield chunk, positions, slice(filled[bit], filled[bit] + len(positions))
+            filled[bit] += len(positions)
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The bit at each position."""
@@ -70,18 +78,21 @@ class WaveletMatrix:
         """The matrix with as many planes as the greatest code has bits."""
         planes = []
         for shift in reversed(range(int(codes.max(initial=1)).bit_length())):
-            bits = (codes & (1 << shift)) != 0
-            planes.append(BitPlane(np.packbits(bits, bitorder="little").tobytes(), len(codes)))
-            codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+            planes.append(BitPlane(np.packbits((codes & (1 << shift)) != 0, bitorder="little").tobytes(), len(codes)))
+            below = np.empty_like(codes)
+            for chunk, positions, target in planes[-1].moves():
+                codes[chunk].take(positions, out=below[target], mode="clip")
+            codes = below
         return cls(planes)
 
     def codes(self) -> np.ndarray:
         """The whole sequence: the reorderings are undone from the last plane to the first."""
         codes = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, above = plane.bits(), np.empty_like(codes)
-            above[np.flatnonzero(~bits)] = codes[: plane.zeros]
-            above[np.flatnonzero(bits)] = codes[plane.zeros :] | (1 << shift)
+            codes[plane.zeros :] |= 1 << shift
+            above = np.empty_like(codes)
+            for chunk, positions, target in plane.moves():
+                above[chunk][positions] = codes[target]
             codes = above
         return codes
 

@@ -12,7 +12,7 @@ from tests.llm.corpus import documents, library_ids, odd_documents, unpacked
 from tests.support import assert_same_rows, rows, settings
 
 
-@pytest.mark.parametrize(("length", "alphabet"), [(1, 1), (511, 2), (512, 5), (1025, 300), (3000, 70_000)])
+@pytest.mark.parametrize(("length", "alphabet"), [(1, 1), (511, 2), (512, 5), (1025, 300), (70_000, 70_000)])
 def test_access_count_and_occurrences_equal_a_scan(length, alphabet):
     codes = np.random.default_rng(length).integers(0, alphabet, length).astype(np.min_scalar_type(alphabet))
     matrix = WaveletMatrix.of(codes)
