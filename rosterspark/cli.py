@@ -7,12 +7,13 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from rosterspark.plans.delivery import SourceError
 from rosterspark.plans.export import check_folder, run_export
-from rosterspark.plans.table_folder import TableFolder
+from rosterspark.plans.table_folder import Folder, TableFolder
 from rosterspark.profiles import ProfileError, built_in_profiles, load_profile
 from rosterspark.scratch import Scratch
 from rosterspark.session import build_session
@@ -20,6 +21,7 @@ from rosterspark.sources.files import ENCODINGS, ReadOptions
 from rosterspark.uploads.export import export_uploads
 
 _QUERY_PACKAGES = ("plans", "uploads", "changes", "quality", "reports", "matching", "models")
+_SHOWN_CHARACTERS = 120
 
 Query = Callable[..., DataFrame]
 
@@ -40,14 +42,28 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def table_queries() -> dict[str, Query]:
     """The jobs that run over a folder of Parquet tables, by name."""
     modules = [importlib.import_module(f"{__package__}.{package}.queries") for package in _QUERY_PACKAGES]
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module of entry points defines, by name."""
     return {
         name: member
-        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def run_job(job: Query, folder: Folder, output: str | None) -> None:
+    """The result becomes the Parquet table ``<output>/result``, and what the job writes goes to ``<output>/files``."""
+    writes = output and "output" in inspect.signature(job).parameters
+    result = job(build_session(), folder, **({"output": f"{output}/files"} if writes else {}))
+    if output:
+        result.write.parquet(f"{output}/result", mode="overwrite")
+    else:
+        result.show(truncate=_SHOWN_CHARACTERS)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rosterspark", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -119,15 +135,8 @@ def _export_uploads(options: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    """The result becomes the Parquet table ``<output>/result``, and what the job writes goes to ``<output>/files``."""
-    job, profile = table_queries()[options.job], options.profile and load_profile(options.profile)
-    writes = options.output and "output" in inspect.signature(job).parameters
-    arguments = {"output": f"{options.output}/files"} if writes else {}
-    result = job(build_session(), TableFolder(options.tables, profile, options.as_of), **arguments)
-    if options.output:
-        result.write.parquet(f"{options.output}/result", mode="overwrite")
-    else:
-        result.show(truncate=False)
+    folder = TableFolder(options.tables, options.profile and load_profile(options.profile), options.as_of)
+    run_job(table_queries()[options.job], folder, options.output)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
