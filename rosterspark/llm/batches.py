@@ -4,18 +4,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 SLICE_BYTES = 2 << 20
 # Token IDs travel as binary values, each ID a little-endian unsigned 32-bit integer.
 TOKEN_ID = np.dtype("<u4")
 
 
-def texts_of(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, with a null text as an empty one."""
-    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
-
-
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Each row by column name."""
     for batch in batches:

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from rosterspark.llm.batches import TOKEN_ID, slices, texts_of
+from rosterspark.llm.batches import TOKEN_ID, slices
+from rosterspark.llm.tables import texts_of
 from rosterspark.llm.tokenizing import packed, read_definition, remember
 from rosterspark.llm.workers import PerWorker
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterspark.llm.batches import texts_of
+from rosterspark.llm.tables import texts_of
 
 FOLDS = 5
 

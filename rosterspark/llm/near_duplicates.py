@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterspark.llm.batches import binary_array, bytes_of, slices, texts_of
+from rosterspark.llm.batches import binary_array, bytes_of, slices
 from rosterspark.llm.order_minhash import ROUNDING, OrderMinHash, labelled
+from rosterspark.llm.tables import texts_of
 from rosterspark.operators.components import component_names, renamed
 from rosterspark.operators.joins import lookup
 from rosterspark.scratch import Scratch

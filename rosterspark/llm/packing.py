@@ -14,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterspark.llm.batches import TOKEN_ID, binary_array, slices, texts_of, token_ids_of
+from rosterspark.llm.batches import TOKEN_ID, binary_array, slices, token_ids_of
+from rosterspark.llm.tables import texts_of
 from rosterspark.llm.tokenizing import shared_tokenizer, token_pools
 
 _PIECES = (

@@ -13,6 +13,7 @@ from rosterspark.llm.packing import pack_documents
 from rosterspark.llm.pseudonyms import pseudonym_report, session_key
 from rosterspark.llm.quality import judge_quality, learn_quality_rules
 from rosterspark.llm.sharding import Ring, assign_shards
+from rosterspark.llm.tables import read_corpus_table
 from rosterspark.llm.token_shards import write_token_shards
 from rosterspark.llm.tokenizing import tokenizer_file
 from rosterspark.llm.toxicity import score_toxicity, train_toxicity_model
@@ -26,11 +27,6 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 UNKNOWN_CAPTURE_TIME = datetime.datetime.fromtimestamp(0, datetime.UTC)
 
 
-def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` as it is: here an empty text is not null."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in cost-balanced sequences of 1,024 tokens."""
     pieces = pack_documents(read_corpus_table(spark, folder, "documents"), tokenizer_file(BYTE_TOKENIZER))

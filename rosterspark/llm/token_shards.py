@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterspark.llm.batches import TOKEN_ID, binary_array, offsets_of, rows_of, slices, texts_of, token_ids_of
+from rosterspark.llm.batches import TOKEN_ID, binary_array, offsets_of, rows_of, slices, token_ids_of
 from rosterspark.llm.ordering import totals_before
 from rosterspark.llm.storage import (
     address_of,
@@ -33,6 +33,7 @@ from rosterspark.llm.storage import (
     read_manifest,
     write_manifest,
 )
+from rosterspark.llm.tables import texts_of
 from rosterspark.llm.tokenizing import shared_tokenizer, token_pools
 from rosterspark.llm.wavelet import BitPlane, WaveletMatrix
 from rosterspark.scratch import Scratch

@@ -6,8 +6,10 @@ import zlib
 import pyarrow.parquet as pq
 import pytest
 
+from rosterspark import cli
 from rosterspark.definitions import definition
 from rosterspark.llm import queries
+from rosterspark.llm.__main__ import main
 from rosterspark.llm.tokenizing import packed
 from tests.llm.corpus import library_ids
 from tests.llm.test_sharding import assert_balanced_and_gapless
@@ -59,3 +61,10 @@ def test_bpe_round_trip(spark, small_tables, texts):
         return doc_id, len(ids), hashlib.sha256(packed(ids)).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     assert_same_rows(queries.bpe_round_trip(spark, small_tables), [expected(*record) for record in texts.items()])
+
+
+def test_the_command_keeps_the_result_and_the_files_of_a_job(spark, small_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    main(["capture_histories", "--tables", small_tables, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "result")).count() > 0
+    assert list(tmp_path.glob("files/archives/*.warc.gz"))
