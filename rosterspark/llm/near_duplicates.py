@@ -7,6 +7,7 @@
    joins for near-duplicate detection", 2008), and only pairs from different classes are aligned.
 
 So no bucket is capped or expanded into all of its pairs, and yet no similar pair that shares a sketch is lost.
+The documents are scanned more than once, so they should be a stored table.
 """
 
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.llm.batches import binary_array, bytes_of, slices
 from rosterspark.llm.order_minhash import ROUNDING, OrderMinHash, labelled
+from rosterspark.llm.screening import screened
 from rosterspark.llm.tables import texts_of
 from rosterspark.operators.components import component_names, renamed
 from rosterspark.operators.joins import lookup
@@ -43,12 +45,16 @@ def near_duplicate_classes(documents: DataFrame, scratch: Scratch, method: Order
 
 def keep_one_per_class(documents: DataFrame, scratch: Scratch, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Exactly one row of each class, with all its columns: the lowest ID, and of its repeats the lowest as JSON."""
-    classes = _classes(_named_rows(documents, scratch, method))
-    survivors = classes.select(F.struct("class_id", "kept_node").alias("identity"))
-    identity = F.struct(F.col("doc_id").cast("long").alias("class_id"), _node().alias("kept_node"))
-    rows = documents.select(identity.alias("identity"), F.struct("*").alias("row"))
-    once = rows.groupBy("identity").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    return once.join(survivors, "identity").select("row.*")
+    named = _named_rows(documents, scratch, method)
+    classes = _classes(named)
+    contested = lookup(named, classes.where("class_size > 1"), ["name"], "semi")
+    rows = screened(documents.select(_node().alias("node"), F.struct("*").alias("row")), contested, "node", scratch)
+
+    identity = F.expr("struct(bigint(row.doc_id) AS class_id, node AS kept_node) AS identity")
+    lowest = F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row")
+    once = rows.where("may_match").groupBy(identity).agg(lowest)
+    survivors = once.join(classes.selectExpr("struct(class_id, kept_node) AS identity"), "identity")
+    return rows.where("NOT may_match").select("row.*").union(survivors.select("row.*"))
 
 
 def _named_rows(documents: DataFrame, scratch: Scratch, method: OrderMinHash) -> DataFrame:
@@ -56,8 +62,8 @@ def _named_rows(documents: DataFrame, scratch: Scratch, method: OrderMinHash) ->
     texts = texts_of(documents).withColumn("node", _node())
     rows = scratch.table("sketches", _sketches(texts, method))
     members = _bucket_members(rows, scratch)
-    candidates = lookup(texts, members.select("node"), ["node"], "semi")
-    kmers = scratch.table("kmers", _kmers(candidates.select("node", "text").distinct(), method))
+    likely = screened(texts, members, "node", scratch).where("may_match").dropDuplicates(["node"])
+    kmers = scratch.table("kmers", _kmers(likely.join(members.select("node").distinct(), "node"), method))
 
     with_hubs = members.where("node != hub").selectExpr("node AS low", "hub AS high").distinct()
     names = component_names(_aligned(with_hubs, kmers, method), scratch)
@@ -115,7 +121,7 @@ def _rare_kmers(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> Dat
             yield batch.select(["node", "name"]).append_column("kmers", lists)
 
     lists = scratch.table("labelled", nodes.mapInArrow(label, "node binary, name binary, kmers array<long>"))
-    uses = lists.selectExpr("node", "name", "size(kmers) AS size", "explode(kmers) AS kmer")
+    uses = lists.withColumn("size", F.size("kmers")).withColumn("kmer", F.explode("kmers")).drop("kmers")
     common = uses.groupBy("kmer").agg(F.expr("count(*) AS frequency")).where("frequency > 1")
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "kmer"))
     ranked = lookup(uses, common, ["kmer"], "inner").withColumn("rest", rest).drop("frequency")
@@ -139,7 +145,7 @@ def _settle(entries: DataFrame, kmers: DataFrame, method: OrderMinHash, scratch:
         renamings.append(scratch.table("names", component_names(links, scratch)))
         if entries.where("outsider AND NOT pivot").isEmpty():
             return renamings
-        entries = renamed(entries.where("NOT pivot").drop("outsider", "pivot", "salts"), "name", renamings[-1])
+        entries = renamed(entries.where("NOT pivot").drop("outsider", "pivot"), "name", renamings[-1])
         pivots *= PIVOTS
 
 
@@ -150,18 +156,19 @@ def _with_roles(entries: DataFrame, pivots: int) -> DataFrame:
         *entries.columns,
         "name != largest.name AS outsider",
         f"outsider AND (xxhash64(node) / pow(2, 64) + 0.5) * (nodes - largest.nodes) <= {pivots} AS pivot",
-        f"ceil(nodes / {_NODES_PER_SALT}) AS salts",
     )
 
 
 def _pivot_pairs(entries: DataFrame, method: OrderMinHash) -> DataFrame:
-    pivots = entries.where("pivot").selectExpr(
-        "kmer",
-        *(f"{name} AS other_{name}" for name in ("node", "name", "size", "rest")),
-        "explode(sequence(0, salts - 1)) AS salt",
-    )
-    met = entries.withColumn("salt", F.expr("pmod(xxhash64(node, kmer), salts)")).join(pivots, ["kmer", "salt"])
-    possible = met.where(F.expr("name != other_name") & _may_match("least(rest, other_rest)", method))
+    """A pivot first meets the distinct sizes and rests under its k-mer, and then only the nodes of those that fit."""
+    shape = ["kmer", "size", "rest"]
+    shapes = entries.groupBy(shape).agg(F.expr(f"ceil(count(*) / {_NODES_PER_SALT}) AS salts"))
+    described = (f"{name} AS other_{name}" for name in ("node", "name", "size", "rest"))
+    fitting = lookup(entries.where("pivot").selectExpr("kmer", *described), shapes, ["kmer"], "inner")
+    fitting = fitting.where(_may_match("least(rest, other_rest)", method))
+    repeated = fitting.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
+    salted = lookup(entries, shapes, shape).withColumn("salt", F.expr("pmod(xxhash64(node, kmer), salts)"))
+    possible = salted.join(repeated, [*shape, "salt"]).where("name != other_name")
     return possible.selectExpr(
         "least(node, other_node) AS low",
         "greatest(node, other_node) AS high",
@@ -188,7 +195,7 @@ def _kmers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
         for batch in slices(batches, "text"):
             yield pa.record_batch({"node": batch["node"], "kmers": binary_array(*method.kmers(batch["text"]))})
 
-    return texts.mapInArrow(cut, "node binary, kmers binary")
+    return texts.select("node", "text").mapInArrow(cut, "node binary, kmers binary")
 
 
 def _aligned(pairs: DataFrame, kmers: DataFrame, method: OrderMinHash) -> DataFrame:
