@@ -1,5 +1,8 @@
 """Scoring documents for toxicity with a subword model that is trained on the corpus's own labels."""
 
+import io
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,20 +28,32 @@ def train_toxicity_model(
 ) -> SubwordModel:
     """Fit a model to ``labels.toxic``, never using a held-out document. Only the texts are its input.
 
-    The sample has at most ``per_class`` whole documents of each label and ``max_bytes`` of text in all. Without
-    examples of both labels the model scores every text 0.
+    One task trains on the :func:`bounded_sample`. Without examples of both labels the model scores every text 0.
     """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, saved = fit_subword_model(list(slices(batches, "text")), training), io.BytesIO()
+        np.savez(saved, **vars(model))
+        yield pa.record_batch({"arrays": [saved.getvalue()]})
+
     with Scratch(documents.sparkSession) as scratch:
-        drawn = training_sample(documents, labels, "toxic", per_class).withColumn("draw", F.xxhash64(draw(), "text"))
-        sample = scratch.table("sample", drawn.distinct())
-        sizes = sample.select("draw", F.octet_length("text")).orderBy("draw").limit(2 * per_class).collect()
-        chosen = []
-        for number, size in sizes:
-            if size <= max_bytes:
-                chosen.append(number)
-                max_bytes -= size
-        examples = sample.where(F.array_contains(numbers(chosen), F.col("draw"))).toArrow().sort_by("draw")
-    return fit_subword_model(list(slices(examples.to_batches(), "text")), training)
+        sample = bounded_sample(documents, labels, scratch, per_class, max_bytes)
+        fitted = sample.coalesce(1).sortWithinPartitions("draw").mapInArrow(fit, "arrays binary").collect()
+    return SubwordModel(**np.load(io.BytesIO(fitted[0].arrays))) if fitted else fit_subword_model([], training)
+
+
+def bounded_sample(
+    documents: DataFrame, labels: DataFrame, scratch: Scratch, per_class: int, max_bytes: int
+) -> DataFrame:
+    """``text, label, draw`` of at most ``per_class`` whole texts per label and ``max_bytes`` in all, without copies."""
+    drawn = training_sample(documents, labels, "toxic", per_class).groupBy("text", "label")
+    sample = scratch.table("sample", drawn.agg(F.min(F.xxhash64(draw(), "text")).alias("draw")))
+    chosen = []
+    for number, size in sample.select("draw", F.octet_length("text")).orderBy("draw").head(2 * per_class):
+        if size <= max_bytes:
+            chosen.append(number)
+            max_bytes -= size
+    return sample.where(F.array_contains(numbers(chosen), F.col("draw")))
 
 
 def toxicity_score(model: SubwordModel, text: Column) -> Column:

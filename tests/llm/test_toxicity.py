@@ -6,9 +6,8 @@ import zlib
 import pyarrow as pa
 import pytest
 
-from rosterspark.llm import toxicity
 from rosterspark.llm.queries import toxicity_scores
-from rosterspark.llm.toxicity import keep_non_toxic, score_toxicity, train_toxicity_model
+from rosterspark.llm.toxicity import bounded_sample, keep_non_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows, frame, rows
 
@@ -60,11 +59,10 @@ def test_held_out_labels_doubtful_labels_and_partitioning_leave_the_model_as_it_
     assert again.embeddings == pytest.approx(model.embeddings)
 
 
-def test_the_sample_keeps_to_its_bounds(spark, labelled, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_subword_model", lambda examples, _: pa.concat_batches(examples))
+def test_the_sample_keeps_to_its_bounds(spark, scratch, labelled):
     tables = documents(spark, labelled[0]), frame(spark, LABELS, labelled[1])
-    assert sorted(train_toxicity_model(*tables, per_class=20)["label"].to_pylist()) == [0] * 20 + [1] * 20
-    assert 4000 < sum(map(len, train_toxicity_model(*tables, max_bytes=5000)["text"].to_pylist())) <= 5000
+    assert_same_rows(bounded_sample(*tables, scratch, 20, 10**9).groupBy("label").count(), [(0, 20), (1, 20)])
+    assert 4000 < sum(len(row.text) for row in bounded_sample(*tables, scratch, 500, 5000).collect()) <= 5000
 
 
 def test_every_odd_row_is_scored_and_kept(spark, model):
