@@ -128,12 +128,12 @@ def blend_memberships(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def homeroom_classes(spark: SparkSession, folder: Folder) -> DataFrame:
     """One class per school and homeroom."""
-    return classes.homeroom_classes(roster_of(spark, folder).inputs).drop("class_kind")
+    return classes.homeroom_classes(roster_of(spark, folder).inputs).drop("class_kind", "row_no")
 
 
 def subject_classes(spark: SparkSession, folder: Folder) -> DataFrame:
     """One class per section or blend outside the homeroom grades."""
-    return classes.subject_classes(roster_of(spark, folder).blends).drop("class_kind")
+    return classes.subject_classes(roster_of(spark, folder).blends).drop("class_kind", "row_no")
 
 
 def primary_teacher_class_names(spark: SparkSession, folder: Folder) -> DataFrame:
