@@ -22,6 +22,8 @@ _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, cost double, ids binary"
 )
 _SEQUENCES_PER_TASK = 1 << 33
+# Packing mostly comes last in a long job, when the JVM has grown and leaves little memory to Python.
+_CACHED_WORDS = 300_000
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Packing:
     capacity: int = 1024
     end_id: int = 0
     attention_weight: float = 1 / (6 * 1024)
-    pool_tokens: int = 1 << 22
+    pool_tokens: int = 1 << 20
 
     def cost(self, length: int | np.ndarray) -> float | np.ndarray:
         """The work that a piece of this length causes, in units of one token's linear work."""
@@ -52,7 +54,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, packing: Packing =
     A null or empty text is just the end ID. A repeated row is packed as often as it occurs, and a null ``doc_id``
     stays null. Of equally long pieces the lower ``doc_id`` is placed first. Other columns are ignored.
     """
-    tokenizer = shared_tokenizer(documents.sparkSession, tokenizer_path)
+    tokenizer = shared_tokenizer(documents.sparkSession, tokenizer_path, _CACHED_WORDS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK

@@ -1,4 +1,4 @@
-"""Token IDs from the ``tokenizers`` library, which is asked about each distinct word only once."""
+"""Token IDs from the ``tokenizers`` library, which is asked only about words that were not met lately."""
 
 import os
 import string
@@ -11,13 +11,12 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from rosterspark.llm.batches import binary_array, bytes_of, slices, token_ids_of
+from rosterspark.llm.batches import SLICE_BYTES, binary_array, bytes_of, slices, token_ids_of
 from rosterspark.llm.workers import PerWorker
 
 CACHED_WORDS = 680_000
 _LONGEST_CACHED = 32
 _WORDS_PER_CALL = 256
-_TEXT_BYTES_AT_ONCE = 6 << 20
 _PROBE = "It's 12 o'clock,  Zoë said.\n (New-line)!\n\nthe \t end\n "
 
 
@@ -31,10 +30,10 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def remember(cache: dict[str, bytes], word: str, ids: bytes) -> None:
+def remember(cache: dict[str, bytes], word: str, ids: bytes, limit: int = CACHED_WORDS) -> None:
     """Cache a short word's IDs. A full cache forgets its latest words, as the common ones were met first."""
-    if len(cache) >= CACHED_WORDS:
-        for _ in range(CACHED_WORDS // 8):
+    if len(cache) >= limit:
+        for _ in range(limit // 8):
             cache.popitem()
     if len(word) <= _LONGEST_CACHED:
         cache[word] = ids
@@ -52,13 +51,14 @@ class WordTokenizer:
     the IDs of each word are remembered. A tokenizer that fails a probe for this property is given whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._library = Tokenizer.from_str(definition)
         self._library.no_padding()
         self._library.no_truncation()
         self._known: dict[str, bytes] = {}
+        self._cached_words = cached_words
         added = self._library.get_added_tokens_decoder().values()
         marks = set(string.punctuation).difference(*(token.content for token in added))
         self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
@@ -96,7 +96,7 @@ class WordTokenizer:
             encodings = self._library.encode_batch_fast([words[at] for at in places], add_special_tokens=False)
             for at, encoding in zip(places, encodings, strict=True):
                 found[at] = ids = packed(encoding.ids)
-                remember(self._known, words[at], ids)
+                remember(self._known, words[at], ids, self._cached_words)
         return found
 
     def _encodes_words_alone(self) -> bool:
@@ -105,9 +105,9 @@ class WordTokenizer:
         return b"".join(self._ids_of(words)) == self._ids_of([_PROBE])[0]
 
 
-def shared_tokenizer(spark: SparkSession, path: str) -> PerWorker[WordTokenizer]:
-    """A tokenizer for tasks, which remembers words from one task to the next."""
-    return PerWorker(spark, WordTokenizer, read_definition(path))
+def shared_tokenizer(spark: SparkSession, path: str, cached_words: int = CACHED_WORDS) -> PerWorker[WordTokenizer]:
+    """A tokenizer for tasks, which remembers words from one task to the next, at about 170 bytes each."""
+    return PerWorker(spark, WordTokenizer, read_definition(path), cached_words)
 
 
 def token_pools(
@@ -115,7 +115,7 @@ def token_pools(
 ) -> Iterator[pa.RecordBatch]:
     """``doc_id`` and binary ``ids`` for the rows in order; a batch ends with the row that brings it to ``tokens``."""
     held, room = [], tokens
-    for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
+    for batch in slices(batches, "text", max(SLICE_BYTES, tokens * 3 // 2)):
         ids, offsets = tokenizer.encode(batch["text"], end_id)
         rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": binary_array(ids, offsets)})
         while offsets[-1] - offsets[0] >= room:

@@ -6,9 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rosterspark.llm import tokenizing
 from rosterspark.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from rosterspark.llm.tokenizing import WordTokenizer, read_definition, tokenizer_file
+from rosterspark.llm.tokenizing import WordTokenizer, read_definition, remember, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, library_ids
 
 TRICKY = [*" \n\t\r\xa0\x85 　aZs'1.,!<|>éΣ̸́中", "ll", "<|endoftext|>"]
@@ -40,9 +39,8 @@ def test_a_tokenizer_that_needs_whole_texts_gets_them():
     assert encoded(WordTokenizer(json.dumps(definition)), [text, ""]) == [[*expected, 7], [7]]
 
 
-def test_the_word_cache_is_bounded(monkeypatch):
-    monkeypatch.setattr(tokenizing, "CACHED_WORDS", 16)
+def test_the_word_cache_is_bounded():
     cache = {}
     for word in ["x" * 100, *map(str, range(100))]:
-        tokenizing.remember(cache, word, b"")
+        remember(cache, word, b"", limit=16)
     assert len(cache) <= 16 and "0" in cache and "x" * 100 not in cache
