@@ -72,6 +72,15 @@ def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def dense(lists: pa.Array, dtype: type) -> np.ndarray:
+    """A matrix of lists of numbers, padded with zeros to one length of at least 1. A null list is all padding."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    present = np.arange(lengths.max(initial=1)) < lengths[:, None]
+    matrix = np.zeros(present.shape, dtype)
+    matrix[present] = lists.flatten().to_numpy(zero_copy_only=False)
+    return matrix
+
+
 def token_ids_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The token IDs of a binary array end to end, and the offsets that delimit its values."""
     data, offsets = bytes_of(values)

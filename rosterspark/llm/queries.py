@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from rosterspark.llm.bpe import decode_documents, encode_documents
 from rosterspark.llm.capture_index import index_archives
+from rosterspark.llm.embedding_duplicates import embedding_duplicates
+from rosterspark.llm.fill_in_middle import fill_in_middle, original_text
 from rosterspark.llm.labels import held_out
 from rosterspark.llm.near_duplicates import near_duplicate_classes
 from rosterspark.llm.packing import pack_documents
 from rosterspark.llm.pseudonyms import pseudonym_report, session_key
 from rosterspark.llm.quality import judge_quality, learn_quality_rules
 from rosterspark.llm.sharding import Ring, assign_shards
+from rosterspark.llm.spelling_variants import group_variants, word_occurrences
 from rosterspark.llm.tables import read_corpus_table
 from rosterspark.llm.token_shards import write_token_shards
 from rosterspark.llm.tokenizing import tokenizer_file
@@ -100,3 +103,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all the others."""
     vectors, scratch = quantize(read_corpus_table(spark, folder, "embeddings")), Scratch(spark)
     return search(build_index(vectors, scratch), vectors.where(F.col("vec_id") % 100 == 0), 10, scratch)
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of at least 0.95, and the component that they connect it to."""
+    return embedding_duplicates(read_corpus_table(spark, folder, "embeddings"), Scratch(spark))
+
+
+def fill_in_middle_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's cuts, with digests of its fill-in-the-middle text and of the text rebuilt from that."""
+    rearranged = fill_in_middle(read_corpus_table(spark, folder, "documents"))
+    restored = original_text(F.col("text"), F.col("form"))
+    digests = {"output_sha256": F.sha2("text", 256), "restored_sha256": F.sha2(restored, 256)}
+    return rearranged.withColumns(digests).drop("text")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each frequent word with the far more frequent one, if any, that is a single edit away."""
+    return group_variants(word_occurrences(read_corpus_table(spark, folder, "documents")), Scratch(spark))

@@ -13,6 +13,7 @@ from tests.support import frame
 CLASHING = (
     "ids start length score label draw counts kept rule digest row identity name node position origin part number"
     " arc run shard slot payload seconds original vector block rank pseudonyms"
+    " form draws key path signs buckets core copies links"
 ).split()
 
 ODD_TEXTS = [

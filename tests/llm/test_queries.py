@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +13,7 @@ from rosterspark.llm import queries
 from rosterspark.llm.__main__ import main
 from rosterspark.llm.tokenizing import packed
 from tests.llm.corpus import library_ids
+from tests.llm.test_embedding_duplicates import by_comparing_all_pairs
 from tests.llm.test_sharding import assert_balanced_and_gapless
 from tests.support import assert_same_rows, run_sql
 
@@ -27,6 +29,17 @@ def test_nearest_vectors(spark, medium_tables):
     assert_same_rows(queries.nearest_vectors(spark, medium_tables), expected)
 
 
+def test_duplicate_embeddings(spark, medium_tables):
+    table = pq.read_table(f"{medium_tables}/embeddings.parquet").to_pydict()
+    expected = by_comparing_all_pairs(table["vec_id"], np.array(table["embedding"]))
+    assert_same_rows(queries.duplicate_embeddings(spark, medium_tables), expected)
+
+
+def test_fill_in_middle_round_trip(spark, medium_tables):
+    expected = run_sql(medium_tables, definition("fill_in_middle_round_trip"))
+    assert_same_rows(queries.fill_in_middle_round_trip(spark, medium_tables), expected)
+
+
 def test_capture_histories(spark, medium_tables):
     expected = run_sql(medium_tables, definition("archived_payloads"))
     assert_same_rows(queries.capture_histories(spark, medium_tables).select(expected.column_names), expected)
