@@ -22,7 +22,7 @@ from rosterspark.session import side_by_side
 from rosterspark.sources import folders
 from rosterspark.sources.csv_output import read_csv, read_record_texts, write_csv
 from rosterspark.sources.files import ReadOptions
-from rosterspark.sources.input_folder import dropped_records, folder_records
+from rosterspark.sources.input_folder import DROPPED_COLUMNS, dropped_records, folder_records
 
 log = logging.getLogger(__name__)
 
@@ -120,6 +120,12 @@ def written_records(spark: SparkSession, output: str) -> DataFrame:
     return read_record_texts(spark, output, "entity string").where("NOT is_header").select("entity", "record")
 
 
+def listed_drops(spark: SparkSession, output: str) -> DataFrame:
+    """The records that the last export or check dropped, as it listed them in an output folder."""
+    listed = read_csv(spark, f"{output}/{DROPPED_FOLDER}", list(DROPPED_COLUMNS))
+    return listed.select(*(F.col(name).cast(kind) for name, kind in DROPPED_COLUMNS.items()))
+
+
 def describe_outputs(spark: SparkSession, output: str) -> DataFrame:
     """``entity, header, row_count, distinct_records`` for all five entities, as they lie in the folder."""
     found = (

@@ -1,11 +1,12 @@
 """Loading a delimited extract of any size whose encoding, delimiter and line ending are not known beforehand.
 
 One pass inspects the file and a second parses it into a Parquet table for all later steps. A file may also be a
-folder of pieces, which are read in name order. Each piece holds whole records, and may repeat the header.
+folder of pieces, which are read in name order. Each piece holds whole records, and may begin with the header again.
 """
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -26,6 +27,8 @@ from rosterspark.sources.lines import (
     join_fragments,
     join_lines,
     read_lines,
+    read_on,
+    uncut,
 )
 from rosterspark.sources.quoting import Quoting
 
@@ -40,8 +43,9 @@ UNREADABLE = "unreadable"
 WINDOWS_1252 = "windows-1252"
 ENCODINGS = (delimited.UTF_8, delimited.LATIN_1, WINDOWS_1252)
 
-# A longer record can only come from a quote that was left open, which has swallowed the records after it.
-MAX_RECORD_BYTES = 16 << 20
+# So many fields are stored in a column each, and any further ones together in an array, so that a file of thousands
+# of columns needs no larger plan than any other.
+FIELD_COLUMNS = 64
 LINES_IN_A_WARNING = 20
 _WITHOUT_ENDING = r"string(substr(binary(text), 1, octet_length(text) - if(endswith(text, '\r\n'), 2, 1)))"
 
@@ -58,6 +62,13 @@ class ReadOptions:
             raise ValueError(f"The encoding must be one of {', '.join(ENCODINGS)}")
 
 
+class _ParsedExtract(Extract):
+    """Here ``names`` maps each header to the SQL expression for its stored field."""
+
+    def column(self, header: str) -> Column:
+        return F.expr(self.names.get(header, "string(NULL)"))
+
+
 @dataclass(frozen=True)
 class LoadedFile:
     """A file's good records as an ``extract``, and what was found out while loading it."""
@@ -74,27 +85,33 @@ class LoadedFile:
     def records(self) -> DataFrame:
         """``line_no, outcome, fields`` of every data record, loaded or dropped.
 
-        The header is line 1. Empty lines, repeated headers and quoted line breaks are not counted.
+        The header is line 1. Empty lines, the headers of later pieces and quoted line breaks are not counted.
         """
         if self.parsed is None:
             return self.extract.rows.selectExpr("row_no AS line_no", "'' AS outcome", "array(string(NULL)) AS fields")
-        rows = self.parsed.withColumn("slot", F.expr(SLOT))
-        # Records are numbered consecutively within a split, so one row for each split gives all line numbers.
-        splits = rows.groupBy("slot").agg(F.count("*"), F.max("row_no")).toArrow().sort_by("slot")
-        slots, sizes, lasts = (column.to_numpy() for column in splits.columns)
-        shifts = rows.sparkSession.createDataFrame(pa.table({"slot": slots, "shift": 1 + sizes.cumsum() - lasts}))
-        loaded = F.slice(F.array(*(f"field_{at}" for at in range(self.width))), 1, F.col("field_count"))
+        stored = F.concat(F.array(*_field_columns(self.width)), "further")
+        loaded = F.slice(stored, 1, F.col("field_count"))
         dropped = F.transform(Quoting(self.delimiter).fields(F.col("text")), lambda field: F.nullif(field, F.lit("")))
-        return lookup(rows, shifts, ["slot"]).select(
-            F.expr("row_no + shift AS line_no"),
+        return self._numbered.select(
+            "line_no",
             F.nvl2("text", F.lit(DROPPED), F.lit(LOADED)).alias("outcome"),
             F.nvl2("text", dropped, loaded).alias("fields"),
         )
 
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        """Records are numbered consecutively within a split, so one row for each split gives every ``line_no``."""
+        rows = self.parsed.withColumn("slot", F.expr(SLOT))
+        splits = rows.groupBy("slot").agg(F.count("*"), F.max("row_no")).toArrow().sort_by("slot")
+        slots, sizes, lasts = (column.to_numpy() for column in splits.columns)
+        shifts = rows.sparkSession.createDataFrame(pa.table({"slot": slots, "shift": 1 + sizes.cumsum() - lasts}))
+        return lookup(rows, shifts, ["slot"]).withColumn("line_no", F.expr("row_no + shift"))
+
 
 def load_file(path: str, scratch: Scratch, options: ReadOptions | None = None) -> LoadedFile:
-    """Load every field as text. Empty lines are skipped, short records padded and over-long ones dropped.
+    """Load every field as text. Empty lines are skipped, short records padded and those with too many fields dropped.
 
+    The header and the records may have any length. A record that equals the header is data, unless it opens a piece.
     A file that is missing, has no header or leaves a quoted field open gives an extract without records.
     """
     if not folders.exists(scratch.spark, path):
@@ -115,40 +132,50 @@ def load_file(path: str, scratch: Scratch, options: ReadOptions | None = None) -
 
 def _load(path: str, scratch: Scratch, options: ReadOptions) -> LoadedFile:
     head, lines = read_lines(scratch.spark, path)
-    quoting = _elect_delimiter(head, lines)
+    quoting, header = _elect_delimiter(head, lines)
     found = inspect_lines(lines, quoting)
     encoding = options.encoding or (delimited.UTF_8 if found.is_utf8 else delimited.LATIN_1)
-    header = quoting.first_record(head).encode(delimited.LATIN_1).decode(encoding, errors="replace")
+    header = header.encode(delimited.LATIN_1).decode(encoding, errors="replace")
     headers = [name.strip(WHITE_SPACE).lower() for name in quoting.values(header)]
-    is_header = (F.col("record") == header) & ((F.col("row_no") <= found.first_row_no) | found.has_pieces)
+    is_header = F.col("opens_piece") & (F.col("record") == header)
 
     def data_records(texts: DataFrame) -> DataFrame:
         records = texts.withColumn("record", F.expr(_WITHOUT_ENDING))
-        return records.where(F.col("is_cut") | ((F.col("record") != "") & ~is_header))
+        return records.where(F.isnotnull("origin") | ((F.col("record") != "") & ~is_header))
 
     lines = lines.withColumn("text", _decoded("text", encoding))
-    if found.has_quoted_breaks:
-        texts = join_lines(lines, quoting, found.begun_inside)
-    else:
-        texts = lines.withColumns({"is_cut": F.lit(False), "continues": F.lit(False)})
+    texts = join_lines(lines, quoting, found.begun_inside) if found.has_quoted_breaks else uncut(lines)
+    texts = texts.withColumn("opens_piece", F.expr(f"row_no IN ({', '.join(map(str, found.piece_starts))})"))
     records = data_records(texts).withColumn("row_no", F.expr(f"shiftleft({SLOT}, {PLACE_BITS}) + {PLACE}"))
     table, counts = _parse(records, quoting, len(headers), scratch)
-    parsed = table.where("NOT is_cut") if counts["cut"] else table
+    parsed = table.where("origin IS NULL") if counts["cut"] else table
     if counts["cut"]:
-        whole = data_records(join_fragments(table.where("is_cut"), MAX_RECORD_BYTES))
+        whole = data_records(join_fragments(table.where("origin IS NOT NULL"), "opens_piece"))
         rejoined, further = _parse(whole, quoting, len(headers), scratch)
         parsed, counts = parsed.union(rejoined), {name: counts[name] + further[name] for name in counts}
 
-    names = {header: f"field_{headers.index(header)}" for header in headers}
-    rows = (parsed.where("text IS NULL") if counts["dropped"] else parsed).select("row_no", *names.values())
-    if options.null_texts:
-        rows = rows.replace(list(options.null_texts), None)
-    extract, kept, dropped = Extract(rows, names), counts["kept"], counts["dropped"]
+    extract, kept, dropped = _extract(parsed, headers, counts["dropped"], options), counts["kept"], counts["dropped"]
     extract.is_empty = not kept
     status = LOADED if kept else EMPTY
     return LoadedFile(extract, status, encoding, quoting.delimiter, len(headers), kept, dropped, parsed)
 
 
+def _extract(parsed: DataFrame, headers: list[str], dropped: int, options: ReadOptions) -> Extract:
+    """The records that fit the header. Of equal headers the first counts."""
+    columns, names = _field_columns(len(headers)), {}
+    for at, header in enumerate(headers):
+        names.setdefault(header, columns[at] if at < len(columns) else f"get(further, {at - len(columns)})")
+    rows = (parsed.where("text IS NULL") if dropped else parsed).select("row_no", *columns, "further")
+    if options.null_texts:
+        further = F.transform("further", lambda field: F.when(~field.isin(*options.null_texts), field))
+        rows = rows.replace(list(options.null_texts), None).withColumn("further", further)
+    return _ParsedExtract(rows, names)
+
+
+def _field_columns(width: int) -> list[str]:
+    return [f"field_{at}" for at in range(min(width, FIELD_COLUMNS))]
+
+
 def _decoded(text: str, encoding: str) -> Column:
     if encoding == delimited.UTF_8:
         return F.make_valid_utf8(text)
@@ -159,39 +186,39 @@ def _decoded(text: str, encoding: str) -> Column:
     return F.translate(latin, differing.decode(delimited.LATIN_1), differing.decode(encoding, errors="replace"))
 
 
-def _elect_delimiter(head: str, lines: DataFrame) -> Quoting:
-    """The header's delimiter; of several, the one by which most lines have as many fields as the header."""
-    headers = {quoting: quoting.first_record(head) for quoting in map(Quoting, delimited.DELIMITERS.values())}
+def _elect_delimiter(head: str, lines: DataFrame) -> tuple[Quoting, str]:
+    """The header's delimiter, and the header. Of several it is the one by which most lines are as wide as that."""
+    quotings = map(Quoting, delimited.DELIMITERS.values()) if head else []
+    headers = {quoting: quoting.first_record(head) or read_on(lines, quoting) for quoting in quotings}
     widths = {quoting: len(quoting.values(header)) for quoting, header in headers.items() if header}
     if not widths:
         raise UnreadableError("it has no header")
     candidates = [quoting for quoting, width in widths.items() if width > 1]
-    if len(candidates) < 2:
-        return next(iter(candidates or widths))
-    line = F.expr(_WITHOUT_ENDING)
-    votes = list(lines.agg(*(F.count_if(F.size(each.fields(line)) == widths[each]) for each in candidates)).first())
-    return candidates[votes.index(max(votes))]
+    elected = next(iter(candidates or widths))
+    if len(candidates) > 1:
+        line = F.expr(_WITHOUT_ENDING)
+        votes = list(lines.agg(*(F.count_if(F.size(each.fields(line)) == widths[each]) for each in candidates)).first())
+        elected = candidates[votes.index(max(votes))]
+    return elected, headers[elected]
 
 
 def _parse(records: DataFrame, quoting: Quoting, width: int, scratch: Scratch) -> tuple[DataFrame, dict[str, int]]:
-    """Store a column for each field, and the ``text`` of dropped records and of fragments. Count each kind."""
+    """Store the fields, and the ``text`` of dropped records and of fragments. Count each kind."""
     conditions = {
         "kept": f"array_size(fields) <= {width}",
         "dropped": f"array_size(fields) > {width}",
-        "cut": "is_cut",
-        "endless": f"octet_length(text) > {MAX_RECORD_BYTES}",
+        "cut": "origin IS NOT NULL",
     }
-    counts = Observation()
+    columns, counts = _field_columns(width), Observation()
+    further = f"transform(slice(fields, {len(columns) + 1}, {width - len(columns)}), field -> nullif(field, ''))"
     rows = (
-        records.withColumn("fields", F.when(~F.col("is_cut"), quoting.fields(F.col("record"))))
+        records.withColumn("fields", F.when(F.isnull("origin"), quoting.fields(F.col("record"))))
         .observe(counts, *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()))
         .selectExpr(
-            *("piece", "row_no", "is_cut", "continues", "array_size(fields) AS field_count"),
-            f"CASE WHEN is_cut THEN text WHEN {conditions['dropped']} THEN record END AS text",
-            *(f"nullif(get(fields, {at}), '') AS field_{at}" for at in range(width)),
+            *("row_no", "origin", "opens_piece", "array_size(fields) AS field_count"),
+            f"CASE WHEN {conditions['cut']} THEN text WHEN {conditions['dropped']} THEN record END AS text",
+            *(f"nullif(get(fields, {at}), '') AS {name}" for at, name in enumerate(columns)),
+            f"{further if width > len(columns) else 'CAST(array() AS array<string>)'} AS further",
         )
     )
-    table = scratch.table("extract", rows)
-    if counts.get["endless"]:
-        raise UnreadableError(f"a record runs on for more than {MAX_RECORD_BYTES} bytes")
-    return table, counts.get
+    return scratch.table("extract", rows), counts.get

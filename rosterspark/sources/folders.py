@@ -1,7 +1,7 @@
 """Files and folders on any file system that Spark can read."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -40,13 +40,14 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
-def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
-    """Up to ``count`` bytes from the start of a file, unpacked if its name says that it is compressed."""
+def chunks(spark: SparkSession, path: str, size: int) -> Iterator[bytes]:
+    """A file's bytes from its start, ``size`` at a time, unpacked if its name says that it is compressed."""
     file_system, hadoop_path = locate(spark, path)
     codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
     codec, stream = codecs.getCodec(hadoop_path), file_system.open(hadoop_path)
     with closing(codec.createInputStream(stream) if codec else stream) as content:
-        return bytes(content.readNBytes(count))
+        while chunk := content.readNBytes(size):
+            yield bytes(chunk)
 
 
 def concatenate(spark: SparkSession, head: bytes, parts: Iterable[str], target: str) -> tuple[int, int]:

@@ -11,6 +11,16 @@ from rosterspark.session import side_by_side
 from rosterspark.sources.csv_output import record_text
 from rosterspark.sources.files import DROPPED, LoadedFile, ReadOptions, load_file
 
+# The columns of :func:`dropped_records`, and their types.
+DROPPED_COLUMNS: Mapping[str, str] = {
+    "file_name": "string",
+    "line_no": "bigint",
+    "expected_fields": "int",
+    "found_fields": "int",
+    "loaded_records": "bigint",
+    "record": "string",
+}
+
 
 def load_folder(
     scratch: Scratch, folder: str, files: Iterable[str], options: ReadOptions | None = None
@@ -29,13 +39,12 @@ def folder_records(files: Mapping[str, LoadedFile]) -> DataFrame:
 
 
 def dropped_records(files: Mapping[str, LoadedFile]) -> DataFrame:
-    """``file_name, line_no, expected_fields, found_fields`` and the comma-separated ``record`` of each dropped one."""
-    widths = F.create_map(*(F.lit(value) for name, file in files.items() for value in (name, file.width)))
-    dropped = folder_records(files).where(F.col("outcome") == DROPPED)
-    return dropped.select(
-        "file_name",
-        "line_no",
-        widths[F.col("file_name")].alias("expected_fields"),
-        F.size("fields").alias("found_fields"),
-        record_text(F.col("fields")).alias("record"),
-    )
+    """Each dropped ``record``, comma-separated, with its place, its field counts and how many its file did load."""
+
+    def listed(name: str, file: LoadedFile) -> DataFrame:
+        facts = (F.lit(file.width), F.size("fields"), F.lit(file.row_count).cast("bigint"))
+        dropped = file.records().where(F.col("outcome") == DROPPED)
+        return dropped.select(F.lit(name), "line_no", *facts, record_text(F.col("fields"))).toDF(*DROPPED_COLUMNS)
+
+    affected = [named for named in files.items() if named[1].dropped_count]
+    return stack(listed(*named) for named in affected or list(files.items())[:1])

@@ -3,11 +3,13 @@
 Spark's CSV reader must give a whole file to one task if quoted fields may hold line breaks. Here Spark splits the
 file freely. Each split is first summed up by where it ends, inside or outside a quoted field, for either way in
 which it may start. Chaining those summaries tells how each split does start, and it can then join its own lines.
+The chain also tells in which split an open record began, and under that *origin* its fragments are brought together.
 """
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from urllib.parse import unquote
@@ -29,8 +31,8 @@ PLACE = f"(monotonically_increasing_id() & {(1 << PLACE_BITS) - 1})"
 SLOT = f"shiftright(row_no, {PLACE_BITS})"
 _SLOTS = 1 << (63 - PLACE_BITS)
 
-# The header must end within this many bytes.
-HEAD_BYTES = 1 << 17
+CHUNK_BYTES = 1 << 17
+_IS_FILLED = r"text NOT IN ('\n', '\r', '\r\n')"
 
 
 class UnreadableError(ValueError):
@@ -39,17 +41,20 @@ class UnreadableError(ValueError):
 
 @dataclass(frozen=True)
 class Findings:
-    """What one pass over all lines finds. ``begun_inside`` are the slots that start inside a quoted field."""
+    """What one pass over all lines finds.
+
+    ``piece_starts`` are the ``row_no``s of each piece's first record, in order. ``begun_inside`` has the slots that
+    start inside a quoted field, each with the slot in which that field's record began.
+    """
 
     is_utf8: bool
-    has_pieces: bool
     has_quoted_breaks: bool
-    first_row_no: int
-    begun_inside: frozenset[int]
+    piece_starts: list[int]
+    begun_inside: Mapping[int, int]
 
 
 def read_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The file's first bytes, as Latin-1, and its undecoded lines as ``piece, row_no, text``.
+    """The file's start, with at least one line, as Latin-1, and its undecoded lines as ``piece, row_no, text``.
 
     A line keeps its ending: LF, CRLF or a lone CR. The slots are shared out among the pieces and, within a piece,
     by byte offset, so lines are numbered without a shuffle however Spark cuts and packs the file.
@@ -78,6 +83,19 @@ def read_lines(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     return head, lines.selectExpr("piece", f"shiftleft(piece * {slots} + slot, {PLACE_BITS}) + place AS row_no", "text")
 
 
+def read_on(lines: DataFrame, quoting: Quoting) -> str | None:
+    """The first record, as Latin-1, of a file whose first line opens a quoted field; None if that never closes.
+
+    Tasks look for its end, so only the record itself is fetched.
+    """
+    first = lines.where(_IS_FILLED).agg(F.min("row_no")).first()[0]
+    last = lines.where((F.col("row_no") > first) & ~quoting.stays_open(F.col("text"))).agg(F.min("row_no")).first()[0]
+    if last is None:
+        return None
+    found = lines.where(F.col("row_no").between(first, last)).selectExpr("row_no", "binary(text)").collect()
+    return quoting.first_record(b"".join(text for _, text in sorted(found)).decode(LATIN_1))
+
+
 def inspect_lines(lines: DataFrame, quoting: Quoting) -> Findings:
     """Sum up each split in one row, and chain those rows.
 
@@ -87,36 +105,39 @@ def inspect_lines(lines: DataFrame, quoting: Quoting) -> Findings:
     splits = _with_transitions(lines, quoting).groupBy("piece", F.expr(SLOT).alias("slot"))
     summaries = splits.agg(
         F.expr("bool_and(is_valid_utf8(text)) AS is_utf8"),
-        F.expr(r"min(row_no) FILTER (WHERE text NOT IN ('\n', '\r', '\r\n')) AS first_row_no"),
+        F.expr(f"min(row_no) FILTER (WHERE {_IS_FILLED}) AS first_row_no"),
+        F.expr("bool_and(stays_open) AS stays_open"),
         F.expr("bool_or(opens) AS has_quoted_breaks"),
         F.expr("max(struct(row_no, opens)) FILTER (WHERE opens = stays_open) AS deciding"),
         F.expr("collect_list(row_no) FILTER (WHERE opens AND NOT stays_open) AS flips"),
     ).withColumn("flips", F.expr("size(filter(flips, at -> at > coalesce(deciding.row_no, -1)))"))
 
-    found, begun_inside = sorted(summaries.collect()), set()
-    for _, piece in groupby(found, lambda split: split.piece):
-        inside = False
-        for split in piece:
+    found, piece_starts, begun_inside = sorted(summaries.collect()), {}, {}
+    for piece, its_splits in groupby(found, lambda split: split.piece):
+        inside, origin = False, None
+        for split in its_splits:
             if inside:
-                begun_inside.add(split.slot)
+                begun_inside[split.slot] = origin
+            if not (inside and split.stays_open):
+                origin = split.slot
+            if split.first_row_no is not None:
+                piece_starts.setdefault(piece, split.first_row_no)
             inside = (split.deciding.opens if split.deciding else inside) != split.flips % 2
         if inside:
             raise UnreadableError("it ends inside a quoted field")
-    filled = [split for split in found if split.first_row_no is not None]
     return Findings(
         is_utf8=all(split.is_utf8 for split in found),
-        has_pieces=filled[0].piece < filled[-1].piece,
         has_quoted_breaks=any(split.has_quoted_breaks for split in found),
-        first_row_no=filled[0].first_row_no,
-        begun_inside=frozenset(begun_inside),
+        piece_starts=list(piece_starts.values()),
+        begun_inside=begun_inside,
     )
 
 
-def join_lines(lines: DataFrame, quoting: Quoting, begun_inside: frozenset[int]) -> DataFrame:
-    """``piece, row_no, text, is_cut, continues``: the lines of each record joined where they lie, with no shuffle.
+def join_lines(lines: DataFrame, quoting: Quoting, begun_inside: Mapping[int, int]) -> DataFrame:
+    """``row_no, text, origin``: the lines of each record joined where they lie, with no shuffle.
 
-    A record that crosses the edge of a split or batch comes in fragments that are marked ``is_cut``, and all but
-    the first of them ``continues``. The functions are local so that Spark ships them by value.
+    A record that crosses the edge of a split comes in one fragment from each split, and only fragments have an
+    ``origin``. The functions are local so that Spark ships them by value.
     """
 
     def ends_inside(part: pa.RecordBatch, inside: bool) -> np.ndarray:
@@ -125,51 +146,59 @@ def join_lines(lines: DataFrame, quoting: Quoting, begun_inside: frozenset[int])
         deciding = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(part)), -1))
         return np.where(deciding < 0, inside, (opens ^ flipped)[deciding]) ^ flipped
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slot, inside = None, False
+    def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            slots, firsts = np.unique(batch["row_no"].to_numpy() >> PLACE_BITS, return_index=True)
-            slot_at = dict(zip(firsts.tolist(), slots.tolist(), strict=True))
-            for first, end in pairwise([*sorted(slot_at), len(batch)]):
-                if slot_at[first] != slot:
-                    slot, inside = slot_at[first], slot_at[first] in begun_inside
-                part = batch[first:end]
-                states = np.append(inside, ends_inside(part, inside))
-                edges, inside = np.union1d(np.flatnonzero(~states), [0, len(part)]), states[-1]
-                yield pa.record_batch(
-                    {
-                        "piece": part["piece"].take(edges[:-1]),
-                        "row_no": part["row_no"].take(edges[:-1]),
-                        "text": pc.binary_join(pa.ListArray.from_arrays(edges, part["text"]), ""),
-                        "is_cut": states[edges[:-1]] | states[edges[1:]],
-                        "continues": states[edges[:-1]],
-                    }
-                )
-
-    schema = "piece long, row_no long, text string, is_cut boolean, continues boolean"
-    return _with_transitions(lines, quoting).mapInArrow(join, schema)
-
-
-def join_fragments(fragments: DataFrame, max_bytes: int) -> DataFrame:
-    """The cut records of :func:`join_lines` made whole. Each is gathered only until it exceeds ``max_bytes``."""
-    first_row_no = F.expr("max(if(continues, NULL, row_no))").over(Window.partitionBy("piece").orderBy("row_no"))
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("piece", "record_no").orderBy("row_no"))
+            slots = batch["row_no"].to_numpy() >> PLACE_BITS
+            for first, end in pairwise([*np.flatnonzero(np.diff(slots, prepend=-1)), len(batch)]):
+                yield int(slots[first]), batch[first:end]
+
+    def joined(parts: list[pa.RecordBatch], ends: np.ndarray, first_origin: int | None) -> pa.RecordBatch:
+        whole, edges = pa.Table.from_batches(parts).combine_chunks().to_batches()[0], np.append(0, ends)
+        return pa.record_batch(
+            {
+                "row_no": whole["row_no"].take(edges[:-1]),
+                "text": pc.binary_join(pa.ListArray.from_arrays(edges, whole["text"]), ""),
+                "origin": pa.concat_arrays([pa.array([first_origin], pa.int64()), pa.nulls(len(ends) - 1, pa.int64())]),
+            }
+        )
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slot, split in groupby(parts_of(batches), lambda found: found[0]):
+            inside, origin, held = slot in begun_inside, begun_inside.get(slot), []
+            for _, part in split:
+                states = ends_inside(part, inside)
+                inside, ends = states[-1], np.flatnonzero(~states) + 1
+                if len(ends):
+                    yield joined([*held, part], sum(map(len, held)) + ends, origin)
+                    origin, held, part = None, [], part[ends[-1] :]
+                held.append(part)
+            if inside:
+                yield joined(held, np.array([sum(map(len, held))]), slot if origin is None else origin)
+
+    return _with_transitions(lines.drop("piece"), quoting).mapInArrow(join, "row_no long, text string, origin long")
+
+
+def join_fragments(fragments: DataFrame, *carried: str) -> DataFrame:
+    """The cut records of :func:`join_lines` made whole, each with the ``carried`` columns of its first fragment."""
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "text")))
-    return (
-        fragments.withColumn("record_no", first_row_no)
-        .withColumn("bytes_before", so_far - F.octet_length("text"))
-        .where(F.col("bytes_before") <= max_bytes)
-        .groupBy("piece", "record_no")
-        .agg(F.array_join(in_order["text"], "").alias("text"))
-        .selectExpr("piece", "record_no AS row_no", "text", "false AS is_cut", "false AS continues")
-    )
+    of_first = (F.min_by(name, "row_no").alias(name) for name in ("row_no", *carried))
+    return uncut(fragments.groupBy("origin").agg(*of_first, F.array_join(in_order["text"], "").alias("text")))
+
+
+def uncut(texts: DataFrame) -> DataFrame:
+    """Mark texts as whole records, as :func:`join_lines` does."""
+    return texts.withColumn("origin", F.expr("bigint(NULL)"))
 
 
 def _head(spark: SparkSession, file: str) -> str:
-    """A piece's first bytes after any byte-order mark and empty lines. If that is all of it, its last line is ended."""
-    content = folders.first_bytes(spark, file, HEAD_BYTES)
-    content += b"\n" * (len(content) < HEAD_BYTES and not content.endswith(b"\r"))
-    return content.removeprefix(codecs.BOM_UTF8).lstrip(b"\r\n").decode(LATIN_1)
+    """A piece's start after any byte-order mark and empty lines, read on until a line ends; its last one always does."""
+    head = bytearray()
+    with closing(folders.chunks(spark, file, CHUNK_BYTES)) as chunks:
+        for at, chunk in enumerate(chunks):
+            head += chunk if head else chunk.removeprefix(b"" if at else codecs.BOM_UTF8).lstrip(b"\r\n")
+            if re.search(b"[\r\n]", head[-len(chunk) :]):
+                return head.decode(LATIN_1)
+    return f"{head.decode(LATIN_1)}\n" if head else ""
 
 
 def _cut_at_every_ending(ending: str) -> str:

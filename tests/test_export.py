@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterspark import Delivery, Roster, SourceError, cli, load_profile, run_export
 from rosterspark.definitions import definition
-from rosterspark.plans.export import describe_outputs, written_records
+from rosterspark.plans.export import describe_outputs, listed_drops, written_records
 from rosterspark.plans.queries import roster_file_delivery
 from rosterspark.plans.variants import school_manifest, write_by_school
 from rosterspark.profiles import parse_profile
@@ -90,8 +90,9 @@ def test_the_alternate_profile_reads_mixed_dialects_and_lists_dropped_records(sp
         assert_same_rows(written_records(spark, output), district.records())
         return "".join(file.read_text() for file in tmp_path.glob("output/_dropped_records/*.csv")).splitlines()
 
-    profile, header = load_profile("alternate"), "file_name,line_no,expected_fields,found_fields,record"
-    assert export({"course_info": [[], list("abcé")]}) == [header, 'CourseInformation.txt,2,3,4,"a,b,c,é"']
+    profile, header = load_profile("alternate"), "file_name,line_no,expected_fields,found_fields,loaded_records,record"
+    assert export({"course_info": [[], list("abcé")]}) == [header, 'CourseInformation.txt,2,3,4,4,"a,b,c,é"']
+    assert rows(listed_drops(spark, output)) == [("CourseInformation.txt", 2, 3, 4, 4, "a,b,c,é")]
     assert export({}) == [header]
 
 

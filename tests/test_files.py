@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterspark.session import side_by_side
-from rosterspark.sources import files
+from rosterspark.sources import lines
 from rosterspark.sources.csv_output import folder_name, read_csv, read_record_texts, write_csv
 from rosterspark.sources.files import ReadOptions, load_file
-from rosterspark.sources.lines import HEAD_BYTES, join_lines, read_lines
+from rosterspark.sources.lines import CHUNK_BYTES, inspect_lines, join_fragments, join_lines, read_lines
 from rosterspark.sources.quoting import Quoting
 from tests.support import assert_same_rows, frame, plan_of, rows, settings
 
@@ -75,8 +75,8 @@ def test_stray_quotes_and_any_line_ending_lose_no_record(spark, load, splits):
     def check(case):
         endings, strays = case
         names = {at: f"Name{at}" for at in range(60)} | strays
-        lines = ["id,name", *(f"{at},{name}{',x' * (at % 20 == 7)}" for at, name in names.items())]
-        content = "".join(line + ending for line, ending in zip(lines, itertools.cycle(endings)))
+        texts = ["id,name", *(f"{at},{name}{',x' * (at % 20 == 7)}" for at, name in names.items())]
+        content = "".join(text + ending for text, ending in zip(texts, itertools.cycle(endings)))
         loaded = load(content.encode("latin-1"), name=f"{cases.index(case)}.txt")
         parsed = list(csv.reader(io.StringIO(content, newline="")))[1:]
         assert len(parsed) == 60 and records_of(loaded) == [tuple(fields) for fields in parsed if len(fields) == 2]
@@ -94,18 +94,26 @@ def test_stray_quotes_and_any_line_ending_lose_no_record(spark, load, splits):
 
 
 @pytest.mark.parametrize("splits", [{}, TINY_SPLITS])
-def test_a_quote_that_swallows_very_many_lines_makes_the_file_unreadable(spark, load, monkeypatch, caplog, splits):
-    monkeypatch.setattr(files, "MAX_RECORD_BYTES", 500)
+def test_a_quote_that_swallows_very_many_lines_costs_no_other_record(spark, load, splits):
+    swallowed = "open\n" + "2,plain\n" * 100
     with settings(spark, splits):
-        assert load(b'a,b\n1,"open\n' + b"2,plain\n" * 100 + b'3,"closed\n').status == "unreadable"
-    assert "runs on for more than 500 bytes" in caplog.text
+        loaded = load(f'a,b\n1,"{swallowed}3,"closed\n4,"{swallowed}",x\n5,last\n'.encode())
+    kept = [(2, "loaded", ("1", f"{swallowed}3,closed")), (4, "loaded", ("5", "last"))]
+    assert_same_rows(loaded.records(), [*kept, (3, "dropped", ("4", swallowed, "x"))])
 
 
-def test_records_are_joined_where_their_lines_lie(spark, tmp_path):
+@pytest.mark.parametrize("text", ["x" * 999, "x" * 998 + "\n"])
+def test_a_record_of_twenty_megabytes_loads_with_all_the_others(load, text):
+    records = [(str(at), text * (20_000 if at == 500 else 1)) for at in range(1000)]
+    assert records_of(load(text_of([("id", "text"), *records]).encode())) == records
+
+
+def test_records_are_joined_where_their_lines_lie_and_fragments_by_record(spark, tmp_path):
     (tmp_path / "file").write_bytes(b'a\n"1\n2"\n')
-    joined = join_lines(read_lines(spark, str(tmp_path / "file"))[1], Quoting(","), frozenset())
+    texts, quoting = read_lines(spark, str(tmp_path / "file"))[1], Quoting(",")
+    joined = join_lines(texts, quoting, inspect_lines(texts, quoting).begun_inside)
     assert rows(joined.select("text")) == [("a\n",), ('"1\n2"\n',)]
-    assert "Exchange" not in plan_of(joined)
+    assert "Exchange" not in plan_of(joined) and "Window" not in plan_of(join_fragments(joined))
 
 
 @pytest.mark.parametrize("packing", [{}, FEW_TASKS])
@@ -114,7 +122,9 @@ def test_order_and_quoted_line_breaks_survive_any_splits(spark, load, packing):
     pieces = ["x", "é", '"', ",", "\n", "\r\n", "\n\n", "y" * 40]
     records = [(str(at), "".join(chance.choices(pieces, k=chance.choice([1, 1, 3, 90])))) for at in range(60)]
     with settings(spark, TINY_SPLITS | packing):
-        assert records_of(load(text_of([("id", "text"), *records]).encode())) == records
+        loaded = load(text_of([("id", "text"), *records]).encode())
+    assert records_of(loaded) == records
+    assert_same_rows(loaded.records(), [(at, "loaded", record) for at, record in enumerate(records, start=2)])
 
 
 def test_a_header_may_span_lines(load):
@@ -122,6 +132,39 @@ def test_a_header_may_span_lines(load):
     assert (list(loaded.extract.names), records_of(loaded)) == (["first\nname", "b"], [("1", "2")])
 
 
+@pytest.mark.parametrize(
+    "opening",
+    ["\r\n" * 140_000 + "a,b", "a,b" + " " * 300_000, '"a' + (" " * 99 + "\n") * 3000 + '",b'],
+    ids=["empty lines", "padding", "quoted line breaks"],
+)
+def test_the_header_is_found_however_far_away_it_ends(load, opening):
+    loaded = load(f"{opening}\n1,2\n".encode())
+    assert (list(loaded.extract.names), rows(loaded.records())) == (["a", "b"], [(2, "loaded", ("1", "2"))])
+
+
+def test_a_file_of_thousands_of_columns(load):
+    header, values = [f"A rather long header {at}" for at in range(8000)], [*map(str, range(7997)), "", "NA", "last"]
+    loaded = load(text_of([header, values, values[:70], [*values, "more"]]).encode(), null_texts=("NA",))
+    some = [loaded.extract.column(header[at].lower()) for at in (63, 64, 7997, 7998, 7999)]
+    assert_same_rows(loaded.extract.rows.select(*some), [("63", "64", None, None, last) for last in ("last", None)])
+    fields = tuple(value or None for value in values)
+    assert_same_rows(loaded.records().select("fields"), [(fields,), (fields[:70],), ((*fields, "more"),)])
+
+
+@pytest.mark.parametrize("header", [("id", "name"), ("id", "long\n" * 90)])
+def test_cutting_a_file_into_pieces_changes_nothing(spark, scratch, tmp_path, monkeypatch, header):
+    monkeypatch.setattr(lines, "CHUNK_BYTES", 5)
+    records = [header, ("1", "a\nb"), header, ("2", "c", "x"), ("3", "d"), header]
+    layouts = {"whole": [[header, *records]], "cut": [[header, *records[:3]], records[3:4], [[], header, *records[4:]]]}
+    expected = [(at, "loaded" if len(fields) == 2 else "dropped", fields) for at, fields in enumerate(records, start=2)]
+    for name, pieces in layouts.items():
+        (tmp_path / name).mkdir()
+        for at, piece in enumerate(pieces):
+            (tmp_path / name / f"part-{at}").write_bytes(text_of(piece).encode())
+        with settings(spark, TINY_SPLITS | FEW_TASKS):
+            assert_same_rows(load_file(str(tmp_path / name), scratch).records(), expected)
+
+
 def test_a_folder_of_pieces_is_read_in_name_order(scratch, tmp_path):
     folder = tmp_path / "Extract.txt"
     folder.mkdir()
@@ -152,8 +195,9 @@ def test_files_without_records(load, content, status):
     assert loaded.extract.is_empty
 
 
-def test_a_file_without_any_line_ending_is_not_fetched_whole(load):
-    assert load(b"x" * (HEAD_BYTES + 1)).status == "unreadable"
+def test_a_header_may_end_with_the_file_but_not_inside_a_quoted_field(load):
+    assert load(b"x" * (CHUNK_BYTES + 1)).status == "empty"
+    assert load(b'"open\n' + b"1\n" * CHUNK_BYTES).status == "unreadable"
 
 
 def test_a_missing_file(scratch, tmp_path):
