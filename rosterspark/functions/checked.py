@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterspark.functions.dates import birth_date
 from rosterspark.functions.text import strip
 
 
@@ -16,3 +17,9 @@ def school_number(text: Column) -> Column:
 def email_address(text: Column) -> Column:
     """Text with an ``@``, in lower case."""
     return F.when(~text.contains("@"), F.raise_error("an email address has no @")).otherwise(F.lower(text))
+
+
+def iso_date(text: Column) -> Column:
+    """A real day, written as ``2012-03-14`` or ``14-Mar-2012``, in the former layout."""
+    refused = F.when(text.isNotNull(), F.raise_error("a date is not a real day in a known layout"))
+    return F.coalesce(birth_date(text).cast("string"), refused)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rosterspark.functions.dates import FIRST_MONTH
 from rosterspark.operators.columns import Columns, project
 from rosterspark.plans.school_year import find_school_year, source_facts
+from rosterspark.plans.trials import Trials
 from rosterspark.profiles import CLASSES, ENROLLMENTS, ENTITIES, Profile, load_profile
 from rosterspark.scratch import Scratch
 from rosterspark.sources import folders
@@ -33,8 +34,7 @@ class Delivery:
     ``as_of`` stands in for today when no source states the school year, and ``year`` fixes the year.
     Where the extracts hold the records of many deliveries, ``keys`` are the columns that tell them apart.
 
-    ``files`` says how each delimited file was loaded. ``transform_errors`` has an entry for each entity and field
-    whose transform has been tried: its error, or None.
+    ``files`` says how each delimited file was loaded. ``trials`` tries the users' transforms and keeps their errors.
     """
 
     def __init__(
@@ -46,13 +46,14 @@ class Delivery:
         as_of: datetime.date | None = None,
         year: Column | None = None,
         keys: tuple[str, ...] = (),
+        trials: Trials | None = None,
     ) -> None:
         self.spark = spark
         self.profile = profile
         self.extract = cache(open_file)
         self.keys = keys
         self.files: Mapping[str, LoadedFile] = {}
-        self.transform_errors: dict[tuple[str, str], str | None] = {}
+        self.trials = trials or Trials()
         self._facts = cache(lambda file: source_facts(self._source(file), profile).first())
         self._as_of = as_of or datetime.date.today()
         self._year = year

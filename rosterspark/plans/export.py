@@ -100,7 +100,7 @@ def write_roster(roster: Roster, output: str, entities: Sequence[str] = ENTITIES
 
     planned = ((entity, roster.output(entity)) for entity in delivery.exportable(entities))
     written = dict(side_by_side(delivery.spark, write, planned))
-    failed = {name: error for name, error in delivery.transform_errors.items() if error is not None}
+    failed = {name: error for name, error in delivery.trials.errors.items() if error is not None}
     report = ExportReport({entity: written.get(entity, 0) for entity in entities}, failed)
     for entity, count in report.row_counts.items():
         if count:

@@ -2,7 +2,6 @@
 
 import logging
 
-from pyspark.errors import PySparkException, UnknownException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from rosterspark.functions.classes import with_year
 from rosterspark.functions.dates import year_end, year_start
 from rosterspark.functions.people import enroll_status, status_from_withdrawal
 from rosterspark.functions.templates import fill_template, template_slots
-from rosterspark.operators.columns import Columns, project
+from rosterspark.operators.columns import project
 from rosterspark.operators.first_rows import keep_first
 from rosterspark.operators.joins import lookup
 from rosterspark.plans.delivery import Delivery
@@ -30,17 +29,16 @@ _STATUS_FIELD = (STUDENTS, "EnrollStatus")
 
 
 def map_entity(delivery: Delivery, entity: str, *carried: str) -> DataFrame:
-    """An entity's fields in declared order, after the delivery's keys and the ``carried`` source columns."""
+    """An entity's fields in declared order, after the delivery's keys and the ``carried`` source columns.
+
+    Every field is text. A rule that cannot be met gives nulls and a warning.
+    """
     first, *others = delivery.profile.entity(entity).files
     extract = delivery.extract(first)
     if entity == STAFF and others:
         extract = _with_source_ids(delivery, extract, delivery.extract(others[0]))
-    return project(extract.rows, [*delivery.keys, *carried], mapped_fields(delivery, entity, extract))
-
-
-def mapped_fields(delivery: Delivery, entity: str, extract: Extract) -> Columns:
-    """One text column per declared field. A rule that cannot be met gives nulls and a warning."""
-    return {name: _field(delivery, extract, entity, name) for name in delivery.profile.entity(entity).fields}
+    fields = {name: _field(delivery, extract, entity, name) for name in delivery.profile.entity(entity).fields}
+    return project(delivery.trials.flagged(entity, extract.rows), [*delivery.keys, *carried], fields)
 
 
 def student_status(extract: Extract) -> Column:
@@ -81,35 +79,13 @@ def _templated(extract: Extract, name: str, template: str) -> Column:
 
 
 def _transformed(delivery: Delivery, extract: Extract, entity: str, name: str) -> Column:
-    rule, errors = delivery.profile.rule(entity, name), delivery.transform_errors
+    rule = delivery.profile.rule(entity, name)
     transform = delivery.profile.transforms.get(rule.transform)
     if transform is None:
         return _left_empty(entity, name, f"no transform is called {rule.transform!r}")
-    try:
-        value = F.when(extract.has(rule.column), transform(extract.column(rule.column)).cast("string"))
-        trial = extract.rows.select(value)
-    except Exception as error:
-        # A user's transform may fail in any way, and one field must not stop the export.
-        errors[entity, name] = str(error)
-    else:
-        if (entity, name) not in errors and rule.transform in delivery.profile.user_transforms:
-            errors[entity, name] = _error_in(trial)
-    if errors.get((entity, name)) is None:
-        return value
-    return _left_empty(entity, name, f"the transform {rule.transform!r} failed: {errors[entity, name]}")
-
-
-def _error_in(column: DataFrame) -> str | None:
-    """What the column's expression raises on any row. Other failures, such as a lost file, are passed on."""
-    if column.isStreaming:
-        return None
-    try:
-        column.write.format("noop").mode("overwrite").save()
-    except UnknownException:
-        raise
-    except PySparkException as error:
-        return str(error)
-    return None
+    if rule.transform in delivery.profile.user_transforms:
+        return delivery.trials.transformed((entity, name), extract, rule.column, transform)
+    return F.when(extract.has(rule.column), transform(extract.column(rule.column)))
 
 
 def _left_empty(entity: str, name: str, reason: str) -> Column:

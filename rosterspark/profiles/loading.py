@@ -56,9 +56,10 @@ def load_example(name: str) -> Profile:
     return parse_profile(name, _packaged_document(f"examples/{name}.yaml"))
 
 
-def built_in_profiles() -> list[Profile]:
-    """The profiles that come with the library."""
-    return [load_profile(name) for name in BUILT_IN]
+def built_in_profiles(example: str | None = None) -> list[Profile]:
+    """The profiles that come with the library, each changed as an ``example`` changes the standard one."""
+    changes = _packaged_document(f"examples/{example}.yaml") if example else {}
+    return [parse_profile(name, {**changes, "extends": name}) for name in BUILT_IN]
 
 
 def parse_profile(name: str, document: Mapping[str, Any]) -> Profile:

@@ -15,7 +15,8 @@ from rosterspark.sources.csv_output import folder_name, write_csv
 from rosterspark.sources.upsert_table import UpsertTable
 from rosterspark.streaming.job import StreamingJob
 from rosterspark.uploads import intake
-from rosterspark.uploads.export import WRITTEN, UploadRosters, export_in_ranges
+from rosterspark.uploads.export import FAILURES_TABLE, WRITTEN, UploadRosters, export_in_ranges
+from rosterspark.uploads.ranges import files_of
 from rosterspark.uploads.rules import UploadRules
 
 LANDING = "landing"
@@ -74,7 +75,7 @@ class UploadExportsJob(StreamingJob):
     The stream has the uploads, whose files must by then be in the Parquet table at ``files_path``. A ledger
     says which upload each output holds, so one that is rejected, has nothing for an entity or is older leaves
     the output alone. The ledger is written last: a batch that fails midway is simply done again.
-    ``<folder>/reports`` says what became of every upload.
+    ``<folder>/reports`` says what became of every upload, and ``<folder>/transform_failures`` which values to repair.
     """
 
     def __init__(
@@ -94,8 +95,9 @@ class UploadExportsJob(StreamingJob):
         return self._ledger.read().drop("received_at")
 
     def _export(self, batch: DataFrame, batch_id: int) -> None:
-        files = self.spark.read.parquet(self._files_path)
-        export_in_ranges(batch, files, self._rules, self._publish, f"{self.folder}/reports/batch={batch_id}")
+        files = files_of(batch, self.spark.read.parquet(self._files_path))
+        paths = (f"{self.folder}/{table}/batch={batch_id}" for table in ("reports", FAILURES_TABLE))
+        export_in_ranges(batch, files, self._rules, self._publish, *paths)
 
     def _publish(self, rosters: UploadRosters, report: DataFrame) -> None:
         with Scratch(self.spark) as scratch:

@@ -26,10 +26,12 @@ _EXPECTED_SOURCES = (
 )
 
 
-def parse_expected(files: DataFrame, profiles: Sequence[Profile], headers: Iterable[str] = ()) -> Extract:
+def parse_expected(
+    files: DataFrame, profiles: Sequence[Profile], headers: Iterable[str] = (), *carried: str
+) -> Extract:
     """The files whose name some profile expects, parsed into the school year and the given ``headers``."""
     file_names = {file for profile in profiles for file in profile.file_roles}
-    return intake.extract_files(files, sorted(file_names), {YEAR_HEADER, *headers})
+    return intake.extract_files(files, sorted(file_names), {YEAR_HEADER, *headers}, *carried)
 
 
 def resolve_sources(uploads: DataFrame, parsed: Extract, profiles: Sequence[Profile]) -> DataFrame:

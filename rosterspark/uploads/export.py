@@ -5,10 +5,10 @@ The work is thus shared out by section, class and user, and no task is tied to a
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.operators.columns import Columns, project, switch
@@ -21,40 +21,53 @@ from rosterspark.plans.enrollments import all_enrollments
 from rosterspark.plans.inputs import ClassInputs
 from rosterspark.plans.mapping import map_entity
 from rosterspark.plans.roster import derived_fields
+from rosterspark.plans.trials import Field
 from rosterspark.profiles import CLASSES, ENROLLMENTS, ENTITIES, Profile
 from rosterspark.scratch import Scratch
 from rosterspark.session import side_by_side
-from rosterspark.sources.csv_output import write_csv
+from rosterspark.sources import folders
+from rosterspark.sources.csv_output import read_record_texts, write_csv
 from rosterspark.sources.extracts import Extract, MixedExtract
+from rosterspark.sources.quoting import Quoting
 from rosterspark.sources.tables import write_table
 from rosterspark.uploads import admission, intake
+from rosterspark.uploads.ranges import parsed_ranges
 from rosterspark.uploads.rules import UploadRules
+from rosterspark.uploads.trials import FAILURE_SCHEMA, UploadTrials
 
 log = logging.getLogger(__name__)
 
 WRITTEN = "written"
 SKIPPED = "skipped"
 REJECTED = "rejected"
+FAILURES_TABLE = "transform_failures"
 
 # The profile and the year follow from the upload; as keys they reach every row without a join.
 UPLOAD_KEYS = ("upload_id", "profile", "school_year")
 
-# A range's scratch tables exist together, and Spark keeps a list of all its output folders until they are committed.
-UPLOADS_PER_RANGE = 100_000
-
 
 class UploadRosters:
-    """The rosters of those ``uploads`` that are admitted, each from its own files under its own profile."""
+    """The rosters of those ``uploads`` that are admitted, each from its own files under its own profile.
+
+    ``parsed`` is a stored table of their files, from :func:`admission.parse_expected` with the headers of ``rules``.
+    """
 
     keys = UPLOAD_KEYS
 
-    def __init__(self, uploads: DataFrame, files: DataFrame, rules: UploadRules, scratch: Scratch) -> None:
+    def __init__(self, uploads: DataFrame, parsed: Extract, rules: UploadRules, scratch: Scratch) -> None:
         self.spark = scratch.spark
         self.year = F.col("school_year")
         self._uploads = uploads
-        self._files = files
+        self._parsed = parsed
         self._rules = rules
         self._scratch = scratch
+        self._trials = {profile.name: UploadTrials(scratch) for profile in rules.distinct}
+
+    @classmethod
+    def from_files(cls, uploads: DataFrame, files: DataFrame, rules: UploadRules, scratch: Scratch) -> "UploadRosters":
+        """The rosters of all ``uploads`` at once. The files are parsed where they lie, and not read again."""
+        parsed = admission.parse_expected(files, rules.profiles, rules.headers)
+        return cls(uploads, MixedExtract(scratch.table("parsed", parsed.rows), parsed.names), rules, scratch)
 
     @cached_property
     def admissions(self) -> DataFrame:
@@ -75,6 +88,10 @@ class UploadRosters:
             for profiles in self._rules.by_header(entity)
         ]
 
+    def failures(self) -> list[DataFrame]:
+        """Once :attr:`outputs` are made: the first failing record of each upload and field that they leave empty."""
+        return [table for trials in self._trials.values() for table in trials.failures()]
+
     def report(self) -> DataFrame:
         """``upload_id, district_code, received_at, entity, status, row_count, problems`` for all entities."""
         counts = stack(rows.select("upload_id", F.lit(entity).alias("entity")) for entity, rows in self.outputs)
@@ -91,12 +108,6 @@ class UploadRosters:
         extract = self._extract(role, [profile for profile in self._rules.distinct if role in profile.class_sources])
         return project(extract.rows, [*self.keys, "row_no"], self._rules.columns(extract, columns_of))
 
-    @cached_property
-    def _parsed(self) -> Extract:
-        """The files, parsed where they lie into a column for every header in use. Their bytes are not read again."""
-        parsed = admission.parse_expected(self._files, self._rules.profiles, self._rules.headers)
-        return MixedExtract(self._scratch.table("parsed", parsed.rows), parsed.names)
-
     @cached_property
     def _records(self) -> Extract:
         """The records of all admitted sources, with their keys and stored by role."""
@@ -114,7 +125,8 @@ class UploadRosters:
         def open_file(file: str) -> Extract:
             return self._extract(profile.file_roles[file], [profile])
 
-        return Delivery(self.spark, profile, open_file, keys=self.keys, year=self.year)
+        trials = self._trials[profile.name]
+        return Delivery(self.spark, profile, open_file, keys=self.keys, year=self.year, trials=trials)
 
     def _output(self, entity: str, profiles: Sequence[Profile], derived: DataFrame | None) -> DataFrame:
         deliveries = [self._delivery(profile) for profile in profiles]
@@ -130,7 +142,9 @@ def export_uploads(
 ) -> None:
     """Write ``<output>/rosters/upload_id=<ID>/entity=<Entity>/`` and the table ``<output>/report``.
 
-    An upload with an unknown profile or without a required column is rejected, and the others go on.
+    An upload with an unknown profile or without a required column is rejected, and the others go on. A user's
+    transform that raises an error empties its field in that upload alone, and :func:`transform_failures` names the
+    value to repair.
     """
 
     def write(entity_rows: tuple[str, DataFrame]) -> int:
@@ -141,7 +155,33 @@ def export_uploads(
     def publish(rosters: UploadRosters, _: DataFrame) -> None:
         side_by_side(rosters.spark, write, rosters.outputs)
 
-    export_in_ranges(uploads, files, UploadRules(profiles), publish, f"{output}/report")
+    export_in_ranges(uploads, files, UploadRules(profiles), publish, f"{output}/report", f"{output}/{FAILURES_TABLE}")
+
+
+def written_records(spark: SparkSession, output: str) -> DataFrame:
+    """``upload_id, entity, is_header, record``: the CSV text of everything that :func:`export_uploads` wrote."""
+    return read_record_texts(spark, f"{output}/rosters", "upload_id bigint, entity string")
+
+
+def transform_failures(spark: SparkSession, output: str) -> DataFrame:
+    """``upload_id, entity, field_name`` of each field that an error emptied, and the first ``record_no, bad_value``."""
+    return _read_failures(spark, f"{output}/{FAILURES_TABLE}")
+
+
+def describe_fields(spark: SparkSession, output: str, fields: Sequence[Field]) -> DataFrame:
+    """For each written upload and field: its ``row_count`` and ``filled_rows``, and whether and where it ``failed``."""
+    key, written = ["upload_id", "entity"], written_records(spark, output)
+    written = written.where(F.col("entity").isin([entity for entity, _ in fields]))
+    written = written.withColumn("values", Quoting(",").fields(F.col("record")))
+    named = written.where("is_header").select(*key, F.posexplode("values").alias("place", "field_name"))
+    places = named.where(F.array_contains(F.lit(list(map(list, fields))), F.array("entity", "field_name"))).distinct()
+    filled = F.transform("values", lambda value: value != "").alias("filled")
+    patterns = written.where("NOT is_header").groupBy(*key, filled).count()
+    counts = (F.expr("sum(count) AS row_count"), F.expr("sum(if(filled[place], count, 0)) AS filled_rows"))
+    described = lookup(patterns, places, key, "inner").groupBy(*key, "field_name").agg(*counts)
+    return lookup(described, transform_failures(spark, output), [*key, "field_name"]).selectExpr(
+        *described.columns, "record_no IS NOT NULL AS failed", "record_no", "bad_value"
+    )
 
 
 def export_in_ranges(
@@ -150,33 +190,30 @@ def export_in_ranges(
     rules: UploadRules,
     publish: Callable[[UploadRosters, DataFrame], None],
     report_path: str,
+    failures_path: str,
 ) -> None:
     """Hand the rosters and the report of each range of uploads to ``publish``, then store the whole report.
 
-    A range's IDs are a filter on the scan of ``files``, so Parquet's statistics skip the files of other uploads.
+    The transforms' failures are stored if there are any, or if an earlier list would otherwise mislead.
     """
     spark = files.sparkSession
     with Scratch(spark) as outer:
-        uploads, reports = outer.table("uploads", uploads), outer.path("reports")
-        for ids in _ranges(uploads):
-            in_range = f"upload_id IN ({', '.join(map(str, ids)) or 'NULL'})"
+        reports, failures = outer.path("reports"), outer.path("failures")
+        for in_range, parsed in parsed_ranges(uploads, files, rules, outer):
             with Scratch(spark) as scratch:
-                rosters = UploadRosters(uploads.where(in_range), intake.spread(files.where(in_range)), rules, scratch)
+                rosters = UploadRosters(in_range, parsed, rules, scratch)
                 report = scratch.table("report", rosters.report())
                 publish(rosters, report)
                 report.write.parquet(reports, mode="append")
+                if failed := rosters.failures():
+                    stack(failed).write.parquet(failures, mode="append")
         _write_report(spark.read.parquet(reports), report_path)
+        if folders.exists(spark, failures) or folders.exists(spark, failures_path):
+            write_table(_read_failures(spark, failures), failures_path)
 
 
-def _ranges(uploads: DataFrame) -> Iterator[list[int]]:
-    """The IDs in ascending ranges. Without uploads there is one empty range, which yields an empty report."""
-    rest = ids = uploads.select("upload_id")
-    while True:
-        lowest = [row.upload_id for row in rest.orderBy("upload_id").head(UPLOADS_PER_RANGE + 1)]
-        yield lowest[:UPLOADS_PER_RANGE]
-        if len(lowest) <= UPLOADS_PER_RANGE:
-            return
-        rest = ids.where(F.col("upload_id") > lowest[-2])
+def _read_failures(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(FAILURE_SCHEMA).parquet(*([path] if folders.exists(spark, path) else []))
 
 
 def _write_report(report: DataFrame, path: str) -> None:

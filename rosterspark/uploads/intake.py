@@ -60,11 +60,11 @@ def parse_files(files: DataFrame, sought: Iterable[str] = ()) -> DataFrame:
     )
 
 
-def extract_files(files: DataFrame, file_names: Iterable[str], headers: Iterable[str]) -> MixedExtract:
+def extract_files(files: DataFrame, file_names: Iterable[str], headers: Iterable[str], *carried: str) -> MixedExtract:
     """The rows of :func:`parse_files` for the files of these names; the scan leaves out all others.
 
-    They have ``file_id, upload_id, file_name, outcome, row_no``, a column for each of the ``headers``, and in a
-    header's row its ``column_names``. Whatever is joined to them later thus never moves the files' bytes.
+    They have ``file_id, upload_id, file_name, outcome, row_no``, the ``carried`` columns, a column for each of the
+    ``headers``, and in a header's row its ``column_names``. No later join thus moves the files' bytes.
     """
     names = {header: f"field_{at}" for at, header in enumerate(sorted(headers))}
     fields = (
@@ -73,7 +73,7 @@ def extract_files(files: DataFrame, file_names: Iterable[str], headers: Iterable
     )
     records = parse_files(files.where(F.col("file_name").isin(*file_names)), names)
     described = ("outcome", "record_no AS row_no", f"if(outcome = '{HEADER}', column_names, NULL) AS column_names")
-    return MixedExtract(records.selectExpr("file_id", "upload_id", "file_name", *described, *fields), names)
+    return MixedExtract(records.selectExpr("file_id", "upload_id", "file_name", *carried, *described, *fields), names)
 
 
 def padded_fields() -> Column:

@@ -5,13 +5,13 @@ Those that write do so to a subfolder of ``output`` if it is given, and to a scr
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterspark.functions import checked
 from rosterspark.plans.table_folder import Folder
-from rosterspark.profiles import built_in_profiles
+from rosterspark.profiles import FAMILY, STUDENTS, built_in_profiles
 from rosterspark.scratch import Scratch, output_or_scratch
-from rosterspark.sources.csv_output import read_record_texts
 from rosterspark.sources.tables import UPLOAD_FILES, UPLOADS, write_table
 from rosterspark.uploads import admission, changes, intake, schedules
-from rosterspark.uploads.export import UploadRosters, export_uploads
+from rosterspark.uploads.export import UploadRosters, describe_fields, export_uploads, written_records
 from rosterspark.uploads.rules import UploadRules
 
 
@@ -19,21 +19,27 @@ def upload_roster_export(spark: SparkSession, folder: Folder, output: str | None
     """Export every upload to a folder of its own, and return each written record's CSV text."""
     output = output_or_scratch(spark, output)
     export_uploads(_uploads(spark, folder), _stored_files(spark, folder), output)
-    records = read_record_texts(spark, f"{output}/rosters", "upload_id bigint, entity string")
-    return records.where("NOT is_header").select("upload_id", "entity", "record")
+    return written_records(spark, output).where("NOT is_header").select("upload_id", "entity", "record")
+
+
+def upload_transform_failures(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
+    """Export every upload with checked birth dates and family addresses, and name each upload's value to repair."""
+    output, profiles = output_or_scratch(spark, output), built_in_profiles("checked_families")
+    for transform in (checked.iso_date, checked.email_address):
+        profiles = [profile.with_transform(transform.__name__, transform) for profile in profiles]
+    export_uploads(_uploads(spark, folder), _stored_files(spark, folder), output, profiles)
+    return describe_fields(spark, output, [(STUDENTS, "Date of Birth"), (FAMILY, "Email")])
 
 
 def upload_export_report(spark: SparkSession, folder: Folder) -> DataFrame:
     """A dry run of the export: what each upload would write, skip or be rejected for."""
-    report = UploadRosters(_uploads(spark, folder), _files(spark, folder), UploadRules(), Scratch(spark)).report()
-    return report.select("upload_id", "entity", "status", "row_count", "problems")
+    return _rosters(folder, Scratch(spark)).report().select("upload_id", "entity", "status", "row_count", "problems")
 
 
 def upload_roster_changes(spark: SparkSession, folder: Folder) -> DataFrame:
     """The records that each upload adds to and removes from its district's previous outputs."""
     scratch = Scratch(spark)
-    rosters = UploadRosters(_uploads(spark, folder), _files(spark, folder), UploadRules(), scratch)
-    return changes.roster_changes(rosters, scratch)
+    return changes.roster_changes(_rosters(folder, scratch), scratch)
 
 
 def upload_file_dialects(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -92,6 +98,11 @@ def _files(spark: SparkSession, folder: Folder) -> DataFrame:
     return intake.spread(_stored_files(spark, folder))
 
 
+def _rosters(folder: Folder, scratch: Scratch) -> UploadRosters:
+    uploads, files = _uploads(scratch.spark, folder), _files(scratch.spark, folder)
+    return UploadRosters.from_files(uploads, files, UploadRules(), scratch)
+
+
 def _sources(spark: SparkSession, folder: Folder) -> DataFrame:
     profiles = built_in_profiles()
     parsed = admission.parse_expected(_files(spark, folder), profiles)

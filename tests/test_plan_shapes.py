@@ -1,6 +1,7 @@
 """No job, in any of its steps, contains an operator that stops working on large data."""
 
 import json
+import re
 
 import pytest
 
@@ -8,7 +9,9 @@ from rosterspark.cli import table_queries
 from rosterspark.plans import queries
 from rosterspark.session import side_by_side
 from rosterspark.uploads import queries as uploads
+from rosterspark.uploads import ranges
 from tests.support import plan_of, settings
+from tests.upload_model import uploads_in
 
 # With automatic broadcasts switched off, a broadcast can only come from a hint that ignores the size.
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BroadcastHashJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -61,6 +64,15 @@ def test_uploaded_bytes_are_scanned_once_and_never_shuffled(spark, small_tables,
     assert with_bytes.count("Scan") == 1 and "Exchange" not in with_bytes
 
 
+def test_three_ranges_of_uploads_take_one_scan_and_no_list_of_ids(spark, medium_tables, run_plans, monkeypatch):
+    monkeypatch.setattr(ranges, "UPLOADS_PER_RANGE", len(uploads_in(medium_tables)) // 3 + 1)
+    uploads.upload_roster_export(spark, medium_tables)
+    explained = "\n\n".join(spark._jvm.PythonSQLUtils.explainString(plan, "formatted") for plan in run_plans)
+    assert [node.split()[1] for node in explained.split("\n\n") if "file_bytes" in node].count("Scan") == 1
+    assert set(re.findall(r"PartitionFilters: .*range_no#\d+ = (\d)", explained)) == set("012")
+    assert not re.search(r"upload_id#\d+L IN", explained)
+
+
 def test_enrollments_take_four_scans_of_the_schedule(spark, small_tables, run_plans):
     queries.enrollments_export(spark, small_tables)
     assert sum(plan.sparkPlan().toString().count("student_schedule.parquet") for plan in run_plans) == 4

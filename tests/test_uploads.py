@@ -1,3 +1,5 @@
+import datetime
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterspark.profiles import ENTITIES, built_in_profiles, parse_profile
 from rosterspark.session import side_by_side
 from rosterspark.sources.csv_output import read_record_texts
-from rosterspark.uploads import export, intake, queries
+from rosterspark.uploads import intake, queries, ranges
 from rosterspark.uploads.export import export_uploads
 from rosterspark.uploads.schedules import ScheduleTable
 from tests.odd_tables import START
@@ -99,6 +101,30 @@ def roster_changes(folder):
                 yield upload.district_code, upload.upload_id, previous, entity, record, kind
 
 
+def is_date(text):
+    for pattern, layout in ((r"\d{4}-\d\d-\d\d", "%Y-%m-%d"), (r"\d\d-[A-Za-z]{3}-\d{4}", "%d-%b-%Y")):
+        try:
+            if re.fullmatch(pattern, text.strip(), re.ASCII):
+                return bool(datetime.datetime.strptime(text.strip(), layout))
+        except ValueError:
+            pass
+    return False
+
+
+def transform_failures(folder):
+    checks = [
+        ("Students", "Date of Birth", "student_demographic", "date of birth", is_date),
+        ("Family", "Email", "emergency_contacts", "email address", lambda text: "@" in text),
+    ]
+    for upload in uploads_in(folder):
+        for entity, name, role, header, accepts in checks:
+            if (file := upload.loaded.get(role)) and not any(upload.missing_columns()):
+                filled = [(number, text) for number, text in zip(file.kept, file.column(header), strict=True) if text]
+                bad = [(number, text) for number, text in filled if not accepts(text)]
+                outcome = (0, True, *bad[0]) if bad else (len(filled), False, None, None)
+                yield upload.upload_id, entity, name, len(file.kept), *outcome
+
+
 @pytest.mark.parametrize(
     ("job", "model"),
     [
@@ -113,6 +139,7 @@ def roster_changes(folder):
         (queries.upload_roster_export, exported_records),
         (queries.upload_export_report, export_report),
         (queries.upload_roster_changes, roster_changes),
+        (queries.upload_transform_failures, transform_failures),
     ],
 )
 def test_job_matches_the_file_by_file_model(spark, all_tables, job, model):
@@ -144,7 +171,7 @@ def test_a_field_of_any_length_and_a_lone_carriage_return_survive(spark):
 
 
 def test_an_export_in_ranges_is_whole_stores_its_report_and_warns(spark, odd_tables, tmp_path, caplog, monkeypatch):
-    monkeypatch.setattr(export, "UPLOADS_PER_RANGE", len(uploads_in(odd_tables)) // 2 + 1)
+    monkeypatch.setattr(ranges, "UPLOADS_PER_RANGE", len(uploads_in(odd_tables)) // 2 + 1)
     assert_same_rows(queries.upload_roster_export(spark, odd_tables, str(tmp_path)), exported_records(odd_tables))
     report = spark.read.parquet(str(tmp_path / "report")).drop("district_code", "received_at")
     assert_same_rows(report, list(export_report(odd_tables)))
