@@ -18,12 +18,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 class Scratch:
     """A new folder for one job's intermediate data, made on first use.
 
-    It is removed when the application ends, or earlier if it is closed, as by a ``with`` block.
+    It is removed when the application ends, or earlier if it is closed, as by a ``with`` block. With ``parent`` it is
+    a hidden folder in that one, for files that are to be renamed into it.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
-        self._name = f"rosterspark-{uuid.uuid4().hex}"
+        self._parent = parent
+        self._name = f"{'.' if parent else ''}rosterspark-{uuid.uuid4().hex}"
         self._root: str | None = None
 
     def __enter__(self) -> "Scratch":
@@ -43,7 +45,7 @@ class Scratch:
     def path(self, name: str) -> str:
         """A path in the folder that nothing uses yet."""
         if not self._root:
-            self._root = f"{_shared_folder(self.spark).rstrip('/')}/{self._name}"
+            self._root = f"{(self._parent or _shared_folder(self.spark)).rstrip('/')}/{self._name}"
             file_system, root = locate(self.spark, self._root)
             file_system.mkdirs(root)
             file_system.deleteOnExit(root)

@@ -10,6 +10,7 @@ from rosterspark.functions.delimited import split_records
 from rosterspark.functions.text import ColumnOrName, as_column, enclose
 from rosterspark.scratch import Scratch
 from rosterspark.sources import folders
+from rosterspark.sources.joining import join_parts
 
 # Fields are written untrimmed, and quoted only if they hold a comma, a quote or a line break.
 _DIALECT: Mapping[str, str | bool] = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -47,22 +48,24 @@ def write_csv(rows: DataFrame, root: str, **subfolders: Column) -> int:
 def write_csv_file(rows: DataFrame, order: Sequence[str], path: str) -> tuple[int, int, int] | None:
     """Write the other columns of ``rows``, sorted by ``order``, as one file; returns its records, bytes and CRC-32.
 
-    Sorting and formatting are shared among all tasks, and only their finished bytes are strung together. Without
-    rows, nothing is written.
+    Tasks sort and format the rows into parts, which :func:`join_parts` strings together. Choosing the ranges to sort
+    takes a pass of its own, so costly ``rows`` should be a stored table. Without rows, nothing is written.
     """
     spark, headers = rows.sparkSession, [name for name in rows.columns if name not in order]
     lines = rows.select(*order, record_text(F.array(*(rows[f"`{name}`"] for name in headers))).alias("line"))
-    with Scratch(spark) as scratch:
-        # Stored first, as choosing the ranges to sort would otherwise derive the rows a second time.
-        lines, count = scratch.counted_table("lines", lines)
-        if not count:
+    with Scratch(spark, path.rpartition("/")[0]) as scratch:
+        staged, written = scratch.path("parts"), Observation()
+        ordered = lines.orderBy(*order).select("line").observe(written, F.count(F.lit(1)).alias("rows"))
+        ordered.write.option("maxRecordsPerFile", 0).text(staged, "none", "\n")
+        if not written.get["rows"]:
             return None
-        staged = scratch.path("sorted")
-        lines.orderBy(*order).select("line").write.option("maxRecordsPerFile", 0).text(staged, "none", "\n")
-        names = [name for name in folders.entry_names(spark, staged) if name.startswith("part-")]
-        parts = (f"{staged}/{name}" for name in sorted(names, key=lambda name: int(name.split("-")[1])))
-        header = spark.range(1).select(record_text(F.lit(headers))).first()[0]
-        return count, *folders.concatenate(spark, f"{header}\n".encode(), parts, path)
+        sizes = folders.file_sizes(spark, staged)
+        names = [name for name, size in sizes.items() if size and name.startswith("part-")]
+        parts = {name: sizes[name] for name in sorted(names, key=lambda name: int(name.split("-")[1]))}
+        header = f"{spark.range(1).select(record_text(F.lit(headers))).first()[0]}\n".encode()
+        folders.write_file(spark, f"{staged}/header", header)
+        parts = {"header": len(header), **parts}
+        return written.get["rows"], sum(parts.values()), join_parts(spark, staged, parts, path)
 
 
 def record_text(fields: Column) -> Column:

@@ -1,7 +1,6 @@
 """Files and folders on any file system that Spark can read."""
 
-import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +13,23 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def address_of(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and authority of its file system, so that it means the same place to every executor."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path is the operating system's, whose files can be written at any offset."""
+    return address_of(spark, path).startswith("file:")
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the path's file system offers :func:`concatenate`."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.hasPathCapability(hadoop_path, "fs.capability.paths.concat")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, hadoop_path = locate(spark, path)
@@ -40,6 +56,12 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file that lies directly in a folder, by name."""
+    file_system, hadoop_path = locate(spark, folder)
+    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(hadoop_path)}
+
+
 def chunks(spark: SparkSession, path: str, size: int) -> Iterator[bytes]:
     """A file's bytes from its start, ``size`` at a time, unpacked if its name says that it is compressed."""
     file_system, hadoop_path = locate(spark, path)
@@ -50,27 +72,30 @@ def chunks(spark: SparkSession, path: str, size: int) -> Iterator[bytes]:
             yield bytes(chunk)
 
 
-def concatenate(spark: SparkSession, head: bytes, parts: Iterable[str], target: str) -> tuple[int, int]:
-    """Write ``head`` and the bytes of ``parts`` as one file, and return its size and CRC-32.
-
-    The bytes pass through one small buffer. The file takes the place of an older one only once it is complete.
-    """
-    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
-    hadoop, (folder, _, name) = jvm.org.apache.hadoop, target.rpartition("/")
-    file_system, draft = locate(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
-    # The local file system would leave a checksum file beside the target.
-    plain_system = file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system
-    checksum = jvm.java.util.zip.CRC32()
-    with closing(jvm.java.util.zip.CheckedOutputStream(plain_system.create(draft), checksum)) as stream:
-        stream.write(head)
-        for part in parts:
-            part_system, part_path = locate(spark, part)
-            with closing(part_system.open(part_path)) as content:
-                content.transferTo(stream)
-
-    replacing = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
-    replacing[0] = hadoop.fs.Options.Rename.OVERWRITE
-    size = plain_system.getFileStatus(draft).getLen()
-    context = hadoop.fs.FileContext.getFileContext(file_system.getUri(), settings)
-    context.rename(draft, locate(spark, target)[1], replacing)
-    return size, checksum.getValue()
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, hadoop_path = locate(spark, path)
+    # The local file system would leave a checksum file beside it, which tasks that add to it could not keep right.
+    plain_system = file_system.getRawFileSystem() if is_mounted(spark, path) else file_system
+    with closing(plain_system.create(hadoop_path, False)) as stream:
+        stream.write(content)
+
+
+def concatenate(spark: SparkSession, path: str, others: Sequence[str]) -> None:
+    """Have the storage move the blocks of ``others``, in the same folder, to the end of the file at ``path``."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.concat(hadoop_path, _array(spark, "Path", [locate(spark, other)[1] for other in others]))
+
+
+def replace(spark: SparkSession, draft: str, target: str) -> None:
+    """Rename a file in one step, in place of any older one."""
+    hadoop, (file_system, source) = spark._jvm.org.apache.hadoop.fs, locate(spark, draft)
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(source, locate(spark, target)[1], _array(spark, "Options$Rename", [hadoop.Options.Rename.OVERWRITE]))
+
+
+def _array(spark: SparkSession, class_name: str, items: Sequence[JavaObject]) -> JavaObject:
+    array = spark.sparkContext._gateway.new_array(getattr(spark._jvm.org.apache.hadoop.fs, class_name), len(items))
+    for at, item in enumerate(items):
+        array[at] = item
+    return array
