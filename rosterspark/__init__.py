@@ -1,5 +1,6 @@
 """Turn the extracts of a student information system into school rosters, with PySpark."""
 
+from rosterspark.changes.refresh import run_refresh
 from rosterspark.plans.delivery import Delivery, SourceError
 from rosterspark.plans.export import ExportReport, run_export, write_roster
 from rosterspark.plans.roster import Roster
@@ -20,5 +21,6 @@ __all__ = [
     "build_session",
     "load_profile",
     "run_export",
+    "run_refresh",
     "write_roster",
 ]

@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.changes import deltas, schedule, students
-from rosterspark.plans.table_folder import Folder, profile_of, roster_of
+from rosterspark.changes.refresh import run_refresh
+from rosterspark.plans.export import written_records
+from rosterspark.plans.table_folder import Folder, date_of, profile_of, roster_of
 from rosterspark.profiles import STUDENTS
 from rosterspark.scratch import Scratch, output_or_scratch
 from rosterspark.sources.csv_output import write_csv
@@ -29,6 +31,15 @@ def schedule_merge(spark: SparkSession, folder: Folder, output: str | None = Non
     return schedule.held_seats(write_table(merged, f"{output_or_scratch(spark, output)}/schedule"))
 
 
+def roster_refresh(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
+    """Export everything as both change feeds have left it, and return each written record's CSV text."""
+    output, profile = output_or_scratch(spark, output), profile_of(folder)
+    sources = {role: read_table(spark, folder, role) for role in profile.file_roles.values()}
+    feeds = (read_table(spark, folder, name) for name in (SCHEDULE_CHANGES, DEMOGRAPHIC_UPDATES))
+    run_refresh(spark, profile, sources, *feeds, output, as_of=date_of(folder))
+    return written_records(spark, output)
+
+
 def section_daily_headcounts(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each section's headcount at the end of every day on which students added or dropped it."""
     return schedule.daily_headcounts(*_schedule_and_changes(spark, folder))

@@ -1,4 +1,4 @@
-"""The command line: check or export a district's files, export a table of uploads, or run any other job."""
+"""The command line: check, export or refresh a district's files, export a table of uploads, or run any other job."""
 
 import argparse
 import datetime
@@ -11,8 +11,9 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from rosterspark.changes.refresh import run_refresh
 from rosterspark.plans.delivery import SourceError
-from rosterspark.plans.export import check_folder, run_export
+from rosterspark.plans.export import ExportReport, check_folder, run_export
 from rosterspark.plans.table_folder import Folder, TableFolder
 from rosterspark.profiles import ProfileError, built_in_profiles, load_profile
 from rosterspark.scratch import Scratch
@@ -78,13 +79,20 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--output", required=True, help="the folder for the list")
     check.set_defaults(command=_check)
 
-    export = commands.add_parser("export", parents=[reading], help="turn delimited extracts into the five outputs")
-    export.add_argument("--output", required=True, help="the folder for the outputs")
-    export.add_argument("--single-files", metavar="FOLDER", help="also write <Entity>.csv files to this folder")
-    export.add_argument("--as-of", type=datetime.date.fromisoformat, help="the date to use if no year is stated")
-    export.add_argument("--strict", action="store_true", help="fail on a missing or unreadable source")
+    writing = argparse.ArgumentParser(add_help=False, parents=[reading])
+    writing.add_argument("--output", required=True, help="the folder for the outputs")
+    writing.add_argument("--single-files", metavar="FOLDER", help="also write <Entity>.csv files to this folder")
+    writing.add_argument("--as-of", type=datetime.date.fromisoformat, help="the date to use if no year is stated")
+    writing.add_argument("--strict", action="store_true", help="fail on a missing or unreadable source")
+
+    export = commands.add_parser("export", parents=[writing], help="turn delimited extracts into the five outputs")
     export.set_defaults(command=_export)
 
+    refresh = commands.add_parser("refresh", parents=[writing], help="export the extracts with later changes applied")
+    refresh.add_argument("--changes", required=True, help="the Parquet table of the schedule's adds and drops")
+    refresh.add_argument("--updates", required=True, help="the Parquet table of demographic edits")
+    refresh.set_defaults(command=_refresh)
+
     uploads = commands.add_parser("export-uploads", help="export every upload in a table to a folder of its own")
     uploads.add_argument("--uploads", required=True, help="the Parquet table of uploads")
     uploads.add_argument("--files", required=True, help="the Parquet table of their files")
@@ -113,17 +121,22 @@ def _check(options: argparse.Namespace) -> None:
 
 
 def _export(options: argparse.Namespace) -> None:
+    profile = load_profile(options.profile)
+    _print_counts(run_export(build_session(), profile, options.input, options.output, **_export_settings(options)))
+
+
+def _refresh(options: argparse.Namespace) -> None:
     profile, spark = load_profile(options.profile), build_session()
-    report = run_export(
-        spark,
-        profile,
-        options.input,
-        options.output,
-        as_of=options.as_of,
-        strict=options.strict,
-        options=ReadOptions(options.encoding, tuple(options.null_text)),
-        single_files=options.single_files,
-    )
+    feeds = map(spark.read.parquet, (options.changes, options.updates))
+    _print_counts(run_refresh(spark, profile, options.input, *feeds, options.output, **_export_settings(options)))
+
+
+def _export_settings(options: argparse.Namespace) -> dict[str, object]:
+    reading = ReadOptions(options.encoding, tuple(options.null_text))
+    return {"as_of": options.as_of, "strict": options.strict, "options": reading, "single_files": options.single_files}
+
+
+def _print_counts(report: ExportReport) -> None:
     for entity, count in report.row_counts.items():
         print(f"{entity}: {count or 'skipped'}")
 

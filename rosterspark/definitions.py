@@ -2,8 +2,8 @@
 
 Each definition is a file ``<package>/sql/<name>.sql`` beside the query's code. It reads the source
 tables under their names and other definitions as ``$name``. ``${name with this as that}`` is the
-definition ``name``, computed from ``this`` wherever it would read ``that``. ``$SPACE`` is the text of
-all white space characters.
+definition ``name``, computed from ``this`` wherever it would read ``that``; commas separate several such
+swaps. ``$SPACE`` is the text of all white space characters.
 """
 
 import re
@@ -13,7 +13,7 @@ from importlib import resources
 from rosterspark.functions.text import WHITE_SPACE
 
 _SPACE = "(" + " || ".join(f"chr({ord(character)})" for character in WHITE_SPACE) + ")"
-_MENTION = re.compile(r"\$(\w+)|\$\{(\w+) with (\w+) as (\w+)\}")
+_MENTION = re.compile(r"\$(\w+)|\$\{(\w+) with ([\w ,]+)\}")
 
 
 def definition(name: str, **swapped: str) -> str:
@@ -26,8 +26,11 @@ def definition(name: str, **swapped: str) -> str:
         return step
 
     def resolve(mention: re.Match[str]) -> str:
-        step, varied, this, that = mention.groups()
-        return include(step) if step else f"({definition(varied, **{that: definition(this)})})"
+        step, varied, swaps = mention.groups()
+        if step:
+            return include(step)
+        others = {that: definition(this) for this, that in re.findall(r"(\w+) as (\w+)", swaps)}
+        return f"({definition(varied, **others)})"
 
     include(name)
     clauses = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())

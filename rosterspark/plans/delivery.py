@@ -142,8 +142,13 @@ class Delivery:
 
     def with_class_source(self, role: str, table: DataFrame) -> "Delivery":
         """The same delivery, in the same school year, with ``table`` in place of one extract."""
-        replaced = {self.profile.class_sources[role]: Extract.of(table)}
-        return Delivery(self.spark, self.profile, lambda file: replaced.get(file) or self.extract(file), year=self.year)
+        return self.with_extracts({self.profile.class_sources[role]: Extract.of(table)})
+
+    def with_extracts(self, replaced: Mapping[str, Extract]) -> "Delivery":
+        """The same delivery, in the same school year, with other extracts for some of its files."""
+        other = Delivery(self.spark, self.profile, lambda file: replaced.get(file) or self.extract(file), year=self.year)
+        other.files = self.files
+        return other
 
     def school_year(self) -> DataFrame:
         """One row with the school year, where it came from and its dates."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rosterspark.operators.first_rows import stack
 from rosterspark.plans.delivery import Delivery
 from rosterspark.plans.roster import Roster
-from rosterspark.plans.single_files import write_single_files
+from rosterspark.plans.single_files import OrderedRoster, write_single_files
 from rosterspark.profiles import ENTITIES, Profile, load_profile
 from rosterspark.scratch import Scratch
 from rosterspark.session import side_by_side
@@ -64,18 +64,35 @@ def run_export(
     instead of counting as empty. Records that were dropped from the files are listed in :data:`DROPPED_FOLDER`.
     ``single_files`` is a folder that gets each entity as one file as well.
     """
-    profile = load_profile(profile) if isinstance(profile, str) else profile
     with Scratch(spark) as scratch:
-        if isinstance(sources, str):
-            delivery = Delivery.from_files(scratch, sources, profile, as_of=as_of, strict=strict, options=options)
-        else:
-            delivery = Delivery.from_frames(spark, sources, profile, as_of=as_of, strict=strict)
-        roster = Roster(delivery, scratch)
-        report = write_roster(roster, output)
-        _list_dropped(delivery, output)
-        if single_files:
-            write_single_files(roster, single_files)
-        return report
+        delivery = open_delivery(scratch, profile, sources, as_of=as_of, strict=strict, options=options)
+        return export_delivery(delivery, scratch, output, single_files)
+
+
+def open_delivery(
+    scratch: Scratch,
+    profile: Profile | str,
+    sources: str | Mapping[str, DataFrame],
+    *,
+    as_of: datetime.date | None,
+    strict: bool,
+    options: ReadOptions | None,
+) -> Delivery:
+    """The delivery that the arguments of :func:`run_export` describe."""
+    profile = load_profile(profile) if isinstance(profile, str) else profile
+    if isinstance(sources, str):
+        return Delivery.from_files(scratch, sources, profile, as_of=as_of, strict=strict, options=options)
+    return Delivery.from_frames(scratch.spark, sources, profile, as_of=as_of, strict=strict)
+
+
+def export_delivery(delivery: Delivery, scratch: Scratch, output: str, single_files: str | None) -> ExportReport:
+    """Write the entities, the list of dropped records and, if a folder is given for them, the single files."""
+    roster = OrderedRoster(delivery, scratch) if single_files else Roster(delivery, scratch)
+    report = write_roster(roster, output)
+    _list_dropped(delivery, output)
+    if single_files:
+        write_single_files(roster, single_files)
+    return report
 
 
 def check_folder(

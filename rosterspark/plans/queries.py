@@ -12,7 +12,7 @@ from rosterspark.plans import blends, classes, enrollments, variants
 from rosterspark.plans.export import describe_fields, entity_folder, write_roster, written_records
 from rosterspark.plans.mapping import student_status
 from rosterspark.plans.roster import Roster, column_name
-from rosterspark.plans.single_files import write_single_files
+from rosterspark.plans.single_files import OrderedRoster, write_single_files
 from rosterspark.plans.table_folder import Folder, roster_of
 from rosterspark.profiles import CLASSES, ENROLLMENTS, FAMILY, STAFF, STUDENTS, load_example, load_profile
 from rosterspark.scratch import output_or_scratch
@@ -31,7 +31,7 @@ def roster_export_custom_profile(spark: SparkSession, folder: Folder, output: st
 
 def roster_file_delivery(spark: SparkSession, folder: Folder, output: str | None = None) -> DataFrame:
     """Write each entity as one reproducible CSV file, and return a manifest with sizes and checksums."""
-    with roster_of(spark, folder) as roster:
+    with OrderedRoster(roster_of(spark, folder).delivery) as roster:
         return write_single_files(roster, output_or_scratch(spark, output))
 
 

@@ -13,8 +13,8 @@ from rosterspark.plans.blends import Blends
 from rosterspark.plans.classes import all_classes
 from rosterspark.plans.delivery import Delivery
 from rosterspark.plans.enrollments import all_enrollments, student_claims
-from rosterspark.plans.inputs import ClassInputs
-from rosterspark.plans.mapping import map_entity
+from rosterspark.plans.inputs import CLASS_HEADERS, ClassInputs
+from rosterspark.plans.mapping import PEOPLE_HEADERS, map_entity
 from rosterspark.profiles import CLASSES, ENROLLMENTS, FAMILY, STAFF, STUDENTS, FieldRule, Profile
 from rosterspark.scratch import Scratch
 
@@ -92,6 +92,11 @@ class Roster:
         return project(rows, [], derived_fields(self.delivery, entity, rows))
 
 
+def headers_read(profile: Profile) -> set[str]:
+    """Every source header that an export under the profile may read."""
+    return {*CLASS_HEADERS, *PEOPLE_HEADERS, *profile.named_headers}
+
+
 def derived_fields(delivery: Delivery, entity: str, rows: DataFrame) -> Columns:
     """The declared fields of Classes or Enrollments; a field that ``rows`` cannot fill stays empty."""
 

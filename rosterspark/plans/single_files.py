@@ -1,5 +1,7 @@
 """The roster as five plain CSV files for upload, the same byte for byte however the sources are stored."""
 
+from functools import cached_property
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -17,7 +19,47 @@ _MANIFEST = pa.schema({"file_name": pa.string(), **dict.fromkeys(("row_count", "
 _ORDER = ("priority", "session_key", "row_no")
 
 
-def write_single_files(roster: Roster, folder: str) -> DataFrame:
+class OrderedRoster(Roster):
+    """A roster that knows each record's place in its file.
+
+    Classes and Enrollments are derived once, into tables that serve the part files and the single files alike.
+    """
+
+    @cached_property
+    def classes(self) -> DataFrame:
+        return self._ordered_classes.drop(*_ORDER)
+
+    @cached_property
+    def enrollments(self) -> DataFrame:
+        return self._ordered_enrollments.drop(*_ORDER)
+
+    def ordered(self, entity: str) -> DataFrame:
+        """An entity's fields after those of the order columns that it needs."""
+        if entity not in (CLASSES, ENROLLMENTS):
+            return map_entity(self.delivery, entity, "row_no")
+        rows = self._ordered_classes if entity == CLASSES else self._ordered_enrollments
+        order = [key for key in _ORDER if key in rows.columns]
+        return project(rows, order, derived_fields(self.delivery, entity, rows.drop(*order)))
+
+    @cached_property
+    def _ordered_classes(self) -> DataFrame:
+        rows = all_classes(self.blends)
+        return self.scratch.table("classes", rows.withColumn("priority", rows.class_kind != HOMEROOM))
+
+    @cached_property
+    def _ordered_enrollments(self) -> DataFrame:
+        groups = [
+            self.inputs.if_scheduled(enrollments.homeroom_student_claims(self.inputs)),
+            self.inputs.if_scheduled(enrollments.homeroom_teacher_claims(self.inputs)),
+            enrollments.subject_student_claims(self.blends),
+            enrollments.blend_teacher_claims(self.blends, "session_key"),
+            enrollments.subject_teacher_claims(self.blends),
+        ]
+        rows = keep_first(stack_by_priority(groups), enrollments.ENROLLMENT_KEY, [*_ORDER, "school_id"], _ORDER)
+        return self.scratch.table("enrollments", rows)
+
+
+def write_single_files(roster: OrderedRoster, folder: str) -> DataFrame:
     """Write ``<folder>/<Entity>.csv``, and return each file's ``file_name, row_count, byte_count, checksum``.
 
     Records follow the first source row that yields them. Classes has homerooms first. Enrollments has homeroom
@@ -31,30 +73,6 @@ def write_single_files(roster: Roster, folder: str) -> DataFrame:
         return written and dict(zip(_MANIFEST.names, (name, *written), strict=True))
 
     spark = roster.delivery.spark
-    planned = ((f"{entity}.csv", _with_order(roster, entity)) for entity in roster.delivery.exportable())
+    planned = ((f"{entity}.csv", roster.ordered(entity)) for entity in roster.delivery.exportable())
     entries = list(filter(None, side_by_side(spark, write, planned)))
     return spark.createDataFrame(pa.Table.from_pylist(entries, _MANIFEST))
-
-
-def _with_order(roster: Roster, entity: str) -> DataFrame:
-    """An entity's fields after those of the order columns that it needs."""
-    if entity == CLASSES:
-        rows = all_classes(roster.blends)
-        rows = rows.withColumn("priority", rows.class_kind != HOMEROOM)
-    elif entity == ENROLLMENTS:
-        rows = keep_first(_claims_by_group(roster), enrollments.ENROLLMENT_KEY, [*_ORDER, "school_id"], _ORDER)
-    else:
-        return map_entity(roster.delivery, entity, "row_no")
-    return project(rows, [key for key in _ORDER if key in rows.columns], derived_fields(roster.delivery, entity, rows))
-
-
-def _claims_by_group(roster: Roster) -> DataFrame:
-    return stack_by_priority(
-        [
-            enrollments.homeroom_student_claims(roster.inputs),
-            enrollments.homeroom_teacher_claims(roster.inputs),
-            enrollments.subject_student_claims(roster.blends),
-            enrollments.blend_teacher_claims(roster.blends, "session_key"),
-            enrollments.subject_teacher_claims(roster.blends),
-        ]
-    )

@@ -32,9 +32,14 @@ def profile_of(folder: Folder, usual: Profile | None = None) -> Profile:
     return _described(folder).profile or usual or load_profile("standard")
 
 
+def date_of(folder: Folder) -> datetime.date | None:
+    """The date that stands in for today, if any."""
+    return _described(folder).as_of
+
+
 def roster_of(spark: SparkSession, folder: Folder, usual: Profile | None = None) -> Roster:
     """The roster of the folder's extracts."""
-    return Roster.from_tables(spark, str(folder), profile_of(folder, usual), _described(folder).as_of)
+    return Roster.from_tables(spark, str(folder), profile_of(folder, usual), date_of(folder))
 
 
 def _described(folder: Folder) -> TableFolder:

@@ -4,8 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from rosterspark.operators.columns import Columns, switch
-from rosterspark.plans.inputs import CLASS_HEADERS
-from rosterspark.plans.mapping import PEOPLE_HEADERS
+from rosterspark.plans.roster import headers_read
 from rosterspark.profiles import Profile, built_in_profiles
 from rosterspark.sources.extracts import Extract
 
@@ -15,7 +14,7 @@ class UploadRules:
 
     def __init__(self, profiles: Sequence[Profile] | None = None) -> None:
         self.profiles = profiles or built_in_profiles()
-        self.headers = {*CLASS_HEADERS, *PEOPLE_HEADERS}.union(*(each.named_headers for each in self.profiles))
+        self.headers = set().union(*map(headers_read, self.profiles))
         # Once the files are found, the first of several profiles with the same rules stands in for them all.
         self.stand_ins = {each.name: next(filter(each.has_rules_of, self.profiles)).name for each in self.profiles}
         self.distinct = [each for each in self.profiles if each.name in self.stand_ins.values()]

@@ -5,9 +5,11 @@ import re
 
 import pytest
 
+from rosterspark import run_export
 from rosterspark.cli import table_queries
 from rosterspark.plans import queries
 from rosterspark.session import side_by_side
+from rosterspark.sources.tables import EXTRACT_TABLES
 from rosterspark.uploads import queries as uploads
 from rosterspark.uploads import ranges
 from tests.support import plan_of, settings
@@ -78,6 +80,15 @@ def test_enrollments_take_four_scans_of_the_schedule(spark, small_tables, run_pl
     assert sum(plan.sparkPlan().toString().count("student_schedule.parquet") for plan in run_plans) == 4
 
 
+def test_single_files_take_no_further_scan_of_the_schedule(spark, small_tables, run_plans, tmp_path):
+    sources, scans = {role: spark.read.parquet(f"{small_tables}/{role}.parquet") for role in EXTRACT_TABLES}, []
+    for single_files in (None, str(tmp_path / "upload")):
+        run_plans.clear()
+        run_export(spark, "standard", sources, str(tmp_path / "output"), single_files=single_files)
+        scans.append(sum(plan.sparkPlan().toString().count("student_schedule.parquet") for plan in run_plans))
+    assert scans == [5, 5]
+
+
 def test_a_job_reads_only_the_columns_it_needs(spark, small_tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(queries.section_grades(spark, small_tables))
