@@ -1,12 +1,15 @@
 """Classes of near-duplicate documents: those that a chain of similar pairs connects.
 
 1. Equal texts become one node, and nodes that share an Order MinHash sketch form a bucket.
-2. Each node is aligned with one other, the most central of its buckets. That joins up groups of copies of any size.
-3. Some buckets still span several classes, mostly because of a passage that unrelated texts share. Their nodes
-   meet again by their rarest k-mers, where no similar pair can fail to meet (Xiao et al., "Efficient similarity
-   joins for near-duplicate detection", 2008), and only pairs from different classes are aligned.
-
-So no bucket is capped or expanded into all of its pairs, and yet no similar pair that shares a sketch is lost.
+2. Each node is aligned with one other, its *hub*: the most central node in most of its buckets. That joins up groups
+   of copies of any size.
+3. Some buckets still span several classes, mostly because of a passage that unrelated texts share. A node leaves them
+   if the k-mers of all other classes together cover too few of its words.
+4. The rest compare their sketches, a tile at a time, and align only the candidates from different classes. Each pair is
+   looked at in just one bucket and one pass, and never if it was rejected in step 2.
+
+So no bucket is capped or expanded into its pairs, no similar candidate is lost, and no pair is aligned twice. Texts made
+of the same passages in different orders do reach step 4 together, where their sketches are compared pair by pair.
 The documents are scanned more than once, so they should be a stored table.
 """
 
@@ -14,29 +17,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.llm.batches import binary_array, bytes_of, slices
-from rosterspark.llm.order_minhash import ROUNDING, OrderMinHash, labelled
+from rosterspark.llm.order_minhash import ROUNDING, WORD, OrderMinHash, hashed_words
 from rosterspark.llm.screening import screened
 from rosterspark.llm.tables import texts_of
+from rosterspark.llm.tiles import TILE, matrix_of, sides, tiled
 from rosterspark.operators.components import component_names, renamed
 from rosterspark.operators.joins import lookup
 from rosterspark.scratch import Scratch
 
-# In step 3, about so many nodes under one k-mer look for partners in the first pass, and that many times more in each
+# In step 4, about so many nodes of a bucket look for partners in the first pass, and that many times more in each
 # further pass. What they link up is not compared again.
-PIVOTS = 32
-_NODES_PER_SALT = 256
+PIVOTS = 16
+_BLOCK_NODES = 256
+
+# A node's kind says whether it is a pivot, and whether it is outside its bucket's largest class. Two nodes meet if
+# between them they are both.
+_PIVOT, _OUTSIDER, _BOTH = 1, 2, 3
+_PARTNERS = [[other for other in range(_BOTH + 1) if kind | other == _BOTH] for kind in range(_BOTH + 1)]
 
 
 def near_duplicate_classes(documents: DataFrame, scratch: Scratch, method: OrderMinHash = OrderMinHash()) -> DataFrame:
     """``doc_id, class_id, class_size, kept`` for every row. A class is named by its lowest ID, which is ``kept``.
 
     Case, white space and punctuation around words do not matter. Null and blank texts form one class, and a text
-    of under k words is similar only to its equals. Repeated rows each count and get the same answer; a null ID
-    ranks last. Other columns are ignored, and no rows give no rows.
+    of under k words is similar only to its equals. A text of any length is sketched and aligned whole. Repeated
+    rows each count and get the same answer; a null ID ranks last. Other columns are ignored, and no rows give no rows.
     """
     rows = _named_rows(documents, scratch, method)
     classified = lookup(rows, _classes(rows), ["name"])
@@ -61,16 +70,18 @@ def _named_rows(documents: DataFrame, scratch: Scratch, method: OrderMinHash) ->
     """``doc_id, node, name`` for every row. The rows of a class share a name."""
     texts = texts_of(documents).withColumn("node", _node())
     rows = scratch.table("sketches", _sketches(texts, method))
-    members = _bucket_members(rows, scratch)
+    members = _bucket_members(rows, method, scratch)
     likely = screened(texts, members, "node", scratch).where("may_match").dropDuplicates(["node"])
-    kmers = scratch.table("kmers", _kmers(likely.join(members.select("node").distinct(), "node"), method))
+    words = scratch.table("words", _words(likely.join(members.select("node").distinct(), "node")))
 
-    with_hubs = members.where("node != hub").selectExpr("node AS low", "hub AS high").distinct()
-    names = component_names(_aligned(with_hubs, kmers, method), scratch)
-    unsettled = _unsettled(scratch.table("named", renamed(members.withColumn("name", F.col("node")), "name", names)))
-    later_names = _settle(_rare_kmers(kmers.join(unsettled, "node"), method, scratch), kmers, method, scratch)
+    hubs = scratch.table("hubs", _hubs(members, method))
+    names = scratch.table("names", component_names(_aligned(hubs.toDF("low", "high"), words, method), scratch))
+    named = lookup(renamed(members.selectExpr("bucket", "node", "node AS name"), "name", names), hubs, ["node"])
+    unsettled = scratch.table("unsettled", _unsettled(scratch.table("named", named), method))
+    hopeful = scratch.table("hopeful", _with_reach(scratch.table("open", words.join(unsettled, "node")), method))
+    later_names = _settle(hopeful, method, scratch)
 
-    final_names = kmers.selectExpr("node", "node AS name")
+    final_names = words.selectExpr("node", "node AS name")
     for renaming in [names, *later_names]:
         final_names = renamed(final_names, "name", renaming)
     return scratch.table("classified", renamed(rows.selectExpr("doc_id", "node", "node AS name"), "name", final_names))
@@ -87,130 +98,161 @@ def _node() -> Column:
     return F.expr("unhex(left(sha2(coalesce(text, ''), 256), 32))")
 
 
-def _bucket_members(rows: DataFrame, scratch: Scratch) -> DataFrame:
-    """``bucket, size, node`` for the buckets of two or more, and the node's ``hub``: the most central that it meets.
+def _bucket_members(rows: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
+    """``bucket, node, standing`` for the buckets of two or more, and the nodes that are in enough of those.
 
-    The node in the fullest buckets has the fewest edits of its own, and so is the likeliest to be similar.
+    The node in the fullest buckets has the fewest edits of its own, and so the highest standing.
     """
-    everyone = rows.select("node", "sketches").distinct().select("node", F.explode("sketches").alias("bucket"))
-    shared = everyone.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1")
-    standing = F.struct(F.sum("size").over(Window.partitionBy("node")), "node")
-    members = scratch.table("members", lookup(everyone, shared, ["bucket"], "inner").withColumn("standing", standing))
-    hubs = members.groupBy("bucket").agg(F.max("standing").alias("best"))
-    hub = F.max("best").over(Window.partitionBy("node"))["node"]
-    return scratch.table("hubs", lookup(members, hubs, ["bucket"]).select("bucket", "size", "node", hub.alias("hub")))
+    everyone = rows.select("node", F.explode("sketches").alias("bucket"))
+    repeated = everyone.groupBy("bucket").count().where("count > 1")
+    likely = screened(everyone, repeated, "bucket", scratch).where("may_match").select("bucket", "node")
+    likely = scratch.table("likely", likely.distinct())
+    shared = lookup(likely, likely.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
+    nodes = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("standing"))
+    enough = nodes.where(F.size("buckets") >= method.min_shared)
+    return scratch.table("members", enough.select(F.explode("buckets").alias("bucket"), "node", "standing"))
+
 
+def _hubs(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``node, hub``. A hub has a higher standing than its node, so no pair comes twice."""
+    leaders = members.groupBy("bucket").agg(F.expr("max(struct(standing, node)).node AS hub"))
+    votes = lookup(members, leaders, ["bucket"]).where("node != hub").groupBy("node", "hub").count()
+    return votes.where(F.col("count") >= method.min_shared).groupBy("node").agg(F.expr("max(struct(count, hub)).hub AS hub"))
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """``node, name`` in the buckets that span several classes, but for those of two nodes that were just aligned."""
-    was_aligned = "max(size) = 2 AND (min_by(hub, node) = max(node) OR max_by(hub, node) = min(node))"
-    buckets = members.groupBy("bucket").agg(F.expr(f"min(name) != max(name) AND NOT ({was_aligned}) AS is_open"))
-    return lookup(members, buckets.where("is_open"), ["bucket"], "semi").select("node", "name").distinct()
 
+def _unsettled(members: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``node, name, hub`` of the nodes in enough buckets that span several classes."""
+    name = F.xxhash64("name")
+    buckets = members.groupBy("bucket").agg((F.min(name) != F.max(name)).alias("is_open"))
+    counts = lookup(members, buckets.where("is_open"), ["bucket"], "semi").groupBy("node", "name", "hub").count()
+    return counts.where(F.col("count") >= method.min_shared).drop("count")
 
-def _rare_kmers(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
-    """``kmer, node, name, size, rest`` for the labelled k-mers that could be the rarest that a similar pair shares.
 
-    ``rest`` counts a node's k-mers that are at least as common, and so bounds the matches of such a pair.
+def _with_reach(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The nodes that may be similar to another class, with their ``size`` in words and their ``reach``.
+
+    That is how many of the words lie in a k-mer of some other class, which bounds the matches of any alignment.
     """
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "kmers"):
-            kmers, offsets = _unpacked(batch["kmers"])
-            lists = pa.ListArray.from_arrays(offsets, labelled(kmers, offsets).view(np.int64))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "words"):
+            kmers, offsets = method.kmers(*_unpacked(batch["words"]))
+            lists = pa.ListArray.from_arrays(offsets, kmers.view(np.int64))
             yield batch.select(["node", "name"]).append_column("kmers", lists)
 
-    lists = scratch.table("labelled", nodes.mapInArrow(label, "node binary, name binary, kmers array<long>"))
-    uses = lists.withColumn("size", F.size("kmers")).withColumn("kmer", F.explode("kmers")).drop("kmers")
-    common = uses.groupBy("kmer").agg(F.expr("count(*) AS frequency")).where("frequency > 1")
-    rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "kmer"))
-    ranked = lookup(uses, common, ["kmer"], "inner").withColumn("rest", rest).drop("frequency")
-    rare = scratch.table("rare", ranked.where(F.col("rest") >= method.threshold * F.col("size") - ROUNDING))
-    shortest = rare.groupBy("kmer").agg(F.expr("min(size) AS other_size"))
-    return lookup(rare, shortest, ["kmer"]).where(_may_match("rest", method)).drop("other_size")
+    lists = nodes.select("node", "name", "words").mapInArrow(cut, "node binary, name binary, kmers array<long>")
+    uses = lists.selectExpr("node", "xxhash64(name) AS name", "posexplode(kmers) AS (position, kmer)")
+    crossing = uses.groupBy("kmer").agg(F.expr("min(name) != max(name) AS crosses")).where("crosses")
+    starts = lookup(uses, crossing, ["kmer"], "semi").groupBy("node").agg(F.expr("sort_array(collect_list(position)) AS at"))
+    gains = f"transform(at, (start, place) -> least({method.k}, get(at, place + 1) - start))"
+    reaches = starts.selectExpr("node", f"aggregate({gains}, 0, (total, gain) -> total + gain) AS reach")
+    sized = nodes.join(reaches, "node").withColumn("size", F.expr(f"length(words) DIV {WORD.itemsize}"))
+    return sized.where(F.col("reach") >= method.threshold * F.col("size") - ROUNDING)
 
 
-def _settle(entries: DataFrame, kmers: DataFrame, method: OrderMinHash, scratch: Scratch) -> list[DataFrame]:
-    """The renamings that join all similar nodes which share a rare k-mer.
+def _settle(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> list[DataFrame]:
+    """The renamings that join all similar candidates.
 
-    Of two nodes in different classes, at least one is outside the largest class under that k-mer. These outsiders
-    take turns as pivots, and leave once they have been compared with all possible partners.
+    The nodes of a bucket take turns as pivots, and leave it once they have met all its nodes of other classes.
     """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "words"):
+            described, rows = batch.drop_columns(["name", "words"]), np.arange(len(batch) + 1)
+            found = method.sketch(*_unpacked(batch["words"]))
+            for name, values in found._asdict().items():
+                described = described.append_column(name, binary_array(values.ravel(), rows * values.shape[1]))
+            yield described.append_column("buckets", _as_lists(found.hashes))
+
+    schema = f"{nodes.drop('name', 'words').schema.toDDL()}, hashes binary, minima binary, buckets array<long>"
+    described = scratch.table("described", nodes.mapInArrow(describe, schema))
+    entries = described.join(nodes, "node").select(F.explode("buckets").alias("bucket"), "node", "name")
     renamings, pivots = [], PIVOTS
     while True:
-        entries, outsiders = scratch.counted_table("entries", _with_roles(entries, pivots), "outsider")
-        if not outsiders:
-            return renamings
-        links = _aligned(_pivot_pairs(entries, method), kmers, method).select("names.*")
-        renamings.append(scratch.table("names", component_names(links, scratch)))
-        if entries.where("outsider AND NOT pivot").isEmpty():
+        entries, waiting = scratch.counted_table("entries", _with_kinds(entries, pivots))
+        if not waiting:
             return renamings
-        entries = renamed(entries.where("NOT pivot").drop("outsider", "pivot"), "name", renamings[-1])
+        tiles = tiled(entries, _PARTNERS, _BLOCK_NODES, scratch).join(described.drop("buckets"), "node")
+        pairs = scratch.table("pairs", _candidates(tiles, method))
+        links = _aligned(pairs, nodes.select("node", "words"), method).selectExpr("low_name AS low", "high_name AS high")
+        renamings.append(scratch.table("names", component_names(links.distinct(), scratch)))
+        entries = renamed(entries.where(f"kind & {_PIVOT} = 0").drop("kind"), "name", renamings[-1])
         pivots *= PIVOTS
 
 
-def _with_roles(entries: DataFrame, pivots: int) -> DataFrame:
-    classes = entries.groupBy("kmer", "name").agg(F.expr("count(*) AS nodes"))
-    totals = classes.groupBy("kmer").agg(F.expr("sum(nodes) AS nodes"), F.expr("max(struct(nodes, name)) AS largest"))
-    return lookup(entries, totals.where("nodes > largest.nodes"), ["kmer"], "inner").selectExpr(
-        *entries.columns,
-        "name != largest.name AS outsider",
-        f"outsider AND (xxhash64(node) / pow(2, 64) + 0.5) * (nodes - largest.nodes) <= {pivots} AS pivot",
+def _with_kinds(entries: DataFrame, pivots: int) -> DataFrame:
+    """The entries of the buckets that span several classes, each with its ``kind``."""
+    classes = entries.groupBy("bucket", "name").agg(F.expr("count(*) AS nodes"))
+    totals = classes.groupBy("bucket").agg(F.expr("sum(nodes) AS nodes"), F.expr("max(struct(nodes, name)) AS largest"))
+    pivot = f"if((xxhash64(node) / pow(2, 64) + 0.5) * nodes <= {pivots}, {_PIVOT}, 0)"
+    return lookup(entries, totals.where("nodes > largest.nodes"), ["bucket"], "inner").selectExpr(
+        *entries.columns, f"{pivot} + if(name != largest.name, {_OUTSIDER}, 0) AS kind"
     )
 
 
-def _pivot_pairs(entries: DataFrame, method: OrderMinHash) -> DataFrame:
-    """A pivot first meets the distinct sizes and rests under its k-mer, and then only the nodes of those that fit."""
-    shape = ["kmer", "size", "rest"]
-    shapes = entries.groupBy(shape).agg(F.expr(f"ceil(count(*) / {_NODES_PER_SALT}) AS salts"))
-    described = (f"{name} AS other_{name}" for name in ("node", "name", "size", "rest"))
-    fitting = lookup(entries.where("pivot").selectExpr("kmer", *described), shapes, ["kmer"], "inner")
-    fitting = fitting.where(_may_match("least(rest, other_rest)", method))
-    repeated = fitting.withColumn("salt", F.expr("explode(sequence(0, salts - 1))")).drop("salts")
-    salted = lookup(entries, shapes, shape).withColumn("salt", F.expr("pmod(xxhash64(node, kmer), salts)"))
-    possible = salted.join(repeated, [*shape, "salt"]).where("name != other_name")
-    return possible.selectExpr(
-        "least(node, other_node) AS low",
-        "greatest(node, other_node) AS high",
-        "struct(least(name, other_name) AS low, greatest(name, other_name) AS high) AS names",
-    ).distinct()
+def _candidates(tiles: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``low, high, low_name, high_name`` of the pairs to align, each from the first bucket that it shares."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile, rows, columns = sides(tile)
+        kinds, sizes, reaches = (tile[name].to_numpy() for name in ("kind", "size", "reach"))
+        names, hashes = tile["name"].combine_chunks().dictionary_encode().indices.to_numpy(), matrix_of(tile, "hashes")
+        due = (rows < columns) & (kinds[rows] | kinds[columns] == _BOTH) & (names[rows] != names[columns])
+        ones, others = (np.broadcast_to(side, due.shape)[due] for side in (rows, columns))
+        for earlier in hashes.T[: hashes[0].view(np.int64).tolist().index(tile["bucket"][0].as_py())]:
+            apart = earlier[ones] != earlier[others]
+            ones, others = ones[apart], others[apart]
 
+        needed = method.threshold * np.maximum(sizes[ones], sizes[others]) - ROUNDING
+        kept = np.minimum(reaches[ones], reaches[others]) >= needed
+        kept &= (hashes[ones] == hashes[others]).sum(axis=1) >= method.min_shared
+        if kept.any():
+            minima = matrix_of(tile, "minima")
+            kept[kept] = method.in_same_order(minima[ones[kept]], minima[others[kept]])
+        ends = {"low": ones[kept], "high": others[kept]}
+        return pa.table({f"{end}_{name}": tile[name].take(at) for end, at in ends.items() for name in described})
 
-def _may_match(most_matches: str, method: OrderMinHash) -> Column:
-    return F.expr(most_matches) >= method.overlap_share * F.expr("size + other_size") - ROUNDING
+    described = ("node", "name", "hub")
+    schema = ", ".join(f"{end}_{name} binary" for end in ("low", "high") for name in described)
+    pairs = tiles.groupBy(*TILE).applyInArrow(compare, schema)
+    untried = pairs.where("NOT (low_hub <=> high_node OR high_hub <=> low_node)")
+    return untried.selectExpr("low_node AS low", "high_node AS high", "low_name", "high_name")
 
 
 def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            hashes = method.sketch(*method.kmers(batch["text"])).view(np.int64)
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * method.sketches, hashes.ravel())
-            yield batch.select(["doc_id", "node"]).append_column("sketches", lists)
+            hashes = method.sketch(*hashed_words(batch["text"])).hashes
+            yield batch.select(["doc_id", "node"]).append_column("sketches", _as_lists(hashes))
 
     return texts.mapInArrow(sketch, "doc_id long, node binary, sketches array<long>")
 
 
-def _kmers(texts: DataFrame, method: OrderMinHash) -> DataFrame:
+def _words(texts: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.record_batch({"node": batch["node"], "kmers": binary_array(*method.kmers(batch["text"]))})
+            yield pa.record_batch({"node": batch["node"], "words": binary_array(*hashed_words(batch["text"]))})
 
-    return texts.select("node", "text").mapInArrow(cut, "node binary, kmers binary")
+    return texts.select("node", "text").mapInArrow(cut, "node binary, words binary")
 
 
-def _aligned(pairs: DataFrame, kmers: DataFrame, method: OrderMinHash) -> DataFrame:
+def _aligned(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
     """Those of the pairs ``low, high`` that are similar."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "low_kmers"):
-            sides = (_unpacked(batch[side]) for side in ("low_kmers", "high_kmers"))
-            verdicts = map(method.similar, *(np.split(values, offsets[1:-1]) for values, offsets in sides))
-            yield batch.drop_columns(["low_kmers", "high_kmers"]).filter(pa.array(verdicts, pa.bool_()))
+        for batch in slices(batches, "low_words"):
+            ends = (_unpacked(batch[end]) for end in ("low_words", "high_words"))
+            verdicts = map(method.similar, *(np.split(values, offsets[1:-1]) for values, offsets in ends))
+            yield batch.drop_columns(["low_words", "high_words"]).filter(pa.array(verdicts, pa.bool_()))
+
+    with_low = lookup(pairs, words.toDF("low", "low_words"), ["low"], "inner")
+    return lookup(with_low, words.toDF("high", "high_words"), ["high"], "inner").mapInArrow(align, pairs.schema)
+
 
-    with_low = lookup(pairs, kmers.toDF("low", "low_kmers"), ["low"], "inner")
-    return lookup(with_low, kmers.toDF("high", "high_kmers"), ["high"], "inner").mapInArrow(align, pairs.schema)
+def _as_lists(hashes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, hashes.size + 1, hashes.shape[1]), hashes.view(np.int64).ravel())
 
 
-def _unpacked(kmers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = bytes_of(kmers)
-    return data.view(np.uint64), offsets // 8
+def _unpacked(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(words)
+    return data.view(WORD), offsets // WORD.itemsize

@@ -9,6 +9,7 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,63 +23,115 @@ _HASHES_AT_ONCE = 1 << 22
 _ROWS_PER_WINDOW = 1024
 # Keeps a product that is a whole number in exact arithmetic from being rounded up past it.
 ROUNDING = 1e-9
+# The points at which two texts' orders are compared, and by how much the share in order may fall short of the truth.
+_POINTS = 64
+_SAMPLING_SLACK = 0.1
+_NO_POSITION = 0xFFFFFFFF
+
+WORD = np.dtype(np.uint32)
+
+
+class Sketches(NamedTuple):
+    """A row for each text: its sketches' ``hashes``, and all their ``minima`` as a position above a 32-bit key."""
+
+    hashes: np.ndarray
+    minima: np.ndarray
+
+
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' normalised words, and the offsets that delimit the texts."""
+    words = words_of(texts)
+    hashes = np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, words.distinct)), WORD)
+    return hashes[words.places], words.offsets
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """``sketches`` sketches per text, each of ``minima`` k-mers of ``k`` words.
 
-    The similarity of two texts is the share of matches among the columns of the best alignment of their k-mers, in
-    which the only edits are insertions and deletions. It equals the k-mers' Jaccard similarity if the shared ones
-    are in the same order, and is less otherwise. At similarity s a sketch is shared with a probability of about
-    s to the power ``minima``, so the defaults overlook 3 in a million pairs that are just at the threshold.
+    The edit similarity of two texts is the share of the longer one's words that the best alignment matches. Only a
+    word that lies in a k-mer of both texts may be matched, so common words alone count for nothing.
+
+    Texts are candidates if they share ``min_shared`` sketches, and if most of their shared minima are in the same
+    order. The hardest pairs to find are those at the threshold whose edits are scattered at random, one word in nine:
+    the defaults overlook about one in a hundred of those, and one in a million with one word in twenty changed.
     """
 
     k: int = 5
-    minima: int = 4
-    sketches: int = 24
+    minima: int = 2
+    sketches: int = 48
+    min_shared: int = 2
     threshold: float = 0.8
 
-    @property
-    def overlap_share(self) -> float:
-        """The matches that similar texts have at least, as a share of the sum of their lengths."""
-        return self.threshold / (1 + self.threshold)
-
-    def kmers(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def kmers(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all texts' k-mers, and the offsets that delimit the texts. A shorter text is one k-mer."""
-        words = words_of(texts)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, words.distinct)), np.uint64)
-        padded = np.insert(hashes[words.places], np.repeat(words.offsets[1:], self.k - 1), 0)
-        combined = padded[: len(padded) - self.k + 1].copy()
-        for step in range(1, self.k):
-            combined *= _ODD
-            combined += padded[step : step + len(combined)]
-        counts = np.maximum(np.diff(words.offsets) - self.k + 1, 1)
-        starts = words.offsets[:-1] + (self.k - 1) * np.arange(len(texts))
+        combined = self._windows(np.insert(words, np.repeat(offsets[1:], self.k - 1), 0))
+        counts = np.maximum(np.diff(offsets) - self.k + 1, 1)
+        starts = offsets[:-1] + (self.k - 1) * np.arange(len(counts))
         return combined[ranges(starts, counts)], offsets_of(counts)
 
-    def sketch(self, kmers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """A row of sketch hashes for each text."""
+    def sketch(self, words: np.ndarray, offsets: np.ndarray) -> Sketches:
+        """The sketches of all texts."""
+        kmers, offsets = self.kmers(words, offsets)
         keys = (labelled(kmers, offsets) >> 32).astype(np.uint32)
-        chosen = np.stack([start + self._lowest(keys[start:end]) for start, end in pairwise(offsets)])
+        positions = np.stack([self._lowest(keys[start:end]) for start, end in pairwise(offsets)])
+        chosen = offsets[:-1, None, None] + positions
         in_text_order = kmers[np.sort(chosen, axis=1)]
         hashes = np.arange(self.sketches, dtype=np.uint64)
         for place in range(self.minima):
             hashes = scrambled(hashes * _ODD + in_text_order[:, place])
-        return hashes
+        minima = positions.astype(np.uint64) << 32 | keys[chosen]
+        return Sketches(hashes, minima.reshape(len(hashes), -1))
+
+    def in_same_order(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """For each two rows of minima, whether the shared ones keep their order over enough of the first text.
+
+        This aligns two texts in miniature. Evenly spaced points of the first are mapped to the second by the last
+        shared minimum before them, and all pairs find their longest ascending run of points together, by patience
+        sorting.
+        """
+        order, pairs = np.argsort(first, axis=1), np.arange(len(first))
+        first, second = (np.take_along_axis(side, order, axis=1) for side in (first, second))
+        shared = first.astype(np.uint32) == second.astype(np.uint32)
+        ours, theirs = ((side >> 32).astype(np.uint32) for side in (first, second))
+        places = np.where(shared, np.arange(shared.shape[1]), shared.argmax(axis=1, keepdims=True))
+        mapped = np.take_along_axis(theirs, np.maximum.accumulate(places, axis=1), axis=1)
+
+        piles = np.full((len(first), _POINTS), _NO_POSITION, np.uint32)
+        for points in np.linspace(ours[:, :1], ours[:, -1:], _POINTS, dtype=np.uint32):
+            images = mapped[pairs, np.count_nonzero(ours <= points, axis=1) - 1]
+            piles[pairs, np.count_nonzero(piles <= images[:, None], axis=1)] = images
+        return (piles < _NO_POSITION).mean(axis=1) >= self.threshold - _SAMPLING_SLACK
 
     def similar(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two k-mer sequences reach the threshold. The band widens until it holds every such alignment."""
-        needed = math.ceil(self.overlap_share * (len(first) + len(second)) - ROUNDING)
-        if min(len(first), len(second)) < needed or np.isin(first, second).sum() < needed:
+        """Whether two texts' words reach the threshold. The band widens until it holds every such alignment."""
+        needed = math.ceil(self.threshold * max(len(first), len(second)) - ROUNDING)
+        if min(len(first), len(second)) < max(needed, self.k):
+            return np.array_equal(first, second)
+        ours, theirs = self._windows(first), self._windows(second)
+        first, second = first[self._covered(ours, theirs)], second[self._covered(theirs, ours)]
+        if min(len(first), len(second)) < needed:
             return False
         widest, band = max(len(first), len(second)) - needed, _ROWS_PER_WINDOW
-        while banded_matches(first, second, min(band, widest)) < needed:
+        while not np.array_equal(first, second) and banded_matches(first, second, min(band, widest)) < needed:
             if band >= widest:
                 return False
             band *= 8
         return True
 
+    def _windows(self, words: np.ndarray) -> np.ndarray:
+        combined = words[: len(words) - self.k + 1].astype(np.uint64)
+        for step in range(1, self.k):
+            combined *= _ODD
+            combined += words[step : step + len(combined)]
+        return combined
+
+    def _covered(self, kmers: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Which words lie in one of the ``kmers`` that is among the ``others``."""
+        others = np.sort(others)
+        found = others[np.searchsorted(others[:-1], kmers)] == kmers
+        return np.convolve(found, np.ones(self.k, bool))
+
     @cached_property
     def _factors(self) -> np.ndarray:
         """Multiplying by an odd number permutes 32-bit keys, and each sketch has a factor of its own."""

@@ -1,7 +1,6 @@
 import itertools
 import random
 import string
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +8,9 @@ import pytest
 
 from rosterspark.llm import near_duplicates, order_minhash
 from rosterspark.llm.near_duplicates import keep_one_per_class, near_duplicate_classes
-from rosterspark.llm.order_minhash import OrderMinHash, banded_matches
+from rosterspark.llm.order_minhash import WORD, OrderMinHash, banded_matches, hashed_words
 from tests.llm.corpus import documents, odd_documents, prose
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, rows
 
 METHOD = OrderMinHash()
 
@@ -23,19 +22,23 @@ def longest_common_subsequence(first, second):
     return row[-1]
 
 
-def classes_by_comparing_all_pairs(texts):
-    def kmers(text):
-        words = [word.strip(string.punctuation).lower() or word for word in (text or "").split()]
-        return [hash(tuple(words[at : at + 5])) for at in range(max(len(words) - 4, 1))]
+def is_similar(first, second):
+    def matchable(words, others):
+        shared = {tuple(others[at : at + 5]) for at in range(max(len(others) - 4, 1))}
+        starts = [at for at in range(max(len(words) - 4, 1)) if tuple(words[at : at + 5]) in shared]
+        return np.array([words[at] for at in sorted({start + step for start in starts for step in range(5)})[: len(words)]])
+
+    ours, longer = matchable(first, second), max(len(first), len(second))
+    return 5 * len(ours) >= 4 * longer and 5 * longest_common_subsequence(ours, matchable(second, first)) >= 4 * longer
 
-    sequences, names = list(map(kmers, texts)), list(range(len(texts)))
-    bags = list(map(Counter, sequences))
+
+def classes_by_comparing_all_pairs(texts):
+    words = [[hash(word.strip(string.punctuation).lower() or word) for word in (text or "").split() or [""]] for text in texts]
+    names = list(range(len(texts)))
     for one, other in itertools.combinations(range(len(texts)), 2):
-        both = len(sequences[one]) + len(sequences[other])
-        if names[one] != names[other] and 9 * (bags[one] & bags[other]).total() >= 4 * both:
-            if 9 * longest_common_subsequence(sequences[one], np.array(sequences[other])) >= 4 * both:
-                low, high = sorted((names[one], names[other]))
-                names = [low if name == high else name for name in names]
+        if names[one] != names[other] and is_similar(words[one], words[other]):
+            low, high = sorted((names[one], names[other]))
+            names = [low if name == high else name for name in names]
     return names
 
 
@@ -48,12 +51,26 @@ def edited(chance, text, edits):
 
 
 def shared_sketches(first, second, method):
-    one, other = method.sketch(*method.kmers(pa.array([first, second])))
+    one, other = method.sketch(*hashed_words(pa.array([first, second]))).hashes
     return (one == other).mean()
 
 
+@pytest.fixture
+def aligned(monkeypatch):
+    """Every pair that gets aligned."""
+    pairs, align = [], near_duplicates._aligned
+
+    def recording(candidates, *arguments):
+        pairs.extend(frozenset(pair) for pair in rows(candidates.select("low", "high")))
+        return align(candidates, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_aligned", recording)
+    yield pairs
+    assert len(set(pairs)) == len(pairs)
+
+
 def test_sketches_notice_order_and_repeats_which_sets_of_kmers_do_not():
-    chance, method = random.Random(1), OrderMinHash(sketches=2000)
+    chance, method = random.Random(1), OrderMinHash(minima=4, sketches=2000)
     words = prose(chance, 1004).split()
     assert shared_sketches(" ".join(words), " ".join(words[:804]), method) == pytest.approx(0.8**4, abs=0.04)
     blocks = [" ".join(words[at : at + 100]) for at in range(0, 1000, 100)]
@@ -70,11 +87,21 @@ def test_the_banded_alignment_equals_the_full_table_once_the_band_is_wide_enough
         best = longest_common_subsequence(first, second)
         assert banded_matches(first, second, 0) <= best
         assert banded_matches(first, second, int(max(len(first), len(second)) - best)) == best
-        assert METHOD.similar(first, second) == (9 * best >= 4 * (len(first) + len(second)))
+        assert METHOD.similar(first.astype(WORD), second.astype(WORD)) == is_similar(first, second)
+
+
+@pytest.mark.parametrize(("one_in", "least_found"), [(20, 1.0), (9, 0.97)])
+def test_texts_with_scattered_edits_are_candidates(one_in, least_found):
+    chance = random.Random(5)
+    originals = [prose(chance, 400).split() for _ in range(300)]
+    copies = [[word if chance.randrange(one_in) else "changed" for word in words] for words in originals]
+    ours, theirs = (METHOD.sketch(*hashed_words(pa.array(map(" ".join, side)))) for side in (originals, copies))
+    share_sketches = (ours.hashes == theirs.hashes).sum(axis=1) >= METHOD.min_shared
+    assert (share_sketches & METHOD.in_same_order(ours.minima, theirs.minima)).mean() >= least_found
 
 
 @pytest.mark.parametrize("pivots", [2, near_duplicates.PIVOTS])
-def test_classes_equal_those_from_comparing_all_pairs(spark, scratch, monkeypatch, pivots):
+def test_classes_equal_those_from_comparing_all_pairs(spark, scratch, monkeypatch, aligned, pivots):
     monkeypatch.setattr(near_duplicates, "PIVOTS", pivots)
     chance = random.Random(2)
     passage, absent_original, chain = prose(chance, 90), prose(chance, 150), [prose(chance, 150)]
@@ -91,20 +118,24 @@ def test_classes_equal_those_from_comparing_all_pairs(spark, scratch, monkeypatc
     assert_same_rows(found, [(at, name, names.count(name), at == name) for at, name in enumerate(names)])
 
 
-def test_a_large_group_of_copies_costs_about_one_alignment_each(spark, scratch, monkeypatch):
-    chance, aligned, align = random.Random(3), [], near_duplicates._aligned
+def test_a_large_group_of_copies_costs_about_one_alignment_each(spark, scratch, aligned):
+    chance = random.Random(3)
     original, passage = prose(chance, 200), prose(chance, 100)
     texts = [original] * 500 + [edited(chance, original, 3) for _ in range(1500)]
     texts += [f"{passage} {prose(chance, 40)}" for _ in range(1000)]
-
-    def counting(pairs, *arguments):
-        aligned.append(pairs.count())
-        return align(pairs, *arguments)
-
-    monkeypatch.setattr(near_duplicates, "_aligned", counting)
     found = near_duplicate_classes(documents(spark, list(enumerate(texts))), scratch)
     assert_same_rows(found.select("doc_id", "class_id"), [(at, 0 if at < 2000 else at) for at in range(3000)])
-    assert sum(aligned) < 3000
+    assert len(aligned) < 3000
+
+
+def test_shuffled_paragraphs_cost_a_few_alignments_each_and_their_copies_are_found(spark, scratch, aligned):
+    chance = random.Random(6)
+    paragraphs = [prose(chance, 40) for _ in range(12)]
+    texts = ["\n".join(chance.sample(paragraphs, 12)) for _ in range(400)]
+    texts += [edited(chance, text, 15) for text in texts[:40]]
+    found = dict(rows(near_duplicate_classes(documents(spark, list(enumerate(texts))), scratch).select("doc_id", "class_id")))
+    assert all(found[400 + at] == found[at] for at in range(40)) and len(set(found.values())) > 390
+    assert len(aligned) < 2 * len(texts)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, scratch):
