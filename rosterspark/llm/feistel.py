@@ -15,6 +15,11 @@ from rosterspark.llm.expressions import let
 ROUNDS = 10
 
 
+def mixed_radix(valid: Column, digits: Column, radices: Column, tweak: Column) -> Column:
+    """The arguments of :func:`permute` as a struct, or null unless the value that they stand for is ``valid``."""
+    return F.when(valid, F.struct(digits.alias("digits"), radices.alias("radices"), tweak.alias("tweak")))
+
+
 def permute(digits: Column, radices: Column, tweak: Column, key: str, inverse: bool = False) -> Column:
     """The image of an array of integer ``digits``. Every key, ``tweak`` and array of ``radices`` has its own."""
     secret = F.lit(hashlib.sha256(f"feistel:{key}".encode()).hexdigest())

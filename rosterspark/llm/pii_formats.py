@@ -1,23 +1,47 @@
 """The kinds of personal data that are recognised, each as a way to and from a mixed-radix number.
 
-A pattern tests only what a pseudonym preserves: where the digits, letters and punctuation are. So a pseudonym is
-found again exactly where its original stood, and can be turned back.
+A pattern tests only what a pseudonym preserves: where the digits, letters, month names and punctuation are. So a
+pseudonym is found again where its original stood, and can be turned back.
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rosterspark.llm.expressions import interleaved
-
-MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-FIRST_DAY = "1900-01-01"
-# The 73,049 days of the years 1900 to 2099, as a product.
-_DAY_RADICES = (17, 4297)
+from rosterspark.llm.feistel import mixed_radix
+from rosterspark.llm.pii_dates import ABBREVIATIONS, MONTHS, parse_date, render_date
+
+# The countries whose IBANs have each length, from the IBAN registry. Those of other countries may have any length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
 _NATIONAL_DIGITS = 10
+# The calling codes whose national numbers have at most so many digits. Others may fill all 15 digits of a number.
+_CALLING_CODES = {9: "31 32 33 34 41 48 61", 10: "1 7 44 52 81 91", 11: "55 86"}
+
+# The Unicode blocks whose letters may stand in a mailbox: accented Latin, combining marks, Greek and Cyrillic.
+_LETTER_BLOCKS = ((0xC0, 0xFF), (0x100, 0x17F), (0x180, 0x24F), (0x300, 0x3FF), (0x400, 0x52F), (0x1E00, 0x1EFF))
+_MAILBOX_LETTERS = "A-Za-z0-9" + "".join(rf"\u{first:04X}-\u{last:04X}" for first, last in _LETTER_BLOCKS)
 
 
 @dataclass(frozen=True)
@@ -33,12 +57,8 @@ class Format:
     render: Callable[[Column, Column], Column]
 
 
-def _number(valid: Column, digits: Column, radices: Column, tweak: Column) -> Column:
-    return F.when(valid, F.struct(digits.alias("digits"), radices.alias("radices"), tweak.alias("tweak")))
-
-
 def _decimal(valid: Column, figures: Column, tweak: Column) -> Column:
-    return _number(valid, _digits(figures), F.array_repeat(F.lit(10), F.length(figures)), tweak)
+    return mixed_radix(valid, _digits(figures), F.array_repeat(F.lit(10), F.length(figures)), tweak)
 
 
 def _figures(match: Column) -> Column:
@@ -64,17 +84,22 @@ def _luhn_remainder(figures: Column) -> Column:
 
 
 def _parse_card(match: Column) -> Column:
-    """The first digit, which names the industry, stays. The last is the Luhn check digit and is worked out anew."""
+    """The first two digits, which name the network, stay. The last is the Luhn check digit and is worked out anew."""
     figures = _figures(match)
-    valid = figures.rlike("^[2-6]") & (_luhn_remainder(figures) == 0)
-    return _decimal(valid, F.substring(figures, 2, F.length(figures) - 2), F.substring(figures, 1, 1))
+    valid = figures.rlike("^(2[2-7]|[3-6])") & (_luhn_remainder(figures) == 0)
+    return _decimal(valid, F.substring(figures, 3, F.length(figures) - 3), F.substring(figures, 1, 2))
 
 
 def _render_card(match: Column, digits: Column) -> Column:
-    body = F.concat(F.substring(match, 1, 1), _joined(digits))
+    body = F.concat(F.substring(match, 1, 2), _joined(digits))
     return _refilled(match, F.concat_ws("", body, F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10)))
 
 
+def _length_for(code: Column, codes_by_length: Mapping[int, str]) -> Column:
+    pairs = ",".join(f"{each}:{length}" for length, codes in codes_by_length.items() for each in codes.split())
+    return F.try_element_at(F.str_to_map(F.lit(pairs)), code).cast("int")
+
+
 def _iban_remainder(iban: Column) -> Column:
     rotated = F.regexp_extract_all(F.regexp_replace(iban, "^(.{4})(.*)", "$2$1"), F.lit("[0-9A-Z]"), 0)
     values = F.transform(rotated, lambda character: F.conv(character, 36, 10).cast("int"))
@@ -84,6 +109,8 @@ def _iban_remainder(iban: Column) -> Column:
 def _parse_iban(match: Column) -> Column:
     """The country and any letters stay, and the two check digits are worked out anew."""
     valid = (_iban_remainder(match) == 1) & F.substring(match, 3, 2).between("02", "98")
+    length = F.length(F.replace(match, F.lit(" ")))
+    valid &= length == F.coalesce(_length_for(F.substring(match, 1, 2), _IBAN_COUNTRIES), length)
     return _decimal(valid, F.substr(_figures(match), F.lit(3)), F.regexp_replace(match, "[^A-Z]", ""))
 
 
@@ -102,7 +129,8 @@ def _dialling_prefix(match: Column) -> Column:
 def _parse_phone(match: Column) -> Column:
     figures = _figures(match)
     subscriber = F.substr(figures, F.length(_dialling_prefix(match)) + 1)
-    return _decimal(F.length(figures).between(8, 15), subscriber, F.lit(""))
+    fits = F.coalesce(F.length(subscriber) <= _length_for(_dialling_prefix(match), _CALLING_CODES), F.lit(True))
+    return _decimal(F.length(figures).between(8, 15) & fits, subscriber, F.lit(""))
 
 
 def _render_phone(match: Column, digits: Column) -> Column:
@@ -114,7 +142,7 @@ def _parse_ssn(match: Column) -> Column:
     area, group, serial = (F.split(match, "-")[at].cast("int") for at in range(3))
     valid = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
     digits = F.array(area - 1 - (area > 666).cast("int"), serial - 1, group - 1)
-    return _number(valid, digits, F.lit([898, 9999, 99]), F.lit(""))
+    return mixed_radix(valid, digits, F.lit([898, 9999, 99]), F.lit(""))
 
 
 def _render_ssn(_: Column, digits: Column) -> Column:
@@ -131,7 +159,7 @@ def _parse_address(match: Column) -> Column:
     octets = F.split(match, r"\.").cast("array<int>")
     digits = F.zip_with(octets, _by_width(match, [0, 10, 100]), lambda octet, least: octet - least)
     valid = (F.array_min(digits) >= 0) & (F.array_max(octets) <= 255)
-    return _number(valid, digits, _by_width(match, [10, 90, 156]), F.lit(""))
+    return mixed_radix(valid, digits, _by_width(match, [10, 90, 156]), F.lit(""))
 
 
 def _render_address(match: Column, digits: Column) -> Column:
@@ -139,58 +167,57 @@ def _render_address(match: Column, digits: Column) -> Column:
     return F.concat_ws(".", octets.cast("array<string>"))
 
 
+def _alphabets() -> list[str]:
+    """The digits, and for ASCII and each further block its small letters and their capitals."""
+    alphabets = [string.ascii_lowercase, string.digits, string.ascii_uppercase]
+    for first, last in _LETTER_BLOCKS:
+        block = "".join(map(chr, range(first, last + 1)))
+        small = "".join(it for it in block if it.upper() != it and it.upper() in block and it.upper().lower() == it)
+        alphabets += [small, small.upper()]
+    return alphabets
+
+
 def _mailbox(match: Column) -> Column:
-    return F.regexp_extract_all(F.substring_index(match, "@", 1), F.lit("[A-Za-z0-9]"), 0)
+    return F.split(F.substring_index(match, "@", 1), "")
 
 
 def _alphabet(character: Column) -> Column:
-    letters = F.when(character < "a", string.ascii_uppercase).otherwise(string.ascii_lowercase)
-    return F.when(character <= "9", string.digits).otherwise(letters)
+    """A character that is in none of the alphabets is one by itself, and so stays."""
+    return F.coalesce(F.get(F.filter(F.lit(_alphabets()), lambda letters: letters.contains(character)), 0), character)
 
 
 def _parse_email(match: Column) -> Column:
-    """Before the @, letters become letters of the same case and digits become digits. The domain stays."""
+    """Before the @, each letter or digit becomes another of its own alphabet. The domain stays."""
     digits = F.transform(_mailbox(match), lambda character: F.position(character, _alphabet(character)) - 1)
     radices = F.transform(_mailbox(match), lambda character: F.length(_alphabet(character)))
-    return _number(F.size(digits) > 0, digits, radices, F.lower(F.substring_index(match, "@", -1)))
+    return mixed_radix(F.size(digits) > 0, digits, radices, F.lower(F.substring_index(match, "@", -1)))
 
 
 def _render_email(match: Column, digits: Column) -> Column:
     characters = F.zip_with(_mailbox(match), digits, lambda old, digit: F.substring(_alphabet(old), digit + 1, 1))
-    mailbox = interleaved(F.split(F.substring_index(match, "@", 1), "[A-Za-z0-9]"), characters)
-    return F.concat_ws("@", mailbox, F.substring_index(match, "@", -1))
-
-
-def _date(pattern: str, order: str, separator: str, named_month: bool = False) -> Format:
-    """A date layout. All layouts share one permutation, so a day has the same pseudonym however it is written."""
-    rows, columns = _DAY_RADICES
+    return F.concat_ws("@", F.concat_ws("", characters), F.substring_index(match, "@", -1))
 
-    def parse(match: Column) -> Column:
-        year, month, day = (F.split(match, f"[{separator}]")[order.index(field)] for field in "ymd")
-        month = F.array_position(F.lit(list(MONTHS)), month) if named_month else month
-        days = F.date_diff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(FIRST_DAY).cast("date"))
-        digits = F.array(F.floor(days / columns).cast("int"), days % columns)
-        return _number(days.between(0, rows * columns - 1), digits, F.lit([rows, columns]), F.lit(""))
 
-    def render(_: Column, digits: Column) -> Column:
-        date = F.date_add(F.lit(FIRST_DAY).cast("date"), digits[0] * columns + digits[1])
-        fields = {field: F.split(date.cast("string"), "-")[at] for at, field in enumerate("ymd")}
-        if named_month:
-            fields["m"] = F.element_at(F.lit(list(MONTHS)), F.month(date))
-        return F.concat_ws(separator, *(fields[field] for field in order))
+def _date(pattern: str, order: str) -> Format:
+    return Format("date", pattern, partial(parse_date, order), partial(render_date, order))
 
-    return Format("date", pattern, parse, render)
 
-
-_EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}"
+_MONTH = f"(?:{'|'.join([*MONTHS, *ABBREVIATIONS])})"
+_EMAIL = (
+    rf"[{_MAILBOX_LETTERS}][{_MAILBOX_LETTERS}._%+-]{{0,63}}+"
+    r"@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}"
+)
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)"
 _CARD = r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _PHONE = (
-    r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+    r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}(?:[ .-]\(?\d{1,4}\)?){1,4}[ .-]\d{2,8}|\+\d{1,3} ?\d{7,12}"
 )
 
-# Where several patterns match at one place, the first applies.
+# No value runs further than this from its start: a word as long as an address can be, and a few short ones.
+LONGEST_VALUE = r"\S{0,700}+(?s:.{0,48})"
+
+# Where a text is valid in several formats, the first applies: 3/4/1990 is in March, and 25/12/1990 in December.
 FORMATS = (
     Format("email", _EMAIL, _parse_email, _render_email),
     Format("iban", _IBAN, _parse_iban, _render_iban),
@@ -198,8 +225,7 @@ FORMATS = (
     Format("phone", _PHONE, _parse_phone, _render_phone),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _parse_ssn, _render_ssn),
     Format("ip_address", r"\d{1,3}(?:\.\d{1,3}){3}", _parse_address, _render_address),
-    _date(r"\d{4}-\d\d-\d\d", "ymd", "-"),
-    _date(r"\d\d/\d\d/\d{4}", "mdy", "/"),
-    _date(r"\d\d\.\d\d\.\d{4}", "dmy", "."),
-    _date(r"\d\d-[A-Z][a-z]{2}-\d{4}", "dmy", "-", named_month=True),
+    _date(r"\d{4}(?:-\d\d?-|/\d\d?/|\.\d\d\.)\d\d?", "ymd"),
+    _date(rf"\d\d?(?:/\d\d?/|-\d\d?-)\d{{4}}|{_MONTH} \d\d?,? \d{{4}}", "mdy"),
+    _date(rf"\d\d?(?:/\d\d?/|-\d\d?-|\.\d\d?\.|-{_MONTH}-| {_MONTH} )\d{{4}}", "dmy"),
 )

@@ -4,6 +4,9 @@ A value is validated, permuted under a key among all valid values of its format,
 Equal values thus get equal pseudonyms in every document and run, and different values different ones, with no
 lookup table, no shuffle and no Python in any task. Whoever has the key can undo this; so can anyone who may read
 the job's query plans, which hold a value derived from it.
+
+Spans that look like values often overlap, as when a year stands before a card number or a currency after an IBAN. So
+all of them are validated first. Each start then offers its longest valid span, and those are taken from left to right.
 """
 
 import logging
@@ -12,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspark.llm.expressions import interleaved, let
+from rosterspark.llm.expressions import let
 from rosterspark.llm.feistel import permute
-from rosterspark.llm.pii_formats import FORMATS, Format
+from rosterspark.llm.pii_formats import FORMATS, LONGEST_VALUE, Format
 
 log = logging.getLogger(__name__)
 
@@ -36,18 +39,29 @@ def session_key(spark: SparkSession) -> str:
     return key or _TRIAL_KEY
 
 
+def require_key(spark: SparkSession) -> None:
+    """End a command that would otherwise run under the public trial key."""
+    if not spark.conf.get(KEY_SETTING, None):
+        raise SystemExit(f"error: set {KEY_SETTING} to the key for the pseudonyms")
+
+
 def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """The same rows and columns, with pseudonyms in ``text``, which keeps its length.
+    """The same rows and columns, with pseudonyms in ``text``. Only a month's full name can change in length.
 
     A value that fails its check, such as a card number with a wrong check digit or 30 February, is left alone. A
-    null text stays null. Each row is rewritten by itself, so repeated rows and other columns do not matter.
+    null text stays null, and one of any length is searched whole. Each row is rewritten by itself, so repeated rows
+    and other columns do not matter, and no rows give no rows.
     """
     return documents.withColumn("text", _rewritten(F.col("text"), key, formats)["text"])
 
 
-def restore(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """The inverse of :func:`pseudonymize` under the same key."""
-    return documents.withColumn("text", _rewritten(F.col("text"), key, formats, inverse=True)["text"])
+def restore(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS, among: Column | None = None) -> DataFrame:
+    """The inverse of :func:`pseudonymize` under the same key.
+
+    A pseudonym can by chance complete a valid value with the figures next to it, and would then be misread. That is
+    ruled out by passing, as ``among``, the ``pseudonyms.value`` of a :func:`pseudonym_report`.
+    """
+    return documents.withColumn("text", _rewritten(F.col("text"), key, formats, True, among)["text"])
 
 
 def pseudonym_report(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
@@ -56,33 +70,79 @@ def pseudonym_report(documents: DataFrame, key: str, formats: Sequence[Format] =
     return rewritten.withColumn("n_replaced", F.size("pseudonyms"))
 
 
-def _rewritten(text: Column, key: str, formats: Sequence[Format], inverse: bool = False) -> Column:
+def _rewritten(
+    text: Column, key: str, formats: Sequence[Format], inverse: bool = False, among: Column | None = None
+) -> Column:
+    """The text is cut into a piece for every possible start, so nothing is looked up by its position in the text."""
     if not key:
         raise ValueError("pseudonyms need a key")
-    pattern = f"{_BEFORE}(?:{'|'.join(form.pattern for form in formats)}){_AFTER}"
-
-    def by_format(index: Column, choices: list[Column]) -> Column:
-        return F.coalesce(*(F.when(index == at, choice) for at, choice in enumerate(choices)))
+    start = f"{_BEFORE}(?={_any_of(formats)}{_AFTER})"
+    # The space makes sure of a piece before the first start.
+    padded = F.concat(F.lit(" "), text)
 
-    def pseudonym(match: Column, index: Column, number: Column) -> Column:
-        kind = F.lit([form.kind for form in formats])[index]
+    def pseudonym(span: Column) -> Column:
+        kind, number = F.lit([form.kind for form in formats])[span["index"]], span["number"]
         digits = permute(number["digits"], number["radices"], F.concat_ws("|", kind, number["tweak"]), key, inverse)
-        value = let(digits, lambda digits: by_format(index, [form.render(match, digits) for form in formats]))
-        replaced = F.struct(kind.alias("kind"), value.alias("value"))
-        return F.when(number.isNotNull(), replaced).otherwise(F.struct(F.lit(None).alias("kind"), match.alias("value")))
+        value = let(digits, lambda digits: _choice(span["index"], [form.render(span["match"], digits) for form in formats]))
+        return F.struct(kind.alias("kind"), value.alias("value"))
+
+    def rewrite(piece: Column, covered: Column) -> Column:
+        replaced = F.when((covered == 0) & piece["span"].isNotNull(), pseudonym(piece["span"]))
+        return F.struct(replaced.alias("replaced"), F.substr(piece["text"], _taken(piece, covered) + 1).alias("rest"))
+
+    def result(opening: Column, rewritten: Column) -> Column:
+        joined = F.concat_ws("", F.transform(rewritten, lambda it: F.concat_ws("", it["replaced"]["value"], it["rest"])))
+        new_text = F.when(F.size(rewritten) > 0, F.concat(F.substr(opening, F.lit(2)), joined)).otherwise(text)
+        return F.struct(new_text.alias("text"), F.array_compact(rewritten["replaced"]).alias("pseudonyms"))
+
+    def from_cut(cut: Column) -> Column:
+        searched = F.when(F.size(cut) > 1, padded).otherwise("")
+        windows = F.regexp_extract_all(searched, F.lit(f"{start}(?=({LONGEST_VALUE}))"), 1)
+        spans = F.transform(windows, lambda window: _longest_valid(window, formats, among))
+        pieces = F.transform(spans, lambda span, at: F.struct(cut[at + 1].alias("text"), span.alias("span")))
+        rewritten = let(pieces, lambda pieces: F.zip_with(pieces, _covered(pieces), rewrite))
+        return let(rewritten, lambda rewritten: result(cut[0], rewritten))
+
+    return let(F.split(F.when(text.rlike(_ANY_VALUE_HAS), padded).otherwise(""), start), from_cut)
+
+
+def _longest_valid(window: Column, formats: Sequence[Format], among: Column | None) -> Column:
+    """The longest valid value that a text begins with: its ``match``, its format's ``index`` and its ``number``."""
+
+    def beginnings(words: Column) -> Column:
+        return F.transform(F.sequence(F.size(words), F.lit(1)), lambda size: F.concat_ws("", F.slice(words, 1, size)))
+
+    def is_possible(match: Column) -> Column:
+        return match.rlike(rf"\A{_any_of(formats)}\z") if among is None else F.array_contains(among, match)
+
+    def readings(match: Column) -> Column:
+        numbers = (F.when(match.rlike(rf"\A(?:{form.pattern})\z"), form.parse(match)) for form in formats)
+        return F.transform(
+            F.array(*numbers), lambda number, at: F.struct(match.alias("match"), at.alias("index"), number.alias("number"))
+        )
+
+    matches = F.filter(let(F.split(window, f"(?<=[A-Za-z0-9]){_AFTER}"), beginnings), is_possible)
+    return F.get(F.filter(F.flatten(F.transform(matches, readings)), lambda span: span["number"].isNotNull()), 0)
+
+
+def _covered(pieces: Column) -> Column:
+    """For each piece, how much of it a span from an earlier piece takes. The list grows as text, which appends fast."""
+
+    def step(state: Column, piece: Column) -> Column:
+        left = F.greatest(_taken(piece, state["covered"]) - F.length(piece["text"]), F.lit(0))
+        return F.struct(left.alias("covered"), F.concat_ws(" ", state["list"], state["covered"]).alias("list"))
+
+    listed = F.aggregate(pieces, F.struct(F.lit(0).alias("covered"), F.lit("").alias("list")), step)["list"]
+    return F.regexp_extract_all(listed, F.lit(r"\d+"), 0).cast("array<int>")
+
+
+def _taken(piece: Column, covered: Column) -> Column:
+    return F.when(covered > 0, covered).otherwise(F.zeroifnull(F.length(piece["span"]["match"])))
 
-    def in_format(match: Column, index: Column) -> Column:
-        number = by_format(index, [form.parse(match) for form in formats])
-        return let(number, lambda number: pseudonym(match, index, number))
 
-    def replacement(match: Column) -> Column:
-        index = F.coalesce(*(F.when(match.rlike(f"^(?:{form.pattern})$"), at) for at, form in enumerate(formats)))
-        return let(index, lambda index: in_format(match, index))
+def _any_of(formats: Sequence[Format]) -> str:
+    return f"(?:{'|'.join(form.pattern for form in formats)})"
 
-    def result(found: Column) -> Column:
-        new_text = F.when(F.size(found) > 0, interleaved(F.split(text, pattern), found["value"])).otherwise(text)
-        pseudonyms = F.filter(found, lambda one: one["kind"].isNotNull())
-        return F.struct(new_text.alias("text"), pseudonyms.alias("pseudonyms"))
 
-    searched = F.when(text.rlike(_ANY_VALUE_HAS), text).otherwise("")
-    return let(F.transform(F.regexp_extract_all(searched, F.lit(pattern), 0), replacement), result)
+def _choice(index: Column, choices: list[Column]) -> Column:
+    return F.coalesce(*(F.when(index == at, choice) for at, choice in enumerate(choices)))

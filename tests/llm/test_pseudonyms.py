@@ -1,15 +1,19 @@
 """The keys, numbers and addresses here are made up for the tests, or are published examples."""
 
 import datetime
+import hashlib
 import ipaddress
 import itertools
 import random
 import re
+import struct
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from rosterspark.llm.feistel import permute
+from rosterspark.llm.pii_formats import FORMATS
 from rosterspark.llm.pseudonyms import KEY_SETTING, pseudonym_report, pseudonymize, restore, session_key
 from tests.llm.corpus import assert_no_python, documents, odd_documents
 from tests.support import assert_same_rows, frame, rows, settings
@@ -27,7 +31,7 @@ VALUES = {
 INVALID = [
     *("4111111111111112", "9111111111111110", "x4111111111111111", "41111111111111111111", "0.4111111111111111"),
     *("DE88370400440532013000", "666-05-1120", "078-00-1120", "192.0.2.256", "192.0.02.1", "1.2.3.4.5", "+1 2 34"),
-    *("2023-02-29", "13/01/2024", "1899-12-31", "29-Foo-2024", "version 2.0", "in 1999, 12 of 345", "a@b", "٤١١١"),
+    *("2023-02-29", "13/13/2024", "1899-12-31", "29-Foo-2024", "version 2.0", "in 1999, 12 of 345", "a@b", "٤١١١"),
 ]
 
 
@@ -39,6 +43,36 @@ def figures(text):
     return re.sub("[^0-9]", "", text)
 
 
+def passes_luhn(text):
+    return sum(sum(divmod(int(digit) << at % 2, 10)) for at, digit in enumerate(figures(text)[::-1])) % 10 == 0
+
+
+def plain_feistel(digits, radices, tweak):
+    secret, digits = hashlib.sha256(f"feistel:{KEY}".encode()).hexdigest(), list(digits)
+    for number in range(10):
+        message = f"{secret}|{number}|{radices}|{digits[1 - number % 2 :: 2]}|{tweak}"
+        seed = xxhash.xxh64_intdigest(hashlib.sha256(message.encode()).hexdigest().encode(), 42)
+        for place in range(number % 2, len(digits), 2):
+            step = int.from_bytes(xxhash.xxh64_digest(struct.pack("<i", place), seed), signed=True)
+            digits[place] = (digits[place] + step) % radices[place]
+    return tuple(digits)
+
+
+def with_cards_replaced_by_trying_every_substring(text):
+    pattern, start = next(form.pattern for form in FORMATS if form.kind == "card"), 0
+    while start < len(text):
+        for end in range(len(text), start, -1):
+            card, alone = text[start:end], not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
+            if alone and re.fullmatch(pattern, card) and re.match("2[2-7]|[3-6]", card) and passes_luhn(card):
+                body = list(map(int, figures(card)[2:-1]))
+                body = card[:2] + "".join(map(str, plain_feistel(body, [10] * len(body), f"card|{card[:2]}")))
+                new = next(f"{body}{check}" for check in range(10) if passes_luhn(f"{body}{check}"))
+                text, start = text[:start] + re.sub("[0-9]", "{}", card).format(*new) + text[end:], end
+                break
+        start += 1
+    return text
+
+
 def rewritten(spark, texts, key=KEY):
     table = frame(spark, "doc_id long, text string", list(enumerate(texts)))
     return {texts[row.doc_id]: row for row in pseudonym_report(table, key).collect()}
@@ -60,14 +94,14 @@ def test_the_network_permutes_its_whole_domain(spark, radices):
     table = table.withColumn("image", permute(F.col("digits"), *arguments))
     originals, images, restored = zip(*rows(table.select("*", permute(F.col("image"), *arguments, True))), strict=True)
     assert sorted(images) == domain and restored == originals
+    assert list(images) == [plain_feistel(digits, radices, "tweak") for digits in originals]
     assert len(domain) < 10 or sum(a == b for a, b in zip(originals, images, strict=True)) < 10
 
 
 def test_pseudonyms_are_other_valid_values_of_the_same_shape(pseudonyms):
     for kind, values in VALUES.items():
         assert all(old != new and shape(old) == shape(new) for old, new in zip(values, pseudonyms[kind], strict=True))
-    for card in map(figures, pseudonyms["card"]):
-        assert sum(sum(divmod(int(digit) << at % 2, 10)) for at, digit in enumerate(card[::-1])) % 10 == 0
+    assert all(map(passes_luhn, pseudonyms["card"]))
     for iban in (iban.replace(" ", "") for iban in pseudonyms["iban"]):
         assert int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97 == 1
     assert all(map(ipaddress.ip_address, pseudonyms["ip_address"]))
@@ -85,6 +119,51 @@ def test_equal_values_stay_linked_however_they_are_written(spark, pseudonyms):
     assert rewritten(spark, [text])[text].text == template.format(*new) != rewritten(spark, [text], "other")[text].text
 
 
+def test_a_value_is_found_although_it_overlaps_a_span_that_is_not_valid(spark):
+    surroundings = {
+        "ES91 2100 0418 4502 0005 1332": "{} EUR",
+        "BE68 5390 0754 7034": "{} BIC",
+        "4111 1111 1111 1111": "in 2024 {} 0927",
+        "+44 20 7946 0958": "{} 1234",
+    }
+    texts = [*surroundings, *(around.format(value) for value, around in surroundings.items())]
+    found = rewritten(spark, texts)
+    for value, around in surroundings.items():
+        assert found[around.format(value)].text == around.format(found[value].text) != around.format(value)
+    table = documents(spark, list(enumerate(texts)))
+    assert_same_rows(restore(pseudonymize(table, KEY), KEY), table)
+
+
+def test_runs_of_numbers_equal_a_plain_scan_and_the_report_restores_them(spark):
+    chance = random.Random(2)
+    texts = [" ".join(f"{chance.randrange(2000, 7000)}" for _ in range(chance.randint(4, 14))) for _ in range(300)]
+    table = documents(spark, list(enumerate(texts)))
+    report = pseudonym_report(table, KEY)
+    expected = list(enumerate(map(with_cards_replaced_by_trying_every_substring, texts)))
+    assert_same_rows(report.select("doc_id", "text"), expected)
+    assert sum(new != texts[at] for at, new in expected) > 100
+    restored = restore(report, KEY, among=F.col("pseudonyms.value"))
+    assert_same_rows(restored.select("doc_id", "text"), list(enumerate(texts)))
+
+
+def test_accented_mailboxes_spaced_phones_and_dates_in_any_layout(spark):
+    emails = ["josé.garcía@example.org", "zoë@example.org", "ZOË@example.org", "Иван.Łukasz@example.org"]
+    phones = ["(202) 555 0143", "202 555 0143", "202-555-0143"]
+    layouts = ["%Y-%m-%d", "%Y/%-m/%-d", "%-m/%-d/%Y", "%-d.%-m.%Y", "%-d %B %Y", "%d %b %Y", "%B %-d, %Y"]
+    days = [datetime.date(1992, 1, 1) + datetime.timedelta(days) for days in range(366)]
+    dates = {day.strftime(layout): (day, layout) for day in days for layout in layouts + ["%d/%m/%Y"] * (day.day > 12)}
+    texts = [*emails, *phones, *dates]
+    found = {text: row.text for text, row in rewritten(spark, texts).items()}
+
+    assert all(old[:3] != found[old][:3] and len(old) == len(found[old]) for old in emails)
+    assert found[emails[1]] == found[emails[2]].lower()
+    assert len({figures(found[phone]) for phone in phones} | {figures(phones[0])}) == 2
+    read = {(day, datetime.datetime.strptime(found[text], layout.replace("%-", "%"))) for text, (day, layout) in dates.items()}
+    assert len(read) == len({new for _, new in read}) == len(days) and sum(day == new.date() for day, new in read) < 3
+    table = documents(spark, list(enumerate(texts)))
+    assert_same_rows(restore(pseudonymize(table, KEY), KEY), table)
+
+
 def test_what_fails_its_check_is_left_alone(spark):
     assert all((row.text, row.n_replaced) == (text, 0) for text, row in rewritten(spark, INVALID).items())
 
