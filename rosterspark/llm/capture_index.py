@@ -21,10 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rosterspark.llm.batches import offsets_of, rows_of
 from rosterspark.llm.loser_tree import merge_runs
 from rosterspark.llm.ordering import for_part
-from rosterspark.llm.storage import address_of, opened, over_tasks, read_manifest
+from rosterspark.llm.storage import opened, over_tasks, read_manifest
 from rosterspark.llm.warc import read_records
 from rosterspark.operators.joins import lookup
 from rosterspark.scratch import Scratch
+from rosterspark.sources.folders import address_of
 
 RUN_CAPTURES = 50_000
 MERGE_CAPTURES = 200_000

@@ -1,16 +1,15 @@
 """Binary files that tasks write to shared storage and read back, for formats that Spark has no writer for."""
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterspark.sources.folders import entry_names, locate
+from rosterspark.sources.folders import address_of, entry_names
+from rosterspark.sources.joining import arrow_location
 
 
 def new_folder(spark: SparkSession, folder: str) -> str:
@@ -20,12 +19,6 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return address_of(spark, folder)
 
 
-def address_of(spark: SparkSession, folder: str) -> str:
-    """A path with the scheme and authority of the file system that Spark finds it on."""
-    file_system, path = locate(spark, folder)
-    return file_system.makeQualified(path).toString()
-
-
 def write_manifest(files: DataFrame, folder: str) -> DataFrame:
     """Run the job that writes ``files``, and list them. Without this list a folder is unfinished."""
     files.write.parquet(f"{folder}/manifest")
@@ -46,7 +39,7 @@ def over_tasks(files: DataFrame) -> DataFrame:
 @contextmanager
 def publishing(path: str) -> Iterator[pa.NativeFile]:
     """A stream whose bytes appear at ``path`` only once complete, so that any attempt of a task may finish last."""
-    file_system, target = _resolved(path)
+    file_system, target = arrow_location(path)
     parent, _, name = target.rpartition("/")
     draft = f"{parent}/.{name}.{uuid.uuid4().hex}"
     file_system.create_dir(parent)
@@ -57,10 +50,12 @@ def publishing(path: str) -> Iterator[pa.NativeFile]:
 
 def opened(path: str) -> pa.NativeFile:
     """A file for reading at any offset."""
-    file_system, source = _resolved(path)
+    file_system, source = arrow_location(path)
     return file_system.open_input_file(source)
 
 
-def _resolved(path: str) -> tuple[fs.FileSystem, str]:
-    """Arrow wants an address percent-encoded, and knows Hadoop's ``s3a`` as ``s3``."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(path, "/:@")))
+def listed(folder: str, suffix: str) -> list[str]:
+    """The sorted addresses of a folder's files whose names end in ``suffix``."""
+    file_system, path = arrow_location(folder)
+    names = (entry.base_name for entry in file_system.get_file_info(fs.FileSelector(path)))
+    return sorted(f"{folder}/{name}" for name in names if name.endswith(suffix))

@@ -24,19 +24,12 @@ from pyspark.sql import functions as F
 
 from rosterspark.llm.batches import TOKEN_ID, binary_array, offsets_of, rows_of, slices, token_ids_of
 from rosterspark.llm.ordering import totals_before
-from rosterspark.llm.storage import (
-    address_of,
-    new_folder,
-    opened,
-    over_tasks,
-    publishing,
-    read_manifest,
-    write_manifest,
-)
+from rosterspark.llm.storage import new_folder, opened, over_tasks, publishing, read_manifest, write_manifest
 from rosterspark.llm.tables import texts_of
 from rosterspark.llm.tokenizing import shared_tokenizer, token_pools
 from rosterspark.llm.wavelet import BitPlane, WaveletMatrix
 from rosterspark.scratch import Scratch
+from rosterspark.sources.folders import address_of
 
 SHARD_TOKENS = 1 << 22
 _MAGIC = b"WVM1"

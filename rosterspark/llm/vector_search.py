@@ -1,26 +1,32 @@
 """Exact top-k search by integer inner product, over a bit-sliced index.
 
-The index is a table with one row for each block of vectors. Queries are gathered in blocks too; each pair of blocks
-is one row of work that yields k rows per query, and a ranking window merges those.
+The index is a folder on shared storage with one file for each block of vectors, and is never shuffled. A task keeps a
+block of queries with their best rows so far, and reads the index past them a block at a time. Only while there are too
+few blocks of queries to keep the cluster busy do several tasks share one, each taking a stripe of the index.
 """
 
-from collections.abc import Iterator
+import heapq
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterspark.llm.batches import regrouped
+from rosterspark.llm.batches import dense, regrouped, rows_of
 from rosterspark.llm.bit_slices import SlicedVectors, bitmap
 from rosterspark.llm.ordering import numbered
+from rosterspark.llm.storage import listed, opened
 from rosterspark.scratch import Scratch
+from rosterspark.sources.folders import address_of, entry_names
 
 SCALE = 1024
 INDEX_BLOCK_ROWS = 1 << 14
 QUERY_BLOCK_ROWS = 1 << 10
 _GREATEST_COMPONENT = float(1 << 60)
 _INDEX = "ids binary, lowest binary, slices binary"
+_BLOCK_FILE = ".parquet"
 _HITS = "query_id long, query_row long, vec_id long, score long"
 
 
@@ -36,8 +42,8 @@ def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def build_index(vectors: DataFrame, scratch: Scratch, block_rows: int = INDEX_BLOCK_ROWS) -> DataFrame:
-    """Every quantized vector, in numbered blocks: ``block`` and the binary ``ids, lowest, slices``."""
+def build_index(vectors: DataFrame, scratch: Scratch, block_rows: int = INDEX_BLOCK_ROWS) -> str:
+    """Store every quantized vector, and return the folder's address. A block is a row of ``ids, lowest, slices``."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in regrouped(batches, block_rows):
@@ -47,17 +53,18 @@ def build_index(vectors: DataFrame, scratch: Scratch, block_rows: int = INDEX_BL
 
     # Small partitions are joined, since a block costs much the same however few rows it has.
     blocks = vectors.coalesce(vectors.count() // block_rows + 1).mapInArrow(build, _INDEX)
-    return numbered(blocks, "block", scratch)
+    folder = address_of(scratch.spark, scratch.path("index"))
+    blocks.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return folder
 
 
-def search(
-    index: DataFrame, queries: DataFrame, k: int, scratch: Scratch, block_rows: int = QUERY_BLOCK_ROWS
-) -> DataFrame:
+def search(index: str, queries: DataFrame, k: int, scratch: Scratch, block_rows: int = QUERY_BLOCK_ROWS) -> DataFrame:
     """``query_id, rank, vec_id, score``: each quantized query's ``k`` highest scores, or all if there are fewer.
 
     Ties go to the smaller ``vec_id``, and rows with the query's own ID are no candidates. A repeated candidate
     takes a rank for each copy, and a repeated query is answered for each. A shorter vector, even an empty one,
-    counts as padded with zeros. A score beyond the range of a long is reported as the end of that range.
+    counts as padded with zeros. A score beyond the range of a long is reported as the end of that range. Other
+    columns are ignored, and an empty index or no queries give no rows.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,47 +73,47 @@ def search(
             yield _binary_row(query_ids=ids, weights=matrix)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(len(batch)):
-                yield _best_of_block(batch[at : at + 1].to_pylist()[0], k, block_rows)
+        for work in rows_of(batches):
+            yield _best_rows(work, listed(index, _BLOCK_FILE)[work["stripe"] :: stripes], k, block_rows)
 
-    gathered = queries.repartition(queries.count() // block_rows + 1)
+    gathered = queries.select("vec_id", "vector").repartition(queries.count() // block_rows + 1)
     asked = numbered(gathered.mapInArrow(gather, "query_ids binary, weights binary"), "query_block", scratch)
-    blocks, query_blocks = index.count(), asked.count()
-
-    def tiles(side: DataFrame, other: str, others: int) -> DataFrame:
-        repeated = side.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(others - 1, 0)))))
-        most = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return repeated.repartition(max(1, min(most, 4 * blocks * query_blocks)), "block", "query_block")
-
-    work = tiles(index, "query_block", query_blocks).join(tiles(asked, "block", blocks), ["block", "query_block"])
+    spark, query_blocks = scratch.spark, max(asked.count(), 1)
+    blocks = sum(name.endswith(_BLOCK_FILE) for name in entry_names(spark, index))
+    stripes = max(1, min(blocks, 2 * spark.sparkContext.defaultParallelism // query_blocks))
+    striped = asked.withColumn("stripe", F.explode(F.lit(list(range(stripes))))).repartition(query_blocks * stripes)
     best_first = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id")
-    ranked = work.mapInArrow(answer, _HITS).withColumn("rank", F.row_number().over(best_first))
+    ranked = striped.mapInArrow(answer, _HITS).withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _best_of_block(tile: dict, k: int, block_rows: int) -> pa.RecordBatch:
-    ids, lowest, query_ids, weights = (
-        np.frombuffer(tile[name], np.int64) for name in ("ids", "lowest", "query_ids", "weights")
-    )
-    words = -(-len(ids) // 64)
-    sliced = SlicedVectors(lowest, np.frombuffer(tile["slices"], np.uint64).reshape(len(lowest), -1, words))
-    hits = []
-    for at, (query_id, query) in enumerate(zip(query_ids, weights.reshape(len(query_ids), -1), strict=True)):
-        rows, scores = sliced.top(query, bitmap(ids != query_id), k)
-        query_row = tile["query_block"] * block_rows + at
-        hits += [(query_id, query_row, *hit) for hit in zip(ids[rows], scores, strict=True)]
+def _best_rows(work: dict, files: Iterable[str], k: int, block_rows: int) -> pa.RecordBatch:
+    query_ids = np.frombuffer(work["query_ids"], np.int64)
+    queries = np.frombuffer(work["weights"], np.int64).reshape(len(query_ids), -1)
+    best: list[list[tuple[int, int]]] = [[] for _ in query_ids]
+    for ids, sliced in _blocks(files):
+        for at, query_id in enumerate(query_ids):
+            rows, scores = sliced.top(queries[at], bitmap(ids != query_id), k)
+            found = zip(ids[rows].tolist(), scores, strict=True)
+            best[at] = heapq.nsmallest(k, [*best[at], *found], key=lambda hit: (-hit[1], hit[0]))
+    first_row = work["query_block"] * block_rows
+    hits = [(query_ids[at], first_row + at, *hit) for at, its_hits in enumerate(best) for hit in its_hits]
     columns = np.array(hits, np.int64).reshape(-1, 4).T
     return pa.record_batch(list(columns), names=["query_id", "query_row", "vec_id", "score"])
 
 
+def _blocks(files: Iterable[str]) -> Iterator[tuple[np.ndarray, SlicedVectors]]:
+    for file in files:
+        with opened(file) as content:
+            blocks = pq.ParquetFile(content).read(use_threads=False).to_pylist()
+        for block in blocks:
+            ids, lowest = (np.frombuffer(block[name], np.int64) for name in ("ids", "lowest"))
+            slices = np.frombuffer(block["slices"], np.uint64).reshape(len(lowest), -1, -(-len(ids) // 64))
+            yield ids, SlicedVectors(lowest, slices)
+
+
 def _dense(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The IDs, and a matrix of the vectors padded with zeros to one length of at least 1."""
-    lengths = block["vector"].value_lengths().to_numpy()
-    present = np.arange(lengths.max(initial=1)) < lengths[:, None]
-    matrix = np.zeros(present.shape, np.int64)
-    matrix[present] = block["vector"].flatten().to_numpy()
-    return block["vec_id"].to_numpy(), matrix
+    return block["vec_id"].to_numpy(), dense(block["vector"], np.int64)
 
 
 def _binary_row(**arrays: np.ndarray) -> pa.RecordBatch:

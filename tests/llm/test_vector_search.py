@@ -1,5 +1,6 @@
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -59,3 +60,15 @@ def test_the_search_is_exact_with_ties_and_odd_vectors(spark, scratch, blocks):
 )
 def test_few_rows_and_scores_beyond_a_long(spark, scratch, records, expected):
     assert_same_rows(top_k(spark, scratch, records), expected)
+
+
+def test_four_times_the_vectors_and_queries_shuffle_no_more_than_four_times_the_bytes(spark, scratch):
+    def shuffled_bytes(count):
+        records = list(enumerate(np.random.default_rng(1).standard_normal((count, 4)).tolist()))
+        result = top_k(spark, scratch, records, block_rows=20)
+        assert len(result.collect()) == 2 * count
+        plan = spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+        sizes = re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w+)", plan)
+        return sum(float(size) * 1024 ** ["B", "KiB", "MiB"].index(unit) for size, unit in sizes)
+
+    assert 0 < shuffled_bytes(1000) < 4.5 * shuffled_bytes(250)
