@@ -207,7 +207,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, chunk_length: in
     """``doc_id`` and binary ``ids``, as the ``tokenizers`` library gives them when it adds no special tokens.
 
     There is one row for every row, repeated ones and null IDs included; other columns are ignored. A null or empty
-    text has no IDs. A special token that is written out in a text becomes its ID.
+    text has no IDs. A special token that is written out in a text becomes its ID. A text of any length is streamed
+    in chunks, and no rows give no rows.
     """
     shared = _shared(documents.sparkSession, StreamEncoder, tokenizer_path, word_patterns())
 

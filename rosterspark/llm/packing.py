@@ -52,7 +52,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, packing: Packing =
     Sequence IDs are unique but not consecutive, and a retried task gives the same ones again.
 
     A null or empty text is just the end ID. A repeated row is packed as often as it occurs, and a null ``doc_id``
-    stays null. Of equally long pieces the lower ``doc_id`` is placed first. Other columns are ignored.
+    stays null. Of equally long pieces the lower ``doc_id`` is placed first. A text of any length is cut into
+    as many pieces as it needs. Other columns are ignored, and no rows give no rows.
     """
     tokenizer = shared_tokenizer(documents.sparkSession, tokenizer_path, _CACHED_WORDS)
 

@@ -59,12 +59,12 @@ def text_counts(text: Column) -> Column:
 def learn_quality_rules(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> DecisionList:
     """Rules that pick out the documents whose ``labels.quality`` is 0.
 
-    They are fitted on the statistics of at most ``per_class`` documents of each label, none of them held out.
-    Without examples of both labels there are no rules.
+    They are fitted on the statistics of at most ``per_class`` documents of each label, none of them held out or
+    failed by the fixed rules. Without examples of both labels, as with an empty table, there are no rules.
     """
     sample = training_sample(documents, labels, "quality", per_class)
     counted = sample.select("doc_id", "label", F.explode(F.array(text_counts(F.col("text")))).alias("counts"))
-    ratios = counted.where(F.col("counts.n_words") >= MIN_WORDS).select(
+    ratios = counted.where(~_fails_fixed_rules(F.col("counts"))).select(
         draw().alias("draw"), "label", *(_ratio(F.col("counts"), name).alias(name) for name in RATIOS)
     )
     rows = ratios.distinct().orderBy(*ratios.columns).limit(2 * per_class).collect()
@@ -76,7 +76,8 @@ def judge_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
     """``doc_id``, the main counts, ``base_failed``, ``kept`` and the first learned ``rule`` that matches, per row.
 
     The fixed rules fail a text of under 50 words, so also a null or empty one, and one in which over half of the
-    words are repeated. Repeated rows and null IDs are judged like any others, and other columns are ignored.
+    words are repeated. A text of any length is counted whole. Repeated rows and null IDs are judged like any others.
+    Other columns are ignored, and no rows give no rows.
     """
     verdict = let(text_counts(F.col("text")), lambda counts: _verdict(counts, rules))
     return documents.select("doc_id", F.inline(F.array(verdict)))
@@ -87,9 +88,13 @@ def keep_good_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
     return documents.where(let(text_counts(F.col("text")), lambda counts: _verdict(counts, rules)["kept"]))
 
 
-def _verdict(counts: Column, rules: DecisionList) -> Column:
+def _fails_fixed_rules(counts: Column) -> Column:
     words = counts["n_words"]
-    base_failed = (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+    return (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+
+
+def _verdict(counts: Column, rules: DecisionList) -> Column:
+    base_failed = _fails_fixed_rules(counts)
     rule = rules.first_match(lambda name: _ratio(counts, name))
     return F.struct(
         *(counts[name].alias(name) for name in _REPORTED),

@@ -32,7 +32,6 @@ class Training:
     """An n-gram needs ``min_evidence``, a log-likelihood ratio, that it is over ``min_ratio`` times as common."""
 
     dimensions: int = 8
-    max_ngrams: int = 20_000
     min_ratio: float = 4.0
     min_evidence: float = 3.0
     steps: int = 200
@@ -91,30 +90,10 @@ def fit_subword_model(examples: Sequence[pa.RecordBatch], training: Training = T
 
 
 def _descend(model: SubwordModel, bags: _Bags, offsets: np.ndarray, labels: np.ndarray, training: Training) -> None:
-    """``offsets`` delimit each text's passages.
-
-    Averaging and the softmax's matrix are both linear, so the matrix is applied first, to the fewer rows.
-    """
-    text_of = np.repeat(np.arange(len(labels)), np.diff(offsets))
-    targets = np.eye(2)[labels]
-    importance = (0.5 / np.bincount(labels))[labels, None]
     parameters = (model.embeddings, model.weights, model.bias)
     moments = [(np.zeros_like(parameter), np.zeros_like(parameter)) for parameter in parameters]
-
-    def through_bags(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(target, bags.share * column[source], size) for column in values.T], axis=1)
-
     for step in range(1, training.steps + 1):
-        logits = through_bags(model.embeddings @ model.weights, bags.embedding, bags.passage, len(text_of)) + model.bias
-        deciding = np.lexsort((logits[:, 0] - logits[:, 1], text_of))[offsets[:-1]]
-        errors = np.zeros_like(logits)
-        errors[deciding] = (_softmax(logits[deciding]) - targets) * importance
-        blame = through_bags(errors, bags.passage, bags.embedding, len(model.buckets))
-        gradients = (
-            blame @ model.weights.T + training.weight_decay * model.embeddings,
-            model.embeddings.T @ blame + training.weight_decay * model.weights,
-            errors.sum(axis=0),
-        )
+        gradients = _gradients(model, bags, offsets, labels, training.weight_decay)
         for parameter, gradient, (mean, square) in zip(parameters, gradients, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
@@ -122,6 +101,30 @@ def _descend(model: SubwordModel, bags: _Bags, offsets: np.ndarray, labels: np.n
             parameter -= training.learning_rate * mean / (1 - 0.9**step) / spread
 
 
+def _gradients(
+    model: SubwordModel, bags: _Bags, offsets: np.ndarray, labels: np.ndarray, decay: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Those of the loss for the embeddings, the weights and the bias. ``offsets`` delimit each text's passages.
+
+    Averaging and the softmax's matrix are both linear, so the matrix is applied first, to the fewer rows.
+    """
+
+    def through_bags(values: np.ndarray, source: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+        return np.stack([np.bincount(target, bags.share * column[source], size) for column in values.T], axis=1)
+
+    text_of = np.repeat(np.arange(len(labels)), np.diff(offsets))
+    logits = through_bags(model.embeddings @ model.weights, bags.embedding, bags.passage, len(text_of)) + model.bias
+    deciding = np.lexsort((logits[:, 0] - logits[:, 1], text_of))[offsets[:-1]]
+    errors = np.zeros_like(logits)
+    errors[deciding] = (_softmax(logits[deciding]) - np.eye(2)[labels]) * (0.5 / np.bincount(labels))[labels, None]
+    blame = through_bags(errors, bags.passage, bags.embedding, len(model.buckets))
+    return (
+        blame @ model.weights.T + decay * model.embeddings,
+        model.embeddings.T @ blame + decay * model.weights,
+        errors.sum(axis=0),
+    )
+
+
 def _telling_buckets(words: Sequence[Words], labels: Sequence[np.ndarray], training: Training) -> np.ndarray:
     """A word counts once per text, so that one repetitive text cannot make its n-grams look typical of its class."""
     counts = np.zeros((2, 1 << BUCKET_BITS), np.float32)
@@ -142,8 +145,7 @@ def _telling_buckets(words: Sequence[Words], labels: Sequence[np.ndarray], train
         sides = ((inside, expected), (outside, expected / odds))
         surprise = sum(found * np.log(np.maximum(found, 1) / due) for found, due in sides)
         evidence += np.where(inside > expected, surprise, 0)
-    best = np.argsort(-evidence, kind="stable")[: training.max_ngrams]
-    return np.sort(seen[best[evidence[best] >= training.min_evidence]])
+    return seen[evidence >= training.min_evidence]
 
 
 def _passages(words: Words) -> tuple[Words, np.ndarray]:

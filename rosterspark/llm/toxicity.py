@@ -1,6 +1,7 @@
 """Scoring documents for toxicity with a subword model that is trained on the corpus's own labels."""
 
 import io
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from rosterspark.llm.ordering import numbers
 from rosterspark.llm.subword_model import SubwordModel, Training, fit_subword_model
 from rosterspark.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 THRESHOLD = 0.5
 SAMPLE_PER_CLASS = 3000
 SAMPLE_BYTES = 32 << 20
@@ -28,7 +31,8 @@ def train_toxicity_model(
 ) -> SubwordModel:
     """Fit a model to ``labels.toxic``, never using a held-out document. Only the texts are its input.
 
-    One task trains on the :func:`bounded_sample`. Without examples of both labels the model scores every text 0.
+    One task trains on the :func:`bounded_sample`. Without examples of both labels, as with an empty table, there
+    is a warning, and the model scores every text 0.
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +43,10 @@ def train_toxicity_model(
     with Scratch(documents.sparkSession) as scratch:
         sample = bounded_sample(documents, labels, scratch, per_class, max_bytes)
         fitted = sample.coalesce(1).sortWithinPartitions("draw").mapInArrow(fit, "arrays binary").collect()
-    return SubwordModel(**np.load(io.BytesIO(fitted[0].arrays))) if fitted else fit_subword_model([], training)
+    model = SubwordModel(**np.load(io.BytesIO(fitted[0].arrays))) if fitted else fit_subword_model([], training)
+    if not len(model.buckets):
+        log.warning("The labelled texts do not tell toxic from clean, so no document counts as toxic")
+    return model
 
 
 def bounded_sample(
@@ -69,7 +76,11 @@ def toxicity_score(model: SubwordModel, text: Column) -> Column:
 
 
 def score_toxicity(documents: DataFrame, model: SubwordModel) -> DataFrame:
-    """``doc_id, score, predicted`` for every row, repeated ones and null IDs too. Other columns are ignored."""
+    """``doc_id, score, predicted`` for every row, repeated ones and null IDs too.
+
+    A null text scores as an empty one, and a long one by its worst passage. Other columns are ignored, and no rows
+    give no rows.
+    """
     scored = documents.select("doc_id", toxicity_score(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

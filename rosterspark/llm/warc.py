@@ -45,7 +45,8 @@ def write_archives(
     ``captured_at`` names a timestamp column, or is the time of the whole crawl. Of equal payloads of at least
     ``min_revisit_bytes``, the smallest ``page_id`` is a response and the others are revisits of it; rows that repeat
     that ID are responses too, and a null ID counts as greatest. A null ``html`` is an empty payload, a null URL
-    is ``about:blank`` and a null time is the start of 1970. Other columns are ignored; no rows give no archives.
+    is ``about:blank`` and a null time is the start of 1970. A page of any length is one record, even if its archive
+    then exceeds ``archive_bytes``. Other columns are ignored; no rows give no archives.
     """
     folder = new_folder(pages.sparkSession, folder)
     moment = F.col(captured_at) if isinstance(captured_at, str) else F.lit(captured_at)

@@ -1,11 +1,14 @@
+import itertools
+import math
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from rosterspark.llm.decision_lists import DecisionList, learn_decision_list
+from rosterspark.llm.decision_lists import Condition, DecisionList, learn_decision_list
 from rosterspark.llm.labels import held_out
 from rosterspark.llm.quality import judge_quality, keep_good_quality, learn_quality_rules
 from rosterspark.llm.queries import quality_verdicts
@@ -26,6 +29,58 @@ def statistics(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def by_trying_every_threshold(records):
+    def covered(rule, among):
+        return [record for record in among if all(test.holds(record[test.statistic]) for test in rule)]
+
+    def hits(among):
+        return sum(record["target"] for record in among)
+
+    def offers(among):
+        for name, above in itertools.product("abc", (False, True)):
+            values = sorted(record[name] for record in among)
+            gains = {}
+            for low, high in itertools.pairwise(values):
+                inside = covered([Condition(name, above, (low + high) / 2)], among)
+                gains[low, high] = hits(inside) * math.log2(max(hits(inside), 1) / len(inside) / (hits(among) / len(among)))
+            low, high = max(gains, key=gains.get)
+            yield (gains[low, high], (high - low) / np.std(values)), Condition(name, above, (low + high) / 2)
+
+    while 0 < hits(records) < len(records):
+        withheld = [each for label in (False, True) for each in [it for it in records if it["target"] == label][2::3]]
+        growing, rule = [record for record in records if record not in withheld], []
+        while hits(growing) < len(growing):
+            rule.append(max(offers(growing), key=lambda offer: offer[0])[1])
+            growing = covered(rule, growing)
+        worths = [(hits(inside) + 1) / (len(inside) + 2) for at in range(len(rule)) for inside in [covered(rule[: at + 1], withheld)]]
+        inside = covered(rule[: worths.index(max(worths)) + 1], records)
+        if hits(inside) < max(3, 0.9 * len(inside)):
+            return
+        yield inside
+        records = [record for record in records if record not in inside]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_each_rule_covers_what_an_exhaustive_search_would(seed):
+    chance = random.Random(seed)
+    records = [{name: chance.random() for name in "abc"} for _ in range(200)]
+    records = [it | {"target": (it["a"] > 0.6 and it["b"] < 0.4) or it["c"] > 0.85 or chance.random() < 0.02} for it in records]
+    columns = {name: np.array([record[name] for record in records]) for name in records[0]}
+    target, expected = columns.pop("target"), list(by_trying_every_threshold(records))
+    rules = learn_decision_list(columns, target).rules
+    assert len(rules) == len(expected) > 0
+    for rule, inside in zip(rules, expected, strict=True):
+        assert [record for record in records if all(test.holds(record[test.statistic]) for test in rule)] == inside
+        records = [record for record in records if record not in inside]
+
+
+def test_no_rule_is_learned_for_what_the_fixed_rules_reject(spark):
+    chance = random.Random(3)
+    records = [(at, prose(chance, 80) if at % 2 else f"{prose(chance, 20)} " * 4) for at in range(60)]
+    labels = frame(spark, LABELS, [(at, at % 2) for at in range(60)])
+    assert learn_quality_rules(documents(spark, records), labels) == DecisionList()
+
+
 def test_statistics_equal_a_plain_count(spark):
     chance, pieces = random.Random(1), ["a ", "a ", "b\n", "a\x01 ", "1 ", "10\t", "👩 ", "<\r\n", "\x0b", "\xa0"]
     texts = ["".join(chance.choices(pieces, k=chance.choice([3, 4, 5, 12, 80]))) for _ in range(300)]

@@ -1,12 +1,16 @@
 """The insults here are made up for the tests."""
 
+import math
 import random
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from rosterspark.llm import subword_model
 from rosterspark.llm.queries import toxicity_scores
+from rosterspark.llm.subword_model import Training, fit_subword_model
 from rosterspark.llm.toxicity import bounded_sample, keep_non_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import assert_same_rows, frame, rows
@@ -24,6 +28,27 @@ def insulting(chance, words, insults=INSULTS):
     return " ".join(chance.sample(written, len(written)))
 
 
+def by_plain_loops(model, text):
+    def bucket(ngram):
+        value = 0
+        for character in ngram:
+            value = (value ^ ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+        return value >> 42
+
+    def probability(words):
+        marked = [f"<{word}>" for word in words]
+        ngrams = [word[at : at + size] for word in marked for size in range(3, 7) for at in range(len(word) - size + 1)]
+        total = sum((embedding_of.get(bucket(ngram), 0) for ngram in ngrams), np.zeros(len(model.weights)))
+        clean, toxic = 100 * total / max(len(ngrams), 1) @ model.weights + model.bias
+        return 1 / (1 + math.exp(clean - toxic))
+
+    embedding_of = dict(zip(model.buckets.tolist(), model.embeddings, strict=True))
+    words = [word.strip(".,!").lower() for word in text.split()]
+    slack = max(len(words) - 192, 0)
+    steps = math.ceil(slack / 96)
+    return max(probability(words[step * slack // max(steps, 1) :][:192]) for step in range(steps + 1))
+
+
 @pytest.fixture(scope="module")
 def labelled():
     chance = random.Random(1)
@@ -43,6 +68,38 @@ def test_held_out_documents_and_unseen_misspellings_are_recognised(spark, labell
     assert model.probabilities(pa.array(misspelt)).min() > 0.5
 
 
+def test_scores_equal_those_of_plain_loops(labelled, model):
+    texts = ["", "Zoë!", *(text for _, text in labelled[0][:30])]
+    assert model.probabilities(pa.array(texts)) == pytest.approx([by_plain_loops(model, text) for text in texts])
+
+
+def test_the_gradients_equal_finite_differences_of_the_loss(labelled, monkeypatch):
+    texts, labels = (np.array([value for _, value in pairs[:60]]) for pairs in labelled)
+    given = []
+    monkeypatch.setattr(subword_model, "_descend", lambda *arguments: given.extend(arguments[:-1]))
+    model = fit_subword_model([pa.record_batch({"text": texts, "label": labels})])
+
+    def loss_after_moving(parameter, step):
+        parameter += step
+        toxic = model.probabilities(pa.array(texts))
+        decay = 0.01 * ((model.embeddings**2).sum() + (model.weights**2).sum())
+        parameter -= step
+        return (decay - np.log(toxic[labels == 1]).mean() - np.log1p(-toxic[labels == 0]).mean()) / 2
+
+    parameters = (model.embeddings, model.weights, model.bias)
+    for parameter, gradient in zip(parameters, subword_model._gradients(*given, 0.01), strict=True):
+        step = 1e-7 * np.random.default_rng(1).standard_normal(parameter.shape)
+        change = loss_after_moving(parameter, step) - loss_after_moving(parameter, -step)
+        assert change / 2e-7 == pytest.approx((gradient * step).sum() / 1e-7, rel=1e-4)
+
+
+def test_every_telling_ngram_gets_an_embedding():
+    chance = random.Random(4)
+    texts = [" ".join(f"{chance.getrandbits(64):x}" for _ in range(1500)) for _ in range(2)]
+    examples = pa.record_batch({"text": texts * 20, "label": [0, 1] * 20})
+    assert len(fit_subword_model([examples], Training(steps=1)).buckets) > 50_000
+
+
 def test_a_short_rant_is_found_anywhere_in_a_very_long_text(model):
     clean, rant = prose(random.Random(3), 100_000), "snorflax " * 6
     texts = [clean, f"{clean} {rant}", rant + clean, f"{clean} {rant}{clean}"]
@@ -74,10 +131,11 @@ def test_every_odd_row_is_scored_and_kept(spark, model):
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)]])
-def test_without_both_labels_nothing_is_toxic(spark, labels):
+def test_without_both_labels_nothing_is_toxic_and_a_warning_says_so(spark, labels, caplog):
     table = documents(spark, [(1, "snorflax"), (2, None)])
     scores = score_toxicity(table, train_toxicity_model(table, frame(spark, LABELS, labels)))
     assert_same_rows(scores, [(1, 0.0, 0), (2, 0.0, 0)])
+    assert "no document counts as toxic" in caplog.text
 
 
 def test_held_out_accuracy_on_the_tables(spark, medium_tables):
