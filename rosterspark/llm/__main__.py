@@ -6,12 +6,14 @@ from collections.abc import Sequence
 
 from rosterspark.cli import jobs_in, run_job
 from rosterspark.llm import queries
+from rosterspark.llm.pseudonyms import require_key
+from rosterspark.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     jobs = jobs_in(queries)
-    listing = "\n".join(f"{name:26}{inspect.getdoc(job)}" for name, job in jobs.items())
+    listing = "\n".join(f"{name:27}{inspect.getdoc(job)}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         "rosterspark.llm", description=__doc__, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter
     )
@@ -19,6 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--tables", required=True, help="the folder with the tables")
     parser.add_argument("--output", help="a folder for the result and the job's files; else the first rows are shown")
     options = parser.parse_args(arguments)
+    if jobs[options.job] is queries.pseudonymized_documents:
+        require_key(build_session())
     run_job(jobs[options.job], options.tables, options.output)
 
 
