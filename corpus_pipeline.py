@@ -1,49 +1,78 @@
 """From raw documents to packed training sequences.
 
-    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py TABLES OUTPUT
+    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py TABLES OUTPUT [--work FOLDER]
 
 ``TABLES`` holds ``documents.parquet`` and ``labels.parquet``. Each stage takes what the one before kept, and all but
 the last return the columns that they were given. Results pass between stages as Parquet tables on shared storage.
+If those are kept in a work folder, a run that is started again skips the stages that were finished.
+
+Every stage reads texts of any length whole, leaves other columns alone, and gives no rows for no rows.
 """
 
 import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rosterspark.llm.near_duplicates import keep_one_per_class
 from rosterspark.llm.packing import pack_documents
-from rosterspark.llm.pseudonyms import pseudonymize, session_key
+from rosterspark.llm.pseudonyms import pseudonymize, require_key, session_key
 from rosterspark.llm.quality import keep_good_quality, learn_quality_rules
 from rosterspark.llm.queries import BYTE_TOKENIZER
+from rosterspark.llm.stages import fingerprint, run_stages
 from rosterspark.llm.tables import read_corpus_table
-from rosterspark.llm.tokenizing import tokenizer_file
+from rosterspark.llm.tokenizing import read_definition, tokenizer_file
 from rosterspark.llm.toxicity import keep_non_toxic, train_toxicity_model
-from rosterspark.scratch import Scratch
+from rosterspark.scratch import Scratch, output_or_scratch
 from rosterspark.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove what a model of the toxicity labels rejects. Without labels of both kinds, everything stays."""
+    """Remove what a model of the toxicity labels rejects. Without labels of both kinds, everything stays.
+
+    A null text is scored as an empty one, and a very long one by its worst passage. Repeats stay or go together.
+    """
     return keep_non_toxic(docs, train_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove null, short and repetitive texts, and what rules learned from the quality labels reject."""
+    """Remove null, short and repetitive texts, and what rules learned from the quality labels reject.
+
+    The rules test ratios, so a very long text is judged like a short one. Repeats stay or go together.
+    """
     return keep_good_quality(docs, learn_quality_rules(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ID of each class of exact and near copies, once even if its row is repeated."""
+    """Keep the lowest ID of each class of exact and near copies, once even if its row is repeated.
+
+    Null and blank texts are one class, and a null ID ranks last. A very long text is aligned from end to end.
+    """
     return keep_one_per_class(docs, Scratch(spark))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data. No row goes, and no text changes its length."""
-    return pseudonymize(docs, session_key(spark))
+    """Put pseudonyms in place of personal data, anywhere in a text however long. No row goes, and null stays null.
+
+    A month's name may change a text's length, and a numeric ``n_chars`` then changes with it.
+    """
+
+    def recounted(rows: DataFrame, sign: int) -> DataFrame:
+        if dict(rows.dtypes).get("n_chars") not in ("int", "bigint"):
+            return rows
+        return rows.withColumn("n_chars", F.col("n_chars") + sign * F.zeroifnull(F.length("text")))
+
+    return recounted(pseudonymize(recounted(docs, -1), session_key(spark)), 1)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces, with their token IDs, a checksum of those, and their place in a sequence of 1,024 tokens."""
+    """Every row's pieces, with their token IDs, a checksum of those, and their place in a sequence of 1,024 tokens.
+
+    A null or empty text is just the end ID, and a very long one spans many sequences. Repeats are packed as often.
+    """
     return pack_documents(docs, tokenizer_file(BYTE_TOKENIZER)).selectExpr("*", "crc32(ids) AS ids_crc32")
 
 
@@ -56,21 +85,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The last stage's result for the documents in a folder of tables."""
-    docs, scratch = read_corpus_table(spark, sf_dir, "documents"), Scratch(spark)
-    for name, stage in STAGES:
-        docs = scratch.table(name, stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """The last stage's result for the documents in a folder of tables.
+
+    ``work`` is a folder that keeps each stage's table and row count. They serve later runs for as long as the tables'
+    files, the key and the tokenizer stay the same.
+    """
+    docs, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    inputs = work and fingerprint([docs, labels], session_key(spark), read_definition(tokenizer_file(BYTE_TOKENIZER)))
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return run_stages(docs, stages, output_or_scratch(spark, work), inputs or "")[0]
 
 
-def main() -> None:
-    """Run the pipeline, and write its result as a new Parquet table."""
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline under the session's key, and write its result as a new Parquet table."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate, pseudonymize and pack a corpus.")
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new Parquet table for the packed pieces")
-    options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    parser.add_argument("--work", help="a folder for the stages' tables, from which a later run can go on")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("rosterspark").setLevel(logging.INFO)
+    spark = build_session()
+    require_key(spark)
+    run(spark, options.tables, options.work).write.parquet(options.output)
 
 
 if __name__ == "__main__":
