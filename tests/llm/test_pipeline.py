@@ -1,15 +1,19 @@
 """The insults, junk and card number here are made up for the tests."""
 
+import json
 import random
 from collections import defaultdict
 
 import pytest
 
 import corpus_pipeline
+from rosterspark.llm import __main__ as operators
+from rosterspark.llm.pseudonyms import KEY_SETTING
 from rosterspark.llm.queries import BYTE_TOKENIZER
+from rosterspark.llm.stages import fingerprint, run_stages
 from tests.llm.corpus import ODD_TEXTS, documents, library, prose, unpacked
 from tests.llm.test_toxicity import insulting
-from tests.support import frame
+from tests.support import assert_same_rows, frame, rows
 
 CARD = "4111111111111111"
 
@@ -23,6 +27,7 @@ def write_tables(spark, folder, records, labels):
 def test_each_stage_takes_effect_and_clean_documents_arrive_whole(spark, tmp_path):
     chance = random.Random(1)
     clean = {at: prose(chance, chance.randint(80, 900)) for at in range(150)} | {150: f"{prose(chance, 90)} {CARD}"}
+    clean[151] = prose(chance, 40_000)
     toxic = {at: insulting(chance, 150) for at in range(200, 260)}
     junk = {at: prose(chance, 150).replace(" ", "### ") for at in range(300, 360)}
     copies = [(400, clean[1]), (401, f"{clean[2]} and so on"), (3, clean[3]), (None, clean[4])]
@@ -44,3 +49,62 @@ def test_every_stage_takes_odd_or_no_rows_and_all_but_the_last_keep_the_columns(
     *filtered, packed = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
     assert all(result.dtypes == docs.dtypes and len(result.collect()) <= len(records) for result in filtered)
     assert packed.count() == len(records)
+
+
+def test_a_run_that_stopped_in_a_stage_goes_on_there(spark, small_tables, tmp_path, monkeypatch):
+    started, stages, work = [], corpus_pipeline.STAGES, str(tmp_path / "work")
+
+    def run_with_a_failure_in(failing):
+        def watched(name, stage):
+            def call(spark, docs, sf_dir):
+                started.append(name)
+                return stage(spark, docs, sf_dir).where(f"assert_true({name != failing} OR doc_id < 0, 'lost') IS NULL")
+
+            return name, call
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in stages])
+        return corpus_pipeline.run(spark, small_tables, work)
+
+    with pytest.raises(Exception, match="lost"):
+        run_with_a_failure_in("pii")
+    resumed, again = run_with_a_failure_in(None), run_with_a_failure_in(None)
+    assert started == ["toxicity", "quality_rules", "near_duplicates", "pii", "pii", "packing"]
+    assert_same_rows(again, resumed)
+
+    receipts = {it["stage"]: it for it in (json.loads(file.read_text()) for file in tmp_path.glob("work/*.json"))}
+    tables = {name: spark.read.parquet(f"{work}/{receipts[name]['table']}") for name, _ in stages}
+    assert all(table.count() == receipts[name]["rows"] > 0 for name, table in tables.items())
+    undisturbed = corpus_pipeline.replace_personal_data(spark, tables["near_duplicates"], small_tables)
+    assert_same_rows(tables["pii"], undisturbed)
+
+
+def test_changed_files_or_settings_run_the_stages_anew(spark, tmp_path):
+    path, started = str(tmp_path / "table"), []
+
+    def doubled(table):
+        started.append(True)
+        return table.union(table)
+
+    def counts(setting):
+        table = spark.read.parquet(path)
+        _, receipts = run_stages(table, [("one", doubled), ("two", doubled)], str(tmp_path), fingerprint([table], setting))
+        return [receipt.rows for receipt in receipts], len(started)
+
+    spark.range(2).write.parquet(path)
+    assert [counts("a"), counts("a"), counts("b")] == [([4, 8], 2), ([4, 8], 2), ([4, 8], 4)]
+    spark.range(1).write.parquet(path, mode="append")
+    assert counts("a") == ([6, 12], 6)
+
+
+def test_the_count_of_characters_follows_the_text(spark):
+    texts = [f"born on {day} September 1990" for day in range(1, 9)]
+    table = frame(spark, "text string, n_chars long", [*((text, len(text)) for text in texts), (None, 5)])
+    replaced = rows(corpus_pipeline.replace_personal_data(spark, table, ""))
+    assert all(count == len(text or "12345") for text, count in replaced) and len({count for _, count in replaced}) > 2
+
+
+def test_the_commands_refuse_to_run_without_a_key(spark, monkeypatch):
+    for module, arguments in {corpus_pipeline: ["in", "out"], operators: ["pseudonymized_documents", "--tables", "in"]}.items():
+        monkeypatch.setattr(module, "build_session", lambda: spark)
+        with pytest.raises(SystemExit, match=KEY_SETTING):
+            module.main(arguments)
