@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.llm.batches import binary_array, bytes_of, slices
 from rosterspark.llm.order_minhash import ROUNDING, WORD, OrderMinHash, hashed_words
-from rosterspark.llm.screening import screened
+from rosterspark.llm.screening import likely_among, screened
 from rosterspark.llm.tables import texts_of
 from rosterspark.llm.tiles import TILE, matrix_of, sides, tiled
 from rosterspark.operators.components import component_names, renamed
@@ -31,7 +31,7 @@ from rosterspark.scratch import Scratch
 
 # In step 4, about so many nodes of a bucket look for partners in the first pass, and that many times more in each
 # further pass. What they link up is not compared again.
-PIVOTS = 16
+PIVOTS = 32
 _BLOCK_NODES = 256
 
 # A node's kind says whether it is a pivot, and whether it is outside its bucket's largest class. Two nodes meet if
@@ -71,14 +71,16 @@ def _named_rows(documents: DataFrame, scratch: Scratch, method: OrderMinHash) ->
     texts = texts_of(documents).withColumn("node", _node())
     rows = scratch.table("sketches", _sketches(texts, method))
     members = _bucket_members(rows, method, scratch)
-    likely = screened(texts, members, "node", scratch).where("may_match").dropDuplicates(["node"])
-    words = scratch.table("words", _words(likely.join(members.select("node").distinct(), "node")))
-
-    hubs = scratch.table("hubs", _hubs(members, method))
-    names = scratch.table("names", component_names(_aligned(hubs.toDF("low", "high"), words, method), scratch))
-    named = lookup(renamed(members.selectExpr("bucket", "node", "node AS name"), "name", names), hubs, ["node"])
-    unsettled = scratch.table("unsettled", _unsettled(scratch.table("named", named), method))
-    hopeful = scratch.table("hopeful", _with_reach(scratch.table("open", words.join(unsettled, "node")), method))
+    nodes = scratch.table("nodes", _with_hubs(members, method))
+    likely = likely_among(texts, nodes, "node", scratch).select("node", "text").dropDuplicates(["node"])
+    words = scratch.table("words", _words(likely.join(nodes, "node")))
+
+    spokes = words.where("hub IS NOT NULL").selectExpr("node AS low", "hub AS high", "words")
+    names = scratch.table("names", component_names(_aligned(spokes, words.where("leads"), method), scratch))
+    named = scratch.table("named", renamed(members.selectExpr("node", "buckets", "node AS name"), "name", names))
+    unsettled = scratch.table("unsettled", _unsettled(named, method))
+    unsettled = likely_among(words.drop("leads"), unsettled, "node", scratch).join(unsettled, "node")
+    hopeful = scratch.table("hopeful", _with_reach(scratch.table("open", unsettled), method, scratch))
     later_names = _settle(hopeful, method, scratch)
 
     final_names = words.selectExpr("node", "node AS name")
@@ -99,36 +101,42 @@ def _node() -> Column:
 
 
 def _bucket_members(rows: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
-    """``bucket, node, standing`` for the buckets of two or more, and the nodes that are in enough of those.
+    """``node, buckets, standing`` for the nodes that are in enough buckets with others.
 
     The node in the fullest buckets has the fewest edits of its own, and so the highest standing.
     """
     everyone = rows.select("node", F.explode("sketches").alias("bucket"))
-    repeated = everyone.groupBy("bucket").count().where("count > 1")
-    likely = screened(everyone, repeated, "bucket", scratch).where("may_match").select("bucket", "node")
-    likely = scratch.table("likely", likely.distinct())
-    shared = lookup(likely, likely.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
-    nodes = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("standing"))
-    enough = nodes.where(F.size("buckets") >= method.min_shared)
-    return scratch.table("members", enough.select(F.explode("buckets").alias("bucket"), "node", "standing"))
-
-
-def _hubs(members: DataFrame, method: OrderMinHash) -> DataFrame:
-    """``node, hub``. A hub has a higher standing than its node, so no pair comes twice."""
-    leaders = members.groupBy("bucket").agg(F.expr("max(struct(standing, node)).node AS hub"))
-    votes = lookup(members, leaders, ["bucket"]).where("node != hub").groupBy("node", "hub").count()
-    return votes.where(F.col("count") >= method.min_shared).groupBy("node").agg(F.expr("max(struct(count, hub)).hub AS hub"))
-
-
-def _unsettled(members: DataFrame, method: OrderMinHash) -> DataFrame:
-    """``node, name, hub`` of the nodes in enough buckets that span several classes."""
-    name = F.xxhash64("name")
-    buckets = members.groupBy("bucket").agg((F.min(name) != F.max(name)).alias("is_open"))
-    counts = lookup(members, buckets.where("is_open"), ["bucket"], "semi").groupBy("node", "name", "hub").count()
+    mixed = F.expr("min(xxhash64(node)) != max(xxhash64(node)) AS is_mixed")
+    shared = everyone.groupBy("bucket").agg(F.expr("count(*) AS size"), mixed).where("is_mixed").drop("is_mixed")
+    shared = scratch.table("shared", shared)
+    members = lookup(likely_among(everyone, shared, "bucket", scratch), shared, ["bucket"], "inner")
+    nodes = members.groupBy("node").agg(F.expr("collect_set((bucket, size)) AS places"))
+    described = ("node", "places.bucket AS buckets", "aggregate(places.size, 0L, (sum, size) -> sum + size) AS standing")
+    return scratch.table("members", nodes.where(F.size("places") >= method.min_shared).selectExpr(*described))
+
+
+def _with_hubs(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each ``node``, whether it ``leads`` a bucket, and its ``hub`` if any. That stands higher, so no pair comes twice."""
+    members = nodes.select("node", "standing", F.explode("buckets").alias("bucket"))
+    leaders = members.groupBy("bucket").agg(F.expr("max(struct(standing, node)).node AS leader"))
+    leader_lists = lookup(members.drop("standing"), leaders, ["bucket"]).groupBy("node")
+    votes = "transform(array_except(leaders, array(node)), hub -> (size(filter(leaders, it -> it = hub)) AS votes, hub))"
+    return leader_lists.agg(F.collect_list("leader").alias("leaders")).selectExpr(
+        "node",
+        "array_contains(leaders, node) AS leads",
+        f"array_max(filter({votes}, it -> it.votes >= {method.min_shared})).hub AS hub",
+    )
+
+
+def _unsettled(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+    """``node, name`` of the nodes in enough buckets that span several classes."""
+    members = nodes.select("node", "name", F.explode("buckets").alias("bucket"))
+    buckets = members.groupBy("bucket").agg(F.expr("min(xxhash64(name)) != max(xxhash64(name)) AS is_open"))
+    counts = lookup(members, buckets.where("is_open"), ["bucket"], "semi").groupBy("node", "name").count()
     return counts.where(F.col("count") >= method.min_shared).drop("count")
 
 
-def _with_reach(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+def _with_reach(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
     """The nodes that may be similar to another class, with their ``size`` in words and their ``reach``.
 
     That is how many of the words lie in a k-mer of some other class, which bounds the matches of any alignment.
@@ -143,7 +151,9 @@ def _with_reach(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
     lists = nodes.select("node", "name", "words").mapInArrow(cut, "node binary, name binary, kmers array<long>")
     uses = lists.selectExpr("node", "xxhash64(name) AS name", "posexplode(kmers) AS (position, kmer)")
     crossing = uses.groupBy("kmer").agg(F.expr("min(name) != max(name) AS crosses")).where("crosses")
-    starts = lookup(uses, crossing, ["kmer"], "semi").groupBy("node").agg(F.expr("sort_array(collect_list(position)) AS at"))
+    crossing = scratch.table("crossing", crossing.select("kmer"))
+    shared = lookup(likely_among(uses, crossing, "kmer", scratch), crossing, ["kmer"], "semi")
+    starts = shared.groupBy("node").agg(F.expr("sort_array(collect_list(position)) AS at"))
     gains = f"transform(at, (start, place) -> least({method.k}, get(at, place + 1) - start))"
     reaches = starts.selectExpr("node", f"aggregate({gains}, 0, (total, gain) -> total + gain) AS reach")
     sized = nodes.join(reaches, "node").withColumn("size", F.expr(f"length(words) DIV {WORD.itemsize}"))
@@ -174,7 +184,8 @@ def _settle(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> list[Da
             return renamings
         tiles = tiled(entries, _PARTNERS, _BLOCK_NODES, scratch).join(described.drop("buckets"), "node")
         pairs = scratch.table("pairs", _candidates(tiles, method))
-        links = _aligned(pairs, nodes.select("node", "words"), method).selectExpr("low_name AS low", "high_name AS high")
+        with_words = lookup(pairs, nodes.selectExpr("node AS low", "words"), ["low"], "inner")
+        links = _aligned(with_words, nodes, method).selectExpr("low_name AS low", "high_name AS high")
         renamings.append(scratch.table("names", component_names(links.distinct(), scratch)))
         entries = renamed(entries.where(f"kind & {_PIVOT} = 0").drop("kind"), "name", renamings[-1])
         pivots *= PIVOTS
@@ -229,24 +240,26 @@ def _sketches(texts: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _words(texts: DataFrame) -> DataFrame:
+    """The same rows with ``words`` in place of ``text``."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            yield pa.record_batch({"node": batch["node"], "words": binary_array(*hashed_words(batch["text"]))})
+            yield batch.drop_columns("text").append_column("words", binary_array(*hashed_words(batch["text"])))
 
-    return texts.select("node", "text").mapInArrow(cut, "node binary, words binary")
+    return texts.mapInArrow(cut, texts.drop("text").schema.toNullable().add("words", "binary"))
 
 
-def _aligned(pairs: DataFrame, words: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Those of the pairs ``low, high`` that are similar."""
+def _aligned(pairs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Those of the pairs ``low, high`` that are similar. ``pairs`` has the former's ``words``, ``nodes`` the latter's."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "low_words"):
-            ends = (_unpacked(batch[end]) for end in ("low_words", "high_words"))
+        for batch in slices(batches, "words"):
+            ends = (_unpacked(batch[end]) for end in ("words", "high_words"))
             verdicts = map(method.similar, *(np.split(values, offsets[1:-1]) for values, offsets in ends))
-            yield batch.drop_columns(["low_words", "high_words"]).filter(pa.array(verdicts, pa.bool_()))
+            yield batch.drop_columns(["words", "high_words"]).filter(pa.array(verdicts, pa.bool_()))
 
-    with_low = lookup(pairs, words.toDF("low", "low_words"), ["low"], "inner")
-    return lookup(with_low, words.toDF("high", "high_words"), ["high"], "inner").mapInArrow(align, pairs.schema)
+    both = lookup(pairs, nodes.selectExpr("node AS high", "words AS high_words"), ["high"], "inner")
+    return both.mapInArrow(align, pairs.drop("words").schema)
 
 
 def _as_lists(hashes: np.ndarray) -> pa.Array:

@@ -5,15 +5,26 @@ from pyspark.sql import functions as F
 
 from rosterspark.scratch import Scratch
 
-# The filter is a table of at most this many 64-bit words, whatever the number of keys. It screens well for up to
-# some ten million keys, and with many more simply lets everything pass.
+# The filter has at most this many 64-bit words, or 8 MiB, whatever the number of keys. It screens well for up to some
+# ten million keys, and with many more simply lets everything pass.
 FILTER_WORDS = 1 << 20
+_WORDS_PER_ROW = 64
 
 
 def screened(rows: DataFrame, keys: DataFrame, key: str, scratch: Scratch) -> DataFrame:
     """``rows`` with ``may_match``, which is false only if their ``key`` is not among ``keys``."""
-    word = F.expr(f"pmod(shiftright(xxhash64({key}), 6), {FILTER_WORDS})")
+    row = F.expr(f"pmod(shiftright(xxhash64({key}), 32), {FILTER_WORDS // _WORDS_PER_ROW})")
+    word = F.expr(f"int(pmod(shiftright(xxhash64({key}), 6), {_WORDS_PER_ROW}))")
     bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")
-    words = scratch.table("filter", keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    found = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
-    return found.withColumn("may_match", F.zeroifnull("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+    words = keys.groupBy(row.alias("_row"), word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    filled = words.repartition(1).groupBy("_row").agg(F.expr("map_from_entries(collect_list((word, bits))) AS bits"))
+    whole = f"transform(sequence(0, {_WORDS_PER_ROW - 1}), word -> zeroifnull(try_element_at(bits, word))) AS _words"
+    table = scratch.table("filter", filled.selectExpr("_row", whole))
+    found = rows.withColumn("_row", row).join(F.broadcast(table), "_row", "left")
+    is_set = F.zeroifnull(F.get("_words", word)).bitwiseAND(bit) != 0
+    return found.withColumn("may_match", is_set).drop("_row", "_words")
+
+
+def likely_among(rows: DataFrame, keys: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """All ``rows`` whose ``key`` is among ``keys``, and some others."""
+    return screened(rows, keys, key, scratch).where("may_match").drop("may_match")
