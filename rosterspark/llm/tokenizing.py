@@ -1,5 +1,6 @@
 """Token IDs from the ``tokenizers`` library, which is asked only about words that were not met lately."""
 
+import json
 import os
 import string
 import struct
@@ -17,7 +18,20 @@ from rosterspark.llm.workers import PerWorker
 CACHED_WORDS = 680_000
 _LONGEST_CACHED = 32
 _WORDS_PER_CALL = 256
-_PROBE = "It's 12 o'clock,  Zoë said.\n (New-line)!\n\nthe \t end\n "
+
+# The steps of a tokenizer's definition that are known to act on each word by itself. The first pre-tokenizer must be
+# one of the splitters.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = (
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+)
+_WORD_STEPS = (
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "ByteLevel", "add_prefix_space": False},
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,7 +62,7 @@ class WordTokenizer:
     """Encodes texts exactly as the library does without added special tokens, padding or truncation.
 
     Most tokenizers never merge a word with the white space or punctuation after it. Texts are then cut there, and
-    the IDs of each word are remembered. A tokenizer that fails a probe for this property is given whole texts.
+    the IDs of each word are remembered. A tokenizer whose definition does not prove this is given whole texts.
     """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS) -> None:
@@ -63,7 +77,7 @@ class WordTokenizer:
         marks = set(string.punctuation).difference(*(token.content for token in added))
         self._is_mark = np.array([chr(byte) in marks for byte in range(256)])
         spaced = any(len(token.content.split()) > 1 or token.lstrip or token.rstrip for token in added)
-        self._by_words = not spaced and self._encodes_words_alone()
+        self._by_words = not spaced and encodes_words_alone(self._library)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The IDs of all texts, each followed by ``end_id``, and the offsets that delimit the texts."""
@@ -99,10 +113,21 @@ class WordTokenizer:
                 remember(self._known, words[at], ids, self._cached_words)
         return found
 
-    def _encodes_words_alone(self) -> bool:
-        data, offsets = bytes_of(pa.array([_PROBE]))
-        words = binary_array(data, self._word_offsets(data, offsets)).view(pa.string()).to_pylist()
-        return b"".join(self._ids_of(words)) == self._ids_of([_PROBE])[0]
+
+def encodes_words_alone(tokenizer: Tokenizer) -> bool:
+    """Whether every step of the tokenizer is known to treat a word the same whatever surrounds it."""
+
+    def steps(part: object, listed_as: str) -> list[dict]:
+        described = json.loads(part.__getstate__()) if part is not None else {listed_as: []}
+        return described.get(listed_as, [described])
+
+    def is_among(step: dict, known: Iterable[dict]) -> bool:
+        return any(each.items() <= step.items() for each in known)
+
+    splitter, *further = steps(tokenizer.pre_tokenizer, "pretokenizers") or [{}]
+    others = [*steps(tokenizer.normalizer, "normalizers"), *further]
+    is_random = getattr(tokenizer.model, "dropout", None)
+    return not is_random and is_among(splitter, _WORD_SPLITTERS) and all(is_among(it, _WORD_STEPS) for it in others)
 
 
 def shared_tokenizer(spark: SparkSession, path: str, cached_words: int = CACHED_WORDS) -> PerWorker[WordTokenizer]:

@@ -7,8 +7,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rosterspark.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
-from rosterspark.llm.tokenizing import WordTokenizer, read_definition, remember, tokenizer_file
-from tests.llm.corpus import ODD_TEXTS, library_ids
+from rosterspark.llm.tokenizing import WordTokenizer, encodes_words_alone, read_definition, remember, tokenizer_file
+from tests.llm.corpus import ODD_TEXTS, library, library_ids
 
 TRICKY = [*" \n\t\r\xa0\x85 　aZs'1.,!<|>éΣ̸́中", "ll", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8")).map("".join)
@@ -39,6 +39,13 @@ def test_a_tokenizer_that_needs_whole_texts_gets_them():
     assert encoded(WordTokenizer(json.dumps(definition)), [text, ""]) == [[*expected, 7], [7]]
 
 
+def test_the_definition_decides_whether_words_may_be_encoded_alone():
+    assert all(encodes_words_alone(library(name)) for name in (BYTE_TOKENIZER, WORD_TOKENIZER))
+    definition = json.loads(read_definition(tokenizer_file(BYTE_TOKENIZER)))
+    definition["normalizer"] = {"type": "Replace", "pattern": {"String": "New York"}, "content": "NYC"}
+    assert encoded(WordTokenizer(json.dumps(definition)), ["New York"]) == [[*library_ids(BYTE_TOKENIZER, "NYC"), 7]]
+
+
 def test_the_word_cache_is_bounded():
     cache = {}
     for word in ["x" * 100, *map(str, range(100))]:
