@@ -8,8 +8,8 @@
 4. The rest compare their sketches, a tile at a time, and align only the candidates from different classes. Each pair is
    looked at in just one bucket and one pass, and never if it was rejected in step 2.
 
-So no bucket is capped or expanded into its pairs, no similar candidate is lost, and no pair is aligned twice. Texts made
-of the same passages in different orders do reach step 4 together, where their sketches are compared pair by pair.
+So no bucket is capped or expanded into its pairs, no similar candidate is lost, and no pair is aligned twice. Texts
+made of the same passages in different orders do reach step 4 together, where their sketches are compared pair by pair.
 The documents are scanned more than once, so they should be a stored table.
 """
 
@@ -33,6 +33,8 @@ from rosterspark.scratch import Scratch
 # further pass. What they link up is not compared again.
 PIVOTS = 32
 _BLOCK_NODES = 256
+_POOL_WORDS = 1 << 18
+_ASKED = "kmer long, pool long, name_min long, name_max long"
 
 # A node's kind says whether it is a pivot, and whether it is outside its bucket's largest class. Two nodes meet if
 # between them they are both.
@@ -111,16 +113,18 @@ def _bucket_members(rows: DataFrame, method: OrderMinHash, scratch: Scratch) ->
     shared = scratch.table("shared", shared)
     members = lookup(likely_among(everyone, shared, "bucket", scratch), shared, ["bucket"], "inner")
     nodes = members.groupBy("node").agg(F.expr("collect_set((bucket, size)) AS places"))
-    described = ("node", "places.bucket AS buckets", "aggregate(places.size, 0L, (sum, size) -> sum + size) AS standing")
-    return scratch.table("members", nodes.where(F.size("places") >= method.min_shared).selectExpr(*described))
+    enough = nodes.where(F.size("places") >= method.min_shared)
+    standing = "aggregate(places.size, 0L, (sum, size) -> sum + size) AS standing"
+    return scratch.table("members", enough.selectExpr("node", "places.bucket AS buckets", standing))
 
 
 def _with_hubs(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Each ``node``, whether it ``leads`` a bucket, and its ``hub`` if any. That stands higher, so no pair comes twice."""
+    """Each ``node``, whether it ``leads`` a bucket, and its ``hub``, which stands higher: no pair comes twice."""
     members = nodes.select("node", "standing", F.explode("buckets").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.expr("max(struct(standing, node)).node AS leader"))
     leader_lists = lookup(members.drop("standing"), leaders, ["bucket"]).groupBy("node")
-    votes = "transform(array_except(leaders, array(node)), hub -> (size(filter(leaders, it -> it = hub)) AS votes, hub))"
+    tally = "(size(filter(leaders, it -> it = hub)) AS votes, hub)"
+    votes = f"transform(array_except(leaders, array(node)), hub -> {tally})"
     return leader_lists.agg(F.collect_list("leader").alias("leaders")).selectExpr(
         "node",
         "array_contains(leaders, node) AS leads",
@@ -139,25 +143,31 @@ def _unsettled(nodes: DataFrame, method: OrderMinHash) -> DataFrame:
 def _with_reach(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> DataFrame:
     """The nodes that may be similar to another class, with their ``size`` in words and their ``reach``.
 
-    That is how many of the words lie in a k-mer of some other class, which bounds the matches of any alignment.
+    That is how many of the words lie in a k-mer of some other class, which bounds the matches of any alignment. The
+    nodes ask about their k-mers in pools, so a very common one costs a row for each pool and not for each use.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "words"):
-            kmers, offsets = method.kmers(*_unpacked(batch["words"]))
-            lists = pa.ListArray.from_arrays(offsets, kmers.view(np.int64))
-            yield batch.select(["node", "name"]).append_column("kmers", lists)
-
-    lists = nodes.select("node", "name", "words").mapInArrow(cut, "node binary, name binary, kmers array<long>")
-    uses = lists.selectExpr("node", "xxhash64(name) AS name", "posexplode(kmers) AS (position, kmer)")
-    crossing = uses.groupBy("kmer").agg(F.expr("min(name) != max(name) AS crosses")).where("crosses")
+    def distinct_kmers(pool: pa.Table) -> pa.Table:
+        kmers, offsets = method.kmers(*_unpacked(pool["words"].combine_chunks()))
+        uses = {name: np.repeat(pool[name].to_numpy(), np.diff(offsets)) for name in ("pool", "name")}
+        grouped = pa.table({"kmer": kmers.view(np.int64), **uses}).group_by(["kmer", "pool"], use_threads=False)
+        return grouped.aggregate([("name", "min"), ("name", "max")])
+
+    def hopeful(pool: pa.Table, crossing: pa.Table) -> pa.Table:
+        words, offsets = _unpacked(pool["words"].combine_chunks())
+        reaches = method.reaches(words, offsets, crossing["kmer"].to_numpy().view(np.uint64))
+        return pool.append_column("reach", [reaches]).filter(reaches >= method.threshold * np.diff(offsets) - ROUNDING)
+
+    sized = nodes.withColumn("size", F.expr(f"length(words) DIV {WORD.itemsize}"))
+    pools = sized.agg(F.zeroifnull(F.sum("size"))).first()[0] // _POOL_WORDS + 1
+    pooled = sized.withColumn("pool", F.pmod(F.xxhash64("node"), F.lit(pools)))
+    by_pool = pooled.select("pool", "words", F.xxhash64("name").alias("name")).groupBy("pool")
+    asked = scratch.table("asked", by_pool.applyInArrow(distinct_kmers, _ASKED))
+    crossing = asked.groupBy("kmer").agg(F.expr("min(name_min) != max(name_max) AS crosses")).where("crosses")
     crossing = scratch.table("crossing", crossing.select("kmer"))
-    shared = lookup(likely_among(uses, crossing, "kmer", scratch), crossing, ["kmer"], "semi")
-    starts = shared.groupBy("node").agg(F.expr("sort_array(collect_list(position)) AS at"))
-    gains = f"transform(at, (start, place) -> least({method.k}, get(at, place + 1) - start))"
-    reaches = starts.selectExpr("node", f"aggregate({gains}, 0, (total, gain) -> total + gain) AS reach")
-    sized = nodes.join(reaches, "node").withColumn("size", F.expr(f"length(words) DIV {WORD.itemsize}"))
-    return sized.where(F.col("reach") >= method.threshold * F.col("size") - ROUNDING)
+    answers = lookup(likely_among(asked.select("pool", "kmer"), crossing, "kmer", scratch), crossing, ["kmer"], "semi")
+    together = pooled.groupBy("pool").cogroup(answers.groupBy("pool"))
+    return together.applyInArrow(hopeful, pooled.schema.toNullable().add("reach", "long")).drop("pool")
 
 
 def _settle(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> list[DataFrame]:
@@ -250,7 +260,7 @@ def _words(texts: DataFrame) -> DataFrame:
 
 
 def _aligned(pairs: DataFrame, nodes: DataFrame, method: OrderMinHash) -> DataFrame:
-    """Those of the pairs ``low, high`` that are similar. ``pairs`` has the former's ``words``, ``nodes`` the latter's."""
+    """The similar ones of the pairs ``low, high``. ``pairs`` has the former's ``words``, ``nodes`` the latter's."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "words"):

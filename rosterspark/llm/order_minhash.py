@@ -119,6 +119,12 @@ class OrderMinHash:
             band *= 8
         return True
 
+    def reaches(self, words: np.ndarray, offsets: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many of each text's words lie in one of the ``others``, which are k-mers."""
+        kmers, edges = self.kmers(words, offsets)
+        found = np.split(np.isin(kmers, others), edges[1:-1])
+        return np.array([np.convolve(flags, np.ones(self.k, bool)).sum() for flags in found])
+
     def _windows(self, words: np.ndarray) -> np.ndarray:
         combined = words[: len(words) - self.k + 1].astype(np.uint64)
         for step in range(1, self.k):
