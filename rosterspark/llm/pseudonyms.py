@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspark.llm.expressions import let
+from rosterspark.llm.expressions import interleaved, let
 from rosterspark.llm.feistel import permute
 from rosterspark.llm.pii_formats import FORMATS, LONGEST_VALUE, Format
 
@@ -55,7 +55,9 @@ def pseudonymize(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     return documents.withColumn("text", _rewritten(F.col("text"), key, formats)["text"])
 
 
-def restore(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS, among: Column | None = None) -> DataFrame:
+def restore(
+    documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS, among: Column | None = None
+) -> DataFrame:
     """The inverse of :func:`pseudonymize` under the same key.
 
     A pseudonym can by chance complete a valid value with the figures next to it, and would then be misread. That is
@@ -81,9 +83,10 @@ def _rewritten(
     padded = F.concat(F.lit(" "), text)
 
     def pseudonym(span: Column) -> Column:
-        kind, number = F.lit([form.kind for form in formats])[span["index"]], span["number"]
+        match, index, number = span["match"], span["index"], span["number"]
+        kind = F.lit([form.kind for form in formats])[index]
         digits = permute(number["digits"], number["radices"], F.concat_ws("|", kind, number["tweak"]), key, inverse)
-        value = let(digits, lambda digits: _choice(span["index"], [form.render(span["match"], digits) for form in formats]))
+        value = let(digits, lambda digits: _choice(index, [form.render(match, digits) for form in formats]))
         return F.struct(kind.alias("kind"), value.alias("value"))
 
     def rewrite(piece: Column, covered: Column) -> Column:
@@ -91,7 +94,7 @@ def _rewritten(
         return F.struct(replaced.alias("replaced"), F.substr(piece["text"], _taken(piece, covered) + 1).alias("rest"))
 
     def result(opening: Column, rewritten: Column) -> Column:
-        joined = F.concat_ws("", F.transform(rewritten, lambda it: F.concat_ws("", it["replaced"]["value"], it["rest"])))
+        joined = interleaved(rewritten["replaced"]["value"], rewritten["rest"])
         new_text = F.when(F.size(rewritten) > 0, F.concat(F.substr(opening, F.lit(2)), joined)).otherwise(text)
         return F.struct(new_text.alias("text"), F.array_compact(rewritten["replaced"]).alias("pseudonyms"))
 
@@ -116,10 +119,11 @@ def _longest_valid(window: Column, formats: Sequence[Format], among: Column | No
         return match.rlike(rf"\A{_any_of(formats)}\z") if among is None else F.array_contains(among, match)
 
     def readings(match: Column) -> Column:
+        def span(number: Column, index: Column) -> Column:
+            return F.struct(match.alias("match"), index.alias("index"), number.alias("number"))
+
         numbers = (F.when(match.rlike(rf"\A(?:{form.pattern})\z"), form.parse(match)) for form in formats)
-        return F.transform(
-            F.array(*numbers), lambda number, at: F.struct(match.alias("match"), at.alias("index"), number.alias("number"))
-        )
+        return F.transform(F.array(*numbers), span)
 
     matches = F.filter(let(F.split(window, f"(?<=[A-Za-z0-9]){_AFTER}"), beginnings), is_possible)
     return F.get(F.filter(F.flatten(F.transform(matches, readings)), lambda span: span["number"].isNotNull()), 0)

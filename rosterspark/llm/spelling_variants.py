@@ -31,8 +31,8 @@ def word_occurrences(documents: DataFrame, min_length: int = MIN_LENGTH, letters
     columns are ignored.
     """
     runs = F.regexp_extract_all("text", F.lit(f"[{letters}]{{{min_length},}}+"), 0)
-    is_ascii = F.octet_length("run") == F.length("run")
-    word = F.when(is_ascii, F.lower("run")).otherwise(F.translate("run", string.ascii_uppercase, string.ascii_lowercase))
+    by_table = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    word = F.when(F.octet_length("run") == F.length("run"), F.lower("run")).otherwise(by_table)
     return texts_of(documents).select("doc_id", F.explode(runs).alias("run")).select("doc_id", word.alias("word"))
 
 
@@ -79,9 +79,8 @@ def _neighbourhoods(words: DataFrame) -> DataFrame:
         "inline(arrays_zip(prefixes, reverse(suffixes), slice(reverse(suffixes), 2, length(word)),"
         " split(word, ''), array_prepend(split(word, ''), ''))) AS (prefix, from_here, after, letter, previous)",
     )
-    entries = places.selectExpr(
-        "rank", "n", "prefix", "stack(2, from_here, true, false, after, false, letter != previous) AS (suffix, gap, cut)"
-    ).where("suffix IS NOT NULL")
+    both_kinds = "stack(2, from_here, true, false, after, false, letter != previous) AS (suffix, gap, cut)"
+    entries = places.selectExpr("rank", "n", "prefix", both_kinds).where("suffix IS NOT NULL")
 
     entry = Window.partitionBy("prefix", "suffix")
     gaps, cuts, letters = (F.count_if(kind).over(entry) for kind in (F.col("gap"), F.col("cut"), ~F.col("gap")))

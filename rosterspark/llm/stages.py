@@ -53,9 +53,10 @@ def run_stages(
 
 
 def fingerprint(tables: Iterable[DataFrame], *settings: str) -> str:
-    """A text that changes with the ``settings``, or with the name, size or time of any file of the stored ``tables``."""
+    """A text that changes with the ``settings``, or with the name, size or time of any file of the ``tables``."""
     file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
-    return json.dumps([*(table.select(file).distinct().agg(F.bit_xor("file")).first()[0] for table in tables), *settings])
+    hashes = (table.select(file).distinct().agg(F.bit_xor("file")).first()[0] for table in tables)
+    return json.dumps([*hashes, *settings])
 
 
 def _finish(name: str, result: DataFrame, work: str, receipt_path: str) -> Receipt:

@@ -64,7 +64,7 @@ def test_no_rows_only_empty_texts_and_no_shuffle(spark):
     assert "Exchange" not in plan_of(blank)
 
 
-@pytest.mark.parametrize("settings", [{"unit": "page"}, {"markers": ("<a>", "<a>", "b")}, {"markers": ("|a|", "b", "c")}])
+@pytest.mark.parametrize("settings", [{"unit": "page"}, {"markers": ("a", "a", "b")}, {"markers": ("|a|", "b", "c")}])
 def test_unknown_units_and_ambiguous_markers_are_refused(settings):
     with pytest.raises(ValueError):
         FillInMiddle(**settings)

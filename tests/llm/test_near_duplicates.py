@@ -26,15 +26,18 @@ def is_similar(first, second):
     def matchable(words, others):
         shared = {tuple(others[at : at + 5]) for at in range(max(len(others) - 4, 1))}
         starts = [at for at in range(max(len(words) - 4, 1)) if tuple(words[at : at + 5]) in shared]
-        return np.array([words[at] for at in sorted({start + step for start in starts for step in range(5)})[: len(words)]])
+        covered = {start + step for start in starts for step in range(5)}
+        return np.array([word for at, word in enumerate(words) if at in covered])
 
     ours, longer = matchable(first, second), max(len(first), len(second))
     return 5 * len(ours) >= 4 * longer and 5 * longest_common_subsequence(ours, matchable(second, first)) >= 4 * longer
 
 
 def classes_by_comparing_all_pairs(texts):
-    words = [[hash(word.strip(string.punctuation).lower() or word) for word in (text or "").split() or [""]] for text in texts]
-    names = list(range(len(texts)))
+    def normalised(text):
+        return [hash(word.strip(string.punctuation).lower() or word) for word in (text or "").split() or [""]]
+
+    words, names = list(map(normalised, texts)), list(range(len(texts)))
     for one, other in itertools.combinations(range(len(texts)), 2):
         if names[one] != names[other] and is_similar(words[one], words[other]):
             low, high = sorted((names[one], names[other]))
@@ -133,7 +136,8 @@ def test_shuffled_paragraphs_cost_a_few_alignments_each_and_their_copies_are_fou
     paragraphs = [prose(chance, 40) for _ in range(12)]
     texts = ["\n".join(chance.sample(paragraphs, 12)) for _ in range(400)]
     texts += [edited(chance, text, 15) for text in texts[:40]]
-    found = dict(rows(near_duplicate_classes(documents(spark, list(enumerate(texts))), scratch).select("doc_id", "class_id")))
+    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), scratch)
+    found = dict(rows(classes.select("doc_id", "class_id")))
     assert all(found[400 + at] == found[at] for at in range(40)) and len(set(found.values())) > 390
     assert len(aligned) < 2 * len(texts)
 

@@ -86,8 +86,8 @@ def test_changed_files_or_settings_run_the_stages_anew(spark, tmp_path):
         return table.union(table)
 
     def counts(setting):
-        table = spark.read.parquet(path)
-        _, receipts = run_stages(table, [("one", doubled), ("two", doubled)], str(tmp_path), fingerprint([table], setting))
+        table, stages = spark.read.parquet(path), [("one", doubled), ("two", doubled)]
+        _, receipts = run_stages(table, stages, str(tmp_path), fingerprint([table], setting))
         return [receipt.rows for receipt in receipts], len(started)
 
     spark.range(2).write.parquet(path)
@@ -104,7 +104,8 @@ def test_the_count_of_characters_follows_the_text(spark):
 
 
 def test_the_commands_refuse_to_run_without_a_key(spark, monkeypatch):
-    for module, arguments in {corpus_pipeline: ["in", "out"], operators: ["pseudonymized_documents", "--tables", "in"]}.items():
+    commands = {corpus_pipeline: ["in", "out"], operators: ["pseudonymized_documents", "--tables", "in"]}
+    for module, arguments in commands.items():
         monkeypatch.setattr(module, "build_session", lambda: spark)
         with pytest.raises(SystemExit, match=KEY_SETTING):
             module.main(arguments)

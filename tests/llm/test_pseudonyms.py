@@ -158,7 +158,10 @@ def test_accented_mailboxes_spaced_phones_and_dates_in_any_layout(spark):
     assert all(old[:3] != found[old][:3] and len(old) == len(found[old]) for old in emails)
     assert found[emails[1]] == found[emails[2]].lower()
     assert len({figures(found[phone]) for phone in phones} | {figures(phones[0])}) == 2
-    read = {(day, datetime.datetime.strptime(found[text], layout.replace("%-", "%"))) for text, (day, layout) in dates.items()}
+    read = {
+        (day, datetime.datetime.strptime(found[text], layout.replace("%-", "%")))
+        for text, (day, layout) in dates.items()
+    }
     assert len(read) == len({new for _, new in read}) == len(days) and sum(day == new.date() for day, new in read) < 3
     table = documents(spark, list(enumerate(texts)))
     assert_same_rows(restore(pseudonymize(table, KEY), KEY), table)

@@ -42,7 +42,8 @@ def by_trying_every_threshold(records):
             gains = {}
             for low, high in itertools.pairwise(values):
                 inside = covered([Condition(name, above, (low + high) / 2)], among)
-                gains[low, high] = hits(inside) * math.log2(max(hits(inside), 1) / len(inside) / (hits(among) / len(among)))
+                lift = max(hits(inside), 1) / len(inside) / (hits(among) / len(among))
+                gains[low, high] = hits(inside) * math.log2(lift)
             low, high = max(gains, key=gains.get)
             yield (gains[low, high], (high - low) / np.std(values)), Condition(name, above, (low + high) / 2)
 
@@ -52,7 +53,8 @@ def by_trying_every_threshold(records):
         while hits(growing) < len(growing):
             rule.append(max(offers(growing), key=lambda offer: offer[0])[1])
             growing = covered(rule, growing)
-        worths = [(hits(inside) + 1) / (len(inside) + 2) for at in range(len(rule)) for inside in [covered(rule[: at + 1], withheld)]]
+        by_prefix = (covered(rule[: at + 1], withheld) for at in range(len(rule)))
+        worths = [(hits(inside) + 1) / (len(inside) + 2) for inside in by_prefix]
         inside = covered(rule[: worths.index(max(worths)) + 1], records)
         if hits(inside) < max(3, 0.9 * len(inside)):
             return
@@ -64,7 +66,8 @@ def by_trying_every_threshold(records):
 def test_each_rule_covers_what_an_exhaustive_search_would(seed):
     chance = random.Random(seed)
     records = [{name: chance.random() for name in "abc"} for _ in range(200)]
-    records = [it | {"target": (it["a"] > 0.6 and it["b"] < 0.4) or it["c"] > 0.85 or chance.random() < 0.02} for it in records]
+    for record in records:
+        record["target"] = (record["a"] > 0.6 and record["b"] < 0.4) or record["c"] > 0.85 or chance.random() < 0.02
     columns = {name: np.array([record[name] for record in records]) for name in records[0]}
     target, expected = columns.pop("target"), list(by_trying_every_threshold(records))
     rules = learn_decision_list(columns, target).rules

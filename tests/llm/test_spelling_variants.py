@@ -28,7 +28,10 @@ def by_comparing_all_words(counts):
     def root(word):
         return root(forms[word]) if word in forms else word
 
-    return [(word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()]
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
 
 
 def occurrences(spark, counts):
@@ -39,7 +42,8 @@ def occurrences(spark, counts):
 @pytest.mark.parametrize("block_keys", [4, 1000])
 def test_prefixes_share_a_node_exactly_if_they_are_equal(spark, scratch, block_keys):
     chance = random.Random(1)
-    keys = {chance.choice(["", "shared-stem"]) + "".join(chance.choices("aé👩", k=chance.randint(0, 6))) for _ in range(300)}
+    endings = ("".join(chance.choices("aé👩", k=chance.randint(0, 6))) for _ in range(300))
+    keys = {chance.choice(["", "shared-stem"]) + ending for ending in endings}
     found = trie_paths(frame(spark, "text string", [(key,) for key in keys]), scratch, block_keys).collect()
     assert sorted((row.rank, row.key) for row in found) == list(enumerate(sorted(keys)))
     nodes = {(row.key[:depth], row.path[depth]) for row in found for depth in range(len(row.key) + 1)}
