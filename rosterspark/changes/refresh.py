@@ -84,7 +84,7 @@ def _with_changes(schedule: Extract, changes: DataFrame, profile: Profile, scrat
 
 
 def _with_edits(students: Extract, edits: DataFrame, profile: Profile, scratch: Scratch) -> Extract:
-    """An edited student's rows give way to the latest edit, where the first stood. New ones follow, by ``update_id``."""
+    """A student's latest edit replaces their rows, where the first stood. New students follow, by ``update_id``."""
     edits = edits.where(is_present("student_number"))
     numbered = edits.withColumn("_student", F.col("student_number"))
     latest = scratch.table("edits", keep_last(numbered, ["_student"], edits.columns, EDIT_ORDER))
@@ -108,7 +108,9 @@ def _shift(extract: Extract, feed: DataFrame, id_column: str) -> int:
     return (last or 0) + 1 - (first or 0)
 
 
-def _together(extract: Extract, kept: DataFrame, fed: DataFrame, aliases: Mapping[str, str], profile: Profile) -> Extract:
+def _together(
+    extract: Extract, kept: DataFrame, fed: DataFrame, aliases: Mapping[str, str], profile: Profile
+) -> Extract:
     """The extract's ``kept`` rows and the ``fed`` ones under the extract's headers, or the feed's if it has no records.
 
     ``aliases`` names the feed's column for each header that an extract may spell in its own way.

@@ -146,9 +146,9 @@ class Delivery:
 
     def with_extracts(self, replaced: Mapping[str, Extract]) -> "Delivery":
         """The same delivery, in the same school year, with other extracts for some of its files."""
-        other = Delivery(self.spark, self.profile, lambda file: replaced.get(file) or self.extract(file), year=self.year)
-        other.files = self.files
-        return other
+        copy = Delivery(self.spark, self.profile, lambda file: replaced.get(file) or self.extract(file), year=self.year)
+        copy.files = self.files
+        return copy
 
     def school_year(self) -> DataFrame:
         """One row with the school year, where it came from and its dates."""

@@ -191,7 +191,7 @@ def uncut(texts: DataFrame) -> DataFrame:
 
 
 def _head(spark: SparkSession, file: str) -> str:
-    """A piece's start after any byte-order mark and empty lines, read on until a line ends; its last one always does."""
+    """A piece's start after any byte-order mark and empty lines, read on until a line or the piece ends."""
     head = bytearray()
     with closing(folders.chunks(spark, file, CHUNK_BYTES)) as chunks:
         for at, chunk in enumerate(chunks):

@@ -32,8 +32,8 @@ def parsed_ranges(
         starts.append(onward.limit(UPLOADS_PER_RANGE + 1).agg(F.max("upload_id")).first()[0])
     range_no = F.size(F.filter(F.lit(starts[1:]).cast("array<bigint>"), lambda start: start <= F.col("upload_id")))
 
-    wanted = intake.spread(files.where(F.col("upload_id").between(lowest, highest)))
-    parsed = admission.parse_expected(wanted.withColumn("range_no", range_no), rules.profiles, rules.headers, "range_no")
+    wanted = intake.spread(files.where(F.col("upload_id").between(lowest, highest))).withColumn("range_no", range_no)
+    parsed = admission.parse_expected(wanted, rules.profiles, rules.headers, "range_no")
     # One range needs no partitions, and is spared the sort that writing them takes.
     stored = scratch.table("parsed", parsed.rows, *(["range_no"] if starts[1:] else []))
     for number in range(len(starts)):

@@ -134,9 +134,9 @@ def _halved(values: DataFrame, transform: Transform) -> Iterator[dict]:
 
 def _warn(field: Field, failures: DataFrame, transform: Transform) -> None:
     (entity, name), errors = field, {}
-    for upload_id, record_no, value in failures.toLocalIterator():
+    for upload, record_no, value in failures.toLocalIterator():
         if value not in errors and len(errors) < EXPLAINED_VALUES:
             alone = failures.sparkSession.createDataFrame(pa.Table.from_pylist([{"value": value}], _VALUES))
             errors[value] = error_in(alone, transform)
         error = errors.get(value) or f"an error, such as {next(iter(errors.values()))}"
-        log.warning("%s is left empty in %s of upload %d: record %d raised %s", name, entity, upload_id, record_no, error)
+        log.warning("%s is left empty in %s of upload %d: record %d raised %s", name, entity, upload, record_no, error)

@@ -10,6 +10,7 @@ from rosterspark.sources.csv_output import write_csv_file
 from rosterspark.sources.joining import combined_crc
 from tests.support import settings
 
+MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"}
 RECORDS = 5000
 CONTENT = ("Name\n" + "".join(f"é{at}\n" for at in reversed(range(RECORDS)))).encode()
 
@@ -23,7 +24,7 @@ def target(tmp_path):
 
 def write(spark, target):
     table = spark.range(RECORDS).selectExpr("-id AS row_no", "concat('é', id) AS Name")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "20"}):
+    with settings(spark, MANY_PARTS):
         return write_csv_file(table, ["row_no"], str(target))
 
 

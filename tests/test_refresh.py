@@ -22,7 +22,8 @@ def output(tmp_path):
 
 
 def test_empty_feeds_give_the_plain_export(spark, output):
-    report = run_refresh(spark, "standard", district.tables(spark), frame(spark, CHANGES, []), frame(spark, EDITS, []), output)
+    feeds = frame(spark, CHANGES, []), frame(spark, EDITS, [])
+    report = run_refresh(spark, "standard", district.tables(spark), *feeds, output)
     assert (list(report.row_counts.values()), report.skipped) == ([6, 4, 3, 5, 13], [])
     assert_same_rows(written_records(spark, output), district.records())
 

@@ -93,7 +93,8 @@ def test_a_bad_value_changes_no_other_upload_and_a_repair_clears_the_list(spark,
     uploads, output = frame(spark, UPLOADS, [(at, "A", "standard", START) for at in range(1, 5)]), str(tmp_path)
 
     def exported(*codes):
-        texts = [*(f"Teacher Id,Last Name,Code\nT1,Lee,7\nT2,Roy,{code}" for code in codes), "Teacher Id,Last Name\nT1,Lee"]
+        texts = [f"Teacher Id,Last Name,Code\nT1,Lee,7\nT2,Roy,{code}" for code in codes]
+        texts.append("Teacher Id,Last Name\nT1,Lee")
         files = [(at, at, "StaffInformationEnhanced.txt", text.encode()) for at, text in enumerate(texts, start=1)]
         export.export_uploads(uploads, frame(spark, FILES, files), output, [staff_profile(transforms, "code")])
         return export.written_records(spark, output).where("NOT is_header").select("upload_id", "record")
@@ -104,7 +105,7 @@ def test_a_bad_value_changes_no_other_upload_and_a_repair_clears_the_list(spark,
     failures = [(at, "Staff", name, 2, value) for at, value in ((2, "n/a"), (3, " ? ")) for name in transforms]
     assert_same_rows(export.transform_failures(spark, output), failures)
     for upload_id, _, name, *_ in failures:
-        (warning,) = (line for line in caplog.messages if f"{name} is left empty in Staff of upload {upload_id}" in line)
+        (warning,) = (it for it in caplog.messages if f"{name} is left empty in Staff of upload {upload_id}" in it)
         assert ("MALFORMED_RECORD" if name == "json" else "ValueError") in warning
 
     assert (2, "T2,,Roy,,,,1,2.0") in rows(exported("8", "1", "2"))
