@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterspark.llm.batches import binary_array, bytes_of, dense
+from rosterspark.llm.batches import binary_array, dense
 from rosterspark.llm.hyperplanes import BUCKET_VECTORS, Hyperplanes
+from rosterspark.llm.tiles import TILE, matrix_of, sides, tiled
 from rosterspark.operators.components import component_names, renamed
 from rosterspark.operators.first_rows import stack
 from rosterspark.operators.joins import lookup
@@ -30,8 +31,8 @@ THRESHOLD = 0.95
 RECALL = 0.9999
 BLOCK_NODES = 4 * BUCKET_VECTORS
 
-_TILE = ("bucket", "low_block", "high_block")
-_MEMBER = "bucket long, low_block long, high_block long, block long, node binary, signs binary, core long"
+# The nodes outside a bucket's largest core meet all others; those inside it meet only them.
+_PARTNERS = ([0, 1], [0])
 # Keeps rounding from admitting a node to a core.
 _CORE_MARGIN = 1e-9
 
@@ -59,8 +60,8 @@ def embedding_duplicates(
     nodes = scratch.table("nodes", distinct)
 
     cores = scratch.table("cores", _cores(nodes, planes, block_nodes, scratch))
-    tiles = _tiles(lookup(nodes.select("node", "signs", "buckets"), cores.drop("copies"), ["node"]), block_nodes)
-    hopeful = lookup(_with_candidates(tiles, planes), nodes.select("node", "copies", "embedding"), ["node"], "inner")
+    hopeful = scratch.table("hopeful", _with_candidates(_tiles(nodes, cores, block_nodes, scratch), planes))
+    hopeful = hopeful.join(nodes.select("node", "copies", "embedding"), "node")
     found = scratch.table("found", stack([_verified(hopeful, planes), _core_links(cores)]))
 
     edges = found.where("node != leader").selectExpr("leader AS low", "node AS high").distinct()
@@ -71,7 +72,9 @@ def embedding_duplicates(
     together, alone = named.where("name IS NOT NULL"), named.where("name IS NULL")
     lowest = together.groupBy("name").agg(F.min("vec_id").alias("component_id"))
     result = stack([lookup(together, lowest, ["name"]), alone.withColumn("component_id", F.col("vec_id"))])
-    return result.selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "component_id", "vec_id <=> component_id AS kept")
+    return result.selectExpr(
+        "vec_id", "zeroifnull(n_links) AS n_links", "component_id", "vec_id <=> component_id AS kept"
+    )
 
 
 def _signed(embeddings: DataFrame, planes: Hyperplanes) -> DataFrame:
@@ -104,9 +107,9 @@ def _cores(nodes: DataFrame, planes: Hyperplanes, block_nodes: int, scratch: Scr
             yield batch.select(["node", "copies", "core"]).append_column("direction", lists)
 
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = members.groupBy("bucket").count().where(F.col("count") > block_nodes)
+    crowded = scratch.table("crowded", members.groupBy("bucket").count().where(F.col("count") > block_nodes))
     fullest = F.expr("max(struct(count, bucket)).bucket AS core")
-    chosen = lookup(members, crowded, ["bucket"], "inner").groupBy("node").agg(fullest)
+    chosen = scratch.table("chosen", lookup(members, crowded, ["bucket"], "inner").groupBy("node").agg(fullest))
     schema = "node binary, copies long, core long, direction array<double>"
     crowd = scratch.table("crowd", nodes.drop("signs", "buckets").join(chosen, "node").mapInArrow(normalize, schema))
 
@@ -116,7 +119,8 @@ def _cores(nodes: DataFrame, planes: Hyperplanes, block_nodes: int, scratch: Scr
         F.expr("sqrt(sum(total * total)) AS norm"),
     )
     product = F.expr("aggregate(zip_with(direction, centre, (x, y) -> zeroifnull(x * y)), 0D, (sum, x) -> sum + x)")
-    return lookup(crowd, centres, ["core"]).where(product > least_cosine * F.col("norm")).select("node", "copies", "core")
+    central = lookup(crowd, centres, ["core"]).where(product > least_cosine * F.col("norm"))
+    return central.select("node", "copies", "core")
 
 
 def _core_links(cores: DataFrame) -> DataFrame:
@@ -124,28 +128,14 @@ def _core_links(cores: DataFrame) -> DataFrame:
     return lookup(cores, totals, ["core"]).selectExpr("node", "total - copies AS links", "leader")
 
 
-def _tiles(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Each node in every tile of its ``block``. A crowded bucket's largest core has blocks that never meet."""
-    members = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    sizes = members.groupBy("bucket", "core").count().groupBy("bucket")
-    crowded = sizes.agg(
-        F.expr("sum(count) AS size"), F.expr("max(struct(count, core)) FILTER (WHERE core IS NOT NULL) AS largest")
-    ).where(F.col("size") > block_nodes)
-    layouts = crowded.selectExpr(
-        "bucket",
-        "largest.core AS inner_core",
-        f"ceil((size - zeroifnull(largest.count)) / {block_nodes}) AS outer_blocks",
-        f"ceil(zeroifnull(largest.count) / {block_nodes}) AS inner_blocks",
-    )
-    placed = lookup(members, layouts, ["bucket"]).fillna({"outer_blocks": 1, "inner_blocks": 0})
-    repeated = placed.where("outer_blocks > 0").selectExpr(
-        *members.columns,
-        "if(core = inner_core, outer_blocks + pmod(xxhash64(node), inner_blocks), pmod(xxhash64(node), outer_blocks))"
-        " AS block",
-        "explode(sequence(0, outer_blocks + if(core = inner_core, 0, inner_blocks) - 1)) AS other",
-    )
-    corners = ("least(block, other) AS low_block", "greatest(block, other) AS high_block")
-    return repeated.selectExpr("bucket", *corners, "block", "node", "signs", "core")
+def _tiles(nodes: DataFrame, cores: DataFrame, block_nodes: int, scratch: Scratch) -> DataFrame:
+    """The small sides of joins are stored first, so that Spark knows their size before it shuffles the large ones."""
+    members = lookup(nodes, cores.drop("copies"), ["node"])
+    members = members.select(F.explode("buckets").alias("bucket"), "node", "signs", "core")
+    sizes = members.where("core IS NOT NULL").groupBy("bucket", "core").count()
+    largest = scratch.table("largest", sizes.groupBy("bucket").agg(F.expr("max(struct(count, core)).core AS largest")))
+    with_kinds = lookup(members, largest, ["bucket"]).selectExpr(*members.columns, "if(core = largest, 1, 0) AS kind")
+    return tiled(with_kinds, _PARTNERS, block_nodes, scratch).drop("kind")
 
 
 def _with_candidates(tiles: DataFrame, planes: Hyperplanes) -> DataFrame:
@@ -153,7 +143,7 @@ def _with_candidates(tiles: DataFrame, planes: Hyperplanes) -> DataFrame:
         tile, candidates = _candidates(tile, planes)
         return tile.filter(_per_node(candidates, np.ones(len(tile), bool)))
 
-    return tiles.groupBy(*_TILE).applyInArrow(screen, _MEMBER)
+    return tiles.groupBy(*TILE).applyInArrow(screen, tiles.schema)
 
 
 def _verified(tiles: DataFrame, planes: Hyperplanes) -> DataFrame:
@@ -167,18 +157,15 @@ def _verified(tiles: DataFrame, planes: Hyperplanes) -> DataFrame:
         leaders = _leaders(len(tile), rows, first_column + columns)
         return pa.table({"node": tile["node"], "links": links, "leader": tile["node"].take(leaders)}).filter(links > 0)
 
-    return tiles.groupBy(*_TILE).applyInArrow(verify, "node binary, links long, leader binary")
+    return tiles.groupBy(*TILE).applyInArrow(verify, "node binary, links long, leader binary")
 
 
 def _candidates(tile: pa.Table, planes: Hyperplanes) -> tuple[pa.Table, np.ndarray]:
     """The tile in order, and which nodes of its low block (rows) to compare with which of its high block (columns)."""
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-    bucket, low, high = (tile[name][0].as_py() for name in _TILE)
-    blocks, cores = tile["block"].to_numpy(), tile["core"].fill_null(-1).to_numpy()
-    rows, columns = np.flatnonzero(blocks == low)[:, None], np.flatnonzero(blocks == high)
+    tile, rows, columns = sides(tile)
+    cores = tile["core"].fill_null(-1).to_numpy()
     allowed = (rows < columns) & ((cores[rows] != cores[columns]) | (cores[rows] < 0))
-    signs = bytes_of(tile["signs"].combine_chunks())[0].view(np.uint64).reshape(len(tile), -1)
-    return tile, planes.candidates(bucket, signs, allowed)
+    return tile, planes.candidates(tile["bucket"][0].as_py(), matrix_of(tile, "signs"), allowed)
 
 
 def _per_node(pairs: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -51,8 +51,9 @@ def test_a_large_tight_group_is_counted_without_meeting_itself(spark, scratch, m
     vectors = np.vstack([crowd, chance.standard_normal((100, 64))])
 
     def counting(*arguments):
-        sizes.append(tiles(*arguments).count())
-        return tiles(*arguments)
+        placed = tiles(*arguments)
+        sizes.append(placed.count())
+        return placed
 
     monkeypatch.setattr(module, "_tiles", counting)
     found = embedding_duplicates(table_of(spark, list(enumerate(vectors.tolist()))), scratch, block_nodes=64)
