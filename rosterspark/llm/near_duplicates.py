@@ -197,7 +197,9 @@ def _settle(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> list[Da
         with_words = lookup(pairs, nodes.selectExpr("node AS low", "words"), ["low"], "inner")
         links = _aligned(with_words, nodes, method).selectExpr("low_name AS low", "high_name AS high")
         renamings.append(scratch.table("names", component_names(links.distinct(), scratch)))
-        entries = renamed(entries.where(f"kind & {_PIVOT} = 0").drop("kind"), "name", renamings[-1])
+        staying = entries.where(f"kind & {_PIVOT} = 0").groupBy("node", "name")
+        staying = renamed(staying.agg(F.collect_list("bucket").alias("buckets")), "name", renamings[-1])
+        entries = staying.select(F.explode("buckets").alias("bucket"), "node", "name")
         pivots *= PIVOTS
 
 
