@@ -16,7 +16,7 @@ from rosterspark.llm.pseudonyms import pseudonym_report, session_key
 from rosterspark.llm.quality import judge_quality, learn_quality_rules
 from rosterspark.llm.sharding import Ring, assign_shards
 from rosterspark.llm.spelling_variants import group_variants, word_occurrences
-from rosterspark.llm.tables import read_corpus_table
+from rosterspark.llm.tables import read_corpus_table, texts_of
 from rosterspark.llm.token_shards import write_token_shards
 from rosterspark.llm.tokenizing import tokenizer_file
 from rosterspark.llm.toxicity import score_toxicity, train_toxicity_model
@@ -47,15 +47,11 @@ def token_shard_documents(spark: SparkSession, folder: str, output: str | None =
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in eight shards whose row counts are at most one apart."""
-    return assign_shards(read_corpus_table(spark, folder, "documents"), Ring(shards=8), Scratch(spark)).selectExpr(
-        "doc_id",
-        "bigint(coalesce(octet_length(text), 0)) + 1 AS size",
-        "crc32(coalesce(text, '')) AS text_crc32",
-        "'rows' AS law",
-        "shard",
-        "slot",
-        "int(NULL) AS grown_shard",
+    described = texts_of(read_corpus_table(spark, folder, "documents")).selectExpr(
+        "doc_id", "bigint(octet_length(text)) + 1 AS size", "crc32(text) AS text_crc32"
     )
+    assigned = assign_shards(described, Ring(shards=8), Scratch(spark))
+    return assigned.selectExpr(*described.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +64,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's class of near copies, by five-word k-mers and a similarity of at least 0.8."""
+    """Each document's class of near copies, by five-word k-mers and an edit similarity of at least 0.8."""
     return near_duplicate_classes(read_corpus_table(spark, folder, "documents"), Scratch(spark))
 
 

@@ -58,6 +58,8 @@ def assign_shards(rows: DataFrame, ring: Ring, scratch: Scratch, key: str = "doc
     Rows of one key, null included, stand together on the ring, ordered by a hash of their content. They overflow
     like any others, so a key may span shards, and a repeated row gets a slot for each copy. Columns that are
     already named ``shard`` or ``slot`` are replaced. No rows give no rows.
+
+    Only the key places a row, so equal texts are not kept together. Every column is shuffled: pass only those needed.
     """
     kept = rows.drop("shard", "slot").columns
     content = F.struct(*(rows[f"`{name}`"] for name in kept))

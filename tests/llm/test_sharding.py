@@ -1,9 +1,11 @@
 import bisect
+import itertools
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from rosterspark.llm import queries
 from rosterspark.llm.sharding import Ring, assign_shards, write_shards
 from tests.llm.corpus import assert_no_python, documents, odd_documents
 from tests.support import assert_same_rows, rows, settings
@@ -37,6 +39,33 @@ def test_a_key_passes_only_full_shards_on_its_way_clockwise(spark, scratch, ring
     assert stayed == {shard: min(homes[shard], capacities[shard]) for shard in homes}
 
 
+@pytest.mark.parametrize("ring", [Ring(8), Ring(3, virtual_nodes=2), Ring(5, virtual_nodes=4, slack=0.05)])
+def test_shards_and_slots_equal_those_from_walking_key_by_key(spark, scratch, ring):
+    keys, nodes = spark.range(2003).toDF("doc_id"), ring.nodes()
+    clockwise = sorted(rows(keys.select(F.xxhash64("doc_id"), "doc_id")))
+    arcs = {key: bisect.bisect(nodes, (position, ring.shards)) for position, key in clockwise}
+    rooms, placed, hops = ring.capacities(len(arcs)), {}, 0
+    while waiting := [key for key in arcs if key not in placed]:
+        for shard in range(ring.shards):
+            comers = [key for key in waiting if nodes[(arcs[key] + hops) % len(nodes)][1] == shard]
+            while comers:
+                of_arc = [key for key in comers if arcs[key] == arcs[comers[0]]]
+                taken = of_arc[: rooms[shard] * len(of_arc) // len(comers)]
+                placed |= dict.fromkeys(taken, shard)
+                rooms[shard], comers = rooms[shard] - len(taken), comers[len(of_arc) :]
+        hops += 1
+
+    slots = [itertools.count() for _ in range(ring.shards)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assigned = assign_shards(keys, ring, scratch)
+    assert_same_rows(assigned, [(key, placed[key], next(slots[placed[key]])) for key in arcs])
+
+
+def test_the_listing_of_shards_stores_no_text(spark, small_tables):
+    stored = spark.read.parquet(*queries.document_shards(spark, small_tables).inputFiles())
+    assert "string" not in stored.schema.simpleString()
+
+
 def test_a_further_shard_or_further_rows_move_few_keys(spark, scratch):
     before = shards_of(spark, scratch, Ring(8), 20_000)
     for ring, count, most in ((Ring(9), 20_000, 0.17), (Ring(8), 21_000, 0.02)):
