@@ -13,34 +13,52 @@ LARGE_GROUP = 100
 
 
 def count_together(
-    rows: DataFrame, scope: Sequence[str], owner: str, item: str, block_size: int = BLOCK_SIZE
+    rows: DataFrame, scope: Sequence[str], owner: str, item: str, scratch: Scratch, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """``scope, item_a, item_b, owners``: how many owners have both items, for ``item_a <= item_b``.
 
-    Every pair that is formed belongs to the result, so an owner's distinct items number at most about
-    its square root. They are cut into sorted blocks. Owners with equal blocks are counted first and
-    paired once, and the same shuffle spreads the blocks of an owner with many items over all tasks.
+    Items meet within their :func:`item_blocks`, and every two blocks of an owner meet under a key of their own, so
+    no task holds all items of an owner who has many. Equal blocks of different owners are counted first and paired
+    once. A null item is no item, while a null owner or scope is one like any other.
     """
-    baskets = rows.groupBy(*scope, owner).agg(F.sort_array(F.collect_set(item)).alias("items"))
-    blocks = (
-        baskets.withColumn("from_a", F.expr(f"explode(sequence(1, size(items), {block_size}))"))
-        .withColumn("from_b", F.expr(f"explode(sequence(from_a, size(items), {block_size}))"))
-        .groupBy(
-            *scope,
-            F.slice("items", "from_a", block_size).alias("block_a"),
-            F.slice("items", "from_b", block_size).alias("block_b"),
-        )
-        .count()
+    blocks = item_blocks(rows, [*scope, owner], item, scratch, block_size)
+    within = blocks.select(*scope, F.col("items").alias("block_a"), F.col("items").alias("block_b"))
+    across = (
+        blocks.where("blocks > 1")
+        .withColumn("met", F.expr("explode(sequence(0, blocks - 1))"))
+        .groupBy(*scope, owner, F.least("block", "met"), F.greatest("block", "met"))
+        .agg(F.min("items").alias("block_a"), F.max("items").alias("block_b"))
+        .where("block_a != block_b")
     )
     return (
-        blocks.withColumn("item_a", F.explode("block_a"))
-        .withColumn("item_b", F.explode("block_b"))
-        .where("item_a <= item_b")
-        .groupBy(*scope, "item_a", "item_b")
-        .agg(F.sum("count").alias("owners"))
+        within.union(across.select(within.columns))
+        .groupBy(within.columns)
+        .agg(F.expr("count(*) AS owners"), F.expr("block_a != block_b AS is_across"))
+        .withColumn("one", F.explode("block_a"))
+        .withColumn("other", F.explode("block_b"))
+        .where("is_across OR one <= other")
+        .groupBy(*scope, F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .agg(F.sum("owners").alias("owners"))
     )
 
 
+def item_blocks(
+    rows: DataFrame, keys: Sequence[str], item: str, scratch: Scratch, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """``keys, blocks, block, items``: each key's distinct items, dealt by hash into sorted blocks.
+
+    The items are counted before any are gathered, and a key gets one of its ``blocks`` for every ``block_size`` of
+    them. A block that stays empty has no row.
+    """
+    held = rows.where(F.isnotnull(item)).select(*keys, item)
+    counts = held.groupBy(*keys).agg(F.ceil(F.count_distinct(item) / block_size).alias("blocks"))
+    # Stored, so that Spark knows how few they are before it shuffles all rows to look them up.
+    crowded = scratch.table("crowded", counts.where("blocks > 1"))
+    placed = lookup(held, crowded, keys, nulls_match=True).fillna({"blocks": 1})
+    block = F.pmod(F.xxhash64(item), F.col("blocks")).alias("block")
+    return placed.groupBy(*keys, "blocks", block).agg(F.sort_array(F.collect_set(item)).alias("items"))
+
+
 def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     """``member_a, member_b`` and the matches' other columns, for all members of two matched groups.
 

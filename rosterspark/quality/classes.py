@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.text import is_present
 from rosterspark.operators.first_rows import keep_last
-from rosterspark.operators.joins import lookup
+from rosterspark.operators.joins import lookup, salted_join
 from rosterspark.plans.classes import homeroom_rows
 from rosterspark.plans.inputs import SLOT_HEADERS
 from rosterspark.plans.roster import Roster
@@ -62,10 +62,12 @@ def _shared_bookings(taken: DataFrame, slots: DataFrame) -> DataFrame:
     """All bookings that can be part of a clash, without multiplying a busy section by its students.
 
     A clash takes two sections. Each student's busiest one therefore need not be listed slot by slot:
-    it is enough to look it up in the slots that their other sections fill.
+    it is enough to look it up in the slots that their other sections fill. Should one of those be busy
+    too, its slots are spread over tasks.
     """
     timed = lookup(taken, slots.groupBy("section_id").count(), ["section_id"], "inner")
     busiest = keep_last(timed, ["student_id"], ["section_id"], ["count", "section_id"])
-    listed = lookup(lookup(taken, busiest, ["student_id", "section_id"], "anti"), slots, ["section_id"], "inner")
+    others = lookup(taken, busiest, ["student_id", "section_id"], "anti")
+    listed = salted_join(slots.withColumn("slot", F.struct(*SLOT)), others, ["section_id"], "slot").drop("slot")
     sought = lookup(listed.select("student_id", *SLOT), busiest, ["student_id"], "inner")
     return listed.unionByName(lookup(sought, slots, ["section_id", *SLOT], "inner", nulls_match=True))

@@ -62,7 +62,8 @@ def main_feeders(roster: Roster, how_many: int = MAIN_FEEDERS) -> DataFrame:
 def course_pairs(roster: Roster) -> DataFrame:
     """The students shared by two courses of a school, and their ``overlap`` with the smaller course."""
     is_choice = ~F.col("by_homeroom") & is_present("school_id") & is_present("student_id") & is_present("course_code")
-    together = count_together(roster.inputs.schedule.where(is_choice), ["school_id"], "student_id", "course_code")
+    choices = roster.inputs.schedule.where(is_choice)
+    together = count_together(choices, ["school_id"], "student_id", "course_code", roster.scratch)
     together = together.toDF("school_number", "course_a", "course_b", "student_count")
     together = roster.scratch.table("course-pairs", together)
 

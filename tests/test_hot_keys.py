@@ -7,7 +7,7 @@ from rosterspark import Delivery, Roster
 from rosterspark.matching import duplicates, linkage, sections
 from rosterspark.operators import overlaps
 from rosterspark.operators.joins import salted_join
-from rosterspark.quality.classes import timetable_clashes
+from rosterspark.quality import classes
 from rosterspark.reports import families
 from tests.support import assert_same_rows, settings
 
@@ -76,5 +76,24 @@ def test_a_section_of_very_many_slots_is_not_multiplied_by_its_students(spark):
         student_schedule=(size + 1, "'2025' AS school_year", f"string(id % {size}) AS student_id", section),
         class_info=(size + 1, "'T' AS teacher_id", "'A' AS day_code", f"string(id % {size}) AS period_code", section),
     )
-    clashes = timetable_clashes(roster).select("student_id", "period_code", "class_ids")
+    clashes = classes.timetable_clashes(roster).select("student_id", "period_code", "class_ids")
     assert_same_rows(clashes, [("0", "0", ("huge_2025", "other_2025"))])
+
+
+def test_a_second_section_of_many_slots_and_students(spark, assert_spread):
+    section = "string(id % 2) AS master_timetable_id"
+    roster = roster_of(
+        spark,
+        student_schedule=(200, "'2025' AS school_year", "string(id div 2) AS student_id", section),
+        class_info=(800, "'T' AS teacher_id", "'A' AS day_code", "string(id div 2) AS period_code", section),
+    )
+    counts = []
+    assert_spread(classes, lambda: counts.append(classes.timetable_clashes(roster).count()))
+    assert counts == [100 * 400]
+
+
+def test_no_row_holds_all_items_of_a_placeholder_owner(spark, scratch):
+    held = spark.range(60_000).selectExpr("if(id < 40000, NULL, id div 4) AS owner", "id % 20000 AS item")
+    blocks = overlaps.item_blocks(held, ["owner"], "item", scratch)
+    total, largest = blocks.selectExpr("sum(size(items))", "max(size(items))").first()
+    assert total == 40_000 and largest < 2 * overlaps.BLOCK_SIZE

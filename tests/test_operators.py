@@ -120,7 +120,7 @@ def test_components_follow_long_chains_and_large_stars(spark, scratch):
 
 
 @pytest.mark.parametrize("block_size", [1, 3, 64])
-def test_pair_counts_do_not_depend_on_the_block_size(spark, block_size):
+def test_pair_counts_do_not_depend_on_the_block_size(spark, scratch, block_size):
     chance = random.Random(2)
     records = [(chance.choice("xy"), min(chance.randrange(12), 8), chance.randrange(14)) for _ in range(200)]
     baskets = defaultdict(set)
@@ -132,10 +132,16 @@ def test_pair_counts_do_not_depend_on_the_block_size(spark, block_size):
         for pair in itertools.combinations_with_replacement(sorted(items), 2)
     )
     table = frame(spark, "scope string, owner int, item int", records)
-    counted = count_together(table, ["scope"], "owner", "item", block_size)
+    counted = count_together(table, ["scope"], "owner", "item", scratch, block_size)
     assert_same_rows(counted, [(*pair, count) for pair, count in expected.items()])
 
 
+def test_pair_counts_keep_null_owners_and_scopes_but_not_null_items(spark, scratch):
+    table = frame(spark, "scope string, owner int, item int", [(None, None, item) for item in (1, 2, 2, 3, None)])
+    expected = [(None, *pair, 1) for pair in itertools.combinations_with_replacement([1, 2, 3], 2)]
+    assert_same_rows(count_together(table, ["scope"], "owner", "item", scratch, 1), expected)
+
+
 def test_a_huge_group_with_many_holders_is_not_multiplied_out(spark, scratch):
     size = 200_000
     holdings = spark.range(size).selectExpr("id AS holder", "explode(array(-1, id)) AS group")
