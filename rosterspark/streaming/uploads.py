@@ -1,5 +1,6 @@
 """Parsing and exporting uploads as they land."""
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,8 @@ class UploadExportsJob(StreamingJob):
         self._rules = UploadRules(profiles)
         schema = "district_code string, entity string, upload_id bigint, row_count bigint, received_at timestamp"
         self._ledger = UpsertTable(self.spark, self.table_path, schema, _OUTPUT, _UPLOAD_ORDER)
+        # A district may have uploads in several ranges, which must therefore take turns with the ledger.
+        self._publishing = threading.Lock()
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._export)
@@ -100,7 +103,7 @@ class UploadExportsJob(StreamingJob):
         export_in_ranges(batch, files, self._rules, self._publish, *paths)
 
     def _publish(self, rosters: UploadRosters, report: DataFrame) -> None:
-        with Scratch(self.spark) as scratch:
+        with self._publishing, Scratch(self.spark) as scratch:
             newest = scratch.table("newest", self._newer_than_held(report.where(F.col("status") == WRITTEN)))
             side_by_side(self.spark, lambda output: self._write(newest, *output), rosters.outputs)
             self._ledger.upsert(newest)

@@ -1,4 +1,4 @@
-"""The export for any number of uploads, a large range of them at a time.
+"""The export for any number of uploads, a few large ranges of them at a time.
 
 The uploads go through the same steps as a single district, with the upload as part of every key.
 The work is thus shared out by section, class and user, and no task is tied to a whole upload.
@@ -7,6 +7,7 @@ The work is thus shared out by section, class and user, and no task is tied to a
 import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import islice
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ FAILURES_TABLE = "transform_failures"
 
 # The profile and the year follow from the upload; as keys they reach every row without a join.
 UPLOAD_KEYS = ("upload_id", "profile", "school_year")
+# While one range is being planned or committed, the others keep the executors busy.
+RANGES_AT_ONCE = 4
 
 
 class UploadRosters:
@@ -194,22 +197,29 @@ def export_in_ranges(
 ) -> None:
     """Hand the rosters and the report of each range of uploads to ``publish``, then store the whole report.
 
-    The transforms' failures are stored if there are any, or if an earlier list would otherwise mislead.
+    Up to :data:`RANGES_AT_ONCE` ranges run side by side, so ``publish`` may be called from several threads. The
+    transforms' failures are stored if there are any, or if an earlier list would otherwise mislead.
     """
     spark = files.sparkSession
+
+    def export_range(numbered: tuple[int, tuple[DataFrame, Extract]]) -> None:
+        number, (in_range, parsed) = numbered
+        with Scratch(spark) as scratch:
+            rosters = UploadRosters(in_range, parsed, rules, scratch)
+            report = scratch.table("report", rosters.report())
+            publish(rosters, report)
+            report.write.parquet(f"{reports}/range_no={number}")
+            if failed := rosters.failures():
+                stack(failed).write.parquet(f"{failures}/range_no={number}")
+
     with Scratch(spark) as outer:
         reports, failures = outer.path("reports"), outer.path("failures")
-        for in_range, parsed in parsed_ranges(uploads, files, rules, outer):
-            with Scratch(spark) as scratch:
-                rosters = UploadRosters(in_range, parsed, rules, scratch)
-                report = scratch.table("report", rosters.report())
-                publish(rosters, report)
-                report.write.parquet(reports, mode="append")
-                if failed := rosters.failures():
-                    stack(failed).write.parquet(failures, mode="append")
-        _write_report(spark.read.parquet(reports), report_path)
+        ranges = enumerate(parsed_ranges(uploads, files, rules, outer))
+        while together := list(islice(ranges, RANGES_AT_ONCE)):
+            side_by_side(spark, export_range, together)
+        _write_report(spark.read.parquet(reports).drop("range_no"), report_path)
         if folders.exists(spark, failures) or folders.exists(spark, failures_path):
-            write_table(_read_failures(spark, failures), failures_path)
+            write_table(_read_failures(spark, failures).drop("range_no"), failures_path)
 
 
 def _read_failures(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Cutting any number of uploads into ranges that are exported and committed one at a time."""
+"""Cutting any number of uploads into ranges, each of which is exported and committed by itself."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.operators.joins import lookup
@@ -14,6 +15,8 @@ from rosterspark.uploads.rules import UploadRules
 # A range's scratch tables exist together, and Spark keeps a list of all its output folders until they are committed.
 UPLOADS_PER_RANGE = 100_000
 BROADCAST_UPLOADS = 1_000_000
+# A border lies within one such part of a range from its ideal place.
+_BORDER_PRECISION = 100
 
 
 def parsed_ranges(
@@ -22,22 +25,45 @@ def parsed_ranges(
     """The uploads and the parsed files of each range of IDs. Without uploads there is one empty range.
 
     The files' bytes are scanned once, however many ranges there are and however their table is ordered: they are
-    parsed where they lie into a table with a partition for each range.
+    parsed where they lie into a table with a partition for each range. The uploads are stored likewise, so a range
+    reads nothing but its own rows.
     """
     uploads = scratch.table("uploads", uploads)
     count, lowest, highest = uploads.agg(F.count("*"), F.min("upload_id"), F.max("upload_id")).first()
-    starts = [lowest]
-    while len(starts) * UPLOADS_PER_RANGE < count:
-        onward = uploads.select("upload_id").where(F.col("upload_id") >= starts[-1]).orderBy("upload_id")
-        starts.append(onward.limit(UPLOADS_PER_RANGE + 1).agg(F.max("upload_id")).first()[0])
-    range_no = F.size(F.filter(F.lit(starts[1:]).cast("array<bigint>"), lambda start: start <= F.col("upload_id")))
+    borders = range_borders(uploads, math.ceil(count / UPLOADS_PER_RANGE))
+    range_no = range_number(borders)
 
     wanted = intake.spread(files.where(F.col("upload_id").between(lowest, highest))).withColumn("range_no", range_no)
     parsed = admission.parse_expected(wanted, rules.profiles, rules.headers, "range_no")
-    # One range needs no partitions, and is spared the sort that writing them takes.
-    stored = scratch.table("parsed", parsed.rows, *(["range_no"] if starts[1:] else []))
-    for number in range(len(starts)):
-        yield uploads.where(range_no == number), MixedExtract(stored.where(F.col("range_no") == number), parsed.names)
+    if not borders:
+        # One range needs no partitions, and is spared the sort that writing them takes.
+        yield uploads, MixedExtract(scratch.table("parsed", parsed.rows), parsed.names)
+        return
+
+    stored = scratch.table("parsed", parsed.rows, "range_no")
+    placed = scratch.table("placed", uploads.withColumn("range_no", range_no).hint("rebalance", "range_no"), "range_no")
+    for number in range(len(borders) + 1):
+        within = F.col("range_no") == number
+        yield placed.where(within).drop("range_no"), MixedExtract(stored.where(within), parsed.names)
+
+
+def range_borders(uploads: DataFrame, ranges: int) -> list[int]:
+    """The ascending IDs after which to cut the uploads into so many ranges of nearly equal size, from one pass."""
+    if ranges < 2:
+        return []
+    shares = [number / ranges for number in range(1, ranges)]
+    return sorted(set(uploads.agg(F.percentile_approx("upload_id", shares, _BORDER_PRECISION * ranges)).first()[0]))
+
+
+def range_number(borders: Sequence[int]) -> Column:
+    """How many of the ascending ``borders`` lie below ``upload_id``, by binary search."""
+    listed = F.lit(list(borders)).cast("array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(borders).bit_length()))]).cast("array<int>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(listed, passed + step) < F.col("upload_id"), passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def files_of(uploads: DataFrame, files: DataFrame) -> DataFrame:
