@@ -87,8 +87,7 @@ def first_failures(values: DataFrame, transform: Transform, scratch: Scratch) ->
     rest = lookup(values, caught.select("upload_id"), ["upload_id"], "anti")
     if not error_in(rest, transform):
         return caught
-    searched = pa.Table.from_pylist(list(_halved(scratch.table("values", rest), transform)), _VALUES)
-    return stack([caught, scratch.spark.createDataFrame(searched)])
+    return stack([caught, _searched(scratch.table("values", rest), transform, scratch)])
 
 
 def _raises(transform: Transform, value: Column) -> Column:
@@ -117,8 +116,27 @@ def _raising_udf(function: Transform, by_value: bool) -> Transform:
     return F.pandas_udf(raises, "boolean")
 
 
+def _searched(values: DataFrame, transform: Transform, scratch: Scratch) -> DataFrame:
+    """Each upload's first failing row among ``values``, of which at least one is known to fail.
+
+    A bad value is bad in every upload, and only the rows before it remain suspect. Each search thus settles both a
+    value and an upload, and there are no more searches than there are of whichever is fewer.
+    """
+    bad_rows, suspects, found = [], values, values.limit(0)
+    while bad_row := next(_halved(suspects, transform), None):
+        bad_rows.append(bad_row)
+        known = scratch.spark.createDataFrame(pa.Table.from_pylist(bad_rows, _VALUES)).select("value")
+        failing = lookup(values, known, ["value"], "semi", nulls_match=True)
+        found = scratch.table("failures", keep_first(failing, ["upload_id"], ["row_no", "value"]))
+        marked = lookup(values, found.selectExpr("upload_id", "row_no AS failed_at"), ["upload_id"])
+        suspects = marked.where("failed_at IS NULL OR row_no < failed_at").drop("failed_at")
+        if not error_in(suspects, transform):
+            break
+    return found
+
+
 def _halved(values: DataFrame, transform: Transform) -> Iterator[dict]:
-    """Each upload's first failing row among ``values``, of which at least one is known to fail."""
+    """The first failing row of one upload after the other. At least one of the ``values`` is known to fail."""
     for column in ("upload_id", "row_no"):
         low, high = values.agg(F.min(column), F.max(column)).first()
         if low < high:

@@ -87,6 +87,19 @@ def test_one_pass_finds_each_uploads_first_failing_record(spark, scratch, monkey
     assert [row[:2] for row in sorted(rows(first_failures(values, int, scratch)))] == [(1, 1), (2, 3), (3, 1), (9, 1)]
 
 
+def test_a_bad_value_that_many_uploads_share_is_searched_for_once(spark, scratch, monkeypatch):
+    layouts = [("1", "%x", "%y"), ("%y", "2", "%x"), ("1", None, "3")]
+    records = [(at, row_no, value) for at in range(60) for row_no, value in enumerate(layouts[at % 3], start=1)]
+    values = scratch.table("values", frame(spark, "upload_id bigint, row_no bigint, value string", records).coalesce(1))
+    attempts = []
+    monkeypatch.setattr(trials, "error_in", lambda *trial: attempts.append(trial) or error_in(*trial))
+
+    found = first_failures(values, lambda text: udfs()["plain"](F.trim(text)) + 1, scratch)
+    expected = [(at, 2, "%x") for at in range(0, 60, 3)] + [(at, 1, "%y") for at in range(1, 60, 3)]
+    assert_same_rows(found, expected)
+    assert len(attempts) < len(expected)
+
+
 def test_a_bad_value_changes_no_other_upload_and_a_repair_clears_the_list(spark, tmp_path, caplog, monkeypatch):
     monkeypatch.setattr(trials, "EXPLAINED_VALUES", 1)
     transforms = {"json": F.parse_json, "nested": lambda text: udfs()["pandas"](F.trim(text)) + 1}
