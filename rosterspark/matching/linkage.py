@@ -4,7 +4,7 @@ Registrations that agree in some way become candidate pairs, a model learned fro
 one child, and the links are followed to their end.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspark.functions.grades import UNGRADED
@@ -17,11 +17,17 @@ from rosterspark.operators.columns import project
 from rosterspark.operators.components import connected_components, star_edges
 from rosterspark.operators.first_rows import stack
 from rosterspark.operators.joins import lookup, salted_join
+from rosterspark.operators.sizing import tasks_for
 from rosterspark.plans.roster import Roster
 from rosterspark.scratch import Scratch
 
 MIN_MATCH_PROBABILITY = 0.9
 
+# The signatures of a block with more members than this are too many for one task.
+CROWDED_BLOCK = 10_000
+# Tasks are sized for so many signatures for each registration.
+_SIGNATURES_EACH = 20
+
 _DESCRIPTION = (*SPELLING, "school", "old_school", "grade", "adults")
 
 # The ways in which two registrations can agree: what may have slips, and what is equal and so forms a block.
@@ -38,6 +44,13 @@ _FAMILY_AGREEMENTS = (
     ("nothing", ("adult", "last_name", "birth_date")),
     ("last name", ("adult", "first_name")),
 )
+_SLIPPING = {
+    "first name": ("first_name",),
+    "last name": ("last_name",),
+    "both names": ("first_name", "last_name"),
+    "birth date": ("birth_date",),
+    "nothing": (),
+}
 
 
 def link_students(roster: Roster, min_probability: float = MIN_MATCH_PROBABILITY) -> DataFrame:
@@ -52,7 +65,8 @@ def link_students(roster: Roster, min_probability: float = MIN_MATCH_PROBABILITY
     students = scratch.table("registrations", _described(roster, adults))
     repeats = scratch.table("repeats", star_edges(students, "student_number", ["description"]))
     distinct = students.join(repeats.selectExpr("high AS student_number"), "student_number", "anti")
-    candidates = scratch.table("candidates", _candidates(distinct, adults, scratch).union(repeats))
+    tasks = tasks_for(scratch.spark, students.count() * _SIGNATURES_EACH)
+    candidates = scratch.table("candidates", _candidates(distinct, adults, tasks, scratch).union(repeats))
     pairs = pair_model.with_match_probability(scratch.table("pairs", _compared(candidates, students, adults)))
 
     # Without both first names there is no telling a child from their twin.
@@ -81,30 +95,53 @@ def _described(roster: Roster, adults: DataFrame) -> DataFrame:
     return lookup(described, uses, ["first_name"]).withColumn("description", F.struct(*_DESCRIPTION))
 
 
-def _candidates(students: DataFrame, adults: DataFrame, scratch: Scratch) -> DataFrame:
+def _candidates(students: DataFrame, adults: DataFrame, tasks: int, scratch: Scratch) -> DataFrame:
     """Every pair ``low, high`` of registrations that agree in one of the listed ways.
 
-    Most blocks have one member and need no signatures. The others are cut by signature into keys that take nearly
-    equal names or a shared adult, and all members of such a key are compared with one another.
+    Blocks are cut by signature into keys that take nearly equal names or a shared adult, and all members of such a
+    key are compared with one another. A member has dozens of signatures and shares hardly any, so they stay in the
+    task that has its block. Only those of crowded blocks are stored and shuffled.
     """
     with_adults = lookup(adults, students, ["student_number"], "inner")
     members = stack(
-        rows.select("student_number", *SPELLING, F.inline(F.array(*map(_block, agreements))))
+        rows.select("student_number", F.inline(F.array(*map(_block, agreements))))
         for rows, agreements in ((students, _OWN_AGREEMENTS), (with_adults, _FAMILY_AGREEMENTS))
     )
     members = members.where("block IS NOT NULL")
-    shared = lookup(members, members.groupBy("block").count().where("count > 1"), ["block"], "semi")
-    signed = shared.withColumn("signature", F.explode(_signatures()))
-    keys = scratch.table("keys", signed.select("student_number", F.xxhash64("block", "signature").alias("key")))
+    crowded = scratch.table("crowded", members.groupBy("block").count().where(F.col("count") > CROWDED_BLOCK))
+    ordinary, many = (lookup(members, crowded, ["block"], how) for how in ("anti", "semi"))
+    signed = many.withColumn("signature", F.explode(_signatures()))
+    signed = signed.withColumn("second", F.explode(_second_signatures()))
+    keys = signed.select("student_number", F.xxhash64("block", "signature", "second").alias("key"))
+    keys = scratch.table("keys", keys.union(_shared_keys(ordinary.repartition(tasks, "block"))))
     met = salted_join(keys.toDF("low", "key"), keys.toDF("high", "key"), ["key"], "low")
     return met.where("low < high").select("low", "high").distinct()
 
 
+def _shared_keys(members: DataFrame) -> DataFrame:
+    """``student_number, key``, with one key for each set of members that share any signatures.
+
+    ``members`` are partitioned by block, which serves every step up to the sets.
+    """
+
+    def sharing(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.withColumn("sharers", F.count("*").over(Window.partitionBy(*key))).where("sharers > 1")
+
+    signed = sharing(members, "block").withColumn("signature", F.explode(_signatures()))
+    signed = sharing(signed, "block", "signature").withColumn("second", F.explode(_second_signatures()))
+    numbers = F.sort_array(F.collect_set("student_number")).alias("numbers")
+    sets = signed.groupBy("block", "signature", "second").agg(numbers).where("size(numbers) > 1").select("numbers")
+    keyed = sets.distinct().withColumn("key", F.xxhash64("numbers"))
+    return keyed.select(F.explode("numbers").alias("student_number"), "key")
+
+
 def _block(agreement: tuple[str, tuple[str, ...]]) -> Column:
+    """A registration's ``block``, what is ``slipping`` there, and only those parts of its spelling."""
     slipping, equal = agreement
     is_known = F.expr(" AND ".join(f"{value} IS NOT NULL" for value in equal))
     block = F.when(is_known, F.xxhash64(F.lit(slipping), *map(F.expr, equal)))
-    return F.struct(block.alias("block"), F.lit(slipping).alias("slipping"))
+    spelling = (F.when(F.lit(name in _SLIPPING[slipping]), F.col(name)).alias(name) for name in SPELLING)
+    return F.struct(block.alias("block"), F.lit(slipping).alias("slipping"), *spelling)
 
 
 def _signatures() -> Column:
@@ -112,18 +149,22 @@ def _signatures() -> Column:
     first, last, born = map(F.col, ("first_name", "last_name", "birth_date"))
     day_and_month = F.xxhash64(F.year(born), F.sort_array(F.array(F.month(born), F.day(born))))
     adjacent_days = (F.xxhash64(F.unix_date(born) + step) for step in (0, 1))
-    of_first, of_last = edit_signatures(first, 1), edit_signatures(last, 1)
-    one_slip_each = F.transform(of_first, lambda one: F.transform(of_last, lambda other: F.xxhash64(one, other)))
     by_slip = {
         "first name": edit_signatures(first, 2),
         "last name": edit_signatures(last, 2),
-        "both names": F.flatten(one_slip_each),
+        "both names": edit_signatures(first, 1),
         "birth date": F.concat(edit_signatures(born.cast("string"), 1), F.array(day_and_month, *adjacent_days)),
         "nothing": F.array(F.lit(0).cast("bigint")),
     }
     return F.coalesce(*(F.when(F.col("slipping") == slipping, hashes) for slipping, hashes in by_slip.items()))
 
 
+def _second_signatures() -> Column:
+    """Where both names may slip, :func:`_signatures` are the first name's, and one of these must be shared as well."""
+    of_last = edit_signatures(F.col("last_name"), 1)
+    return F.when(F.col("slipping") == "both names", of_last).otherwise(F.array(F.lit(0).cast("bigint")))
+
+
 def _compared(pairs: DataFrame, students: DataFrame, adults: DataFrame) -> DataFrame:
     listed = salted_join(adults.toDF("high", "adult"), pairs, ["high"], "adult")
     sharing = lookup(listed, adults.toDF("low", "adult"), ["low", "adult"], "semi").select("low", "high").distinct()
