@@ -17,6 +17,7 @@ from rosterspark.functions.text import clean, is_present
 from rosterspark.models.holdout import is_held_out
 from rosterspark.operators.first_rows import keep_first
 from rosterspark.operators.joins import lookup
+from rosterspark.operators.sizing import tasks_for
 from rosterspark.plans.roster import Roster
 
 # A student's courses largely repeat what the first of them says, so each counts for a fraction of a clue.
@@ -37,8 +38,10 @@ def suggest_grades(roster: Roster) -> DataFrame:
     if not shares:
         return known.selectExpr("*", "string(NULL) AS predicted_grade", "double(NULL) AS confidence")
 
-    clues = roster.scratch.table("clues", _clues(students, roster.inputs.schedule))
+    clues, clue_count = roster.scratch.counted_table("clues", _clues(students, roster.inputs.schedule))
     evidence = lookup(clues, _learn(clues, shares), ["kind", "clue"], "inner")
+    # The join scatters a student's clues, so summing before the shuffle would hold a row of sums for nearly every clue.
+    evidence = evidence.repartition(tasks_for(clues.sparkSession, clue_count), "student_number")
     lifts = F.array(*(F.sum(f"lift_{at}") for at in range(len(shares))))
     summed = evidence.groupBy("student_number").agg(lifts.alias("lifts"))
 
@@ -73,6 +76,8 @@ def _students(roster: Roster) -> DataFrame:
 def _clues(students: DataFrame, schedule: DataFrame) -> DataFrame:
     own = students.unpivot(["student_number", "label"], ["birth_year", "school", "homeroom"], "kind", "clue")
     courses = schedule.select(F.col("student_id").alias("student_number"), clean("course_code").alias("clue"))
+    # Few of these rows repeat, so a task that scans them would hold nearly all just to find that out.
+    courses = courses.dropna().repartition(tasks_for(schedule.sparkSession, schedule.count()), *courses.columns)
     taken = lookup(courses.distinct(), students.select("student_number", "label"), ["student_number"], "inner")
     return own.unionByName(taken.withColumn("kind", F.lit("course"))).where("clue IS NOT NULL")
 
