@@ -1,5 +1,7 @@
 """How large the exported classes are, and what that means for teachers and students."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,14 +10,18 @@ from rosterspark.functions.text import clean, is_present
 from rosterspark.operators.first_rows import keep_first
 from rosterspark.operators.joins import lookup
 from rosterspark.operators.overlaps import count_reached
-from rosterspark.plans.enrollments import teacher_claims
+from rosterspark.plans.enrollments import student_claims, teacher_claims
 from rosterspark.plans.roster import Roster
+from rosterspark.scratch import Scratch
 from rosterspark.session import side_by_side
 
 SIZE_QUANTILES = {"size_p50": 0.5, "size_p90": 0.9, "size_p99": 0.99}
 
 # Sketches with 2^12 buckets: a standard error of about 1.6%, and all but exact below a few hundred students.
 CLASSMATE_SKETCH_BITS = 12
+# Timetables are merged in batches of about so many seats. One with more classes, as a placeholder has, is in no batch.
+SEATS_PER_BATCH = 50_000
+MANY_CLASSES = 100
 
 
 def class_sizes(roster: Roster) -> DataFrame:
@@ -76,14 +82,56 @@ def classmate_counts(roster: Roster) -> DataFrame:
     HyperLogLog sketch of bounded size. Students who take the same classes have the same count, so sketches are
     merged for only one student of each such timetable, which is known by a 128-bit fingerprint.
     """
-    seats = roster.scratch.table("seats", roster.seats.where(is_present("user_id")).distinct())
+    claims = student_claims(roster.blends).where(is_present("user_id"))
+    seats = claims.groupBy("class_id", "user_id").agg(F.expr("min(hash(school_id)) AS school"))
+    seats = roster.scratch.table("seats", seats)
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "class_id")) for seed in range(2))
-    students = seats.groupBy("user_id").agg(F.expr("count(*) AS class_count"), F.struct(*halves).alias("timetable"))
+    students = seats.groupBy("user_id").agg(
+        F.expr("count(*) AS class_count"),
+        F.struct(*halves).alias("timetable"),
+        F.expr("struct(min(school) AS school, min(hash(class_id)) AS class) AS home"),
+    )
     students = roster.scratch.table("timetables", students)
-    examples = students.groupBy("timetable").agg(F.min("user_id").alias("user_id"))
+    lowest = (F.min(name).alias(name) for name in ("user_id", "home"))
+    examples = students.groupBy("timetable", "class_count").agg(*lowest)
+    examples = roster.scratch.table("examples", examples)
 
     sketches = seats.groupBy("class_id").agg(F.hll_sketch_agg("user_id", CLASSMATE_SKETCH_BITS).alias("sketch"))
-    taken = lookup(lookup(seats, examples, ["user_id"], "inner"), sketches, ["class_id"])
-    with_self = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    estimates = taken.groupBy("timetable").agg((with_self - 1).alias("classmate_estimate"))
-    return lookup(students, estimates, ["timetable"]).drop("timetable")
+    is_long = F.col("class_count") > MANY_CLASSES
+    reached = _reached_in_batches(examples.where(~is_long), seats, sketches, roster.scratch)
+    if not examples.where(is_long).isEmpty():
+        taken = lookup(lookup(seats, examples.where(is_long), ["user_id"], "inner"), sketches, ["class_id"])
+        reached = reached.union(taken.groupBy("timetable").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))))
+    return lookup(students, reached, ["timetable"]).selectExpr(
+        "user_id", "class_count", "with_self - 1 AS classmate_estimate"
+    )
+
+
+def _reached_in_batches(examples: DataFrame, seats: DataFrame, sketches: DataFrame, scratch: Scratch) -> DataFrame:
+    """``timetable, with_self``: an estimate of the students in all classes of each of the ``examples``.
+
+    A sketch is sent once to each batch that needs it, rather than once for each seat. Timetables are batched in the
+    order of their ``home``, a school and one of their classes, so that most classes are needed by only one batch.
+    """
+    seat_count = examples.agg(F.zeroifnull(F.sum("class_count"))).first()[0]
+    batches = max(math.ceil(seat_count / SEATS_PER_BATCH), 1)
+    ordered = examples.repartitionByRange(batches, "home", "user_id")
+    batched = scratch.table("batched", ordered.select("user_id", "timetable", F.spark_partition_id().alias("batch")))
+
+    place = F.dense_rank().over(Window.partitionBy("batch").orderBy("class_id")) - 1
+    taken = lookup(seats, batched, ["user_id"], "inner").select("batch", "timetable", "class_id", place.alias("place"))
+    taken = scratch.table("taken", taken.sortWithinPartitions("batch", "timetable"))
+    needed = lookup(taken.select("batch", "place", "class_id").distinct(), sketches, ["class_id"])
+    in_place = F.expr("sort_array(collect_list(struct(place, sketch))).sketch AS sketches")
+    timetables = (
+        taken.repartition(batches, "batch")
+        .groupBy("batch", "timetable")
+        .agg(F.expr("sort_array(collect_list(place)) AS places"))
+        .groupBy("batch")
+        .agg(F.expr("collect_list(struct(timetable, places)) AS timetables"))
+    )
+    later = "slice(it.places, 2, size(it.places))"
+    merged = f"aggregate({later}, sketches[it.places[0]], (so_far, place) -> hll_union(so_far, sketches[place]))"
+    estimate = f"struct(it.timetable AS timetable, hll_sketch_estimate({merged}) AS with_self)"
+    gathered = needed.repartition(batches, "batch").groupBy("batch").agg(in_place)
+    return timetables.join(gathered.hint("merge"), "batch").selectExpr(f"inline(transform(timetables, it -> {estimate}))")
