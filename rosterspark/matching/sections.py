@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.text import is_present
 from rosterspark.operators.joins import lookup, salted_join
-from rosterspark.operators.overlaps import member_pairs
+from rosterspark.operators.overlaps import LARGE_GROUP, member_pairs
+from rosterspark.operators.sizing import tasks_for
 from rosterspark.plans.roster import Roster
+from rosterspark.scratch import Scratch
 
 MIN_SIMILARITY = 0.8
 MIN_STUDENTS = 5
@@ -25,15 +27,20 @@ _OWNER_BITS = (1 << 20) - 1
 
 def similar_sections(roster: Roster) -> DataFrame:
     """``section_a, section_b, shared_students, similarity`` for pairs of :data:`MIN_SIMILARITY` or more."""
-    seated = roster.inputs.schedule.where(F.isnotnull("section_id") & is_present("student_id"))
-    seats = roster.scratch.table("seats", seated.select("section_id", "student_id").distinct())
-    sections = roster.scratch.table("section-signatures", _fingerprints(seats).join(_bands(seated), "section_id"))
+    scratch, schedule, seat = roster.scratch, roster.inputs.schedule, ("section_id", "student_id")
+    seated = schedule.where(F.isnotnull("section_id") & is_present("student_id")).select(*seat)
+    # Ranges keep an ordinary section's seats together, and still split a very large section.
+    ranged = seated.repartitionByRange(tasks_for(scratch.spark, schedule.count()), *seat)
+    seats = scratch.table("seats", ranged.distinct())
+    sections = scratch.table("section-signatures", _fingerprints(seats).join(_bands(seats), "section_id"))
 
     groups = sections.groupBy("group", "size", "bands").agg(F.min("section_id").alias("section_id"))
-    near = _verified(roster.scratch.table("candidates", _candidates(groups)), seats)
+    near = _verified(scratch.table("candidates", _candidates(groups, scratch)), seats, scratch)
+    for section, group in (("section_id", "group"), ("other_section", "other_group")):
+        near = lookup(near, sections.select("section_id", "group").toDF(section, group), [section]).drop(section)
     repeated = sections.groupBy("group", "size").count().where("count > 1")
     equal = repeated.selectExpr("group", "group AS other_group", "size AS shared_students", "1D AS similarity")
-    matches = roster.scratch.table("matches", near.unionByName(equal))
+    matches = scratch.table("matches", equal.unionByName(near))
     pairs = member_pairs(matches, sections.selectExpr("group", "section_id AS member"))
     return pairs.toDF("section_a", "section_b", "shared_students", "similarity")
 
@@ -48,9 +55,9 @@ def _fingerprints(seats: DataFrame) -> DataFrame:
 def _bands(rows: DataFrame) -> DataFrame:
     """``section_id`` and a hash for each of its ``bands``.
 
-    Repeats do not change a minimum, so this reads the schedule as it lies, where a section's rows are close
-    together and shrink to one before the shuffle. A band whose minima are all one student's is left out. That
-    costs next to no recall, and keeps a placeholder student in every section from making them all candidates.
+    A section's rows lie close together and shrink to one before the shuffle. A band whose minima are all one
+    student's is left out. That costs next to no recall, and keeps a placeholder student in every section from making
+    them all candidates.
     """
     minima, bands = [], []
     for band in range(BANDS):
@@ -68,11 +75,13 @@ def _bands(rows: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(groups: DataFrame) -> DataFrame:
-    banded = groups.select(F.explode("bands").alias("band"), "group", "section_id", "size")
-    others = banded.toDF("band", "other_group", "other_section", "other_size")
+def _candidates(groups: DataFrame, scratch: Scratch) -> DataFrame:
+    """``section_id, size, other_section, other_size``. Most bands are one group's alone, and stay out of the join."""
+    banded = groups.select(F.explode("bands").alias("band"), "section_id", "size").where("band IS NOT NULL")
+    shared = banded.groupBy("band").agg(F.count("section_id").alias("count")).where("count > 1")
+    banded = scratch.table("bands", lookup(banded, shared, ["band"], "semi"))
     return (
-        salted_join(banded, others, ["band"], "section_id")
+        salted_join(banded, banded.toDF("band", "other_section", "other_size"), ["band"], "section_id")
         .where("section_id < other_section")
         .where(F.least("size", "other_size") / F.greatest("size", "other_size") >= MIN_SIMILARITY)
         .drop("band")
@@ -80,14 +89,35 @@ def _candidates(groups: DataFrame) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, seats: DataFrame) -> DataFrame:
-    """The shared students are counted row by row, so no section's students need to fit in one task."""
-    own = salted_join(seats, candidates.select("section_id", "other_section"), ["section_id"], "student_id")
-    shared = lookup(own, seats.toDF("other_section", "student_id"), ["other_section", "student_id"], "inner")
-    counts = shared.groupBy("section_id", "other_section").agg(F.expr("count(*) AS shared_students"))
+def _verified(candidates: DataFrame, seats: DataFrame, scratch: Scratch) -> DataFrame:
+    """``section_id, other_section, shared_students, similarity`` of the candidates that are similar enough."""
+    is_large = F.greatest("size", "other_size") >= LARGE_GROUP
+    ends = candidates.select(F.explode(F.array("section_id", "other_section")).alias("end"), is_large.alias("large"))
+    uses = ends.groupBy(F.col("end").alias("section_id")).agg(
+        F.expr("bool_or(large) AS in_large"), F.expr("bool_or(NOT large) AS in_small")
+    )
+    seats = scratch.table("compared-seats", lookup(seats, uses, ["section_id"], "inner"))
     return (
-        candidates.join(counts, ["section_id", "other_section"])
+        _shared_by_lists(candidates.where(~is_large), seats.where("in_small"))
+        .unionByName(_shared_by_rows(candidates.where(is_large), seats.where("in_large")))
         .withColumn("similarity", F.expr("shared_students / (size + other_size - shared_students)"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
-        .select("group", "other_group", "shared_students", "similarity")
+        .select("section_id", "other_section", "shared_students", "similarity")
     )
+
+
+def _shared_by_lists(candidates: DataFrame, seats: DataFrame) -> DataFrame:
+    """Add ``shared_students`` to pairs of small sections, which take one row each rather than one for each student."""
+    lists = seats.groupBy("section_id").agg(F.collect_list("student_id").alias("students"))
+    own = lookup(candidates, lists, ["section_id"], "inner")
+    both = lookup(own, lists.toDF("other_section", "others"), ["other_section"], "inner")
+    return both.selectExpr(*candidates.columns, "bigint(size(array_intersect(students, others))) AS shared_students")
+
+
+def _shared_by_rows(candidates: DataFrame, seats: DataFrame) -> DataFrame:
+    """Add ``shared_students``, counted row by row so that no section's students need to fit in one task."""
+    seats = seats.select("section_id", "student_id")
+    own = salted_join(seats, candidates.select("section_id", "other_section"), ["section_id"], "student_id")
+    shared = lookup(own, seats.toDF("other_section", "student_id"), ["other_section", "student_id"], "inner")
+    counts = shared.groupBy("section_id", "other_section").agg(F.expr("count(*) AS shared_students"))
+    return candidates.join(counts, ["section_id", "other_section"])
