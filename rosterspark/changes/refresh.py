@@ -16,6 +16,7 @@ from rosterspark.functions.text import clean, is_present
 from rosterspark.operators.columns import project
 from rosterspark.operators.first_rows import keep_last
 from rosterspark.operators.joins import lookup
+from rosterspark.operators.overlaps import without_items
 from rosterspark.plans.delivery import Delivery
 from rosterspark.plans.export import ExportReport, export_delivery, open_delivery
 from rosterspark.plans.inputs import SECTION_HEADER
@@ -71,7 +72,8 @@ def _with_changes(schedule: Extract, changes: DataFrame, profile: Profile, scrat
     latest = scratch.table("changes", keep_last(counting_changes(changes), SEAT, values, CHANGE_ORDER))
     section = clean(schedule.column_or(SECTION_HEADER, profile.section_key))
     seat = {"_student": schedule.column(profile.student_key), "_section": section}
-    untouched = lookup(schedule.rows.withColumns(seat), latest.select(*SEAT).toDF(*seat), list(seat), "anti")
+    changed = latest.select(*SEAT).toDF(*seat)
+    untouched = without_items(schedule.rows.withColumns(seat), changed, "_section", "_student", scratch)
     added = latest.where(F.col("change_type") == ADD)
     added = added.withColumn("row_no", F.col("change_id") + _shift(schedule, latest, "change_id"))
     aliases = {

@@ -59,6 +59,22 @@ def item_blocks(
     return placed.groupBy(*keys, "blocks", block).agg(F.sort_array(F.collect_set(item)).alias("items"))
 
 
+def without_items(
+    rows: DataFrame, listed: DataFrame, key: str, item: str, scratch: Scratch, block_size: int = 4 * BLOCK_SIZE
+) -> DataFrame:
+    """The ``rows`` whose ``key`` and ``item`` are not ``listed`` together. A null in either matches nothing.
+
+    An anti join on both would scatter the rows of a key. Here they meet its :func:`item_blocks` and stay together
+    unless it has several, so they compress well and later steps can reduce them before a shuffle.
+    """
+    blocks = item_blocks(listed.where(F.isnotnull(key)), [key], item, scratch, block_size)
+    blocks = scratch.table("listed", blocks.toDF(key, "_blocks", "_block", "_items"))
+    crowded = scratch.table("crowded", blocks.where("_blocks > 1").select(key, "_blocks").distinct())
+    placed = lookup(rows, crowded, [key]).withColumn("_block", F.zeroifnull(F.pmod(F.xxhash64(item), "_blocks")))
+    met = lookup(placed, blocks.drop("_blocks"), [key, "_block"])
+    return met.where(~F.array_contains("_items", F.col(item)).eqNullSafe(True)).drop("_blocks", "_block", "_items")
+
+
 def member_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
     """``member_a, member_b`` and the matches' other columns, for all members of two matched groups.
 
