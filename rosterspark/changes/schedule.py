@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.dates import utc_date
 from rosterspark.functions.text import clean, is_present
-from rosterspark.operators.first_rows import keep_last, stack
+from rosterspark.operators.first_rows import keep_last, stack, stack_by_priority
 from rosterspark.operators.joins import lookup
+from rosterspark.operators.sizing import tasks_for
 
 ADD = "ADD"
 DROP = "DROP"
@@ -85,23 +86,20 @@ def as_extract(stored: DataFrame) -> DataFrame:
 def daily_headcounts(extract: DataFrame, changes: DataFrame) -> DataFrame:
     """``section_id, change_date, headcount, net_change`` for each UTC day on which a section has changes.
 
-    Changes are first reduced to one per seat and day, so both windows hold at most a row per day.
+    Changes are first reduced to one per seat and day. Each then moves the headcount by how it differs from the seat's
+    row before it, as does a seat's row in the extract; a repeat of that row thus moves nothing.
     """
-    # The join below implies this filter. Stated here, it applies to both uses, which then share one shuffle.
-    at_start = seated(extract).where("student_id IS NOT NULL").select(*SEAT).distinct()
-    at_start = at_start.withColumn("held_at_start", F.lit(1))
     dated = counting_changes(changes).withColumns(
         {"change_date": utc_date("changed_at"), "held": (F.col("change_type") == ADD).cast("int")}
     )
     at_days_end = keep_last(dated, [*SEAT, "change_date"], ["held"], CHANGE_ORDER)
-
-    seat_days = Window.partitionBy(*SEAT).orderBy("change_date")
-    held_before = F.coalesce(F.lag("held").over(seat_days), "held_at_start", F.lit(0))
-    moves = at_days_end.join(at_start, list(SEAT), "left").withColumn("move", F.col("held") - held_before)
-
     # The seats held at the start count as moves on a null date, which sorts before all days.
-    opening = at_start.selectExpr("section_id", "held_at_start AS move")
-    days = stack([moves, opening]).groupBy("section_id", "change_date").agg(F.sum("move").alias("net_change"))
+    states = stack_by_priority([seated(extract).selectExpr(*SEAT, "1 AS held"), at_days_end])
+    states = states.repartition(tasks_for(extract.sparkSession, extract.count() + changes.count()), *SEAT)
+
+    held_before = F.lag("held", default=0).over(Window.partitionBy(*SEAT).orderBy("change_date", "priority"))
+    moves = states.withColumn("move", F.col("held") - held_before)
+    days = moves.groupBy("section_id", "change_date").agg(F.sum("move").alias("net_change"))
     headcount = F.sum("net_change").over(Window.partitionBy("section_id").orderBy("change_date"))
     counted = days.select("section_id", "change_date", headcount.alias("headcount"), "net_change")
     return counted.where("change_date IS NOT NULL")
