@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from rosterspark.changes.schedule import as_extract, as_stored, counting_changes, merge_changes
 from rosterspark.operators.differences import differences
 from rosterspark.operators.first_rows import PRIORITY_ORDER, stack
+from rosterspark.operators.sizing import tasks_for
 from rosterspark.plans.classes import CLASS_VALUES, homeroom_rows
 from rosterspark.plans.enrollments import ENROLLMENT_KEY, student_claims_in, teacher_claims
 from rosterspark.plans.roster import Roster
@@ -32,7 +33,8 @@ def enrollment_delta(before: Roster, after: Roster, changes: DataFrame) -> DataF
     """
     classes = before.scratch.table("touched-classes", _touched_classes(before, after, changes))
     versions = (student_claims_in(each.blends, classes).union(teacher_claims(each.blends)) for each in (before, after))
-    changed = differences(*versions, ENROLLMENT_KEY, ["school_id"], PRIORITY_ORDER)
+    tasks = tasks_for(before.delivery.spark, before.inputs.schedule.count() + after.inputs.schedule.count())
+    changed = differences(*versions, ENROLLMENT_KEY, ["school_id"], PRIORITY_ORDER, tasks)
     return changed.selectExpr(*ENROLLMENT_KEY, "coalesce(after, before).school_id AS school_id", "change_kind")
 
 

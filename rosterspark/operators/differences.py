@@ -13,15 +13,23 @@ UPDATED = "updated"
 
 
 def differences(
-    before: DataFrame, after: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str] = ()
+    before: DataFrame,
+    after: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    order: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """``keys, before, after, change_kind`` for every key that differs; nulls count as equal.
 
     ``before`` and ``after`` are structs of ``values``, and null where the key is absent. If a version
-    has several rows for a key, its first in ``order`` counts. All of this takes one shuffle.
+    has several rows for a key, its first in ``order`` counts. All of this takes one shuffle. With
+    ``tasks``, the rows are sorted only after it, in so many equal shares, and not also by the tasks that make them.
     """
     versions = {"before": before, "after": after}
     both = stack(rows.withColumn("_version", F.lit(rank)) for rank, rows in enumerate(versions.values()))
+    if tasks:
+        both = both.repartition(tasks, *keys)
     chosen = (
         F.min_by(F.struct(*values), F.when(F.col("_version") == rank, F.struct("_version", *order))).alias(name)
         for rank, name in enumerate(versions)
