@@ -102,5 +102,10 @@ def read_record_texts(spark: SparkSession, root: str, subfolders: str) -> DataFr
         files = spark.read.schema(schema).text(root, wholetext=True)
     else:
         files = spark.createDataFrame([], schema).limit(0)
+    return record_texts(files)
+
+
+def record_texts(files: DataFrame) -> DataFrame:
+    """``is_header, record`` for each record of the whole files in ``value``, with the other columns."""
     records = files.select("*", F.posexplode(split_records("value")).alias("is_header", "record"))
     return records.drop("value").withColumn("is_header", F.col("is_header") == 0)

@@ -12,7 +12,8 @@ from rosterspark.operators.joins import lookup
 from rosterspark.profiles import Profile
 from rosterspark.scratch import Scratch
 from rosterspark.session import side_by_side
-from rosterspark.sources.csv_output import folder_name, write_csv
+from rosterspark.sources.csv_folders import write_csv_folders
+from rosterspark.sources.csv_output import folder_name
 from rosterspark.sources.upsert_table import UpsertTable
 from rosterspark.streaming.job import StreamingJob
 from rosterspark.uploads import intake
@@ -111,8 +112,8 @@ class UploadExportsJob(StreamingJob):
     def _write(self, newest: DataFrame, entity: str, rows: DataFrame) -> None:
         chosen = newest.where(F.col("entity") == entity)
         districts = chosen.select("upload_id", folder_name("district_code").alias("district"))
-        rows = lookup(rows, districts, ["upload_id"], "inner").drop("upload_id").hint("rebalance", "district")
-        write_csv(rows, f"{self.folder}/rosters", district=F.col("district"), entity=F.lit(entity))
+        rows = lookup(rows, districts, ["upload_id"], "inner").drop("upload_id")
+        write_csv_folders(rows, f"{self.folder}/rosters", district=F.col("district"), entity=F.lit(entity))
 
     def _newer_than_held(self, offered: DataFrame) -> DataFrame:
         contenders = stack([offered.withColumn("is_offered", F.lit(True)), self._ledger.read()])
