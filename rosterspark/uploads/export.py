@@ -27,7 +27,7 @@ from rosterspark.profiles import CLASSES, ENROLLMENTS, ENTITIES, Profile
 from rosterspark.scratch import Scratch
 from rosterspark.session import side_by_side
 from rosterspark.sources import folders
-from rosterspark.sources.csv_output import read_record_texts, write_csv
+from rosterspark.sources.csv_folders import read_csv_folders, write_csv_folders
 from rosterspark.sources.extracts import Extract, MixedExtract
 from rosterspark.sources.quoting import Quoting
 from rosterspark.sources.tables import write_table
@@ -150,10 +150,9 @@ def export_uploads(
     value to repair.
     """
 
-    def write(entity_rows: tuple[str, DataFrame]) -> int:
+    def write(entity_rows: tuple[str, DataFrame]) -> None:
         entity, rows = entity_rows
-        rows = rows.hint("rebalance", "upload_id")
-        return write_csv(rows, f"{output}/rosters", upload_id=F.col("upload_id"), entity=F.lit(entity))
+        write_csv_folders(rows, f"{output}/rosters", upload_id=F.col("upload_id"), entity=F.lit(entity))
 
     def publish(rosters: UploadRosters, _: DataFrame) -> None:
         side_by_side(rosters.spark, write, rosters.outputs)
@@ -163,7 +162,7 @@ def export_uploads(
 
 def written_records(spark: SparkSession, output: str) -> DataFrame:
     """``upload_id, entity, is_header, record``: the CSV text of everything that :func:`export_uploads` wrote."""
-    return read_record_texts(spark, f"{output}/rosters", "upload_id bigint, entity string")
+    return read_csv_folders(spark, f"{output}/rosters", "upload_id bigint, entity string")
 
 
 def transform_failures(spark: SparkSession, output: str) -> DataFrame:
