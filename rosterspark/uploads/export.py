@@ -175,10 +175,13 @@ def describe_fields(spark: SparkSession, output: str, fields: Sequence[Field]) -
     key, written = ["upload_id", "entity"], written_records(spark, output)
     written = written.where(F.col("entity").isin([entity for entity, _ in fields]))
     written = written.withColumn("values", Quoting(",").fields(F.col("record")))
-    named = written.where("is_header").select(*key, F.posexplode("values").alias("place", "field_name"))
-    places = named.where(F.array_contains(F.lit(list(map(list, fields))), F.array("entity", "field_name"))).distinct()
+    names = F.when(F.col("is_header"), F.col("values")).alias("names")
     filled = F.transform("values", lambda value: value != "").alias("filled")
-    patterns = written.where("NOT is_header").groupBy(*key, filled).count()
+    # Stored, so that the files are not read once for their headers and again for their records.
+    summaries = Scratch(spark).table("summaries", written.groupBy(*key, names, filled).count())
+    named = summaries.select(*key, F.posexplode("names").alias("place", "field_name"))
+    places = named.where(F.array_contains(F.lit(list(map(list, fields))), F.array("entity", "field_name"))).distinct()
+    patterns = summaries.where("names IS NULL")
     counts = (F.expr("sum(count) AS row_count"), F.expr("sum(if(filled[place], count, 0)) AS filled_rows"))
     described = lookup(patterns, places, key, "inner").groupBy(*key, "field_name").agg(*counts)
     return lookup(described, transform_failures(spark, output), [*key, "field_name"]).selectExpr(
