@@ -23,6 +23,8 @@ class SubjectEnrollmentsJob(StreamingJob):
     Sections go to the blends that ``known`` has when the job starts.
     """
 
+    has_large_state = True
+
     def __init__(self, known: Roster, folder: str) -> None:
         super().__init__(known.delivery.spark, folder)
         self._known = known

@@ -5,15 +5,21 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rosterspark.session import SETTINGS
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
 class StreamingJob(ABC):
     """A job that keeps its checkpoint and its outputs in one folder on shared storage.
 
     Started again on the same folder, it carries on where it stopped, and neither loses nor doubles a row.
+    A job that ``has_large_state`` keeps it in RocksDB even in a session that would keep it all on the heap.
     """
 
+    has_large_state = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -27,13 +33,16 @@ class StreamingJob(ABC):
         """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         settings = stream.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
+        usual = {name: settings.get(name) for name in (_SHUFFLE_PARTITIONS, _STATE_STORE)}
         # The query takes a copy of the settings as it starts.
-        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual)
+        settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual[_SHUFFLE_PARTITIONS])
+        if self.has_large_state and usual[_STATE_STORE].endswith(".HDFSBackedStateStoreProvider"):
+            settings.set(_STATE_STORE, SETTINGS[_STATE_STORE])
         try:
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
+            for name, value in usual.items():
+                settings.set(name, value)
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
