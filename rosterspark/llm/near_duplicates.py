@@ -5,8 +5,9 @@
    of copies of any size.
 3. Some buckets still span several classes, mostly because of a passage that unrelated texts share. A node leaves them
    if the k-mers of all other classes together cover too few of its words.
-4. The rest compare their sketches, a tile at a time, and align only the candidates from different classes. Each pair is
-   looked at in just one bucket and one pass, and never if it was rejected in step 2.
+4. Buckets of much the same nodes are merged. Their nodes compare sketches, a tile at a time, and align only the
+   candidates from different classes. Each pair is taken from just one bucket and one pass, and never if it was rejected
+   in step 2.
 
 So no bucket is capped or expanded into its pairs, no similar candidate is lost, and no pair is aligned twice. Texts
 made of the same passages in different orders do reach step 4 together, where their sketches are compared pair by pair.
@@ -187,6 +188,7 @@ def _settle(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> list[Da
     schema = f"{nodes.drop('name', 'words').schema.toDDL()}, hashes binary, minima binary, buckets array<long>"
     described = scratch.table("described", nodes.mapInArrow(describe, schema))
     entries = described.join(nodes, "node").select(F.explode("buckets").alias("bucket"), "node", "name")
+    entries = scratch.table("merged", _merged(entries))
     renamings, pivots = [], PIVOTS
     while True:
         entries, waiting = scratch.counted_table("entries", _with_kinds(entries, pivots))
@@ -198,11 +200,23 @@ def _settle(nodes: DataFrame, method: OrderMinHash, scratch: Scratch) -> list[Da
         links = _aligned(with_words, nodes, method).selectExpr("low_name AS low", "high_name AS high")
         renamings.append(scratch.table("names", component_names(links.distinct(), scratch)))
         staying = entries.where(f"kind & {_PIVOT} = 0").groupBy("node", "name")
-        staying = renamed(staying.agg(F.collect_list("bucket").alias("buckets")), "name", renamings[-1])
-        entries = staying.select(F.explode("buckets").alias("bucket"), "node", "name")
+        staying = renamed(staying.agg(F.expr("collect_list((bucket, parts)) AS buckets")), "name", renamings[-1])
+        entries = staying.select(F.inline("buckets"), "node", "name")
         pivots *= PIVOTS
 
 
+def _merged(entries: DataFrame) -> DataFrame:
+    """``bucket, node, name, parts``: of the buckets that span several classes, those with one lowest node are merged.
+
+    A group of near copies fills a bucket for every sketch, and its nodes would meet again in each. Two buckets have the
+    same lowest node as often as they share their nodes. ``parts`` are the former buckets that the node was in.
+    """
+    is_open = F.expr("min(xxhash64(name)) != max(xxhash64(name)) AS is_open")
+    buckets = entries.groupBy("bucket").agg(F.expr("min(xxhash64(node)) AS lowest"), is_open).where("is_open")
+    merged = lookup(entries, buckets, ["bucket"], "inner").groupBy("lowest", "node", "name")
+    return merged.agg(F.collect_list("bucket").alias("parts")).withColumnRenamed("lowest", "bucket")
+
+
 def _with_kinds(entries: DataFrame, pivots: int) -> DataFrame:
     """The entries of the buckets that span several classes, each with its ``kind``."""
     classes = entries.groupBy("bucket", "name").agg(F.expr("count(*) AS nodes"))
@@ -222,13 +236,13 @@ def _candidates(tiles: DataFrame, method: OrderMinHash) -> DataFrame:
         names, hashes = tile["name"].combine_chunks().dictionary_encode().indices.to_numpy(), matrix_of(tile, "hashes")
         due = (rows < columns) & (kinds[rows] | kinds[columns] == _BOTH) & (names[rows] != names[columns])
         ones, others = (np.broadcast_to(side, due.shape)[due] for side in (rows, columns))
-        for earlier in hashes.T[: hashes[0].view(np.int64).tolist().index(tile["bucket"][0].as_py())]:
-            apart = earlier[ones] != earlier[others]
-            ones, others = ones[apart], others[apart]
-
         needed = method.threshold * np.maximum(sizes[ones], sizes[others]) - ROUNDING
-        kept = np.minimum(reaches[ones], reaches[others]) >= needed
-        kept &= (hashes[ones] == hashes[others]).sum(axis=1) >= method.min_shared
+        in_reach = np.minimum(reaches[ones], reaches[others]) >= needed
+        ones, others = ones[in_reach], others[in_reach]
+
+        is_part = np.isin(hashes.view(np.int64), tile["parts"].combine_chunks().flatten().to_numpy())
+        shared = hashes[ones] == hashes[others]
+        kept = is_part[ones, shared.argmax(axis=1)] & (shared.sum(axis=1) >= max(method.min_shared, 1))
         if kept.any():
             minima = matrix_of(tile, "minima")
             kept[kept] = method.in_same_order(minima[ones[kept]], minima[others[kept]])

@@ -157,3 +157,19 @@ def test_repeated_rows_null_ids_and_no_rows(spark, scratch):
     expected = [(2, 2, 3, True), (2, 2, 3, True), (None, 2, 3, False), (None, None, 1, True)]
     assert_same_rows(near_duplicate_classes(table, scratch), expected)
     assert near_duplicate_classes(documents(spark, []), scratch).collect() == []
+
+
+def test_a_group_with_outsiders_is_not_tiled_once_for_every_sketch(spark, scratch, monkeypatch):
+    chance, sizes, candidates = random.Random(7), [], near_duplicates._candidates
+    original = prose(chance, 150)
+    texts = [edited(chance, original, 1) for _ in range(120)] + [edited(chance, original, 22) for _ in range(20)]
+    texts += [f"{original} {original[: len(original) * share // 10]}" for share in range(3, 10)]
+
+    def recording(tiles, method):
+        sizes.append(tiles.count())
+        return candidates(tiles, method)
+
+    monkeypatch.setattr(near_duplicates, "_candidates", recording)
+    found = near_duplicate_classes(documents(spark, list(enumerate(texts))), scratch)
+    assert_same_rows(found.select("doc_id", "class_id"), list(enumerate(classes_by_comparing_all_pairs(texts))))
+    assert 0 < max(sizes) < 8 * len(texts)
